@@ -34,6 +34,11 @@ def double(value: float | None) -> Column:
     return F.lit(value).cast("double")
 
 
+def row_in_partition() -> Column:
+    """A row's position in its partition, from 0: the lower 33 bits of Spark's increasing id."""
+    return F.monotonically_increasing_id() % (1 << 33)
+
+
 def clamp(value: Column, low: float = MIN_STARS, high: float = MAX_STARS) -> Column:
     """The value limited to a range. Null stays null, which `least` and `greatest` would lose."""
     return F.when(value >= high, high).when(value <= low, low).otherwise(value)

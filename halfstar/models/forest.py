@@ -13,11 +13,11 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.numbers import double, mse, round_to_step
+from halfstar.functions.numbers import double, mse, rmse, round_to_step
 from halfstar.models.additive import weighted_prediction
 from halfstar.models.features import ALL_FEATURES, VARYING_FEATURES
-from halfstar.operators.joins import shuffle_partitions
 from halfstar.operators.sampling import stratified_sample
+from halfstar.operators.sizing import shuffle_partitions
 from halfstar.sources.store import Draft, Version
 
 FOREST_SEED = 3
@@ -29,6 +29,9 @@ FINAL_FRACTION = 0.1
 # Every task reports statistics for every open node, so a task needs enough rows to be worth it.
 MIN_CELLS_PER_TASK = 5_000
 
+# From fewer cells MLlib may draw an empty bootstrap sample, whose tree then predicts 0 stars.
+MIN_CELLS_FOR_BOOTSTRAP = 25
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -53,7 +56,7 @@ PILOT = ForestSettings(features=ALL_FEATURES, n_trees=300)
 
 
 def training_sample(features: DataFrame, fraction: float) -> DataFrame:
-    """A stratified share of a stored feature table. Its biases still come from all rows."""
+    """A stratified share of a feature table. Its biases still come from all rows."""
     return stratified_sample(features, fraction, FOREST_SEED).drop("stratum_max")
 
 
@@ -151,6 +154,19 @@ class Forest:
             (1 - F.try_divide("mse", "rating_variance")).alias("variance_explained"),
         )
 
+    def leakage_check(self, honest: DataFrame, leaked: DataFrame, row_id: str) -> DataFrame:
+        """One row: the error with features from training and with the rows' own, on the same rows.
+
+        `row_id` names a column that is unique in both feature tables.
+        """
+        fair = self.predict(honest).select(row_id, "rating", F.col("prediction").alias("train"))
+        flattered = self.predict(leaked).select(row_id, F.col("prediction").alias("self"))
+        errors = [
+            rmse(F.col("rating"), F.col(source)).alias(f"rmse_{source}_stats")
+            for source in ("train", "self")
+        ]
+        return fair.join(flattered, row_id).agg(F.count("*").alias("n_rows"), *errors)
+
     def error_curve(self, held_out: DataFrame) -> DataFrame:
         """Per `n_trees`, the held-out `mse` of the first so many trees, beside that of `mu`.
 
@@ -215,6 +231,17 @@ class Forest:
         return np.array([np.pad(tree, (0, width - len(tree))) for tree in leaves])
 
 
+class _WholeModel(RandomForestRegressionModel):
+    # PySpark otherwise wraps each tree in a Python object, which takes as long as growing a small
+    # forest. Only the forest as a whole is ever used.
+    trees = None
+
+
+class _Regressor(RandomForestRegressor):
+    def _create_model(self, java_model: object) -> RandomForestRegressionModel:
+        return _WholeModel(java_model)
+
+
 def _grow(
     cells: DataFrame, n_cells: int, n_train: int, settings: ForestSettings
 ) -> RandomForestRegressionModel:
@@ -222,7 +249,7 @@ def _grow(
     # gives the same forest for any input order, and the same draws when a lost task runs again.
     tasks = min(ceil(n_cells / MIN_CELLS_PER_TASK), shuffle_partitions(cells.sparkSession))
     laid_out = cells.repartition(tasks, *cells.columns).sortWithinPartitions(*cells.columns)
-    regressor = RandomForestRegressor(
+    regressor = _Regressor(
         labelCol="rating",
         weightCol="weight",
         numTrees=settings.n_trees,
@@ -230,6 +257,7 @@ def _grow(
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         minWeightFractionPerNode=_leaf_share(settings.min_leaf_ratings, n_train),
+        bootstrap=n_cells >= MIN_CELLS_FOR_BOOTSTRAP,
         cacheNodeIds=True,
         seed=settings.seed,
     )

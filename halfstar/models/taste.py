@@ -11,6 +11,7 @@ movie in one task. Here the normal equations are ordinary sums, which Spark adds
 ratings lie, and only one small system per user or movie is solved in Python.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -27,13 +28,17 @@ from halfstar.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class TasteSettings:
-    """The penalties pull the bias and factors of rarely seen users and movies toward 0."""
+    """The fixed penalties pull the profiles of rarely seen users and movies toward 0.
+
+    The penalty per rating keeps a movie that nearly everyone rated from claiming all the factors.
+    """
 
     n_factors: int = 4
     sweeps: int = 5
     bias_penalty: float = 3.0
-    factor_penalty: float = 15.0
-    start_spread: float = 0.1
+    factor_penalty: float = 5.0
+    factor_penalty_per_rating: float = 0.05
+    start_spread: float = 0.3
     seed: int = 1
 
 
@@ -51,13 +56,14 @@ class TasteModel:
         """Fit on every row that has a rating. Each sweep ends in a written table."""
         if settings.sweeps < 1:
             raise ValueError("At least one sweep is needed")
+        refit = _ridge_step(settings)
         with rated_pairs(ratings, numbers_per_key=1 + settings.n_factors) as pairs:
             movies = _starting_profiles(pairs.rows, settings)
             for sweep in range(1, settings.sweeps + 1):
-                users = _refit(pairs.by["movie_id"].join(movies), "user_id", settings)
+                users = refit(pairs.by["movie_id"].join(movies), "user_id")
                 if sweep == settings.sweeps:
                     users = materialize(users)
-                movies = materialize(_refit(pairs.by["user_id"].join(users), "movie_id", settings))
+                movies = materialize(refit(pairs.by["user_id"].join(users), "movie_id"))
         return cls(pairs.mu, settings.n_factors, users, movies)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
@@ -82,10 +88,11 @@ def _starting_profiles(pairs: DataFrame, settings: TasteSettings) -> DataFrame:
     return pairs.select("movie_id").distinct().withColumn("profile", F.array(F.lit(0.0), *factors))
 
 
-def _refit(pairs: DataFrame, key: str, settings: TasteSettings) -> DataFrame:
-    """Per key, the ridge regression of its ratings on the other side's `profile`."""
+def _ridge_step(settings: TasteSettings) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that regresses each key's ratings on the other side's `profile`."""
     size = 1 + settings.n_factors
-    penalty = np.diag([settings.bias_penalty] + [settings.factor_penalty] * settings.n_factors)
+    fixed = np.diag([settings.bias_penalty] + [settings.factor_penalty] * settings.n_factors)
+    per_rating = np.diag([0.0] + [settings.factor_penalty_per_rating] * settings.n_factors)
 
     @F.arrow_udf("array<double>")
     def solve(products: pa.Array, targets: pa.Array) -> pa.Array:
@@ -93,13 +100,19 @@ def _refit(pairs: DataFrame, key: str, settings: TasteSettings) -> DataFrame:
         upper = products.flatten().to_numpy().reshape(-1, len(first))
         systems = np.empty((len(upper), size, size))
         systems[:, first, second] = systems[:, second, first] = upper
+        n_ratings = systems[:, :1, :1]
         sides = targets.flatten().to_numpy().reshape(-1, size, 1)
-        profiles = np.linalg.solve(systems + penalty, sides).ravel()
+        profiles = np.linalg.solve(systems + fixed + n_ratings * per_rating, sides).ravel()
         return pa.ListArray.from_arrays(np.arange(0, len(profiles) + 1, size), profiles)
 
     n, other = F.col("n"), F.col("profile")
     inputs = [F.lit(1.0), *[other[index] for index in range(1, size)]]
-    products = [F.sum(n * a * b) for a, b in combinations_with_replacement(inputs, 2)]
-    targets = [F.sum((F.col("excess") - n * other[0]) * value) for value in inputs]
-    sums = pairs.groupBy(key).agg(F.array(*products).alias("a"), F.array(*targets).alias("b"))
-    return sums.select(key, solve("a", "b").alias("profile"))
+    products = F.array(*[F.sum(n * a * b) for a, b in combinations_with_replacement(inputs, 2)])
+    targets = F.array(*[F.sum((F.col("excess") - n * other[0]) * value) for value in inputs])
+    profile = solve("products", "targets").alias("profile")
+
+    def refit(pairs: DataFrame, key: str) -> DataFrame:
+        sums = pairs.groupBy(key).agg(products.alias("products"), targets.alias("targets"))
+        return sums.select(key, profile)
+
+    return refit

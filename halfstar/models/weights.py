@@ -11,8 +11,10 @@ from halfstar.functions.numbers import double
 
 WEIGHTED_EFFECTS = ("movie", "user", "movie_year", "genre")
 
-# A mix of biases whose variance is below this, in squared stars, is constant but for float error.
-MIN_VARIANCE = 1e-13
+# What floating-point error alone can leave of a constant bias's spread, in stars, and of an
+# eigenvalue of the correlation matrix when one bias follows from the others.
+MIN_SPREAD = 1e-12
+MIN_EIGENVALUE = 1e-10
 
 
 def fit_bias_weights(features: DataFrame, effects: Sequence[str] = WEIGHTED_EFFECTS) -> DataFrame:
@@ -25,7 +27,7 @@ def fit_bias_weights(features: DataFrame, effects: Sequence[str] = WEIGHTED_EFFE
     names = ["intercept", *[f"{effect}_weight" for effect in effects], "rmse"]
     values = [None] * len(names)
     among, with_rating = covariance[:-1, :-1], covariance[:-1, -1]
-    if n_rows and np.linalg.eigvalsh(among).min() > MIN_VARIANCE:
+    if n_rows and _independent(among):
         weights = np.linalg.solve(among, with_rating)
         unexplained = max(covariance[-1, -1] - weights @ with_rating, 0.0)
         values = map(float, [means[-1] - weights @ means[:-1], *weights, np.sqrt(unexplained)])
@@ -35,6 +37,14 @@ def fit_bias_weights(features: DataFrame, effects: Sequence[str] = WEIGHTED_EFFE
     )
 
 
+def _independent(covariance: np.ndarray) -> bool:
+    """Whether every variable varies in a way that the others do not account for."""
+    spread = np.sqrt(covariance.diagonal())
+    if not spread.min() > MIN_SPREAD:
+        return False
+    return np.linalg.eigvalsh(covariance / np.outer(spread, spread)).min() > MIN_EIGENVALUE
+
+
 def _moments(rows: DataFrame, names: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray]:
     """The row count, and the columns' means and population covariance matrix."""
     pairs = combinations_with_replacement(names, 2)

@@ -54,7 +54,8 @@ def histograms(rows: DataFrame, series: Mapping[str, Column], bins: int) -> Data
     # `spans` has one row per named series, however large the data is.
     filled = entries(values.join(F.broadcast(spans), "series"), bin_of("value"), 1)
     empty = entries(spans, F.explode(F.sequence(bin_of("low"), bin_of("high"))), 0)
-    counts = add_up(filled.union(empty), "series", "bin_index", "bin_width", columns=["n"])
+    bins_listed = filled.union(empty).groupBy("series", "bin_index")
+    counts = bins_listed.agg(F.max("bin_width").alias("bin_width"), F.sum("n").alias("n"))
     center = (F.col("bin_index") * F.col("bin_width")).alias("bin_center")
     return counts.select("series", "bin_index", center, "bin_width", "n")
 

@@ -7,9 +7,11 @@ by a shuffle in which the rows of hot keys are spread over many tasks.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.sizing import broadcast_limit, fits_broadcast, shuffle_partitions
+
 SALT = "_salt"
 
 # Hot keys are found on a sample. It decides only where rows are joined, never which.
@@ -19,26 +21,6 @@ HOT_KEY_SAMPLE = 0.01
 MAX_LISTED_KEYS = 1_000
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
-    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that the session allows to be broadcast; negative if it allows none."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def estimated_bytes(table: DataFrame) -> int:
-    """Spark's size estimate. It comes from file sizes and gives no credit for filters."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is known, without running a job, to be small enough to broadcast."""
-    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
-
-
 class HotKeys:
     """The keys that would each fill half a shuffle partition or more, and how to spread them.
 

@@ -7,11 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.functions.numbers import row_in_partition
 from halfstar.sources.scratch import materialize
 
-# `monotonically_increasing_id` holds the partition above this bit and the row number below it.
-ROW_BITS = 33
-
 # A tally of up to this many values is collected. A larger one is searched on the cluster.
 MAX_COLLECTED_VALUES = 50_000
 
@@ -25,14 +23,8 @@ def _sort_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
     input partition last lets a long run of equal rows span several slices.
     """
     ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
-    numbered = ordered.withColumn("_id", F.monotonically_increasing_id())
-    return materialize(
-        numbered.select(
-            *rows.columns,
-            F.shiftright("_id", ROW_BITS).alias("_range"),
-            (F.col("_id") % (1 << ROW_BITS)).alias("_row"),
-        )
-    )
+    position = F.spark_partition_id().alias("_range"), row_in_partition().alias("_row")
+    return materialize(ordered.select(*rows.columns, *position))
 
 
 def _range_starts(ranges: DataFrame, weight: Column) -> list[int]:
@@ -42,7 +34,7 @@ def _range_starts(ranges: DataFrame, weight: Column) -> list[int]:
 
 
 def _start_of_range(starts: Sequence[int]) -> Column:
-    return F.lit(list(starts)).cast("array<bigint>")[F.col("_range").cast("int")]
+    return F.lit(list(starts)).cast("array<bigint>")[F.col("_range")]
 
 
 def number_rows(rows: DataFrame, order: Order, data_type: str = "bigint") -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.ranking import number_rows, runs_at
+from halfstar.operators.sizing import use_all_cores
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import PAIR
 
@@ -45,22 +46,22 @@ def _digest(seed: int) -> Column:
     return F.md5(F.concat_ws(":", F.lit(str(seed)), *PAIR))
 
 
-def _bucket_name(seed: int) -> str:
+def _bucket(seed: int) -> str:
     return f"_bucket_{seed}"
 
 
-def _bucket(rows: DataFrame, seed: int) -> Column:
-    if _bucket_name(seed) in rows.columns:
-        return F.col(_bucket_name(seed))
-    return F.substring(_digest(seed), 1, BUCKET_DIGITS)
-
-
 def with_hash_buckets(rows: DataFrame, *seeds: int) -> DataFrame:
-    """Write the rows out with a helper column per seed, which `mark_sample` then uses.
+    """Write the rows out with a helper column per seed: the leading digits of their hash.
 
-    Hashing costs far more than scanning, so this pays off when marked rows are read repeatedly.
+    Hashing a row costs more than writing it, and sampling reads every row several times. Rows
+    that have these columns already are returned as they are.
     """
-    return materialize(rows.withColumns({_bucket_name(s): _bucket(rows, s) for s in seeds}))
+    buckets = {
+        _bucket(seed): F.conv(F.substring(_digest(seed), 1, BUCKET_DIGITS), 16, 10).cast("int")
+        for seed in seeds
+        if _bucket(seed) not in rows.columns
+    }
+    return materialize(use_all_cores(rows).withColumns(buckets)) if buckets else rows
 
 
 def exact_quantiles(rows: DataFrame, column: str, points: Sequence[Fraction]) -> list[float]:
@@ -90,7 +91,7 @@ def _find_cutoffs(rows: DataFrame, fraction: Fraction, seed: int) -> list[_Cutof
     if not cuts:
         return []
     tops = cuts[1:] or cuts
-    stratum, bucket = _by_stratum(tops, tops).alias("top"), _bucket(rows, seed)
+    stratum, bucket = _by_stratum(tops, tops).alias("top"), F.col(_bucket(seed))
     counts = rows.dropna(subset="rating").groupBy(stratum, bucket).count().collect()
 
     # The edge buckets of all strata are searched together, so positions run on across them.
@@ -118,19 +119,24 @@ def _find_cutoffs(rows: DataFrame, fraction: Fraction, seed: int) -> list[_Cutof
 def mark_sample(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
     """All rating rows with `picked` and `stratum_max`, the upper cut of their stratum.
 
-    Rows without a rating belong to no stratum and are never picked. `rows` is read several
-    times, so pass a stored table rather than the result of a join.
+    Rows without a rating belong to no stratum and are never picked. To draw several samples from
+    the same rows, pass them through `with_hash_buckets` first.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"The fraction must be above 0 and at most 1, not {fraction}")
-    cutoffs = _find_cutoffs(rows, Fraction(str(fraction)), seed)
+    hashed = with_hash_buckets(rows, seed)
+    cutoffs = _find_cutoffs(hashed, Fraction(str(fraction)), seed)
+    return _mark(hashed, cutoffs, seed).select(*rows.columns, "stratum_max", "picked")
+
+
+def _mark(rows: DataFrame, cutoffs: Sequence[_Cutoff], seed: int) -> DataFrame:
     if not cutoffs:
         return rows.withColumns({"stratum_max": F.lit(None).cast("double"), "picked": F.lit(False)})
 
     def of_stratum(value: Callable[[_Cutoff], object]) -> Column:
         return _by_stratum([cut.top for cut in cutoffs], [value(cut) for cut in cutoffs])
 
-    bucket, edge = _bucket(rows, seed), of_stratum(lambda cut: cut.digest[:BUCKET_DIGITS])
+    bucket, edge = F.col(_bucket(seed)), of_stratum(lambda cut: int(cut.digest[:BUCKET_DIGITS], 16))
     key = _sort_key(_digest(seed), F.col("rating"), F.col("rated_at"))
     last = of_stratum(lambda cut: _sort_key(cut.digest, cut.rating, cut.rated_at))
     picked = F.when(bucket <= edge, (bucket < edge) | (key <= last)).otherwise(False)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import fits_broadcast
+from halfstar.operators.sizing import fits_broadcast
 from halfstar.sources.store import Draft, Version
 
 

@@ -10,6 +10,7 @@ from halfstar.functions.genres import MAIN_GENRES
 from halfstar.models import bias, features
 from halfstar.models.bias import BiasModel
 from halfstar.models.joint import SWEEPS, fit_joint_biases
+from halfstar.operators.profile import table_shape
 from halfstar.operators.totals import add_up
 from halfstar.plans import bias_models
 from halfstar.queries import sql_parts as sql
@@ -140,6 +141,14 @@ SELECT user_id, movie_id, rating, rated_at, movie_bias, user_bias, n_ratings_bia
 FROM ({sql.complete_features()})"""
 
 
+def feature_table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and columns of the label and features that a forest would be grown on."""
+    return table_shape(bias_features(spark, data_dir).select("rating", *features.ALL_FEATURES))
+
+
+FEATURE_TABLE_SHAPE_SQL = f"SELECT count(*) AS n_rows, 10 AS n_columns FROM ({BIAS_FEATURES_SQL})"
+
+
 def holdout_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries with the forest's eight features, computed from the history only."""
     tables = Tables(spark, data_dir)

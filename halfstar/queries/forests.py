@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import round_to_step
 from halfstar.models.bias import BiasModel
-from halfstar.models.features import ALL_FEATURES, POPULARITY_FEATURE, bias_features
+from halfstar.models.features import (
+    ALL_FEATURES,
+    POPULARITY_FEATURE,
+    bias_features,
+    leaked_features,
+)
 from halfstar.models.forest import FINAL_FRACTION, PILOT, PILOT_FRACTION, Forest, training_sample
 from halfstar.models.tuning import choose_settings
-from halfstar.operators.charts import star_histogram
+from halfstar.operators.charts import actual_vs_predicted, star_histogram
+from halfstar.operators.sizing import use_all_cores
 from halfstar.plans.forest_run import fit_models, save_models
 from halfstar.queries import sql_parts as sql
 from halfstar.queries.biases import HOLDOUT_COLUMNS
@@ -19,8 +25,12 @@ from halfstar.sources.tables import RATING_COLUMNS, Tables
 
 def _sampled_features(tables: Tables, fraction: float) -> tuple[BiasModel, DataFrame]:
     biases = BiasModel.fit(tables.ratings, tables.movies)
-    features = bias_features(tables.ratings, biases).select(*RATING_COLUMNS, *ALL_FEATURES)
-    return biases, training_sample(materialize(features), fraction)
+    features = bias_features(use_all_cores(tables.ratings), biases)
+    return biases, training_sample(features.select(*RATING_COLUMNS, *ALL_FEATURES), fraction)
+
+
+def _held_out_features(tables: Tables, biases: BiasModel) -> DataFrame:
+    return bias_features(use_all_cores(tables.new_ratings), biases)
 
 
 def forest_training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +55,14 @@ def pilot_forest_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the trial forest's error on the deliveries falls as trees are added."""
     tables = Tables(spark, data_dir)
     biases, sample = _sampled_features(tables, PILOT_FRACTION)
-    return Forest.fit(sample, PILOT).error_curve(bias_features(tables.new_ratings, biases))
+    return Forest.fit(sample, PILOT).error_curve(_held_out_features(tables, biases))
 
 
 def choose_forest_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of trees and the features to keep, from trial forests grown until errors level."""
     tables = Tables(spark, data_dir)
     biases, sample = _sampled_features(tables, PILOT_FRACTION)
-    held_out = materialize(bias_features(tables.new_ratings, biases))
+    held_out = materialize(_held_out_features(tables, biases))
     return choose_settings(materialize(sample), held_out).table(spark)
 
 
@@ -62,7 +72,7 @@ def forest_summary(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     biases, forest = fit_models(tables.ratings, tables.movies)
     store = Store(spark, output_folder(spark, out_dir))
     store.publish(lambda draft: save_models(draft, biases, forest))
-    return forest.summary(bias_features(tables.new_ratings, biases))
+    return forest.summary(_held_out_features(tables, biases))
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +87,30 @@ def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     biases, forest = fit_models(tables.ratings, tables.movies)
     nearest = round_to_step(F.col("prediction")).alias("rounded_prediction")
-    scored = forest.predict(bias_features(tables.new_ratings, biases))
+    scored = forest.predict(_held_out_features(tables, biases))
     return scored.select(*HOLDOUT_COLUMNS, "prediction", nearest)
 
 
 def forest_prediction_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the final forest's predictions beside that of the actual ratings."""
     return star_histogram(forest_predictions(spark, data_dir))
+
+
+def forest_actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating and the final forest's prediction for the first 200 deliveries by user."""
+    return actual_vs_predicted(forest_predictions(spark, data_dir).drop("rounded_prediction"))
+
+
+def forest_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final forest's error on the deliveries tree by tree, which shows if 50 are enough."""
+    tables = Tables(spark, data_dir)
+    biases, forest = fit_models(tables.ratings, tables.movies)
+    return forest.error_curve(_held_out_features(tables, biases))
+
+
+def forest_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much features taken from the deliveries themselves flatter the final forest."""
+    tables = Tables(spark, data_dir)
+    biases, forest = fit_models(tables.ratings, tables.movies)
+    leaked = leaked_features(tables.new_ratings, tables.movies, biases.scalars.mu)
+    return forest.leakage_check(_held_out_features(tables, biases), leaked, "delivery_id")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.models import additive, weights
+from halfstar.models import additive, coverage, weights
 from halfstar.models.bias import BiasModel
 from halfstar.models.features import RequestFeatures, bias_features, leaked_features
 from halfstar.models.taste import TasteModel
@@ -24,10 +24,14 @@ def _training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return bias_features(tables.ratings, BiasModel.fit(tables.ratings, tables.movies))
 
 
-def _held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _held_out_features(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
-    features = bias_features(tables.new_ratings, BiasModel.fit(tables.ratings, tables.movies))
-    return features.select(*HOLDOUT_COLUMNS, additive.weighted_prediction().alias("prediction"))
+    return bias_features(tables.new_ratings, BiasModel.fit(tables.ratings, tables.movies))
+
+
+def _held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    prediction = additive.weighted_prediction().alias("prediction")
+    return _held_out_features(spark, data_dir).select(*HOLDOUT_COLUMNS, prediction)
 
 
 def single_effect_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +80,36 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 MODEL_LEADERBOARD_SQL = sql.leaderboard(TRAINING_FEATURES)
 
 
+def holdout_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of the eight additive models on the deliveries, which they were not fitted on."""
+    return additive.leaderboard(_held_out_features(spark, data_dir))
+
+
+HOLDOUT_LEADERBOARD_SQL = sql.leaderboard(HELD_OUT_FEATURES)
+
+
+def scoring_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many deliveries the held-out errors are measured on, and why the others drop out."""
+    tables = Tables(spark, data_dir)
+    model = BiasModel.fit(tables.ratings, tables.movies)
+    return coverage.scoring_coverage(tables.new_ratings, tables.movies, model)
+
+
+SCORING_COVERAGE_SQL = f"""
+WITH training AS ({sql.usable()})
+SELECT CASE WHEN delivery_id IN (SELECT delivery_id FROM ({HELD_OUT_FEATURES})) THEN 'scored'
+            WHEN rating IS NULL THEN 'no_rating'
+            WHEN rated_at IS NULL THEN 'no_time'
+            WHEN movie_id NOT IN (SELECT movie_id FROM movies) THEN 'uncatalogued_movie'
+            WHEN movie_year IS NULL THEN 'no_release_year'
+            WHEN n_main_genres = 0 THEN 'no_main_genre'
+            WHEN movie_id NOT IN (SELECT movie_id FROM training) THEN 'unseen_movie'
+            WHEN user_id NOT IN (SELECT user_id FROM training) THEN 'unseen_user'
+            ELSE 'user_lacks_a_genre' END AS status,
+       count(*) AS n, avg(rating) AS avg_rating, count(*) / sum(count(*)) OVER () AS share
+FROM (SELECT *, {sql.GENRE_FLAGS} FROM ({sql.enriched("new_ratings")})) GROUP BY status"""
+
+
 def fit_bias_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares weight of each bias, whose lack makes the cumulative model overshoot."""
     return weights.fit_bias_weights(_training_features(spark, data_dir))

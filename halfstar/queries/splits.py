@@ -16,6 +16,15 @@ STRATIFIED_SAMPLE_SQL = f"""
 SELECT * EXCLUDE (picked) FROM ({sql.marked_tenth("ratings", seed=1)}) WHERE picked"""
 
 
+def sample_complement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings that `stratified_sample` leaves behind, to train on when it is held out."""
+    return sampling.sample_complement(Tables(spark, data_dir).ratings)
+
+
+SAMPLE_COMPLEMENT_SQL = f"""
+SELECT * FROM ratings EXCEPT ALL SELECT * EXCLUDE (stratum_max) FROM ({STRATIFIED_SAMPLE_SQL})"""
+
+
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tenth held out for validation, less the rows whose user or movie training would lack."""
     return splits.holdout_split(Tables(spark, data_dir).ratings)

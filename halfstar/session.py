@@ -14,6 +14,10 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Sweeps and stream batches generate the same code again and again. These let Spark reuse it.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

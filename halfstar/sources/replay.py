@@ -9,6 +9,7 @@ from math import ceil
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from halfstar.functions.numbers import row_in_partition
 from halfstar.sources.files import Folder, file_fingerprint
 from halfstar.sources.store import Draft, Store
 from halfstar.sources.streams import watch_lines, watch_table
@@ -33,17 +34,16 @@ def restore_files(tables: Tables, name: str, folder: str, min_files: int = 1) ->
 
     def write(draft: Draft) -> None:
         rows = tables.read(name)
-        writer = _as_text(rows) if name in LINE_TABLES else rows.write.format("parquet")
-        if min_files > 1:
-            writer = writer.option("maxRecordsPerFile", ceil(rows.count() / min_files))
-        writer.save(draft.new_folder("files"))
+        per_file = max(ceil(rows.count() / min_files), 1)
+        writer = _as_text(rows, per_file) if name in LINE_TABLES else rows.write.format("parquet")
+        writer.option("maxRecordsPerFile", per_file).save(draft.new_folder("files"))
 
     return store.publish(write, inputs=source).folder("files")
 
 
-def _as_text(lines: DataFrame) -> DataFrameWriter:
+def _as_text(lines: DataFrame, per_file: int) -> DataFrameWriter:
     # Readers drop a byte order mark that opens a file, so a first line that has one needs two.
-    row_in_file = F.monotonically_increasing_id() % (1 << 33)
+    row_in_file = row_in_partition() % per_file
     exposed = (row_in_file == 0) & F.col("line").startswith(BYTE_ORDER_MARK)
     line = F.when(exposed, F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
     return lines.select(line).write.format("text")

@@ -66,6 +66,10 @@ class Version:
         paths = [f"{self.root}/{part['path']}" for part in self._tables[name]["parts"][parts]]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def last_batch(self, load: str) -> int | None:
+        """The last batch of a load that `Store.update` applied, or None if it applied none."""
+        return self.notes.get("applied", {}).get(load)
+
     def part_count(self, name: str) -> int:
         return len(self._tables[name]["parts"])
 

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.sources.store import Draft, Store, Version
 
+STREAM = "stream"
+
 # The batch number under which a job's tables are created before anything has arrived.
 BEFORE_FIRST_BATCH = -1
 
@@ -54,4 +56,11 @@ class StreamJob(ABC):
 
     def commit_batch(self, batch: DataFrame, batch_number: int) -> None:
         """Apply a batch to the tables, unless they already hold it."""
-        self.store.update(partial(self.write_batch, batch), "stream", batch_number)
+        last = self.store.latest().last_batch(STREAM)
+        last = BEFORE_FIRST_BATCH if last is None else last
+        if batch_number not in (last, last + 1):
+            raise RuntimeError(
+                f"{self._checkpoint} is at batch {batch_number} but the tables are at {last}; "
+                "they must be kept, moved and restored together"
+            )
+        self.store.update(partial(self.write_batch, batch), STREAM, batch_number)
