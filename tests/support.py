@@ -1,7 +1,7 @@
 """Comparing Spark results with DuckDB's, and other helpers that several test modules share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -9,12 +9,42 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.sources.tables import SCHEMAS
+from tests.made_up_tables import arrow_table
 
 TOLERANCE = 1e-9
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+half_stars = st.integers(0, 10).map(lambda steps: steps / 2)
+rating_rows = st.lists(
+    st.tuples(
+        st.integers(-2, 9), st.integers(1, 5), st.none() | half_stars, st.none() | st.integers(0, 2)
+    ),
+    min_size=20,
+    max_size=120,
+)
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping_after(owner: type, method: str) -> Iterator[None]:
+    """Expect the job in the `with` block to be stopped right after its first call of a method."""
+    original = getattr(owner, method)
+
+    def run_and_stop(*args, **kwargs):
+        original(*args, **kwargs)
+        raise Stopped
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(owner, method, run_and_stop)
+        yield
 
 
 def sample_data(scale: str) -> str:
@@ -29,7 +59,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
             path = Path(data_dir) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _in_fixed_order(table: pa.Table) -> pa.Table:
@@ -61,13 +91,13 @@ def rows_of(table: DataFrame) -> list[tuple]:
     return in_order(table.collect())
 
 
-def in_order(rows: list) -> list[tuple]:
+def in_order(rows: Iterable) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(cell is not None, cell) for cell in row])
 
 
 def table_of(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
     """Rows with the schema of the table called `name`."""
-    return spark.createDataFrame(rows, SCHEMAS[name])
+    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
 @contextmanager
@@ -91,3 +121,13 @@ def final_plan(table: DataFrame) -> str:
     execution = table._jdf.queryExecution()
     execution.toRdd().count()
     return execution.executedPlan().toString()
+
+
+def largest_partition_share(table: DataFrame) -> float:
+    """The share of a result's rows that its busiest task produces."""
+    sizes = [row["count"] for row in table.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def root_mean_square(values: np.ndarray) -> float:
+    return float(np.sqrt(np.mean(np.square(values))))
