@@ -17,43 +17,50 @@ SALT = "_salt"
 # Hot keys are found on a sample. It decides only where rows are joined, never which.
 HOT_KEY_SAMPLE = 0.01
 
+# Pieces land on partitions at random, so they must be much smaller than one to even out.
+PIECES_PER_PARTITION = 8
+
 # The most keys that are turned into a literal list, which a file scan can skip by.
 MAX_LISTED_KEYS = 1_000
 
 
 class HotKeys:
-    """The keys that would each fill half a shuffle partition or more, and how to spread them.
+    """The keys with enough rows to slow a task down, and how to spread them.
 
-    There are at most twice as many as partitions. Keys are told apart by hash, so any type
-    works, and so does null.
+    Each is cut into as many pieces, told apart by a salt, as its share of the rows calls for. So
+    hot keys and their salts both number a few per shuffle partition at most, whatever the data.
+    Keys are identified by hash, so any type works, and so does null.
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
-        self._key = key
-        self._salts = shuffle_partitions(rows.sparkSession)
+        spark = rows.sparkSession
+        self._hash = F.xxhash64(key)
         sample = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0)
-        counts = sample.groupBy(F.xxhash64(key).alias("hash")).count()
-        sampled = counts.agg(F.sum("count")).scalar()
-        hot = counts.where(F.col("count") * 2 * self._salts >= sampled)
-        self.hashes = [row.hash for row in hot.collect()]
+        counts = sample.groupBy(self._hash.alias("_hash")).count()
+        share = F.col("count") / counts.agg(F.sum("count")).scalar()
+        salts = F.ceil(share * shuffle_partitions(spark) * PIECES_PER_PARTITION).cast("int")
+        hot = counts.select("_hash", salts.alias("_salts")).where(F.col("_salts") > 1)
+        # Collected, because both sides of a join must see the very same salts.
+        self._hot = spark.createDataFrame(hot.toArrow())
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Give each row a salt: one of many for a hot key, else 0.
+        """Give each row one of its key's salts.
 
         The salt comes from the row's ids and its input partition. The partition separates even
         exact copies, and unlike a random number it is the same when a lost task runs again.
         """
         ids = [name for name in rows.columns if name.endswith("_id")]
-        salt = F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(self._salts))
-        return rows.withColumn(SALT, F.when(self._is_hot(), salt).otherwise(0))
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *ids), "_salts").cast("int")
+        return self._with_salt_count(rows).select(*rows.columns, salt.alias(SALT))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
-        """Copy each hot key's lookup row once for every salt."""
-        last_salt = F.when(self._is_hot(), self._salts - 1).otherwise(0)
-        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        """Copy each lookup row once for every salt of its key."""
+        salts = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+        return self._with_salt_count(lookup).select(*lookup.columns, salts.alias(SALT))
 
-    def _is_hot(self) -> Column:
-        return F.xxhash64(self._key).isin(self.hashes)
+    def _with_salt_count(self, table: DataFrame) -> DataFrame:
+        joined = table.withColumn("_hash", self._hash).join(F.broadcast(self._hot), "_hash", "left")
+        return joined.withColumn("_salts", F.coalesce("_salts", F.lit(1)))
 
 
 def attach_lookups(

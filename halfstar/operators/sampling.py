@@ -146,7 +146,7 @@ def _mark(rows: DataFrame, cutoffs: Sequence[_Cutoff], seed: int) -> DataFrame:
 
     # A quota ends among copies of one row. No comparison tells those apart, so they are numbered.
     is_last = F.when(bucket == edge, key == last).otherwise(False)
-    copies = number_rows(marked.where(is_last), ["stratum_max", *rows.columns])
+    copies = number_rows(materialize(marked.where(is_last)), ["stratum_max", *rows.columns])
     last_place = of_stratum(
         lambda cut: cut.copies_picked + sum(c.copies for c in cutoffs if c.top < cut.top)
     )

@@ -28,12 +28,12 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a table that is too small to give each core a scan task, ahead of costly row work.
+    """Spread a table whose few small files would leave most cores idle, ahead of costly row work.
 
-    Any larger table is returned as it is, so this never shuffles more than a few MB per core.
+    Any other table is returned as it is, so this never shuffles more than a few MB per core.
     """
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
     tasks = min(cores, size // MIN_TASK_BYTES)
-    if tasks < 2 or size >= cores * MIN_SCAN_BYTES:
+    if 2 * size >= tasks * MIN_SCAN_BYTES or not 0 < 2 * len(rows.inputFiles()) <= tasks:
         return rows
-    return rows.repartition(tasks, *rows.columns)
+    return rows.repartition(tasks)

@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from halfstar.operators.sizing import use_all_cores
 from halfstar.queries import all_queries
-from tests.support import final_plan, sample_data
+from halfstar.sources.scratch import materialize
+from halfstar.sources.tables import Tables
+from tests.support import final_plan, largest_partition_share, sample_data
 
 RATINGS_SCAN = r"FileScan parquet \[([^\]]*)\].*/ratings\.parquet"
 
@@ -47,3 +50,13 @@ def test_cleaning_is_pushed_into_the_scan(spark):
 def test_features_need_no_shuffle_of_ratings_while_the_model_is_small(spark):
     plan = "".join(executed_steps(spark, "bias_features"))
     assert re.findall(r"hashpartitioning\((\w+)", plan) == ["movie_year"]
+
+
+def test_only_a_few_small_files_are_spread_over_the_cores(spark):
+    small = Tables(spark, sample_data("sf0.1")).new_ratings
+    tiny = Tables(spark, sample_data("sf0.001")).new_ratings
+    many_files = materialize(small.repartition(16))
+    huge = small.join(small, "user_id")
+    assert all(use_all_cores(rows) is rows for rows in (tiny, many_files, huge))
+    if spark.sparkContext.defaultParallelism > 1:
+        assert largest_partition_share(use_all_cores(small)) < 0.6
