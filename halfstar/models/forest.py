@@ -1,20 +1,17 @@
 """Random regression forests on the bias features, grown by MLlib."""
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import double, mse, rmse, round_to_step
 from halfstar.models.additive import weighted_prediction
+from halfstar.models.error_curve import squared_error_sums
 from halfstar.models.features import ALL_FEATURES, VARYING_FEATURES
 from halfstar.operators.sampling import stratified_sample
 from halfstar.operators.sizing import shuffle_partitions
@@ -168,10 +165,7 @@ class Forest:
         return fair.join(flattered, row_id).agg(F.count("*").alias("n_rows"), *errors)
 
     def error_curve(self, held_out: DataFrame) -> DataFrame:
-        """Per `n_trees`, the held-out `mse` of the first so many trees, beside that of `mu`.
-
-        The rows are scored once for the whole curve.
-        """
+        """Per `n_trees`, the held-out `mse` of the first so many trees, beside that of `mu`."""
         steps = held_out.sparkSession.range(1, self.n_trees + 1, numPartitions=1)
         sums = steps.select(
             F.col("id").cast("int").alias("n_trees"),
@@ -180,7 +174,7 @@ class Forest:
             F.lit(0.0).alias("error"),
         )
         if self.model:
-            sums = sums.unionByName(self._squared_error_sums(held_out))
+            sums = sums.unionByName(squared_error_sums(self.model, self.features, held_out))
         return sums.groupBy("n_trees").agg(
             F.lit(self.n_train).cast("bigint").alias("n_train"),
             F.sum("n_rows").alias("n_rows"),
@@ -188,48 +182,6 @@ class Forest:
             F.try_divide(F.sum("error"), F.sum("n_rows")).alias("mse"),
         )
 
-    def _squared_error_sums(self, held_out: DataFrame) -> DataFrame:
-        """Per task and number of trees: the rows scored and their summed squared errors.
-
-        MLlib finds the leaf that each row reaches in each tree. The running mean along a row's
-        leaves is left to NumPy, as Spark has no cumulative sum of an array.
-        """
-        values = self._leaf_values()
-        trees = np.arange(self.n_trees, dtype=np.int32)
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            n_rows, baseline, error = 0, 0.0, np.zeros(len(trees))
-            for batch in batches:
-                rating = batch["rating"].to_numpy()
-                leaves = batch["leaves"].flatten().to_numpy().astype(int).reshape(-1, len(trees))
-                running_mean = values[trees, leaves].cumsum(axis=1) / (trees + 1)
-                n_rows += len(rating)
-                baseline += np.square(rating - batch["mu"].to_numpy()).sum()
-                error += np.square(running_mean - rating[:, None]).sum(axis=0)
-            yield pa.record_batch(
-                {
-                    "n_trees": trees + 1,
-                    "n_rows": np.full(len(trees), n_rows),
-                    "baseline": np.full(len(trees), baseline),
-                    "error": error,
-                }
-            )
-
-        outputs = {self.model.leafCol: "leaves", self.model.predictionCol: ""}
-        routed = self.model.transform(assemble_features(held_out, self.features), outputs)
-        leaves = vector_to_array(F.col("leaves")).alias("leaves")
-        schema = "n_trees int, n_rows bigint, baseline double, error double"
-        return routed.select("rating", "mu", leaves).mapInArrow(add_up, schema)
-
-    def _leaf_values(self) -> np.ndarray:
-        """The prediction at [tree, leaf]. MLlib prints leaves in the order of their numbers."""
-        trees = re.split(r"^ *Tree \d+.*$", self.model.toDebugString, flags=re.MULTILINE)[1:]
-        leaves = [[float(value) for value in re.findall(r"Predict: (\S+)", tree)] for tree in trees]
-        if sum(2 * len(tree) - 1 for tree in leaves) != self.model.totalNumNodes:
-            raise RuntimeError("The forest's description does not list all its leaves")
-        width = max(map(len, leaves))
-        return np.array([np.pad(tree, (0, width - len(tree))) for tree in leaves])
-
 
 class _WholeModel(RandomForestRegressionModel):
     # PySpark otherwise wraps each tree in a Python object, which takes as long as growing a small

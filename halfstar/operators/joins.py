@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.sizing import broadcast_limit, fits_broadcast, shuffle_partitions
+from halfstar.sources.scratch import materialize
 
 SALT = "_salt"
 
@@ -89,15 +90,22 @@ def keep_known_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> D
 
 
 def rows_not_in(rows: DataFrame, other: DataFrame) -> DataFrame:
-    """The rows that no row of `other` equals in all shared columns. A null equals a null."""
-    shared = F.struct(*[name for name in rows.columns if name in other.columns]).alias("_shared")
-    keyed, held = rows.select("*", shared), other.select(shared)
+    """The rows that no row of `other` equals in all shared columns. A null equals a null.
+
+    `other` may be far larger than `rows`. It is only scanned if `rows` can be broadcast, and
+    otherwise aggregated once; either way just the matches take part in the final join.
+    """
+    names = [name for name in rows.columns if name in other.columns]
+    shared = F.struct(*names).alias("_shared")
     wanted = rows.select(shared).distinct()
     if fits_broadcast(wanted):
-        # `other` is only scanned, and no more rows can be found than were wanted.
-        found = held.join(F.broadcast(wanted), "_shared", "left_semi").distinct()
-        return keyed.join(F.broadcast(found), "_shared", "left_anti").drop("_shared")
-    return attach_lookups(keyed, {"_shared": held.distinct()}, "left_anti").drop("_shared")
+        matches = other.select(shared).join(F.broadcast(wanted), "_shared", "left_semi").distinct()
+    else:
+        sides = rows.select(*names, F.lit(0).alias("_side")).union(other.select(*names, F.lit(1)))
+        in_both = (F.min("_side") < F.max("_side")).alias("_in_both")
+        matches = sides.groupBy(names).agg(in_both).where("_in_both").select(shared)
+    keyed = rows.select("*", shared)
+    return attach_lookups(keyed, {"_shared": materialize(matches)}, "left_anti").drop("_shared")
 
 
 def filter_members(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:

@@ -1,8 +1,10 @@
-"""Positions in a global order, found without moving a table into one task."""
+"""Positions in a global order, found without moving a large table into one task."""
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 from itertools import accumulate
-from typing import NamedTuple
+from math import ceil, floor
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,8 +12,11 @@ from pyspark.sql import functions as F
 from halfstar.functions.numbers import row_in_partition
 from halfstar.sources.scratch import materialize
 
+# A table that is known to have no more rows than this is sorted by one task.
+MAX_ROWS_FOR_ONE_TASK = 200_000
+
 # A tally of up to this many values is collected. A larger one is searched on the cluster.
-MAX_COLLECTED_VALUES = 50_000
+MAX_COLLECTED_VALUES = 10_000
 
 Order = Sequence[Column | str]
 
@@ -44,6 +49,14 @@ def number_rows(rows: DataFrame, order: Order, data_type: str = "bigint") -> Dat
     return ranges.select(*rows.columns, place.cast(data_type).alias("place"))
 
 
+def number_counted_rows(rows: DataFrame, order: Order, n_rows: int) -> DataFrame:
+    """`number_rows` for rows that are costly to compute and whose number is known."""
+    if n_rows > MAX_ROWS_FOR_ONE_TASK:
+        return number_rows(materialize(rows), order)
+    ordered = rows.repartition(1).sortWithinPartitions(*order)
+    return materialize(ordered.withColumn("place", row_in_partition() + 1))
+
+
 def rank_by_count(rows: DataFrame, key: str, data_type: str = "bigint") -> DataFrame:
     """The rows with `place`, by descending `n` and then by ascending `key`, null last."""
     return number_rows(rows, [F.desc("n"), F.asc_nulls_last(key)], data_type)
@@ -70,54 +83,38 @@ def preview(rows: DataFrame, order_by: Sequence[str], n: int = 6) -> DataFrame:
     return placed.select((F.col("index") + 1).alias("place"), *columns)
 
 
-class Run(NamedTuple):
-    """Equal rows that fill the positions `first` to `last` of an order."""
-
-    value: tuple
-    first: int
-    last: int
+def exact_quantiles(rows: DataFrame, column: str, points: Sequence[Fraction]) -> list[float]:
+    """Linearly interpolated quantiles of the values present; an empty list if there are none.
 
-
-def runs_at(
-    rows: DataFrame, positions: Callable[[int], Sequence[int]], n_rows: int | None = None
-) -> tuple[int, list[Run]]:
-    """Exact order statistics: what stands at given positions when `rows` is sorted.
-
-    Rows sort by their columns from left to right, nulls first. `positions` gets the number of
-    rows and names positions from 1. The result is that number and one run per position. A caller
-    that knows `n_rows` spares a large table the attempt to collect it.
+    Spark's own exact percentile gathers every distinct value in one task. That is fine for half
+    stars, but a text export may hold any decimal.
     """
-    tally = rows.groupBy(*rows.columns).agg(F.count("*").alias("_n"))
-    found = None
-    if n_rows is None or n_rows <= MAX_COLLECTED_VALUES:
-        found = _collected_runs(tally)
-    total, runs = found or _searched_runs(tally, positions)
-    wanted = positions(total) if total else []
-    return total, [next(run for run in runs if run.first <= at <= run.last) for at in wanted]
-
-
-def _collected_runs(tally: DataFrame) -> tuple[int, list[Run]] | None:
-    counted = tally.limit(MAX_COLLECTED_VALUES + 1).collect()
-    if len(counted) > MAX_COLLECTED_VALUES:
-        return None
-    runs, total = [], 0
-    for *value, n in sorted(counted, key=lambda row: [(cell is not None, cell) for cell in row]):
-        runs.append(Run(tuple(value), total + 1, total + n))
-        total += n
-    return total, runs
-
-
-def _searched_runs(
-    tally: DataFrame, positions: Callable[[int], Sequence[int]]
-) -> tuple[int, list[Run]]:
-    columns, n = tally.columns[:-1], F.col("_n")
-    ranges = _sort_into_ranges(tally, columns)
-    starts = _range_starts(ranges, n)
-    wanted = list(positions(starts[-1]))
-    holders = [sum(start < at for start in starts) - 1 for at in wanted]
-    last = _start_of_range(starts) + F.sum(n).over(Window.partitionBy("_range").orderBy("_row"))
-    runs = ranges.where(F.col("_range").isin(holders)).select(
-        F.struct(*columns), (last - n + 1).alias("first"), last.alias("last")
-    )
-    hit = F.exists(F.lit(wanted), lambda at: at.between(F.col("first"), F.col("last")))
-    return starts[-1], [Run(tuple(value), *span) for value, *span in runs.where(hit).collect()]
+
+    def neighbours(n: int) -> list[int]:
+        return [1 + side((n - 1) * point) for point in points for side in (floor, ceil)]
+
+    tally = rows.select(F.col(column).alias("value")).dropna().groupBy("value").count()
+    counted = sorted(tally.limit(MAX_COLLECTED_VALUES + 1).collect())
+    if not counted:
+        return []
+    if len(counted) <= MAX_COLLECTED_VALUES:
+        ends = list(accumulate(count for _, count in counted))
+        n, values = ends[-1], [counted[bisect_left(ends, at)].value for at in neighbours(ends[-1])]
+    else:
+        n, values = _search_tally(tally, neighbours)
+    return [
+        low if low == high else low + float((n - 1) * point % 1) * (high - low)
+        for point, low, high in zip(points, values[::2], values[1::2])
+    ]
+
+
+def _search_tally(tally: DataFrame, positions: Callable[[int], list[int]]) -> tuple[int, list]:
+    """The total `count`, and the `value` at each of the positions that follow from that total."""
+    ranges = _sort_into_ranges(tally, ["value"])
+    starts = _range_starts(ranges, F.col("count"))
+    wanted = positions(starts[-1])
+    holders = ranges.where(F.col("_range").isin([bisect_left(starts, at) - 1 for at in wanted]))
+    within = F.sum("count").over(Window.partitionBy("_range").orderBy("_row"))
+    ends = holders.withColumn("end", _start_of_range(starts) + within)
+    found = ends.agg(*[F.min(F.when(F.col("end") >= at, F.col("value"))) for at in wanted])
+    return starts[-1], list(found.first())

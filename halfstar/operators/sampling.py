@@ -5,21 +5,22 @@ Ratings are cut into strata at their quartiles. Within a stratum, rows are order
 picked. So the sample depends on the rows alone, not on their order or partitioning.
 
 Ranking each stratum would push the table through four tasks. Instead the rows are counted per
-stratum and leading hash digits, which shows the one bucket in which each quota runs out. Only
-those buckets are searched for the last picked row. From then on a comparison with that row tells
-whether any row is picked, and the table itself is never shuffled.
+stratum and leading hash digits, which shows the one bucket in which each quota runs out. Rows in
+earlier buckets are picked and those in later ones are not. Only that edge bucket is ranked, and
+the rest of the table is never shuffled.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
 from fractions import Fraction
 from itertools import groupby
-from math import ceil, floor
+from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.ranking import number_rows, runs_at
+from halfstar.functions.numbers import double
+from halfstar.operators.ranking import exact_quantiles, number_counted_rows
 from halfstar.operators.sizing import use_all_cores
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import PAIR
@@ -27,19 +28,20 @@ from halfstar.sources.tables import PAIR
 # Strata are cut at the minimum, the three quartiles and the maximum.
 CUT_POINTS = tuple(Fraction(quarter, 4) for quarter in range(5))
 
+# Two hexadecimal digits make 256 buckets.
 BUCKET_DIGITS = 2
 
 
-@dataclass(frozen=True)
-class _Cutoff:
-    """Where the sample ends in the stratum whose upper cut is `top`."""
+class _Edges(NamedTuple):
+    """Where each stratum's quota runs out, by the stratum's upper cut.
 
-    top: float
-    digest: str
-    rating: float
-    rated_at: int | None
-    copies: int
-    copies_picked: int
+    The `n_rows` rows of all edge buckets are ranked together, lower strata first, and
+    `last_place` is the place of a stratum's last picked row among them.
+    """
+
+    bucket: dict[float, int]
+    last_place: dict[float, int]
+    n_rows: int
 
 
 def _digest(seed: int) -> Column:
@@ -47,119 +49,70 @@ def _digest(seed: int) -> Column:
 
 
 def _bucket(seed: int) -> str:
-    return f"_bucket_{seed}"
+    return f"hash_bucket_{seed}"
 
 
-def with_hash_buckets(rows: DataFrame, *seeds: int) -> DataFrame:
-    """Write the rows out with a helper column per seed: the leading digits of their hash.
+def hash_buckets(*seeds: int) -> dict[str, Column]:
+    """A column per seed with the leading digits of a row's hash.
 
-    Hashing a row costs more than writing it, and sampling reads every row several times. Rows
-    that have these columns already are returned as they are.
+    Hashing a row costs more than writing it, and sampling reads every row several times. A table
+    that is stored with these columns is sampled as it is; any other is first copied with them.
     """
-    buckets = {
+    return {
         _bucket(seed): F.conv(F.substring(_digest(seed), 1, BUCKET_DIGITS), 16, 10).cast("int")
         for seed in seeds
-        if _bucket(seed) not in rows.columns
     }
-    return materialize(use_all_cores(rows).withColumns(buckets)) if buckets else rows
-
-
-def exact_quantiles(rows: DataFrame, column: str, points: Sequence[Fraction]) -> list[float]:
-    """Linearly interpolated quantiles of the values present; an empty list if there are none."""
 
-    def neighbours(n: int) -> list[int]:
-        return [1 + side((n - 1) * point) for point in points for side in (floor, ceil)]
 
-    n, runs = runs_at(rows.select(column).dropna(), neighbours)
-    values = [run.value[0] for run in runs]
-    return [
-        low if low == high else low + float((n - 1) * point % 1) * (high - low)
-        for point, low, high in zip(points, values[::2], values[1::2])
-    ]
+def with_hash_buckets(rows: DataFrame, *seeds: int) -> DataFrame:
+    """The rows themselves if they have the seeds' `hash_buckets`, else a stored copy that does."""
+    missing = [seed for seed in seeds if _bucket(seed) not in rows.columns]
+    return materialize(use_all_cores(rows).withColumns(hash_buckets(*missing))) if missing else rows
 
 
-def _by_stratum(tops: Sequence[float], values: Sequence) -> Column:
-    """The value that belongs to the stratum of a row's rating; null for a missing rating."""
-    cases = F
-    for top, value in zip(tops, values):
-        cases = cases.when(F.col("rating") <= top, value)
-    return cases
+def _by_stratum(values: Mapping[float, float]) -> Column:
+    """The value under the upper cut of a row's stratum; null for a row without a rating."""
+    return F.coalesce(*[F.when(F.col("rating") <= top, values[top]) for top in sorted(values)])
 
 
-def _find_cutoffs(rows: DataFrame, fraction: Fraction, seed: int) -> list[_Cutoff]:
-    cuts = sorted(set(exact_quantiles(rows, "rating", CUT_POINTS)))
-    if not cuts:
-        return []
-    tops = cuts[1:] or cuts
-    stratum, bucket = _by_stratum(tops, tops).alias("top"), F.col(_bucket(seed))
-    counts = rows.dropna(subset="rating").groupBy(stratum, bucket).count().collect()
-
-    # The edge buckets of all strata are searched together, so positions run on across them.
-    edges, positions, n_edge_rows = {}, [], 0
-    for top, group in groupby(sorted(counts), key=lambda row: row.top):
-        sizes = {name: n for _, name, n in group}
+def _find_edges(rows: DataFrame, fraction: Fraction, seed: int) -> _Edges:
+    """Walk through the counts of at most four strata times 256 buckets."""
+    counts = rows.dropna(subset="stratum_max").groupBy("stratum_max", _bucket(seed)).count()
+    edge, last_place, n_rows = {}, {}, 0
+    for top, group in groupby(sorted(counts.collect()), key=lambda row: row.stratum_max):
+        sizes = {bucket: n for _, bucket, n in group}
         quota = ceil(sum(sizes.values()) * fraction)
-        for name, n in sizes.items():
+        for bucket, n in sizes.items():
             if quota <= n:
-                edges[top] = name
-                positions.append(n_edge_rows + quota)
-                n_edge_rows += n
+                edge[top], last_place[top] = bucket, n_rows + quota
+                n_rows += n
                 break
             quota -= n
-
-    edge_rows = rows.where(bucket == _by_stratum(list(edges), list(edges.values())))
-    sort_keys = edge_rows.select(stratum, _digest(seed).alias("digest"), "rating", "rated_at")
-    _, runs = runs_at(sort_keys, lambda _: positions, n_edge_rows)
-    return [
-        _Cutoff(*run.value, copies=run.last - run.first + 1, copies_picked=at - run.first + 1)
-        for run, at in zip(runs, positions)
-    ]
+    return _Edges(edge, last_place, n_rows)
 
 
 def mark_sample(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """All rating rows with `picked` and `stratum_max`, the upper cut of their stratum.
+    """All rating rows with `stratum_max`, the upper cut of their stratum, and `picked`.
 
-    Rows without a rating belong to no stratum and are never picked. To draw several samples from
-    the same rows, pass them through `with_hash_buckets` first.
+    Rows without a rating belong to no stratum and are never picked.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"The fraction must be above 0 and at most 1, not {fraction}")
     hashed = with_hash_buckets(rows, seed)
-    cutoffs = _find_cutoffs(hashed, Fraction(str(fraction)), seed)
-    return _mark(hashed, cutoffs, seed).select(*rows.columns, "stratum_max", "picked")
-
-
-def _mark(rows: DataFrame, cutoffs: Sequence[_Cutoff], seed: int) -> DataFrame:
-    if not cutoffs:
-        return rows.withColumns({"stratum_max": F.lit(None).cast("double"), "picked": F.lit(False)})
-
-    def of_stratum(value: Callable[[_Cutoff], object]) -> Column:
-        return _by_stratum([cut.top for cut in cutoffs], [value(cut) for cut in cutoffs])
-
-    bucket, edge = F.col(_bucket(seed)), of_stratum(lambda cut: int(cut.digest[:BUCKET_DIGITS], 16))
-    key = _sort_key(_digest(seed), F.col("rating"), F.col("rated_at"))
-    last = of_stratum(lambda cut: _sort_key(cut.digest, cut.rating, cut.rated_at))
-    picked = F.when(bucket <= edge, (bucket < edge) | (key <= last)).otherwise(False)
-    marked = rows.withColumns({"stratum_max": of_stratum(lambda cut: cut.top), "picked": picked})
-    if all(cut.copies_picked == cut.copies for cut in cutoffs):
-        return marked
-
-    # A quota ends among copies of one row. No comparison tells those apart, so they are numbered.
-    is_last = F.when(bucket == edge, key == last).otherwise(False)
-    copies = number_rows(materialize(marked.where(is_last)), ["stratum_max", *rows.columns])
-    last_place = of_stratum(
-        lambda cut: cut.copies_picked + sum(c.copies for c in cutoffs if c.top < cut.top)
-    )
-    copies = copies.withColumn("picked", F.col("place") <= last_place).drop("place")
-    return marked.where(~is_last).unionByName(copies)
-
-
-def _sort_key(digest: Column | str, rating: Column | float, time: Column | int | None) -> Column:
-    return F.struct(
-        F.lit(digest).alias("digest"),
-        F.lit(rating).cast("double").alias("rating"),
-        F.lit(time).cast("bigint").alias("rated_at"),
-    )
+    cuts = sorted(set(exact_quantiles(hashed, "rating", CUT_POINTS)))
+    if not cuts:
+        return rows.withColumns({"stratum_max": double(None), "picked": F.lit(False)})
+    strata = hashed.withColumn("stratum_max", _by_stratum({top: top for top in cuts[1:] or cuts}))
+    edges = _find_edges(strata, Fraction(str(fraction)), seed)
+
+    past_edge = F.coalesce(F.col(_bucket(seed)) - _by_stratum(edges.bucket), F.lit(1))
+    clear = strata.where(past_edge != 0).withColumn("picked", past_edge < 0)
+    on_edge = strata.where(past_edge == 0).withColumn("_digest", _digest(seed))
+    order = ["stratum_max", "_digest", "rating", "rated_at", *rows.columns]
+    ranked = number_counted_rows(on_edge, order, edges.n_rows)
+    decided = ranked.withColumn("picked", F.col("place") <= _by_stratum(edges.last_place))
+    columns = [*rows.columns, "stratum_max", "picked"]
+    return clear.select(columns).union(decided.select(columns))
 
 
 def stratified_sample(rows: DataFrame, fraction: float = 0.1, seed: int = 1) -> DataFrame:

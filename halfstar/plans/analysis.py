@@ -21,6 +21,7 @@ from halfstar.models.features import bias_features
 from halfstar.models.forest import (
     FINAL,
     FINAL_FRACTION,
+    FOREST_SEED,
     PILOT,
     PILOT_FRACTION,
     Forest,
@@ -28,6 +29,7 @@ from halfstar.models.forest import (
     training_sample,
 )
 from halfstar.operators import charts
+from halfstar.operators.sampling import hash_buckets
 from halfstar.operators.splits import SPLITS, TEST, TRAIN, VALIDATION, SplitSettings
 from halfstar.plans.exploration import count_tables, summary_tables
 from halfstar.plans.forest_run import FOREST_ERRORS, FOREST_METHODS, write_forest_results
@@ -79,7 +81,9 @@ class Stages:
             model = BiasModel.fit(split_ratings(splits, TRAIN), splits.read(CATALOGUE))
 
             def features_of(split: str) -> DataFrame:
-                return bias_features(split_ratings(splits, split), model)
+                rows = bias_features(split_ratings(splits, split), model)
+                # Both forests sample the training rows, which is cheap once they are hashed.
+                return rows.withColumns(hash_buckets(FOREST_SEED)) if split == TRAIN else rows
 
             tables = {split: partial(features_of, split) for split in SPLITS}
             in_parallel(self.spark, partial(model.save, draft), partial(draft.write_all, tables))

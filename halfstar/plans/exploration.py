@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.operators import charts, profile, summaries, totals
 from halfstar.operators.prepare import drop_incomplete, enrich
 from halfstar.operators.splits import TRAIN, SplitSettings, three_way_split
-from halfstar.session import in_parallel
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, materialize_all
 from halfstar.sources.store import Store, TableBuilders, Version
 from halfstar.sources.tables import RATING_COLUMNS
 
@@ -25,11 +24,12 @@ DIMENSIONS = {
 
 def count_tables(ratings: DataFrame, movies: DataFrame) -> TableBuilders:
     """The row, zero, distinct, per-rating and per-genre counts."""
+    movie_rows = materialize(profile.rows_per_movie(ratings, movies))
     return {
-        "dataset_profile": lambda: profile.dataset_profile(ratings, movies),
+        "dataset_profile": lambda: profile.dataset_profile(ratings, movie_rows),
         "rating_distribution": lambda: profile.rating_distribution(ratings),
-        "genre_mentions": lambda: profile.genre_mentions(ratings, movies),
-        "genre_coverage": lambda: profile.genre_coverage(ratings, movies),
+        "genre_mentions": lambda: profile.genre_mentions(movie_rows),
+        "genre_coverage": lambda: profile.genre_coverage(movie_rows),
     }
 
 
@@ -38,12 +38,11 @@ def summary_tables(ratings: DataFrame, movies: DataFrame) -> TableBuilders:
 
     Four totals tables are computed now. Only the two box plots go back to the ratings.
     """
-    by_movie, by_user, by_year, by_genre = in_parallel(
-        ratings.sparkSession,
-        lambda: materialize(totals.movie_totals(ratings, movies)),
-        lambda: materialize(totals.totals_by(ratings, "user_id")),
-        lambda: materialize(totals.yearly_movie_totals(ratings, movies)),
-        lambda: materialize(totals.user_genre_totals(ratings, movies)),
+    by_movie, by_user, by_year, by_genre = materialize_all(
+        totals.movie_totals(ratings, movies),
+        totals.totals_by(ratings, "user_id"),
+        totals.yearly_movie_totals(ratings, movies),
+        totals.user_genre_totals(ratings, movies),
     )
     top_users = summaries.top_users(by_user)
     return {

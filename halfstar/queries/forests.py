@@ -5,12 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import round_to_step
 from halfstar.models.bias import BiasModel
-from halfstar.models.features import (
-    ALL_FEATURES,
-    POPULARITY_FEATURE,
-    bias_features,
-    leaked_features,
-)
+from halfstar.models.features import VARYING_FEATURES, bias_features, leaked_features
 from halfstar.models.forest import FINAL_FRACTION, PILOT, PILOT_FRACTION, Forest, training_sample
 from halfstar.models.tuning import choose_settings
 from halfstar.operators.charts import actual_vs_predicted, star_histogram
@@ -24,9 +19,10 @@ from halfstar.sources.tables import RATING_COLUMNS, Tables
 
 
 def _sampled_features(tables: Tables, fraction: float) -> tuple[BiasModel, DataFrame]:
+    """The bias model and a sample of its training features. Only sampled rows get features."""
     biases = BiasModel.fit(tables.ratings, tables.movies)
-    features = bias_features(use_all_cores(tables.ratings), biases)
-    return biases, training_sample(features.select(*RATING_COLUMNS, *ALL_FEATURES), fraction)
+    eligible = bias_features(use_all_cores(tables.ratings), biases).select(*RATING_COLUMNS)
+    return biases, bias_features(training_sample(eligible, fraction), biases)
 
 
 def _held_out_features(tables: Tables, biases: BiasModel) -> DataFrame:
@@ -36,7 +32,7 @@ def _held_out_features(tables: Tables, biases: BiasModel) -> DataFrame:
 def forest_training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stratified tenth of the training features, for a final forest at a tenth of the cost."""
     _, sample = _sampled_features(Tables(spark, data_dir), FINAL_FRACTION)
-    return sample.drop(POPULARITY_FEATURE)
+    return sample.select(*RATING_COLUMNS, *VARYING_FEATURES)
 
 
 FOREST_TRAINING_SAMPLE_SQL = f"""

@@ -7,10 +7,14 @@ from halfstar.queries import sql_parts as sql
 from halfstar.sources.tables import Tables
 
 
+def _movie_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    return profile.rows_per_movie(tables.ratings, tables.movies)
+
+
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact numbers of rows, zero ratings, users, movies and genre combinations."""
-    tables = Tables(spark, data_dir)
-    return profile.dataset_profile(tables.ratings, tables.movies)
+    return profile.dataset_profile(Tables(spark, data_dir).ratings, _movie_rows(spark, data_dir))
 
 
 DATASET_PROFILE_SQL = """
@@ -69,8 +73,7 @@ FROM movies WHERE movie_id IN (SELECT movie_id FROM ratings)"""
 
 def genre_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often Drama, Comedy, Thriller and Romance are named across all ratings."""
-    tables = Tables(spark, data_dir)
-    return profile.genre_mentions(tables.ratings, tables.movies)
+    return profile.genre_mentions(_movie_rows(spark, data_dir))
 
 
 GENRE_MENTIONS_SQL = f"""
@@ -82,8 +85,7 @@ FROM unnest(['Drama', 'Comedy', 'Thriller', 'Romance']) AS counted(genre)"""
 
 def genre_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of all ratings that the main genres cover, and so the models can reach."""
-    tables = Tables(spark, data_dir)
-    return profile.genre_coverage(tables.ratings, tables.movies)
+    return profile.genre_coverage(_movie_rows(spark, data_dir))
 
 
 GENRE_COVERAGE_SQL = f"""

@@ -4,12 +4,13 @@ A written table outlives any executor, cuts the lineage, and tells later joins i
 """
 
 import tempfile
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.session import in_parallel
 from halfstar.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -48,3 +49,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` several tables side by side."""
+    return in_parallel(tables[0].sparkSession, *[partial(materialize, rows) for rows in tables])

@@ -52,6 +52,12 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return parse_rating_lines(lines).where(~_is_accepted()).select(*lines.columns)
 
 
+def ratings_or_rejects(lines: DataFrame) -> DataFrame:
+    """One row per line: the rating columns, and the `line` itself only if it is rejected."""
+    rejected = F.when(~_is_accepted(), F.col("line")).alias("line")
+    return parse_rating_lines(lines).select(*RATING_COLUMNS, rejected)
+
+
 def faulty_lines(lines: DataFrame) -> DataFrame:
     """The lines that have anything wrong with them, each with its first `problem`."""
     rating = F.col("rating")

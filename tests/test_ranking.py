@@ -1,13 +1,14 @@
 """Global positions agree with sorting in Python, however the rows are partitioned."""
 
+import numpy as np
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from halfstar.operators import ranking
-from halfstar.operators.ranking import number_rows, preview, runs_at, top_with_ties
-from tests.support import in_order, largest_partition_share, rating_rows, rows_of, table_of
+from halfstar.operators.ranking import exact_quantiles, number_rows, preview, top_with_ties
+from tests.support import half_stars, largest_partition_share, rows_of, table_of
 
 
 def test_places_run_on_across_partitions(large_scale_spark):
@@ -53,17 +54,18 @@ def test_a_preview_breaks_ties_by_the_other_columns(spark):
 
 
 @pytest.mark.parametrize("collect_limit", [ranking.MAX_COLLECTED_VALUES, 0])
-@given(rows=rating_rows, shares=st.lists(st.fractions(0, 1), min_size=1, max_size=4))
-@example(rows=[], shares=[0])
-def test_order_statistics_match_a_sorted_list(large_scale_spark, collect_limit, rows, shares):
-    def positions(n: int) -> list[int]:
-        return [1 + int(share * (n - 1)) for share in shares]
-
+@given(
+    values=st.lists(st.none() | half_stars | st.floats(-10, 10), min_size=10, max_size=200),
+    points=st.lists(st.fractions(0, 1), min_size=1, max_size=4),
+)
+@example(values=[None], points=[0])
+@example(values=[2.5], points=[0, 1])
+def test_quantiles_match_numpy(large_scale_spark, collect_limit, values, points):
+    rows = table_of(large_scale_spark, "ratings", [(1, 1, value, 0) for value in values])
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ranking, "MAX_COLLECTED_VALUES", collect_limit)
-        n, runs = runs_at(table_of(large_scale_spark, "ratings", rows), positions)
+        quantiles = exact_quantiles(rows, "rating", points)
 
-    ordered = in_order(rows)
-    values = [ordered[at - 1] for at in positions(len(rows))] if rows else []
-    assert n == len(rows)
-    assert runs == [(v, ordered.index(v) + 1, ordered.index(v) + ordered.count(v)) for v in values]
+    present = [value for value in values if value is not None]
+    expected = [np.quantile(present, float(point)) for point in points if present]
+    assert quantiles == pytest.approx(expected)

@@ -69,8 +69,8 @@ def test_every_line_is_accounted_for(spark, analysis_dir):
     assert len(counts) == 5 and all(counts.values())
 
 
-def test_nothing_is_published_if_rows_go_missing(spark, text_files, tmp_path, monkeypatch):
-    monkeypatch.setattr(ingest, "rejected_lines", lambda lines: lines.limit(0))
+def test_nothing_is_published_if_the_rows_do_not_add_up(spark, text_files, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "one_row_per_movie", lambda with_repeated_ids: with_repeated_ids)
     with pytest.raises(ingest.RowCountError):
         ingest.ingest_and_split(spark, *text_files, tmp_path)
     assert Store(spark, tmp_path).latest().table_names == []

@@ -56,8 +56,9 @@ def test_exactly_the_first_rows_of_each_stratum_are_picked(spark, rows, fraction
     assert rows_of(marked) == labelled({True: picked, False: without(rows, picked)})
 
 
-def test_the_sample_is_the_same_when_nothing_can_be_collected(large_scale_spark, monkeypatch):
+def test_the_sample_is_the_same_when_nothing_fits_one_task(large_scale_spark, monkeypatch):
     monkeypatch.setattr(ranking, "MAX_COLLECTED_VALUES", 0)
+    monkeypatch.setattr(ranking, "MAX_ROWS_FOR_ONE_TASK", 0)
     rows = [(n % 50, n % 7, n * 37 % 500 / 100, n % 3) for n in range(3_000)]
     rows += [(1, 1, 2.5, time) for time in range(1_500)]
     sample = stratified_sample(table_of(large_scale_spark, "ratings", rows), 0.5)
