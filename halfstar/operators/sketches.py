@@ -34,9 +34,11 @@ def active_counts(ratings: DataFrame) -> DataFrame:
         F.hll_sketch_agg("user_id", REGISTER_BITS).alias("users"),
         F.hll_sketch_agg("movie_id", REGISTER_BITS).alias("movies"),
     )
+    no_ratings = ratings.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("n"))
     periods = F.array_compact(F.array(F.col("year").cast("string"), F.lit("all")))
     merged = (
-        yearly.withColumn("period", F.explode(periods))
+        yearly.unionByName(no_ratings, allowMissingColumns=True)
+        .withColumn("period", F.explode(periods))
         .groupBy("period")
         .agg(
             F.sum("n").alias("n_rows"),

@@ -43,7 +43,7 @@ class KeyedTable:
     def read(self, version: Version) -> DataFrame:
         """The current rows. While the changes are few, untouched rows are not shuffled."""
         base = version.read(self.name, slice(1))
-        if version.part_count(self.name) == 1:
+        if len(version.paths(self.name)) == 1:
             return base
         changes = version.read(self.name, slice(1, None))
         key = list(self.key)

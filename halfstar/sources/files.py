@@ -19,6 +19,12 @@ class Folder:
         """The number of entries whose names match a glob pattern."""
         return len(self._matches(pattern))
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, relative to this folder."""
+        depth = pattern.count("/") + 1
+        paths = [entry.getPath().toString() for entry in self._matches(pattern)]
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
+
     def read_last(self, pattern: str) -> str | None:
         """The text of the matching file whose name sorts last, or None if none matches."""
         matches = self._matches(pattern)

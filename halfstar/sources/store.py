@@ -7,7 +7,7 @@ manifest, written last, names the folders that make up the new version:
     <root>/<table>/0000000002-<random>/part-*.parquet
 
 A job that stops early has written no manifest, so readers still see the earlier version. Nothing
-is overwritten or deleted; how long superseded folders are kept is up to the folder's owner.
+is overwritten or deleted; how long `superseded_paths` are kept is up to the folder's owner.
 A folder has one writer at a time and any number of readers.
 """
 
@@ -27,6 +27,8 @@ from halfstar.sources.files import Folder
 # Both the number of parts and the rewrites of a row grow with the logarithm of the loads.
 PARTS_PER_MERGE = 10
 
+PART_PATTERN = f"*/{'[0-9]' * 10}-{'[0-9a-f]' * 12}"
+
 TableBuilders = Mapping[str, Callable[[], DataFrame]]
 
 
@@ -58,25 +60,40 @@ class Version:
     def table_names(self) -> list[str]:
         return sorted(self._tables)
 
-    def read(self, name: str, parts: slice = slice(None)) -> DataFrame:
-        """A table with its recorded schema; `parts` picks some of its parts, oldest first."""
+    def paths(self, name: str) -> list[str]:
+        """The Parquet folders that are the parts of a table, oldest first."""
         if name not in self._tables:
             raise LookupError(f"{self.root} holds no table {name!r}")
+        return [f"{self.root}/{part['path']}" for part in self._tables[name]["parts"]]
+
+    def read(self, name: str, parts: slice = slice(None)) -> DataFrame:
+        """A table, or some of its parts, with its recorded schema."""
+        paths = self.paths(name)[parts]
         schema = StructType.fromJson(self._tables[name]["schema"])
-        paths = [f"{self.root}/{part['path']}" for part in self._tables[name]["parts"][parts]]
         return self.spark.read.schema(schema).parquet(*paths)
 
     def last_batch(self, load: str) -> int | None:
         """The last batch of a load that `Store.update` applied, or None if it applied none."""
         return self.notes.get("applied", {}).get(load)
 
-    def part_count(self, name: str) -> int:
-        return len(self._tables[name]["parts"])
-
     def folder(self, name: str) -> str:
         """The path of a folder that is not a Parquet table, such as a saved forest."""
         return f"{self.root}/{self._folders[name]}"
 
+    def superseded_paths(self) -> list[str]:
+        """The folders of earlier versions and stopped runs that this version does not use.
+
+        The store's owner may delete them once nothing reads an earlier version.
+        """
+        parts = [part["path"] for table in self._tables.values() for part in table["parts"]]
+        used = {tuple(path.split("/")[:2]) for path in [*parts, *self._folders.values()]}
+        found = [path.split("/") for path in Folder(self.spark, self.root).find(PART_PATTERN)]
+        return [
+            f"{self.root}/{name}/{part}"
+            for name, part in found
+            if (name, part) not in used and int(part.split("-")[0]) <= self.number
+        ]
+
     def row_counts(self, names: Sequence[str]) -> DataFrame:
         """`table_name` and `n_rows` for the named tables, counted from the written files."""
         listed = self.spark.tvf.explode(F.lit(list(names))).toDF("table_name")
@@ -197,7 +214,8 @@ class Store:
         """Let `change` alter the content, unless this batch of this load was applied before.
 
         The batches of a load come in rising order. The record that one was applied is in the
-        same manifest as its rows, so a retry can neither lose nor double them.
+        same manifest as its rows, so a retry can neither lose nor double them. A change without
+        a `load` is always made.
         """
         current = self.latest()
         applied = current.notes.get("applied", {})

@@ -53,6 +53,6 @@ def test_a_movie_right_on_the_threshold_is_found_behind_a_long_tail(spark):
     assert rows_of(sketches.popular_movies(ratings)) == [(1, 100, 20_000)]
 
 
-@pytest.mark.parametrize("query", [approx_distinct_counts, approx_mean_quantiles])
-def test_no_ratings_give_no_estimates(spark, empty_dir, query):
-    assert [row for row in rows_of(query(spark, empty_dir)) if any(row[1:])] == []
+def test_no_ratings_give_zero_counts_and_no_percentiles(spark, empty_dir):
+    assert rows_of(approx_distinct_counts(spark, empty_dir)) == [("all", 0, 0, 0)]
+    assert rows_of(approx_mean_quantiles(spark, empty_dir)) == []

@@ -38,6 +38,8 @@ def test_publishing_replaces_every_table_but_removes_no_file(spark, store, tmp_p
     assert ids(store) == [5, 6]
     assert first.read("old").count() == 3
     assert files < set(tmp_path.rglob("*"))
+    assert store.latest().superseded_paths() == first.paths("numbers") + first.paths("old")
+    assert first.superseded_paths() == []
 
 
 def test_a_stopped_run_leaves_the_earlier_version(spark, store):
@@ -100,7 +102,7 @@ def test_small_parts_are_merged_without_changing_the_rows(spark, store, monkeypa
         draft.append("numbers", rows)
         COUNTS.upsert(draft, rows.withColumn("n", F.lit(1)))
 
-    parts = [store.update(change).part_count("numbers") for _ in range(5)]
+    parts = [len(store.update(change).paths("numbers")) for _ in range(5)]
     assert parts == [1, 1, 2, 1, 2]
     assert ids(store) == [0] * 5 + [1] * 5
     assert rows_of(COUNTS.read(store.latest())) == [(0, 5), (1, 5)]
@@ -111,6 +113,7 @@ def test_routing_creates_tables_that_get_no_rows(spark, store):
     version = store.publish(lambda draft: draft.route(rows, "to", ["a", "b", "c"]))
     assert rows_of(version.row_counts(["a", "b", "c"])) == [("a", 1), ("b", 3), ("c", 0)]
     assert version.read("c").columns == ["id"]
+    assert version.superseded_paths() == []
 
 
 def test_few_changes_are_read_without_regrouping_the_table(spark, store):
