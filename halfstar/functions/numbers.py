@@ -1,4 +1,4 @@
-"""Parsing, bounding and rounding numbers on the star scale, and measuring errors on it."""
+"""Parsing, bounding and rounding numbers on the star scale."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,11 +34,6 @@ def double(value: float | None) -> Column:
     return F.lit(value).cast("double")
 
 
-def row_in_partition() -> Column:
-    """A row's position in its partition, from 0: the lower 33 bits of Spark's increasing id."""
-    return F.monotonically_increasing_id() % (1 << 33)
-
-
 def clamp(value: Column, low: float = MIN_STARS, high: float = MAX_STARS) -> Column:
     """The value limited to a range. Null stays null, which `least` and `greatest` would lose."""
     return F.when(value >= high, high).when(value <= low, low).otherwise(value)
@@ -47,18 +42,3 @@ def clamp(value: Column, low: float = MIN_STARS, high: float = MAX_STARS) -> Col
 def round_to_step(value: Column, step: float = STAR_STEP) -> Column:
     """The nearest multiple of `step`. Ties go to the even multiple: 3.25 to 3 and 3.75 to 4."""
     return F.rint(value / step) * step
-
-
-def squared_error(actual: Column, predicted: Column) -> Column:
-    """The square of a prediction's miss."""
-    return F.pow(actual - predicted, 2)
-
-
-def mse(actual: Column, predicted: Column) -> Column:
-    """Aggregate: the mean squared error, null without rows."""
-    return F.avg(squared_error(actual, predicted))
-
-
-def rmse(actual: Column, predicted: Column) -> Column:
-    """Aggregate: the root mean squared error, null without rows."""
-    return F.sqrt(mse(actual, predicted))

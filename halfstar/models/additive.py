@@ -8,7 +8,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.numbers import clamp, rmse
+from halfstar.functions.metrics import rmse
+from halfstar.functions.numbers import clamp
 from halfstar.models.features import RequestFeatures
 
 # The genre bias already holds most of a user's leniency, so the user bias gets a small weight.

@@ -9,7 +9,6 @@ The model keeps totals rather than means, so a new load can be added without the
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +16,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import title_year
 from halfstar.functions.genres import MAIN_GENRES, flag_name, genres_among, slug
+from halfstar.functions.metrics import least_squares_line
 from halfstar.functions.numbers import double
-from halfstar.operators.charts import least_squares_line
-from halfstar.operators.prepare import genre_flags, rated_and_dated, with_release_year
+from halfstar.operators.prepare import append_rows, genre_flags, rated_and_dated, with_release_year
 from halfstar.operators.totals import (
     add_up,
     mean_rating,
@@ -168,7 +167,7 @@ class BiasModel:
     def add(self, ratings: DataFrame, movies: DataFrame) -> "BiasModel":
         """The model that a fresh fit on the earlier ratings and these together would give.
 
-        That holds as long as the catalogue has only gained movies. Refit after a correction.
+        Earlier ratings keep what the catalogue said of their movies then; refit after a correction.
         """
         flags = [flag_name(genre) for genre in self.genres]
         new_movies = usable_movie_totals(ratings, movies, self.genres)
@@ -204,6 +203,11 @@ class BiasModel:
         by_genre = {genre_bias_name(genre): self._bias(genre) for genre in self.genres}
         return self.user_totals.withColumns({"user_bias": self._bias(), **by_genre})
 
+    @property
+    def rated_every_genre(self) -> Column:
+        """Whether a row of `users` has a bias in each genre, as complete features require."""
+        return F.array_min(F.array(*[f"{slug(genre)}_n" for genre in self.genres])) > 0
+
     @property
     def years(self) -> DataFrame:
         """Totals per release year with `movie_year_bias`. Four digits allow 10,000 rows."""
@@ -245,7 +249,7 @@ class BiasModel:
 
     def main_effects(self) -> DataFrame:
         """The movie, user and year biases as rows of `effect`, `key_id`, `n` and `estimate`."""
-        return _stack(
+        return append_rows(
             _effect(self.movies, "movie", "movie_id", "n", "movie_bias"),
             _effect(self.users, "user", "user_id", "n", "user_bias"),
             _effect(self.years, "movie_year", "movie_year", "n", "movie_year_bias"),
@@ -258,9 +262,9 @@ class BiasModel:
             _effect(users, slug(genre), "user_id", f"{slug(genre)}_n", genre_bias_name(genre))
             for genre in self.genres
         ]
-        return _stack(
+        return append_rows(
             self.main_effects(),
-            _stack(*by_genre).where(F.col("n") > 0),
+            append_rows(*by_genre).where(F.col("n") > 0),
             _effect(scalars, "mu", no_key, "n_rows", "mu"),
             _effect(scalars, "slope", no_key, "n_movies", "slope"),
             _effect(scalars, "intercept", no_key, "n_movies", "intercept"),
@@ -270,7 +274,3 @@ class BiasModel:
 def _effect(table: DataFrame, effect: str, key: Column | str, n: str, estimate: str) -> DataFrame:
     rows = table.select(F.lit(effect), key, n, estimate).toDF("effect", "key_id", "n", "estimate")
     return rows.withColumn("key_id", F.col("key_id").cast("bigint"))
-
-
-def _stack(*tables: DataFrame) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)

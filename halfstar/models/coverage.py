@@ -7,9 +7,9 @@ so an error means little without the share of rows behind it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.models.bias import BiasModel, genre_bias_name
+from halfstar.models.bias import BiasModel
 from halfstar.operators.joins import attach_lookups
-from halfstar.operators.prepare import genre_flags, is_complete
+from halfstar.operators.prepare import genre_flags
 from halfstar.sources.scratch import materialize
 
 SCORED = "scored"
@@ -25,11 +25,10 @@ def scoring_status(ratings: DataFrame, movies: DataFrame, model: BiasModel) -> D
         .when(F.col("n").isNull(), "unseen_movie")
         .otherwise(SCORED)
     )
-    users = model.users.select("user_id", *map(genre_bias_name, model.genres))
-    user_status = F.when(is_complete(users), SCORED).otherwise("user_lacks_a_genre")
+    user_status = F.when(model.rated_every_genre, SCORED).otherwise("user_lacks_a_genre")
     lookups = {
         "movie_id": materialize(catalogue.select("movie_id", movie_status.alias("of_movie"))),
-        "user_id": users.select("user_id", user_status.alias("of_user")),
+        "user_id": model.users.select("user_id", user_status.alias("of_user")),
     }
     status = (
         F.when(F.col("rating").isNull(), "no_rating")

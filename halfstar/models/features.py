@@ -11,17 +11,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.genres import MAIN_GENRES, flag_name
+from halfstar.functions.genres import MAIN_GENRES
 from halfstar.functions.numbers import double
 from halfstar.models.bias import BiasModel, genre_bias_name
 from halfstar.operators.joins import attach_lookups
-from halfstar.operators.prepare import (
-    drop_incomplete,
-    flag_count,
-    genre_flags,
-    is_flagged,
-    rated_and_dated,
-)
+from halfstar.operators.prepare import flag_count, genre_flags, is_flagged, rated_and_dated
 from halfstar.sources.scratch import materialize
 
 POPULARITY_FEATURE = "n_ratings_bias"
@@ -45,8 +39,14 @@ ALL_FEATURES = feature_names()
 VARYING_FEATURES = prune_features(ALL_FEATURES)
 
 
-def _user_lookup(model: BiasModel) -> DataFrame:
-    return model.users.select("user_id", "user_bias", *map(genre_bias_name, model.genres))
+def _user_lookup(model: BiasModel, complete: bool = False) -> DataFrame:
+    users = model.users.where(model.rated_every_genre) if complete else model.users
+    return users.select("user_id", "user_bias", *map(genre_bias_name, model.genres))
+
+
+def _year_lookup(model: BiasModel) -> DataFrame:
+    # A release year has four digits, so this table cannot pass 10,000 rows.
+    return F.broadcast(model.years.select("movie_year", "movie_year_bias"))
 
 
 def _blend(genres: Sequence[str]) -> Column:
@@ -64,22 +64,19 @@ def bias_features(ratings: DataFrame, model: BiasModel, complete: bool = True) -
     A user who never rated one of the genres has no complete features. Such users are left out,
     unless `complete` is false: then that genre and `genre_bias` are null on all their rows.
     """
-    users = _user_lookup(model)
     lookups = {
-        "user_id": drop_incomplete(users) if complete else users,
+        "user_id": _user_lookup(model, complete),
         "movie_id": model.movies.drop("n", "total"),
     }
     own = [name for name in ratings.columns if name != "movie_year"]
     joined = attach_lookups(rated_and_dated(ratings).select(own), lookups, "inner")
-    # A release year has four digits, so this table cannot pass 10,000 rows.
-    years = F.broadcast(model.years.select("movie_year", "movie_year_bias"))
 
     def if_flagged(genre: str) -> Column:
         bias = F.col(genre_bias_name(genre))
         return F.when(is_flagged(genre) | bias.isNull(), bias).otherwise(0.0)
 
     return (
-        joined.join(years, "movie_year")
+        joined.join(_year_lookup(model), "movie_year")
         .withColumns({genre_bias_name(genre): if_flagged(genre) for genre in model.genres})
         .withColumn("genre_bias", _blend(model.genres))
         .withColumns({POPULARITY_FEATURE: double(model.scalars.n_ratings_bias), "mu": model.mu})
@@ -93,7 +90,7 @@ def leaked_features(
     """`bias_features` with all means taken from the held-out ratings and only `mu` from training.
 
     Each label is then part of its own features, so errors measured on them are too low. This is
-    for showing the size of that mistake, not for judging a model.
+    for showing the size of that mistake, not for choosing a model.
     """
     return bias_features(held_out, BiasModel.fit(held_out, movies, genres).measured_from(mu))
 
@@ -110,32 +107,30 @@ class RequestFeatures:
 
     @classmethod
     def of(cls, model: BiasModel, movies: DataFrame) -> "RequestFeatures":
-        """Genres come from the catalogue, so a user's tastes apply to unrated movies too."""
-        flags = genre_flags(movies, model.genres).where(F.col("n_main_genres") > 0)
-        flags = flags.select("movie_id", *map(flag_name, model.genres))
-        biases = model.movies.select("movie_id", "movie_bias")
-        return cls(model, materialize(flags.join(biases, "movie_id", "full")))
+        """Genres and years come from the catalogue, so they apply to unrated movies too."""
+        flags = genre_flags(movies, model.genres).drop("n_main_genres")
+        catalogue = flags.join(_year_lookup(model), "movie_year", "left").drop("movie_year")
+        fitted = model.movies.select("movie_id", "movie_bias", "y_hat_nratings")
+        return cls(model, materialize(catalogue.join(fitted, "movie_id", "full")))
 
     def attach(self, pairs: DataFrame) -> DataFrame:
-        """Every row with `movie_bias`, `user_bias`, `genre_bias` and `mu`."""
-        genres = self.model.genres
-        lookups = {"movie_id": self.movie_lookup, "user_id": _user_lookup(self.model)}
-
-        def or_zero(bias: Column) -> Column:
-            return F.coalesce(bias, F.lit(0.0))
-
+        """Every row with the columns that `bias_features` adds, so any predictor can score it."""
+        model, genres = self.model, self.model.genres
+        lookups = {"movie_id": self.movie_lookup, "user_id": _user_lookup(model)}
         flagged = {
-            genre_bias_name(g): or_zero(F.when(is_flagged(g), F.col(genre_bias_name(g))))
-            for g in genres
+            genre_bias_name(genre): F.when(is_flagged(genre), F.col(genre_bias_name(genre)))
+            for genre in genres
+        }
+        derived = {
+            "genre_bias": F.coalesce(_blend(genres), F.lit(0.0)),
+            POPULARITY_FEATURE: double(model.scalars.n_ratings_bias),
+            "y_hat_nratings": F.coalesce("y_hat_nratings", model.mu),
+            "mu": model.mu,
         }
         return (
             attach_lookups(pairs, lookups)
             .withColumns(flagged)
-            .select(
-                *pairs.columns,
-                or_zero(F.col("movie_bias")).alias("movie_bias"),
-                or_zero(F.col("user_bias")).alias("user_bias"),
-                or_zero(_blend(genres)).alias("genre_bias"),
-                self.model.mu.alias("mu"),
-            )
+            .fillna(0.0, ["movie_bias", "user_bias", "movie_year_bias", *flagged])
+            .withColumns(derived)
+            .select(*pairs.columns, *feature_names(genres), "y_hat_nratings", "mu")
         )

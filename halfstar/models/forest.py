@@ -9,7 +9,8 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.numbers import double, mse, rmse, round_to_step
+from halfstar.functions.metrics import mse, rmse
+from halfstar.functions.numbers import double, round_to_step
 from halfstar.models.additive import weighted_prediction
 from halfstar.models.error_curve import squared_error_sums
 from halfstar.models.features import ALL_FEATURES, VARYING_FEATURES

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.genres import MAIN_GENRES
+from halfstar.functions.metrics import least_squares_line
 from halfstar.functions.numbers import MAX_STARS, MIN_STARS, STAR_STEP, clamp, round_to_step
 from halfstar.operators import summaries
 from halfstar.operators.joins import filter_members
@@ -133,15 +134,6 @@ def title_boxes(
     return placed.select("title", "place", *boxes.columns[1:])
 
 
-def least_squares_line(y: Column, x: Column) -> list[Column]:
-    """Aggregates: the `slope` and `intercept` of y on x, null unless x takes two values."""
-    varies = F.min(x) < F.max(x)
-    return [
-        F.when(varies, F.regr_slope(y, x)).alias("slope"),
-        F.when(varies, F.regr_intercept(y, x)).alias("intercept"),
-    ]
-
-
 def popularity_trend_line(
     movie_totals: DataFrame, points: int = LINE_POINTS, band_width: float = BAND_WIDTH
 ) -> DataFrame:

@@ -5,7 +5,7 @@ Whatever can be read from a title or a genres text is worked out once per movie,
 
 import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,11 @@ def rated_and_dated(ratings: DataFrame) -> DataFrame:
     return rated(ratings).where(F.col("rated_at").isNotNull())
 
 
+def append_rows(*tables: DataFrame) -> DataFrame:
+    """All rows of all tables, matched by column name. Columns that a table lacks are null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def one_row_per_movie(movies: DataFrame) -> DataFrame:
     """A catalogue that cannot multiply ratings: per id, the least title and then genres."""
     entry = F.min(F.struct("title", "genres")).alias("entry")

@@ -9,7 +9,7 @@ from math import ceil, floor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.numbers import row_in_partition
+from halfstar.functions.partitions import row_in_partition
 from halfstar.sources.scratch import materialize
 
 # A table that is known to have no more rows than this is sorted by one task.

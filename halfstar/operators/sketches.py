@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import review_year
-from halfstar.operators.prepare import rated
+from halfstar.operators.prepare import append_rows, rated
 from halfstar.operators.totals import mean_rating, totals_by
 
 # 2**14 HyperLogLog registers give a standard error of about 0.8%.
@@ -37,7 +37,7 @@ def active_counts(ratings: DataFrame) -> DataFrame:
     no_ratings = ratings.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("n"))
     periods = F.array_compact(F.array(F.col("year").cast("string"), F.lit("all")))
     merged = (
-        yearly.unionByName(no_ratings, allowMissingColumns=True)
+        append_rows(yearly, no_ratings)
         .withColumn("period", F.explode(periods))
         .groupBy("period")
         .agg(

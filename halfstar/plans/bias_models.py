@@ -1,6 +1,6 @@
 """Storing the bias model, refreshing it with new loads, and comparing the additive models."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.models.additive import all_predictions, leaderboard
 from halfstar.models.bias import BiasModel
 from halfstar.models.features import bias_features
+from halfstar.operators.prepare import append_rows
 from halfstar.operators.splits import SPLITS, TRAIN, SplitSettings, three_way_split
 from halfstar.sources.files import content_fingerprint
 from halfstar.sources.store import Draft, Store, Version
@@ -64,6 +65,6 @@ def compare_on_splits(
             return board.select(F.lit(split).alias("split"), "method", "n_rows", "rmse")
 
         draft.write_all({f"{split}_predictions": partial(scored, split) for split in SPLITS})
-        draft.write(ERRORS, reduce(DataFrame.union, map(errors, SPLITS)))
+        draft.write(ERRORS, append_rows(*map(errors, SPLITS)))
 
     return Store(ratings.sparkSession, out_dir).publish(write)

@@ -1,12 +1,10 @@
 """The exploration run: every count, summary and chart table for a set of training ratings."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators import charts, profile, summaries, totals
-from halfstar.operators.prepare import drop_incomplete, enrich
+from halfstar.operators.prepare import append_rows, drop_incomplete, enrich
 from halfstar.operators.splits import TRAIN, SplitSettings, three_way_split
 from halfstar.sources.scratch import materialize, materialize_all
 from halfstar.sources.store import Store, TableBuilders, Version
@@ -90,4 +88,4 @@ def read_summaries(exploration: Version) -> DataFrame:
         )
         for dimension, (table, key) in DIMENSIONS.items()
     ]
-    return reduce(DataFrame.union, parts)
+    return append_rows(*parts)

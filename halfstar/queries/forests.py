@@ -1,4 +1,4 @@
-"""Random forests grown on the history's bias features and judged on the deliveries."""
+"""Random forests grown on the history's bias features and scored on the deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -165,9 +165,11 @@ def predict_requests(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Store a prediction for every request, taking whatever training never saw as unbiased."""
     tables = Tables(spark, data_dir)
     features = RequestFeatures.of(BiasModel.fit(tables.ratings, tables.movies), tables.movies)
-    scored = additive.predict_pairs(tables.score_requests.select("request_id", *PAIR), features)
+    scored = additive.predict_pairs(tables.score_requests, features).select(
+        "request_id", *PAIR, "movie_bias", "user_bias", "genre_bias", "prediction"
+    )
     store = Store(spark, output_folder(spark, out_dir))
-    return store.publish_table("predictions", scored.drop("mu")).read("predictions")
+    return store.publish_table("predictions", scored).read("predictions")
 
 
 PREDICT_REQUESTS_SQL = f"""

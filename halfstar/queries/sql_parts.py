@@ -72,6 +72,7 @@ def features(rows: str = "ratings", means_from: str = "ratings", mu_from: str =
         FROM by_movie HAVING count(DISTINCT n) > 1),
     scored AS (SELECT *, (SELECT avg(rating) FROM ({usable(mu_from)})) AS mu FROM ({usable(rows)}))
     SELECT scored.*,
+           drama_mean + comedy_mean + action_mean + thriller_mean IS NOT NULL AS has_all_genres,
            movie_mean - mu AS movie_bias,
            user_mean - mu AS user_bias,
            year_mean - mu AS movie_year_bias,
@@ -90,7 +91,7 @@ def complete_features(
     rows: str = "ratings", means_from: str = "ratings", mu_from: str = "ratings"
 ) -> str:
     """`features` of the users who rated all four genres."""
-    return f"SELECT * FROM ({features(rows, means_from, mu_from)}) WHERE genre_bias IS NOT NULL"
+    return f"SELECT * FROM ({features(rows, means_from, mu_from)}) WHERE has_all_genres"
 
 
 def leaderboard(scored: str) -> str:
@@ -163,13 +164,13 @@ def boxes(rows: str, keys: str) -> str:
         SELECT {keys}, quantile_cont(rating, 0.25) AS q1, quantile_cont(rating, 0.5) AS median,
                quantile_cont(rating, 0.75) AS q3
         FROM ({rows}) GROUP BY ALL),
-    judged AS (
+    placed AS (
         SELECT *, rating BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
         FROM ({rows}) JOIN quartiles USING ({keys}))
     SELECT {keys}, count(*) AS n, q1, median, q3,
            min(rating) FILTER (inside) AS whisker_low, max(rating) FILTER (inside) AS whisker_high,
            count(*) FILTER (NOT inside) AS n_outliers
-    FROM judged GROUP BY ALL"""
+    FROM placed GROUP BY ALL"""
 
 
 def pair_predictions(pairs: str) -> str:

@@ -25,12 +25,17 @@ class Folder:
         paths = [entry.getPath().toString() for entry in self._matches(pattern)]
         return ["/".join(path.split("/")[-depth:]) for path in paths]
 
-    def read_last(self, pattern: str) -> str | None:
-        """The text of the matching file whose name sorts last, or None if none matches."""
+    def last(self, pattern: str) -> str | None:
+        """The matching name that sorts last, or None if none matches."""
         matches = self._matches(pattern)
-        if not len(matches):
-            return None
-        stream = self._system.open(matches[len(matches) - 1].getPath())
+        return matches[len(matches) - 1].getPath().getName() if len(matches) else None
+
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._child(name))
+
+    def read(self, name: str) -> str:
+        """The text of a small file."""
+        stream = self._system.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -44,7 +49,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(pending, target):
+        if self.has(name) or not self._system.rename(pending, target):
             raise FileExistsError(target.toString())
 
     def make_temporary(self, prefix: str) -> str:
@@ -63,8 +68,9 @@ class Folder:
 
 def content_fingerprint(rows: DataFrame) -> str:
     """A text that identifies a table's rows, whatever the order of its rows and columns."""
-    # JSON keeps the column names, so a value cannot trade places with a null unnoticed.
-    row_hash = F.xxhash64(F.to_json(F.struct(*sorted(rows.columns)), {"timeZone": "UTC"}))
+    names = sorted(rows.columns)
+    # The hash skips nulls, so without the flags a value could trade places with one unnoticed.
+    row_hash = F.xxhash64(*names, *map(F.isnull, names))
     n_rows, checksum = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first()
     return f"{n_rows}:{checksum}"
 

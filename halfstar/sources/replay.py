@@ -9,7 +9,7 @@ from math import ceil
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from halfstar.functions.numbers import row_in_partition
+from halfstar.functions.partitions import row_in_partition
 from halfstar.sources.files import Folder, file_fingerprint
 from halfstar.sources.store import Draft, Store
 from halfstar.sources.streams import watch_lines, watch_table

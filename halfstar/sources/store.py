@@ -27,6 +27,7 @@ from halfstar.sources.files import Folder
 # Both the number of parts and the rewrites of a row grow with the logarithm of the loads.
 PARTS_PER_MERGE = 10
 
+# What `Draft` calls the folders that it writes: <table>/<version>-<random>.
 PART_PATTERN = f"*/{'[0-9]' * 10}-{'[0-9a-f]' * 12}"
 
 TableBuilders = Mapping[str, Callable[[], DataFrame]]
@@ -120,14 +121,14 @@ class Draft(Version):
         in_parallel(self.spark, *[partial(build_and_write, name) for name in tables])
 
     def route(self, rows: DataFrame, by: str, names: Sequence[str]) -> None:
-        """In one pass, send each row to the one of the tables `names` that its column `by` says."""
+        """Write the tables `names` in one pass, each row to the one named in its column `by`."""
         path = self._new_path(f"by_{by}")
         rows.write.partitionBy(by).parquet(f"{self.root}/{path}")
         written = Folder(self.spark, f"{self.root}/{path}")
         schema = rows.drop(by).schema
         for name in names:
             part = {"path": f"{path}/{by}={name}", "loads": 0}
-            self._record(name, schema, [part] if written.count(f"{by}={name}") else [])
+            self._record(name, schema, [part] if written.has(f"{by}={name}") else [])
 
     def append(
         self,
@@ -179,6 +180,10 @@ def _require_same_types(stored: DataFrame, rows: DataFrame) -> None:
         raise TypeError(f"The columns {changed} have other types in the stored table")
 
 
+def _manifest_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 class Store:
     """An output folder with numbered versions."""
 
@@ -186,11 +191,17 @@ class Store:
         self.spark = spark
         self.root = str(root)
         self._manifests = Folder(spark, f"{root}/_versions")
+        self._last_seen = 0
 
     def latest(self) -> Version:
         """The newest complete version. It has number 0 and no tables if there is none yet."""
-        manifest = self._manifests.read_last("*.json")
-        return Version(self.spark, self.root, json.loads(manifest) if manifest else {})
+        # A stream adds a version per batch, so the folder is listed once and then only probed.
+        number = self._last_seen or int((self._manifests.last("*.json") or "0").split(".")[0])
+        while self._manifests.has(_manifest_name(number + 1)):
+            number += 1
+        self._last_seen = number
+        manifest = json.loads(self._manifests.read(_manifest_name(number))) if number else {}
+        return Version(self.spark, self.root, manifest)
 
     def publish(self, write: Callable[[Draft], object], inputs: str | None = None) -> Version:
         """Replace the whole content with what `write` puts into an empty draft.
@@ -229,5 +240,5 @@ class Store:
         draft = Draft(self.spark, self.root, manifest)
         write(draft)
         draft.notes["identity"] = uuid4().hex
-        self._manifests.write_new(f"{draft.number:010d}.json", json.dumps(draft.manifest()))
+        self._manifests.write_new(_manifest_name(draft.number), json.dumps(draft.manifest()))
         return Version(self.spark, self.root, draft.manifest())

@@ -49,7 +49,11 @@ class StreamJob(ABC):
 
     def drain(self, arrivals: DataFrame) -> DataFrame:
         """Process all that has arrived so far and return the result."""
-        self.start(arrivals).awaitTermination()
+        query = self.start(arrivals)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         if not self.store.latest().number:
             self.commit_batch(self.spark.createDataFrame([], arrivals.schema), BEFORE_FIRST_BATCH)
         return self.read()

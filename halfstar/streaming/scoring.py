@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.numbers import squared_error
+from halfstar.functions.metrics import squared_error
 from halfstar.models.additive import predict_pairs
 from halfstar.models.bias import BiasModel
 from halfstar.models.features import RequestFeatures

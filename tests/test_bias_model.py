@@ -87,6 +87,14 @@ def test_what_the_model_never_saw_is_unbiased(spark, movies, model):
     assert by_pair(predicted, "prediction") == expected
 
 
+def test_requests_get_the_same_features_as_ratings(ratings, movies, model):
+    complete = rows_of(bias_features(ratings, model))
+    for_all = rows_of(RequestFeatures.of(model, movies).attach(ratings))
+    assert len(for_all) == len(HAND_RATINGS)
+    assert set(complete) < set(for_all)
+    assert not any(None in row for row in for_all)
+
+
 def test_every_unscored_row_has_its_reason(ratings, movies, model):
     statuses = by_pair(scoring_status(ratings, movies, model), "status")
     assert {pair: status for pair, status in statuses.items() if status != "scored"} == {

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.numbers import mse
+from halfstar.functions.metrics import mse
 from halfstar.models.forest import (
     FINAL,
     PILOT,

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import FIRST_SECOND, LAST_SECOND, epoch_to_date, title_year
 from halfstar.functions.genres import genres_among, has_genre, mention_count, single_genres, slug
-from halfstar.functions.numbers import clamp, parse_decimal, parse_integer, rmse, round_to_step
+from halfstar.functions.metrics import rmse
+from halfstar.functions.numbers import clamp, parse_decimal, parse_integer, round_to_step
 from tests.support import settings
 
 
