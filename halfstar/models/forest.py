@@ -40,7 +40,7 @@ class ForestSettings:
     max_depth: int = 8
     max_bins: int = 32
     min_leaf_ratings: int = 5
-    resolution: float = 1 / 16
+    resolution: float = 1 / 8
     seed: int = FOREST_SEED
 
     @property
@@ -66,8 +66,8 @@ def assemble_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 def training_cells(features: DataFrame, settings: ForestSettings) -> DataFrame:
     """The training rows tallied on a grid: `weight` counts those with one rating in one cell.
 
-    Trees see a feature only through `max_bins` ranges, so a grid of similar fineness costs no
-    accuracy. Every rating still counts, but the table that is passed over once per tree level
+    Trees see a feature only through `max_bins` ranges, so a grid of similar fineness hardly affects
+    them. Every rating still counts, but the table that is passed over once per tree level
     grows with the occupied cells and not with the ratings, and copies cannot crowd one task.
     """
     step = settings.resolution

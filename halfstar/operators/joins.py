@@ -2,7 +2,8 @@
 
 The catalogue and the per-user tables grow with the data, so none is broadcast on trust. A lookup
 within the session's `spark.sql.autoBroadcastJoinThreshold` is broadcast. A larger one is joined
-by a shuffle in which the rows of hot keys are spread over many tasks.
+by a shuffle in which the rows of hot keys are spread over many tasks: by hashing if each task's
+share of it is within that limit, and otherwise by sorting, which can spill to disk.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,7 +11,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.sizing import broadcast_limit, fits_broadcast, shuffle_partitions
+from halfstar.operators.sizing import (
+    broadcast_limit,
+    fits_broadcast,
+    fits_hash_join,
+    shuffle_partitions,
+)
 from halfstar.sources.scratch import materialize
 
 SALT = "_salt"
@@ -79,7 +85,10 @@ def attach_lookups(
             joined = joined.join(F.broadcast(lookup), key, how)
         else:
             hot = HotKeys(rows, key)
-            joined = hot.spread(joined).join(hot.replicate(lookup), [key, SALT], how).drop(SALT)
+            salted = hot.replicate(lookup)
+            if fits_hash_join(lookup):
+                salted = salted.hint("shuffle_hash")
+            joined = hot.spread(joined).join(salted, [key, SALT], how).drop(SALT)
     added = [name for name in joined.columns if name not in rows.columns]
     return joined.select(*rows.columns, *added)
 

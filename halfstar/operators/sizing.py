@@ -27,6 +27,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
+def fits_hash_join(table: DataFrame) -> bool:
+    """Whether an even share of the table per shuffle partition is as small as a broadcast."""
+    spark = table.sparkSession
+    return estimated_bytes(table) <= broadcast_limit(spark) * shuffle_partitions(spark)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a table whose few small files would leave most cores idle, ahead of costly row work.
 
