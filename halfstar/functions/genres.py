@@ -22,7 +22,8 @@ def flag_name(genre: str) -> str:
 
 def mention_count(text: Column, genre: str) -> Column:
     """How often the genre's name occurs in the text, as a case-sensitive substring; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(re.escape(genre))), F.lit(0))
+    removed = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(genre)))
+    return F.coalesce((removed / len(genre.encode())).cast("int"), F.lit(0))
 
 
 def has_genre(text: Column, genre: str) -> Column:

@@ -1,9 +1,13 @@
 """Joins of many rows to one row per key that hold up when a single key has most of the rows.
 
-The catalogue and the per-user tables grow with the data, so none is broadcast on trust. A lookup
-within the session's `spark.sql.autoBroadcastJoinThreshold` is broadcast. A larger one is joined
-by a shuffle in which the rows of hot keys are spread over many tasks: by hashing if each task's
-share of it is within that limit, and otherwise by sorting, which can spill to disk.
+The catalogue and the per-user tables grow with the data, so none is broadcast on trust. With the
+session's `spark.sql.autoBroadcastJoinThreshold` as the limit:
+
+- A lookup within the limit is broadcast.
+- If instead the rows are within it, as a stream's batch often is, their keys are broadcast to
+  pick the needed lookup rows, and the large lookup is only scanned.
+- Otherwise both are shuffled, with the rows of hot keys spread over many tasks. They are joined by
+  hashing if each task's share of the lookup is within the limit, else by sorting, which can spill.
 """
 
 from collections.abc import Mapping, Sequence
@@ -83,6 +87,9 @@ def attach_lookups(
     for key, lookup in lookups.items():
         if fits_broadcast(lookup):
             joined = joined.join(F.broadcast(lookup), key, how)
+        elif fits_broadcast(rows):
+            needed = lookup.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
+            joined = joined.join(needed, key, how)
         else:
             hot = HotKeys(rows, key)
             salted = hot.replicate(lookup)

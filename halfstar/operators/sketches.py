@@ -1,6 +1,7 @@
 """Cheap estimates for dashboards, from summaries whose size does not depend on the data."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,16 @@ PERCENTILES = (5, 25, 50, 75, 95)
 # The rank error of an estimated percentile is at most the inverse of this.
 RANK_ACCURACY = 1_000
 
+# A frequent-items sketch that tracks m items is off by at most this over m of all rows.
+FREQUENT_ITEMS_ERROR = 3.5
+
+# Every scan task leaves a sketch. They are merged in this many groups before the last merge.
+MERGE_GROUPS = 256
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
+
 
 def _estimate(sketch: str) -> Column:
     # A sketch that was never merged estimates from the order in which its values came. After a
@@ -29,7 +40,7 @@ def active_counts(ratings: DataFrame) -> DataFrame:
 
     The table is read once: the overall figures come from merging the yearly sketches.
     """
-    yearly = ratings.groupBy(review_year(F.col("rated_at")).alias("year")).agg(
+    yearly = ratings.groupBy(review_year(F.col("rated_at")).alias("year"), _merge_group()).agg(
         F.count("*").alias("n"),
         F.hll_sketch_agg("user_id", REGISTER_BITS).alias("users"),
         F.hll_sketch_agg("movie_id", REGISTER_BITS).alias("movies"),
@@ -71,16 +82,24 @@ def mean_percentiles(ratings: DataFrame, percentiles: Sequence[int] = PERCENTILE
     return listed.select("entity", "pct", "n_entities", "estimate")
 
 
-def popular_movies(ratings: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """The movies that hold at least `min_share` of all ratings, with `n` and `n_total`.
+def popular_movies(
+    ratings: DataFrame, min_share: float = 0.005, error: float = 0.0005
+) -> DataFrame:
+    """The movies that hold at least `min_share` of all ratings, with `approx_n` and `n_total`.
 
-    A frequent-items sketch names at most 2 / `min_share` candidates and misses no such movie.
-    A second scan counts only those, so the long tail of movies is never shuffled.
+    A count is off by at most `error` of the total. No such movie is missed, and none is reported
+    that falls short by over twice that. The table is read once and no movie is shuffled.
     """
-    movies = rated(ratings).select("movie_id")
-    candidates = movies.freqItems(["movie_id"], min_share / 2).first()[0]
-    candidate = F.when(F.col("movie_id").isin(candidates), F.col("movie_id")).alias("movie_id")
-    counts = movies.groupBy(candidate).agg(F.count("*").alias("n"))
-    shares = counts.withColumn("n_total", counts.agg(F.sum("n")).scalar())
-    popular = F.col("n") / F.col("n_total") >= min_share
-    return shares.where(F.when(F.col("movie_id").isNotNull(), popular))
+    tracked = ceil(FREQUENT_ITEMS_ERROR / error)
+    groups = rated(ratings).groupBy(_merge_group()).agg(
+        F.count("*").alias("n"),
+        F.expr(f"approx_top_k_accumulate(movie_id, {tracked})").alias("sketch"),
+    )
+    # Without a grouping key, the combining aggregate fails on a partition that has no sketch.
+    merged = groups.groupBy(F.lit(True)).agg(
+        F.sum("n").alias("n_total"),
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+    )
+    counts = merged.select("n_total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})")))
+    popular = counts.where(F.col("count") >= (min_share - error) * F.col("n_total"))
+    return popular.select("item", "count", "n_total").toDF("movie_id", "approx_n", "n_total")

@@ -18,11 +18,4 @@ def approx_mean_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_popular_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies that hold at least half a percent of all ratings, found without counting all."""
-    popular = sketches.popular_movies(Tables(spark, data_dir).ratings)
-    return popular.withColumnRenamed("n", "approx_n")
-
-
-APPROX_POPULAR_MOVIES_SQL = """
-SELECT movie_id, count(*) AS approx_n, (SELECT count(rating) FROM ratings) AS n_total
-FROM ratings WHERE rating IS NOT NULL
-GROUP BY movie_id HAVING 200 * count(*) >= (SELECT count(rating) FROM ratings)"""
+    return sketches.popular_movies(Tables(spark, data_dir).ratings)

@@ -30,6 +30,9 @@ PARTS_PER_MERGE = 10
 # What `Draft` calls the folders that it writes: <table>/<version>-<random>.
 PART_PATTERN = f"*/{'[0-9]' * 10}-{'[0-9a-f]' * 12}"
 
+# Reading no parts gives a table's columns without listing its files.
+NO_PARTS = slice(0)
+
 TableBuilders = Mapping[str, Callable[[], DataFrame]]
 
 
@@ -142,7 +145,7 @@ class Draft(Version):
         """
         schema, parts = rows.schema, []
         if name in self._tables:
-            stored = self.read(name)
+            stored = self.read(name, NO_PARTS)
             _require_same_types(stored, rows)
             schema = stored.unionByName(rows, allowMissingColumns=True).schema
             parts = self._tables[name]["parts"]

@@ -4,7 +4,11 @@ import pandas as pd
 import pytest
 
 from halfstar.operators import sketches
-from halfstar.queries.estimates import approx_distinct_counts, approx_mean_quantiles
+from halfstar.queries.estimates import (
+    approx_distinct_counts,
+    approx_mean_quantiles,
+    approx_popular_movies,
+)
 from halfstar.sources.tables import Tables
 from tests.support import rows_of, sample_data, table_of
 
@@ -47,12 +51,32 @@ def test_percentiles_are_within_one_point_of_their_rank(spark, data_dir):
         assert 100 * (means <= estimate).mean() >= pct - 1
 
 
-def test_a_movie_right_on_the_threshold_is_found_behind_a_long_tail(spark):
-    movies = [*range(100, 19_901), *[1] * 100, *[2] * 99]
-    ratings = table_of(spark, "ratings", [(1, movie, 3.0, 0) for movie in movies]).repartition(9)
-    assert rows_of(sketches.popular_movies(ratings)) == [(1, 100, 20_000)]
+def assert_popular(found: list[tuple], counts: pd.Series) -> None:
+    total = counts.sum()
+    assert set(counts.index[counts >= 0.005 * total]) <= {movie for movie, _, _ in found}
+    for movie, approx_n, n_total in found:
+        assert n_total == total
+        assert counts[movie] >= 0.004 * total
+        assert abs(approx_n - counts[movie]) <= 0.0005 * total
 
 
-def test_no_ratings_give_zero_counts_and_no_percentiles(spark, empty_dir):
+def test_popular_movies_are_all_found_with_close_counts(spark, data_dir):
+    ratings = pd.read_parquet(f"{data_dir}/ratings.parquet").dropna(subset="rating")
+    assert_popular(rows_of(approx_popular_movies(spark, data_dir)), ratings.movie_id.value_counts())
+
+
+@pytest.mark.parametrize("partitions", [1, 9, 300])
+def test_a_movie_on_the_threshold_is_found_behind_a_long_tail(large_scale_spark, partitions):
+    spark = large_scale_spark
+    movie = "CASE WHEN id % 200 = 0 THEN -1 WHEN id % 251 = 1 THEN -2 ELSE id END AS movie_id"
+    ratings = spark.range(400_000, numPartitions=partitions).selectExpr(movie, "3D AS rating")
+    counts = ratings.toArrow().to_pandas().movie_id.value_counts()
+    found = rows_of(sketches.popular_movies(ratings))
+    assert [movie for movie, _, _ in found] == [-1]
+    assert_popular(found, counts)
+
+
+def test_no_ratings_give_zero_counts_and_nothing_else(spark, empty_dir):
     assert rows_of(approx_distinct_counts(spark, empty_dir)) == [("all", 0, 0, 0)]
     assert rows_of(approx_mean_quantiles(spark, empty_dir)) == []
+    assert rows_of(approx_popular_movies(spark, empty_dir)) == []
