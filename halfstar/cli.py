@@ -2,15 +2,37 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from functools import partial
 from inspect import getdoc, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.plans.analysis import AnalysisSettings, run_analysis
+from halfstar.plans.bias_models import load_bias_model
 from halfstar.plans.ingest import ingest_and_split
 from halfstar.plans.report import publish_report
 from halfstar.queries import all_queries
 from halfstar.session import build_session
+from halfstar.sources.streams import watch_folder
+from halfstar.sources.tables import read_table
+from halfstar.streaming import ratings, scoring
+
+STREAM_JOBS = {
+    "ingest": ratings.RatingIngest,
+    "latest-ratings": ratings.LatestRatings,
+    "rating-distribution": ratings.RatingDistribution,
+    "movie-stats": ratings.MovieStats,
+    "genre-trend": ratings.GenreTrend,
+    "predict": scoring.RequestScorer,
+    "error-monitor": scoring.ErrorMonitor,
+}
+
+# How to load each input that a stream job may take, from the path in the option of its name.
+STREAM_INPUTS = {
+    "movies": partial(read_table, name="movies"),
+    "history": partial(read_table, name="ratings"),
+    "model": load_bias_model,
+}
 
 SHOWN_ROWS = 30
 SHOWN_CHARACTERS = 60
@@ -47,6 +69,33 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(result.schema).parquet(args.save)
 
 
+def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Start or resume a stream job on a folder in which files arrive."""
+    inputs = {name: STREAM_INPUTS[name](spark, getattr(args, name)) for name in _needs(args.job)}
+    job = STREAM_JOBS[args.job](spark, args.out_dir, **inputs)
+    arrivals = watch_folder(spark, args.landing_dir, job.READS, args.files_per_batch)
+    if args.every:
+        job.start(arrivals, args.every).awaitTermination()
+        return job.read()
+    return job.drain(arrivals)
+
+
+def _needs(job: str) -> list[str]:
+    return [name for name in STREAM_INPUTS if name in signature(STREAM_JOBS[job]).parameters]
+
+
+def _mistake(args: Namespace) -> str | None:
+    """What is wrong with arguments that are each fine on their own."""
+    if args.command == "query" and args.out_dir:
+        if "out_dir" not in signature(all_queries()[args.name]).parameters:
+            return f"{args.name} stores nothing; use --save to keep its result"
+    if args.command == "stream":
+        if _needs(args.job) != [name for name in STREAM_INPUTS if getattr(args, name)]:
+            needed = " and ".join(f"--{name}" for name in _needs(args.job))
+            return f"{args.job} takes {needed or 'no other input'}"
+    return None
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="halfstar", description="Analyse and predict movie ratings.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -59,6 +108,17 @@ def _parser() -> ArgumentParser:
     query.add_argument("--out-dir", help="folder for the tables that the query stores")
     query.add_argument("--save", help="new folder to write the whole result to, as Parquet")
 
+    stream = commands.add_parser("stream", help=getdoc(_stream))
+    stream.set_defaults(run=_stream)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("landing_dir", help="folder in which the files arrive")
+    stream.add_argument("out_dir", help="folder for the job's tables and checkpoint")
+    stream.add_argument("--movies", help="the catalogue, as Parquet")
+    stream.add_argument("--history", help="the stored ratings to start from, as Parquet")
+    stream.add_argument("--model", help="the --out-dir of the query store_bias_model")
+    stream.add_argument("--every", help='keep polling at an interval such as "1 minute"')
+    stream.add_argument("--files-per-batch", type=int, help="the most files to take at once")
+
     for name, run in (("ingest", _ingest), ("analyse", _analyse), ("report", _report)):
         job = commands.add_parser(name, help=getdoc(run))
         job.set_defaults(run=run)
@@ -85,9 +145,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in sorted(all_queries().items()):
             print(f"{name}: {getdoc(query)}")
         return
-    if args.command == "query" and args.out_dir:
-        if "out_dir" not in signature(all_queries()[args.name]).parameters:
-            parser.error(f"{args.name} stores nothing; use --save to keep its result")
+    if mistake := _mistake(args):
+        parser.error(mistake)
 
     result = args.run(build_session(), args)
     order = "place" if "place" in result.columns else result.columns[0]

@@ -118,9 +118,8 @@ def scalar_table(movie_totals: DataFrame) -> DataFrame:
     )
 
 
-def fit_scalars(movie_totals: DataFrame) -> Scalars:
-    """Compute the scalars now."""
-    return Scalars(**scalar_table(movie_totals).first().asDict())
+def _collect(scalars: DataFrame) -> Scalars:
+    return Scalars(**scalars.first().asDict())
 
 
 def popularity_bias(movie_totals: DataFrame) -> DataFrame:
@@ -137,11 +136,12 @@ def popularity_bias(movie_totals: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BiasModel:
-    """Stored totals per movie and per user, and the biases that follow from them."""
+    """Stored totals per movie, release year and user, and the biases that follow from them."""
 
     genres: tuple[str, ...]
     scalars: Scalars
     movie_totals: DataFrame
+    year_totals: DataFrame
     user_totals: DataFrame
 
     @classmethod
@@ -156,13 +156,13 @@ class BiasModel:
     def _from_totals(
         cls, genres: Sequence[str], movie_totals: DataFrame, user_totals: DataFrame
     ) -> "BiasModel":
-        def movie_side() -> tuple[Scalars, DataFrame]:
+        def movie_side() -> tuple[Scalars, DataFrame, DataFrame]:
             stored = materialize(movie_totals)
-            return fit_scalars(stored), stored
+            return _collect(scalar_table(stored)), stored, materialize(add_up(stored, "movie_year"))
 
         spark = movie_totals.sparkSession
-        (scalars, movies), users = in_parallel(spark, movie_side, lambda: materialize(user_totals))
-        return cls(tuple(genres), scalars, movies, users)
+        from_movies, users = in_parallel(spark, movie_side, lambda: materialize(user_totals))
+        return cls(tuple(genres), *from_movies, users)
 
     def add(self, ratings: DataFrame, movies: DataFrame) -> "BiasModel":
         """The model that a fresh fit on the earlier ratings and these together would give.
@@ -210,8 +210,8 @@ class BiasModel:
 
     @property
     def years(self) -> DataFrame:
-        """Totals per release year with `movie_year_bias`. Four digits allow 10,000 rows."""
-        return add_up(self.movie_totals, "movie_year").withColumn("movie_year_bias", self._bias())
+        """The release-year totals with `movie_year_bias`."""
+        return self.year_totals.withColumn("movie_year_bias", self._bias())
 
     def save(self, draft: Draft) -> None:
         """Write the four tables that `load` and other scoring jobs read."""
@@ -235,8 +235,9 @@ class BiasModel:
         layout = version.notes["bias_model"]
         return cls(
             tuple(layout["genres"]),
-            Scalars(**version.read("scalars").first().asDict()),
+            _collect(version.read("scalars")),
             version.read("movie_biases").select(layout["movie_totals"]),
+            version.read("movie_year_biases").drop("movie_year_bias"),
             version.read("user_biases").select(layout["user_totals"]),
         )
 

@@ -76,8 +76,7 @@ QUALIFY row_number() OVER (pair ORDER BY rated_at DESC NULLS LAST, delivery_id D
 def stream_movie_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every movie's count and mean current, starting from the stored history."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
-    job = MovieStats(spark, folder)
-    job.add_history(tables.ratings)
+    job = MovieStats(spark, folder, tables.ratings)
     return job.drain(replay_stream(tables, "new_ratings", folder))
 
 

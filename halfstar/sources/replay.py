@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from halfstar.functions.partitions import row_in_partition
 from halfstar.sources.files import Folder, file_fingerprint
 from halfstar.sources.store import Draft, Store
-from halfstar.sources.streams import watch_lines, watch_table
-from halfstar.sources.tables import Tables
+from halfstar.sources.streams import watch_folder
+from halfstar.sources.tables import LINE_TABLES, Tables
 
-LINE_TABLES = ("rating_lines", "movie_lines")
 REPLAY_BATCHES = 3
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -56,6 +55,4 @@ def replay_stream(
     spark = tables.spark
     path = restore_files(tables, name, folder, min_files=batches)
     files_per_batch = ceil(Folder(spark, path).count("part-*") / batches)
-    if name in LINE_TABLES:
-        return watch_lines(spark, path, files_per_batch)
-    return watch_table(spark, path, name, files_per_batch)
+    return watch_folder(spark, path, name, files_per_batch)

@@ -1,24 +1,21 @@
 """Folders in which files keep arriving, as streams with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
-from halfstar.sources.tables import SCHEMAS
+from halfstar.sources.tables import LINE_TABLES, SCHEMAS
 from halfstar.sources.text import LINE_SCHEMA
 
 
-def watch_table(
+def watch_folder(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of Parquet files that have the schema of the table called `name`."""
-    return _reader(spark, SCHEMAS[name], files_per_batch).parquet(str(folder))
-
-
-def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of text files, as the column `line`."""
-    return _reader(spark, LINE_SCHEMA, files_per_batch).text(str(folder))
-
-
-def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.schema(schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    """The arriving rows of the table called `name`.
+
+    Lines arrive as text files and give the column `line`. All other tables arrive as Parquet.
+    """
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if name in LINE_TABLES:
+        return reader.schema(LINE_SCHEMA).text(str(folder))
+    return reader.schema(SCHEMAS[name]).parquet(str(folder))

@@ -24,6 +24,9 @@ class StreamJob(ABC):
     lives in the tables instead, where other jobs can read it.
     """
 
+    # The table of `halfstar.sources.tables` whose rows the job expects.
+    READS = "new_ratings"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.store = Store(spark, f"{folder}/tables")

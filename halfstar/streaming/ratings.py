@@ -54,6 +54,7 @@ class LatestRatings(StreamJob):
 class RatingDistribution(StreamJob):
     """Keeps the number of ratings at each star value, from lines of ratings files."""
 
+    READS = "rating_lines"
     TABLE = KeyedTable("rating_counts", ["rating"], {"n": "sum"})
 
     def write_batch(self, batch: DataFrame, draft: Draft) -> None:
@@ -68,9 +69,10 @@ class MovieStats(StreamJob):
 
     TABLE = KeyedTable("movie_totals", ["movie_id"], {"n": "sum", "n_new": "sum", "total": "sum"})
 
-    def add_history(self, ratings: DataFrame) -> None:
-        """Count the stored history in. Only the first call has any effect, so a restart is safe."""
-        totals = totals_by(ratings, "movie_id").withColumn("n_new", F.lit(0))
+    def __init__(self, spark: SparkSession, folder: str, history: DataFrame) -> None:
+        """The history's totals are stored first, and only once however often the job restarts."""
+        super().__init__(spark, folder)
+        totals = totals_by(history, "movie_id").withColumn("n_new", F.lit(0))
         self.store.update(lambda draft: self.TABLE.upsert(draft, totals), "history")
 
     def write_batch(self, batch: DataFrame, draft: Draft) -> None:

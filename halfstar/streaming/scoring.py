@@ -27,6 +27,8 @@ class ScoringJob(StreamJob):
 class RequestScorer(ScoringJob):
     """Appends a prediction for every request to the table "predictions"."""
 
+    READS = "score_requests"
+
     def write_batch(self, batch: DataFrame, draft: Draft) -> None:
         scored = predict_pairs(batch, self._features)
         draft.append("predictions", scored.select("request_id", *PAIR, "prediction"))

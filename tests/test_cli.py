@@ -4,7 +4,11 @@ import pytest
 
 from halfstar import cli
 from halfstar.queries import all_queries
+from halfstar.queries.streams import STREAM_PREDICT_REQUESTS_SQL
+from halfstar.sources.store import Store
+from halfstar.sources.tables import Tables
 from tests.made_up_tables import HAND_MOVIES, HAND_RATINGS, as_text
+from tests.support import assert_same_table, run_sql
 
 
 @pytest.fixture(autouse=True)
@@ -25,10 +29,29 @@ def test_a_query_is_shown_and_saved(spark, odd_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 4
 
 
-def test_an_output_folder_is_refused_for_a_query_that_stores_nothing(odd_dir, tmp_path, capsys):
+@pytest.mark.parametrize(
+    "arguments, message",
+    [
+        ("query genre_mentions tables --out-dir out", "stores nothing"),
+        ("stream predict landing out --movies movies", "takes --movies and --model"),
+        ("stream latest-ratings landing out --movies movies", "takes no other input"),
+    ],
+)
+def test_options_that_do_not_fit_are_refused(capsys, arguments, message):
     with pytest.raises(SystemExit):
-        cli.main(["query", "genre_mentions", odd_dir, "--out-dir", str(tmp_path)])
-    assert "stores nothing" in capsys.readouterr().err
+        cli.main(arguments.split())
+    assert message in capsys.readouterr().err
+
+
+def test_a_stream_is_answered_with_a_stored_model(spark, odd_dir, tmp_path):
+    landing, model, out = [str(tmp_path / name) for name in ("landing", "model", "out")]
+    tables = Tables(spark, odd_dir)
+    tables.score_requests.write.parquet(landing)
+    cli.main(["query", "store_bias_model", odd_dir, "--out-dir", model])
+    inputs = ["--model", model, "--movies", tables.path("movies")]
+    cli.main(["stream", "predict", landing, out, *inputs])
+    answers = Store(spark, f"{out}/tables").latest().read("predictions")
+    assert_same_table(answers.toArrow(), run_sql(odd_dir, STREAM_PREDICT_REQUESTS_SQL))
 
 
 def test_ingest_reports_where_the_lines_went(tmp_path, capsys):

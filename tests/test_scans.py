@@ -47,9 +47,8 @@ def test_cleaning_is_pushed_into_the_scan(spark):
     assert "IsNotNull(rating)" in scan and "IsNotNull(rated_at)" in scan
 
 
-def test_features_need_no_shuffle_of_ratings_while_the_model_is_small(spark):
-    plan = "".join(executed_steps(spark, "bias_features"))
-    assert re.findall(r"hashpartitioning\((\w+)", plan) == ["movie_year"]
+def test_features_need_no_shuffle_while_the_model_is_small(spark):
+    assert "hashpartitioning" not in "".join(executed_steps(spark, "bias_features"))
 
 
 def test_only_a_few_small_files_are_spread_over_the_cores(spark):

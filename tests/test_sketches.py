@@ -10,7 +10,7 @@ from halfstar.queries.estimates import (
     approx_popular_movies,
 )
 from halfstar.sources.tables import Tables
-from tests.support import rows_of, sample_data, table_of
+from tests.support import rows_of, sample_data
 
 
 @pytest.fixture(params=["sample", "odd"])

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from halfstar.queries import all_queries, defining_sql, streams
 from halfstar.sources.replay import replay_stream
 from halfstar.sources.store import Store
-from halfstar.sources.streams import watch_lines
+from halfstar.sources.streams import watch_folder
 from halfstar.sources.tables import Tables
 from halfstar.streaming.job import STREAM, StreamJob
 from halfstar.streaming.ratings import RatingDistribution
@@ -56,7 +56,8 @@ def test_every_delivery_is_either_stored_or_set_aside(spark, odd_dir, tmp_path):
 def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
-    job, arrivals = RatingDistribution(spark, tmp_path / "job"), watch_lines(spark, landing)
+    job = RatingDistribution(spark, tmp_path / "job")
+    arrivals = watch_folder(spark, landing, job.READS)
     assert rows_of(job.drain(arrivals)) == []
 
     running = job.start(arrivals, every="100 milliseconds")
