@@ -7,7 +7,7 @@ from halfstar.operators import charts, profile, summaries, totals
 from halfstar.operators.prepare import append_rows, drop_incomplete, enrich
 from halfstar.operators.splits import TRAIN, SplitSettings, three_way_split
 from halfstar.sources.scratch import materialize, materialize_all
-from halfstar.sources.store import Store, TableBuilders, Version
+from halfstar.sources.store import Draft, Store, TableBuilders, Version
 from halfstar.sources.tables import RATING_COLUMNS
 
 # The dimensions by which ratings are summarised, each with its table and that table's key.
@@ -70,11 +70,14 @@ def explore_training_split(
 
     The counts describe the split as it is; the summaries describe its complete rows.
     """
-    split = three_way_split(ratings.select(*RATING_COLUMNS), settings)
-    train = materialize(split.where(F.col("split") == TRAIN).drop("split"))
-    complete = materialize(drop_incomplete(enrich(train, movies)).select(*RATING_COLUMNS))
-    tables = {**summary_tables(complete, movies), **count_tables(train, movies)}
-    return Store(ratings.sparkSession, out_dir).publish(lambda draft: draft.write_all(tables))
+
+    def write(draft: Draft) -> None:
+        split = three_way_split(ratings.select(*RATING_COLUMNS), settings)
+        train = materialize(split.where(F.col("split") == TRAIN).drop("split"))
+        complete = materialize(drop_incomplete(enrich(train, movies)).select(*RATING_COLUMNS))
+        draft.write_all({**summary_tables(complete, movies), **count_tables(train, movies)})
+
+    return Store(ratings.sparkSession, out_dir).publish(write)
 
 
 def read_summaries(exploration: Version) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -34,9 +35,10 @@ def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Run functions that start Spark jobs at the same time and return their results in order.
 
     The last stages of an aggregate use few executors, so overlapping independent jobs keeps a
-    cluster busy. The jobs stay in the caller's job group and scheduler pool. A failure is raised
-    only after all tasks have ended, so none is left writing in the background.
+    cluster busy. The jobs stay in the caller's job group, scheduler pool and scratch scope. A
+    failure is raised only after all tasks have ended, so none is left writing in the background.
     """
     with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        inheriting = [inheritable_thread_target(spark)(task) for task in tasks]
+        futures = [pool.submit(copy_context().run, task) for task in inheriting]
     return [future.result() for future in futures]

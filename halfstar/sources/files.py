@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +61,16 @@ class Folder:
         self._system.deleteOnExit(folder)
         return folder.toString()
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """`make_temporary` for a subfolder that goes away as soon as the `with` block ends."""
+        made_here = self._new_path(self.make_temporary(prefix))
+        try:
+            yield made_here.toString()
+        finally:
+            self._system.delete(made_here, True)
+            self._system.cancelDeleteOnExit(made_here)
+
     def _child(self, name: str):
         return self._new_path(self._path, name)
 

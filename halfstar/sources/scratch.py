@@ -4,6 +4,9 @@ A written table outlives any executor, cuts the lineage, and tells later joins i
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache, partial
 from pathlib import Path
 from uuid import uuid4
@@ -15,6 +18,8 @@ from halfstar.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a one-machine session may leave it unset."""
@@ -33,9 +38,20 @@ def _session_folder(spark: SparkSession) -> str:
     return Folder(spark, shared_folder(spark)).make_temporary("halfstar")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that are made inside the `with` block when it ends."""
+    with Folder(spark, _session_folder(spark)).temporary("scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until Spark exits."""
-    return f"{_session_folder(spark)}/{purpose}-{uuid4().hex}"
+    """An unused path in the shared folder. It lasts until its `scratch_scope` or Spark ends."""
+    return f"{_scope_folder.get() or _session_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from halfstar.session import in_parallel
 from halfstar.sources.files import Folder
+from halfstar.sources.scratch import scratch_scope
 
 # Once a table ends in this many parts that hold equally many loads, they are rewritten as one.
 # Both the number of parts and the rewrites of a row grow with the logarithm of the loads.
@@ -188,7 +189,10 @@ def _manifest_name(number: int) -> str:
 
 
 class Store:
-    """An output folder with numbered versions."""
+    """An output folder with numbered versions.
+
+    Scratch tables that are made while a version is written are removed once it is done.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -241,7 +245,8 @@ class Store:
 
     def _commit(self, manifest: Mapping, write: Callable[[Draft], object]) -> Version:
         draft = Draft(self.spark, self.root, manifest)
-        write(draft)
+        with scratch_scope(self.spark):
+            write(draft)
         draft.notes["identity"] = uuid4().hex
         self._manifests.write_new(_manifest_name(draft.number), json.dumps(draft.manifest()))
         return Version(self.spark, self.root, draft.manifest())

@@ -12,7 +12,7 @@ from halfstar.operators.upserts import KeyedTable
 from halfstar.session import in_parallel
 from halfstar.sources import store as store_module
 from halfstar.sources.files import content_fingerprint, file_fingerprint
-from halfstar.sources.scratch import materialize, shared_folder
+from halfstar.sources.scratch import materialize, materialize_all, shared_folder
 from halfstar.sources.store import Store
 from tests.support import Stopped, final_plan, rows_of, settings, table_of
 
@@ -159,6 +159,21 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(Path(urlparse(file).path).is_relative_to(shared) for file in files)
 
 
+def test_only_the_scratch_tables_of_a_finished_version_are_removed(spark, store):
+    earlier, scratch_files = materialize(spark.range(3)), []
+
+    def write(draft):
+        (copy,) = materialize_all(earlier)
+        scratch_files.extend(Path(urlparse(file).path) for file in copy.inputFiles())
+        Store(spark, f"{store.root}-inner").publish_table("numbers", copy)
+        draft.write("numbers", copy)
+
+    store.publish(write)
+    assert scratch_files and not any(file.exists() for file in scratch_files)
+    assert ids(store) == [0, 1, 2]
+    assert earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(conf: dict) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
