@@ -19,16 +19,18 @@ REPLAY_BATCHES = 3
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def restore_files(tables: Tables, name: str, folder: str, min_files: int = 1) -> str:
+def restore_files(
+    tables: Tables, name: str, folder: str, min_files: int = 1, may_change: bool = True
+) -> str:
     """Write an archived table as files below `folder` and return the path that holds them.
 
     Line tables become text and the others Parquet. A second call finds the same files, so a job
-    that reads them can resume. It fails if the archive has changed since: a stream would take
-    the files for new ones and count their rows again.
+    that reads them can resume. If the archive has changed since, it writes new files instead, or
+    fails unless `may_change`.
     """
     source = file_fingerprint(tables.spark, tables.path(name))
     store = Store(tables.spark, f"{folder}/replayed_{name}")
-    if store.latest().notes.get("inputs", source) != source:
+    if not may_change and store.latest().notes.get("inputs", source) != source:
         raise ValueError(f"{folder} holds a replay of other {name}; choose a new folder")
 
     def write(draft: Draft) -> None:
@@ -53,6 +55,7 @@ def replay_stream(
 ) -> DataFrame:
     """An archived table as a stream that delivers all its rows in about `batches` batches."""
     spark = tables.spark
-    path = restore_files(tables, name, folder, min_files=batches)
+    # A stream would take the files of a changed archive for new ones and count their rows again.
+    path = restore_files(tables, name, folder, min_files=batches, may_change=False)
     files_per_batch = ceil(Folder(spark, path).count("part-*") / batches)
     return watch_folder(spark, path, name, files_per_batch)

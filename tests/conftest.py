@@ -21,7 +21,9 @@ TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
     # The tables are tiny, so starting quickly matters more than well-optimised machine code.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+    ),
     "spark.sql.maxMetadataStringLength": "2000",
     # A zone far from UTC shows up any result that depends on the session's.
     "spark.sql.session.timeZone": "Pacific/Kiritimati",

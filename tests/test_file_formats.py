@@ -10,11 +10,12 @@ from hypothesis import strategies as st
 
 from halfstar.plans.export import export_table, read_export
 from halfstar.plans.ingest import QUARANTINE, load_ratings
+from halfstar.queries.loading import read_ratings_file
 from halfstar.sources.csv import read_csv, write_csv
 from halfstar.sources.scratch import scratch_path
 from halfstar.sources.store import Store
 from halfstar.sources.text import faulty_lines, read_movies, read_ratings
-from tests.made_up_tables import HAND_MOVIES, HAND_RATINGS, as_text
+from tests.made_up_tables import HAND_MOVIES, HAND_RATINGS, as_text, write_tables
 from tests.support import in_order, rows_of, table_of
 
 AWKWARD_TITLES = [None, "", " ", '"', '""', "a,b", " a ", "\\", '\\"', "#1", "\\N", "null", "title"]
@@ -43,6 +44,12 @@ def test_rejected_lines_are_kept_unchanged(spark, tmp_path):
     assert [line for (line,) in rows_of(quarantine)] == sorted(rejected)
 
 
+def test_a_rerun_reads_an_archive_that_has_changed(spark, tmp_path):
+    for user in (1, 22):
+        data_dir = write_tables(tmp_path / "data", {"rating_lines": [(1, f"{user}::2::3::4")]})
+        assert rows_of(read_ratings_file(spark, data_dir, tmp_path / "out")) == [(user, 2, 3, 4)]
+
+
 def test_a_catalogue_line_always_has_three_fields(spark, tmp_path):
     (tmp_path / "movies.dat").write_text('\n7\n8::"A\nx::B::C::D\n')
     assert rows_of(read_movies(spark, tmp_path / "movies.dat")) == [
