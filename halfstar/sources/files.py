@@ -17,6 +17,11 @@ class Folder:
         self._path = self._new_path(str(path))
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toString()
+
     def count(self, pattern: str) -> int:
         """The number of entries whose names match a glob pattern."""
         return len(self._matches(pattern))
@@ -43,17 +48,23 @@ class Folder:
         finally:
             stream.close()
 
-    def write_new(self, name: str, text: str) -> None:
+    def write_new(self, name: str, content: str | bytes) -> None:
         """Create a small file that appears whole or not at all. Its name must not be taken."""
         pending, target = self._child(f".{uuid4().hex}.pending"), self._child(name)
         stream = self._system.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self.has(name) or not self._system.rename(pending, target):
             raise FileExistsError(target.toString())
 
+    def make_empty(self) -> None:
+        """Create this folder. One that exists and holds anything is refused."""
+        if self.count("*"):
+            raise FileExistsError(f"{self.uri} is not empty")
+        self._system.mkdirs(self._path)
+
     def make_temporary(self, prefix: str) -> str:
         """Create a subfolder with a new random name that goes away when the application ends."""
         folder = self._child(f"{prefix}-{uuid4().hex}")

@@ -49,6 +49,8 @@ def stopping_after(owner: type, method: str) -> Iterator[None]:
 
 def sample_data(scale: str) -> str:
     """The folder of the sample tables at one scale, such as "sf0.001"."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
