@@ -29,6 +29,9 @@ PRICE_DECAY = 0.002
 # A purchase covers at most this share of any length's demand, or one sequence if that is more.
 STEP = 0.5
 
+# The knapsack is first solved over about this many lengths and those that would complete them.
+SHORTLIST = 12
+
 _NEGLIGIBLE = 1e-6
 
 
@@ -55,6 +58,17 @@ def dearest_layout(prices: np.ndarray, stock: np.ndarray, room: int) -> list[int
     return layout
 
 
+def _price(prices: np.ndarray, stock: np.ndarray, room: int) -> list[int]:
+    """Partial pricing. Prices stay close to lengths, so any full layout is nearly the dearest."""
+    fitting = np.flatnonzero(stock[: room + 1])[::-1]
+    spread = fitting[:: max(1, len(fitting) // SHORTLIST)]
+    listed = np.concatenate([spread, room - spread])
+    shortlist = np.zeros_like(stock)
+    shortlist[listed] = stock[listed]
+    layout = dearest_layout(prices, shortlist, room)
+    return layout if sum(layout) == room else dearest_layout(prices, stock, room)
+
+
 def solve_configuration_lp(histogram: Mapping[int, int], capacity: int) -> dict[Layout, float]:
     """Fractional numbers of sequences per layout that cover the histogram exactly.
 
@@ -68,7 +82,7 @@ def solve_configuration_lp(histogram: Mapping[int, int], capacity: int) -> dict[
     while (stock := np.ceil(remaining - _NEGLIGIBLE).clip(0)).any():
         longest = int(np.flatnonzero(stock)[-1])
         stock[longest] -= 1
-        layout = (longest, *dearest_layout(prices, stock, capacity - longest))
+        layout = (longest, *_price(prices, stock, capacity - longest))
         lengths, copies = np.unique(layout, return_counts=True)
         step = max(1, math.ceil((STEP * demand[lengths] / copies).min()))
         amount = min(step, (remaining[lengths] / copies).min())
