@@ -70,7 +70,7 @@ class QualityRules:
     min_class_chars: int = 100
     min_common_words: int = 50
     min_reference_texts: int = 10
-    max_class_distance: float = 0.2
+    max_class_distance: float = 0.25
     max_word_distance: float = 0.3
     noise_allowance: float = 2.0
 
