@@ -48,11 +48,12 @@ _OPERAND = re.compile(
       (?P<mark>"?) \$\{? (?P<variable> [A-Za-z_][\w.]*+ ) \}? (?P=mark)
     | [bfru@]{0,2} (?: (?P<triple> "{3}|'{3} ) (?P<block> (?s:.*?) ) (?P=triple)
                      | (?P<quote> ["'`] ) (?P<string> (?:\\.|(?!(?P=quote))[^\\\n])*+ ) (?P=quote) )
-    | (?P<bare> [^\s"'`,;&?<>(){}\[\]]++ ) (?![(\[])
+    | (?P<bare> [^\s"'`,;&?<>(){}\[\]]++ ) (?P<call> [(\[] )?
     """,
     re.VERBOSE | re.ASCII,
 )
 _JOINER = re.compile(r"""[ \t]*+(?:\+|\|\||\.(?=[ \t"'$]))\s*+|[ \t]++(?=["'])|(?=\$)""")
+_NESTED_KEY = re.compile(r"[\w.-]+:")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _IDENTIFIER = re.compile(r"(?:[^\W\d]|[.:!-])+")
 _PLACEHOLDER = re.compile(
@@ -88,10 +89,12 @@ def lex_assignments(text: str, start: int = 0, end: int | None = None) -> Iterat
         operands = []
         while found := _OPERAND.match(text, position, end):
             kind = next(k for k in ("variable", "block", "string", "bare") if found[k] is not None)
-            if kind == "bare" and found[kind].endswith(":"):
+            if kind == "bare" and _NESTED_KEY.fullmatch(found[kind]):
                 break
-            operands.append(Operand(kind, *found.span(kind)))
             start = found.end()
+            if found["call"]:
+                break
+            operands.append(Operand(kind, *found.span(kind)))
             if not (joiner := _JOINER.match(text, start, end)):
                 break
             position = joiner.end()

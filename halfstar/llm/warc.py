@@ -180,7 +180,8 @@ def normalise_archives(
 
     A file is inflated once, as a stream, and only one compressed record is held at a time. Files
     that have several members already are fine. A damaged one keeps the records before the damage
-    and has an `error` in the report, which has a row per file. `target` must be new or empty.
+    and has an `error` in the report, which has a row per file that is not empty. `target` must be
+    new or empty.
     """
     folder, schema = _empty_folder(spark, target), _arrow_schema(REPORT_SCHEMA)
 
