@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,11 +11,14 @@ from pyspark.sql import functions as F
 from halfstar.functions.numbers import double
 from halfstar.operators.joins import RepeatedLookup
 from halfstar.operators.totals import totals_by
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, release
 from halfstar.sources.tables import PAIR
 
 BYTES_PER_NUMBER = 8
 
+# Users and movies are counted by a sketch with a standard error of 5%. This is five times that.
+COUNT_MARGIN = 1.25
+
 
 class RatedPairs(NamedTuple):
     """One row per rated pair, with its `n` ratings and their summed `excess` over `mu`.
@@ -32,11 +36,12 @@ def rated_pairs(ratings: DataFrame, numbers_per_key: int) -> Iterator[RatedPairs
     """Lay the ratings out once for many joins to tables with so many numbers per user or movie."""
     totals = materialize(totals_by(ratings, *PAIR))
     mu, *key_counts = totals.agg(
-        F.try_divide(F.sum("total"), F.sum("n")), *[F.count_distinct(key) for key in PAIR]
+        F.try_divide(F.sum("total"), F.sum("n")), *[F.approx_count_distinct(key) for key in PAIR]
     ).first()
     rows = totals.select(*PAIR, "n", (F.col("total") - F.col("n") * double(mu)).alias("excess"))
-    row_bytes = BYTES_PER_NUMBER * (1 + numbers_per_key)
+    row_bytes = ceil(COUNT_MARGIN * BYTES_PER_NUMBER * (1 + numbers_per_key))
     with ExitStack() as caches:
+        caches.callback(release, totals)
         joins = {
             key: caches.enter_context(RepeatedLookup(rows, key, n_keys * row_bytes))
             for key, n_keys in zip(PAIR, key_counts)

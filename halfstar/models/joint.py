@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.models.alternating import rated_pairs
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, release
 
 SWEEPS = 10
 
@@ -34,10 +34,12 @@ def fit_joint_biases(ratings: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     if sweeps < 1:
         raise ValueError("At least one sweep is needed")
     with rated_pairs(ratings, numbers_per_key=1) as pairs:
-        movies = _refit(pairs.rows.withColumn("bias", F.lit(0.0)), "movie_id")
+        saved = movies = _refit(pairs.rows.withColumn("bias", F.lit(0.0)), "movie_id")
         for sweep in range(1, sweeps + 1):
             if (sweeps - sweep) % SWEEPS_PER_SAVE == 0:
                 movies = materialize(movies)
+                release(saved)
+                saved = movies
             users = _refit(pairs.by["movie_id"].join(movies.drop("n")), "user_id")
             if sweep < sweeps:
                 movies = _refit(pairs.by["user_id"].join(users.drop("n")), "movie_id")

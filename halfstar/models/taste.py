@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.numbers import clamp, double
 from halfstar.models.alternating import rated_pairs
 from halfstar.operators.joins import attach_lookups
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, release
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,9 @@ class TasteModel:
                 users = refit(pairs.by["movie_id"].join(movies), "user_id")
                 if sweep == settings.sweeps:
                     users = materialize(users)
-                movies = materialize(refit(pairs.by["user_id"].join(users), "movie_id"))
+                refitted = materialize(refit(pairs.by["user_id"].join(users), "movie_id"))
+                release(movies)
+                movies = refitted
         return cls(pairs.mu, settings.n_factors, users, movies)
 
     def predict(self, pairs: DataFrame) -> DataFrame:

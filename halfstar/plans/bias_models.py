@@ -10,7 +10,7 @@ from halfstar.models.bias import BiasModel
 from halfstar.models.features import bias_features
 from halfstar.operators.prepare import append_rows
 from halfstar.operators.splits import SPLITS, TRAIN, SplitSettings, three_way_split
-from halfstar.sources.files import content_fingerprint
+from halfstar.sources.files import load_name
 from halfstar.sources.store import Draft, Store, Version
 
 ERRORS = "errors"
@@ -32,16 +32,18 @@ def load_bias_model(spark: SparkSession, model_dir: str) -> BiasModel:
     return BiasModel.load(Store(spark, model_dir).latest())
 
 
-def refresh_bias_model(load: DataFrame, movies: DataFrame, model_dir: str) -> Version:
+def refresh_bias_model(
+    load: DataFrame, movies: DataFrame, model_dir: str, load_id: str | None = None
+) -> Version:
     """Add a load of ratings to the stored model, without reading the history.
 
-    A load is recognised by its content, and one that the model already holds changes nothing.
+    One that the model already holds, by its `load_id` or else by its content, changes nothing.
     """
 
     def add_load(draft: Draft) -> None:
         BiasModel.load(draft).add(load, movies).save(draft)
 
-    return Store(load.sparkSession, model_dir).update(add_load, content_fingerprint(load))
+    return Store(load.sparkSession, model_dir).update(add_load, load_name(load, load_id))
 
 
 def compare_on_splits(

@@ -1,7 +1,8 @@
 """Keeping a stored rating history up to date as loads of deliveries come in.
 
-A load is recognised by its content, so running the same one again changes nothing, even if it
-comes under another file name. A job that stops leaves the earlier table as it was.
+A load is recognised by its `load_id`, so running it again changes nothing, even if it was re-sent
+with other rows. Without an id it is recognised by its content, and two loads with the very same
+rows then count once. A job that stops leaves the earlier table as it was.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.prepare import rated
 from halfstar.operators.upserts import KeyedTable
-from halfstar.sources.files import content_fingerprint
+from halfstar.sources.files import load_name
 from halfstar.sources.store import Store
 from halfstar.sources.tables import PAIR
 
@@ -26,9 +27,9 @@ class RatingLog:
         """Start the log anew from `history`, unless it was started from the same `inputs`."""
         self._store.publish_table(self.TABLE, history, inputs)
 
-    def append(self, load: DataFrame) -> None:
+    def append(self, load: DataFrame, load_id: str | None = None) -> None:
         """Add a load by column name. Columns that are new to the log are null on earlier rows."""
-        self._store.update(lambda draft: draft.append(self.TABLE, load), content_fingerprint(load))
+        self._store.update(lambda draft: draft.append(self.TABLE, load), load_name(load, load_id))
 
     def read(self) -> DataFrame:
         return self._store.latest().read(self.TABLE)
@@ -51,10 +52,10 @@ class CurrentRatings:
         rows = self._contenders(history.withColumn("delivery_id", F.lit(None).cast("bigint")))
         self._store.publish(lambda draft: self.TABLE.upsert(draft, rows), inputs)
 
-    def merge(self, deliveries: DataFrame) -> None:
+    def merge(self, deliveries: DataFrame, load_id: str | None = None) -> None:
         """Upsert a load. Only its own pairs are written."""
         rows = self._contenders(deliveries)
-        load = content_fingerprint(deliveries)
+        load = load_name(deliveries, load_id)
         self._store.update(lambda draft: self.TABLE.upsert(draft, rows), load)
 
     def compact(self) -> None:

@@ -65,6 +65,10 @@ class Folder:
             raise FileExistsError(f"{self.uri} is not empty")
         self._system.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Delete this folder, which must be one that this application made for its own use."""
+        self._system.delete(self._path, True)
+
     def make_temporary(self, prefix: str) -> str:
         """Create a subfolder with a new random name that goes away when the application ends."""
         folder = self._child(f"{prefix}-{uuid4().hex}")
@@ -98,6 +102,11 @@ def content_fingerprint(rows: DataFrame) -> str:
     return f"{n_rows}:{checksum}"
 
 
+def load_name(rows: DataFrame, load_id: str | None) -> str:
+    """What a store knows a load by: the id that its sender gave it, or else its content."""
+    return content_fingerprint(rows) if load_id is None else f"id:{load_id}"
+
+
 def file_fingerprint(spark: SparkSession, *paths: str) -> str:
     """A text that changes when a file under the paths is added, removed or rewritten.
 

@@ -10,6 +10,7 @@ from contextvars import ContextVar
 from functools import cache, partial
 from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from halfstar.sources.files import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,8 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="halfstar-")).as_uri())
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).resolve().as_uri()
 
 
 @cache
@@ -64,7 +65,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned and nothing will read again. Others are ignored."""
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            Folder(table.sparkSession, path).remove()
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:

@@ -73,3 +73,10 @@ def test_a_rerun_writes_nothing(spark, odd_dir, tmp_path, query):
     version = Store(spark, tmp_path).latest().identity
     assert rows_of(query(spark, odd_dir, tmp_path)) == first
     assert Store(spark, tmp_path).latest().identity == version
+
+
+def test_a_load_with_an_id_is_known_by_that_and_not_by_its_rows(spark, tmp_path):
+    log, row = RatingLog(spark, tmp_path), (1, 1, 4.0, 0)
+    for load_id, n_rows in (("monday", 1), ("tuesday", 1), ("tuesday", 2)):
+        log.append(table_of(spark, "ratings", [row] * n_rows), load_id)
+    assert rows_of(log.read()) == [row, row]

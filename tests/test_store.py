@@ -12,7 +12,7 @@ from halfstar.operators.upserts import KeyedTable
 from halfstar.session import in_parallel
 from halfstar.sources import store as store_module
 from halfstar.sources.files import content_fingerprint, file_fingerprint
-from halfstar.sources.scratch import materialize, materialize_all, shared_folder
+from halfstar.sources.scratch import materialize, materialize_all, release, shared_folder
 from halfstar.sources.store import Store
 from tests.support import Stopped, final_plan, rows_of, settings, table_of
 
@@ -190,3 +190,11 @@ def test_parallel_tasks_keep_their_order_and_job_properties(spark):
     assert in_parallel(spark, lambda: 1, lambda: context.getLocalProperty("purpose")) == [1, "test"]
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "own"))
+    own, scratch = spark.read.parquet(str(tmp_path / "own")), materialize(spark.range(3))
+    folder = Path(urlparse(scratch.inputFiles()[0]).path).parent
+    release(own, scratch)
+    assert own.count() == 3 and not folder.exists()
