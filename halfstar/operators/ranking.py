@@ -74,6 +74,15 @@ def top_with_ties(rows: DataFrame, by: str, k: int) -> DataFrame:
     return placed.where(F.col("place") > 0)
 
 
+def first_per_group(rows: DataFrame, key: str, order: Order, k: int) -> DataFrame:
+    """The first `k` rows of each key with their `place`.
+
+    Spark applies the limit within every task before it shuffles, so a large group meets in none.
+    """
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= k)
+
+
 def preview(rows: DataFrame, order_by: Sequence[str], n: int = 6) -> DataFrame:
     """The first `n` rows with their `place`. The other columns break ties in `order_by`."""
     order = [*order_by, *[name for name in rows.columns if name not in order_by]]
@@ -83,17 +92,20 @@ def preview(rows: DataFrame, order_by: Sequence[str], n: int = 6) -> DataFrame:
     return placed.select((F.col("index") + 1).alias("place"), *columns)
 
 
-def exact_quantiles(rows: DataFrame, column: str, points: Sequence[Fraction]) -> list[float]:
+def exact_quantiles(
+    rows: DataFrame, column: str, points: Sequence[Fraction], weight: Column | int = 1
+) -> list[float]:
     """Linearly interpolated quantiles of the values present; an empty list if there are none.
 
     Spark's own exact percentile gathers every distinct value in one task. That is fine for half
-    stars, but a text export may hold any decimal.
+    stars, but a text export may hold any decimal. A row stands for `weight` values.
     """
 
     def neighbours(n: int) -> list[int]:
         return [1 + side((n - 1) * point) for point in points for side in (floor, ceil)]
 
-    tally = rows.select(F.col(column).alias("value")).dropna().groupBy("value").count()
+    values = rows.dropna(subset=column).groupBy(F.col(column).alias("value"))
+    tally = values.agg(F.sum(F.lit(weight)).alias("count")).where("count > 0")
     counted = sorted(tally.limit(MAX_COLLECTED_VALUES + 1).collect())
     if not counted:
         return []

@@ -5,9 +5,9 @@ Ratings are cut into strata at their quartiles. Within a stratum, rows are order
 picked. So the sample depends on the rows alone, not on their order or partitioning.
 
 Ranking each stratum would push the table through four tasks. Instead the rows are counted per
-stratum and leading hash digits, which shows the one bucket in which each quota runs out. Rows in
-earlier buckets are picked and those in later ones are not. Only that edge bucket is ranked, and
-the rest of the table is never shuffled.
+rating and leading hash digits, which gives the strata and the one bucket in which each quota runs
+out. Rows in earlier buckets are picked and those in later ones are not. Only that edge bucket is
+ranked, and the rest of the table is never shuffled.
 """
 
 from collections.abc import Mapping
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.numbers import double
 from halfstar.operators.ranking import exact_quantiles, number_counted_rows
 from halfstar.operators.sizing import use_all_cores
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, release
 from halfstar.sources.tables import PAIR
 
 # Strata are cut at the minimum, the three quartiles and the maximum.
@@ -70,14 +70,21 @@ def with_hash_buckets(rows: DataFrame, *seeds: int) -> DataFrame:
     return materialize(use_all_cores(rows).withColumns(hash_buckets(*missing))) if missing else rows
 
 
+def tally_buckets(rows: DataFrame, *seeds: int) -> DataFrame:
+    """`n` per `rating`, `hash` and `bucket`: all that samples with these seeds need to count."""
+    columns = [_bucket(seed) for seed in seeds]
+    buckets = rows.dropna(subset="rating").unpivot("rating", columns, "hash", "bucket")
+    return buckets.groupBy("rating", "hash", "bucket").agg(F.count("*").alias("n"))
+
+
 def _by_stratum(values: Mapping[float, float]) -> Column:
     """The value under the upper cut of a row's stratum; null for a row without a rating."""
     return F.coalesce(*[F.when(F.col("rating") <= top, values[top]) for top in sorted(values)])
 
 
-def _find_edges(rows: DataFrame, fraction: Fraction, seed: int) -> _Edges:
+def _find_edges(tally: DataFrame, fraction: Fraction) -> _Edges:
     """Walk through the counts of at most four strata times 256 buckets."""
-    counts = rows.dropna(subset="stratum_max").groupBy("stratum_max", _bucket(seed)).count()
+    counts = tally.groupBy("stratum_max", "bucket").agg(F.sum("n").alias("n")).where("n > 0")
     edge, last_place, n_rows = {}, {}, 0
     for top, group in groupby(sorted(counts.collect()), key=lambda row: row.stratum_max):
         sizes = {bucket: n for _, bucket, n in group}
@@ -91,33 +98,53 @@ def _find_edges(rows: DataFrame, fraction: Fraction, seed: int) -> _Edges:
     return _Edges(edge, last_place, n_rows)
 
 
-def mark_sample(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
+def mark_sample(
+    rows: DataFrame, fraction: float, seed: int, tally: DataFrame | None = None
+) -> DataFrame:
     """All rating rows with `stratum_max`, the upper cut of their stratum, and `picked`.
 
-    Rows without a rating belong to no stratum and are never picked.
+    Rows without a rating belong to no stratum and are never picked. Passing the rows'
+    `tally_buckets` saves a pass. The picked rows are stored, so they can be read without the rest.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"The fraction must be above 0 and at most 1, not {fraction}")
     hashed = with_hash_buckets(rows, seed)
-    cuts = sorted(set(exact_quantiles(hashed, "rating", CUT_POINTS)))
+    if tally is None:
+        tally = materialize(tally_buckets(hashed, seed))
+        marked = mark_sample(hashed, fraction, seed, tally)
+        release(tally)
+        return marked.select(*rows.columns, "stratum_max", "picked")
+
+    tally = tally.where(F.col("hash") == _bucket(seed))
+    cuts = sorted(set(exact_quantiles(tally, "rating", CUT_POINTS, weight=F.col("n"))))
     if not cuts:
         return rows.withColumns({"stratum_max": double(None), "picked": F.lit(False)})
-    strata = hashed.withColumn("stratum_max", _by_stratum({top: top for top in cuts[1:] or cuts}))
-    edges = _find_edges(strata, Fraction(str(fraction)), seed)
-
-    past_edge = F.coalesce(F.col(_bucket(seed)) - _by_stratum(edges.bucket), F.lit(1))
-    clear = strata.where(past_edge != 0).withColumn("picked", past_edge < 0)
-    on_edge = strata.where(past_edge == 0).withColumn("_digest", _digest(seed))
+    stratum = {"stratum_max": _by_stratum({top: top for top in cuts[1:] or cuts})}
+    edges = _find_edges(tally.withColumns(stratum), Fraction(str(fraction)))
+
+    strata, bucket = hashed.withColumns(stratum), F.col(_bucket(seed))
+    past_edge = F.coalesce(bucket - _by_stratum(edges.bucket), F.lit(1))
+    # The plain comparison is implied by the other, but can be pushed into the scan.
+    head = materialize(strata.where((bucket <= max(edges.bucket.values())) & (past_edge <= 0)))
+    on_edge = head.where(past_edge == 0).withColumn("_digest", _digest(seed))
     order = ["stratum_max", "_digest", "rating", "rated_at", *rows.columns]
     ranked = number_counted_rows(on_edge, order, edges.n_rows)
-    decided = ranked.withColumn("picked", F.col("place") <= _by_stratum(edges.last_place))
-    columns = [*rows.columns, "stratum_max", "picked"]
-    return clear.select(columns).union(decided.select(columns))
+
+    def marked_as(part: DataFrame, picked: Column) -> DataFrame:
+        return part.select(*rows.columns, "stratum_max", picked.alias("picked"))
+
+    return (
+        marked_as(strata.where(past_edge > 0), F.lit(False))
+        .union(marked_as(head.where(past_edge < 0), F.lit(True)))
+        .union(marked_as(ranked, F.col("place") <= _by_stratum(edges.last_place)))
+    )
 
 
-def stratified_sample(rows: DataFrame, fraction: float = 0.1, seed: int = 1) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, fraction: float = 0.1, seed: int = 1, tally: DataFrame | None = None
+) -> DataFrame:
     """The picked rows, with `stratum_max`."""
-    return mark_sample(rows, fraction, seed).where("picked").drop("picked")
+    return mark_sample(rows, fraction, seed, tally).where("picked").drop("picked")
 
 
 def sample_complement(rows: DataFrame, fraction: float = 0.1, seed: int = 1) -> DataFrame:

@@ -47,11 +47,6 @@ def accepted_ratings(lines: DataFrame) -> DataFrame:
     return parse_rating_lines(lines).where(_is_accepted()).select(*RATING_COLUMNS)
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that `accepted_ratings` leaves out, unchanged."""
-    return parse_rating_lines(lines).where(~_is_accepted()).select(*lines.columns)
-
-
 def ratings_or_rejects(lines: DataFrame) -> DataFrame:
     """One row per line: the rating columns, and the `line` itself only if it is rejected."""
     rejected = F.when(~_is_accepted(), F.col("line")).alias("line")
