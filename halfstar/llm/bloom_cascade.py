@@ -83,19 +83,17 @@ class BloomCascade:
         pass are shuffled. A cascade beyond `max_bytes` is refused before any of it is collected.
         """
         listed, universe = (table.select("key").dropna() for table in (listed, universe))
-        encoded, levels = materialize(listed.distinct()), []
-        others, n_keys = None, encoded.count()
-        while n_keys:
+        encoded, others, levels = materialize(listed.distinct()), universe, ()
+        while n_keys := encoded.count():
             error = LATER_LEVEL_ERROR if levels else _first_level_error(n_keys, universe)
             shape = _Shape.for_keys(len(levels), n_keys, error)
-            if cls(tuple(levels)).n_bytes + 8 * shape.n_words > max_bytes:
+            if cls(levels).n_bytes + 8 * shape.n_words > max_bytes:
                 raise ValueError(f"The listed keys need filters of more than {max_bytes} bytes")
-            levels.append(BloomFilter.build(encoded, shape))
-            passes = levels[-1].might_contain(F.col("key"))
-            mistaken = others.where(passes) if others else _without(universe.where(passes), encoded)
-            encoded, others = materialize(mistaken), encoded
-            n_keys = encoded.count()
-        return cls(tuple(levels))
+            level = BloomFilter.build(encoded, shape)
+            passing = others.where(level.might_contain(F.col("key")))
+            mistaken = passing if levels else _without(passing, encoded)
+            encoded, others, levels = materialize(mistaken), encoded, (*levels, level)
+        return cls(levels)
 
     @property
     def n_bytes(self) -> int:
@@ -117,4 +115,5 @@ def _first_level_error(n_listed: int, universe: DataFrame) -> float:
 
 def _without(keys: DataFrame, listed: DataFrame) -> DataFrame:
     both = keys.withColumn("listed", F.lit(False)).union(listed.withColumn("listed", F.lit(True)))
-    return both.groupBy("key").agg(F.max("listed").alias("listed")).where("!listed").select("key")
+    merged = both.groupBy("key").agg(F.max("listed").alias("listed"))
+    return merged.where("NOT listed").select("key")

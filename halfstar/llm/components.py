@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import attach_lookups
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, release
 
 
 def spanning_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,12 +43,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         parents = materialize(edges.groupBy("high").agg(F.min("low").alias("parent")))
         lookups = {end: parents.toDF(end, f"{end}_parent") for end in ("high", "low")}
         leads_to_parent = F.col("low") == F.col("high_parent")
-        edges = _distinct_edges(
+        altered = _distinct_edges(
             attach_lookups(edges, lookups),
             F.when(leads_to_parent, F.col("high")).otherwise(F.col("high_parent")),
             F.coalesce("low_parent", "low"),
             ~leads_to_parent | F.col("low_parent").isNotNull(),
         )
+        release(edges, parents)
+        edges = altered
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

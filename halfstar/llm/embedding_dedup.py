@@ -21,7 +21,7 @@ from halfstar.llm.pivot_index import (
     unit_rows,
     with_permutations,
 )
-from halfstar.llm.tasks import ship_library
+from halfstar.llm.tasks import map_groups
 from halfstar.operators.joins import attach_lookups
 from halfstar.sources.scratch import materialize
 
@@ -64,7 +64,9 @@ def _tiles(indexed: DataFrame, tile_rows: int) -> DataFrame:
     )
 
 
-def _verified(left: np.ndarray, right: np.ndarray, candidates: np.ndarray, threshold: float):
+def _verified(
+    left: np.ndarray, right: np.ndarray, candidates: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The row numbers, on each side, of the candidate pairs of unit vectors that are linked."""
     if candidates.mean() > _DENSE_SHARE:
         return np.nonzero(candidates & (left @ right.T >= threshold))
@@ -126,7 +128,7 @@ def embedding_groups(
         "space", "key", F.least(*pair).alias("first"), F.greatest(*pair).alias("second")
     )
     link = partial(_link_in_tile, threshold=threshold, min_shared=settings.min_shared)
-    links = materialize(tiles.applyInArrow(lambda t: link(t), "a bigint, b bigint, n_links bigint"))
+    links = materialize(map_groups(tiles, link, "a bigint, b bigint, n_links bigint"))
 
     degrees = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
     n_links = (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
@@ -173,10 +175,10 @@ def link_recall(
             F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
         )
 
-    both = side(sized.where(is_query), "queries", "rows").unionByName(side(sized, "rows", "queries"))
-    ship_library(embeddings.sparkSession)
+    queries = side(sized.where(is_query), "queries", "rows")
+    both = queries.unionByName(side(sized, "rows", "queries"))
     tiles = both.groupBy("space", "queries", "rows")
-    matches = tiles.applyInArrow(lambda tile: _count_true_links(tile, threshold), "n bigint")
+    matches = map_groups(tiles, partial(_count_true_links, threshold=threshold), "n bigint")
     selves = sizes.select(-F.col("n_queries"))
     n_true = matches.union(selves).agg(F.sum("n")).first()[0]
     return groups.where(is_query).agg(F.sum("n_links")).first()[0] / n_true if n_true else None

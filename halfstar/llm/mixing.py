@@ -112,7 +112,7 @@ class Mix:
         return attach_lookups(draws, {"origin": self.quotas}).withColumn("copies", copies)
 
     def selection(self) -> DataFrame:
-        """Per input row: `doc_id`, `size`, `source_size`, `target`, `taken` (words) and `copies`."""
+        """Per input row: `doc_id`, `size`, `source_size`, `target`, words `taken` and `copies`."""
         taken = (F.col("size") * F.col("copies")).alias("taken")
         counted = self._with_copies(self.draws)
         return counted.select("doc_id", "size", "source_size", "target", taken, "copies")
@@ -147,18 +147,19 @@ def _cutoffs(draws: DataFrame, quotas: DataFrame) -> DataFrame:
     totals tell which one holds a source's cut-off, and only that one is summed row by row.
     """
 
-    def reaching(rows: DataFrame, *window: str) -> DataFrame:
+    def reaching(rows: DataFrame, group: list[str], order: str) -> DataFrame:
         """The row at which the running `size` reaches `remainder`, and what remains before it."""
-        running = F.sum("size").over(Window.partitionBy(*window[:-1]).orderBy(window[-1]))
+        running = F.sum("size").over(Window.partitionBy(*group).orderBy(order))
         left = rows.withColumn("remainder", F.col("remainder") - (running - F.col("size")))
         return left.where("remainder > 0 AND remainder <= size")
 
     distinct = draws.where("size > 0").groupBy("origin", "key").agg(F.sum("size").alias("size"))
-    ranged = distinct.repartitionByRange("origin", "key").withColumn("range", F.spark_partition_id())
+    ranged = distinct.repartitionByRange("origin", "key")
     # Written out, since Spark draws new ranges each time that it partitions.
-    ranged = materialize(ranged)
+    ranged = materialize(ranged.withColumn("range", F.spark_partition_id()))
     totals = ranged.groupBy("origin", "range").agg(F.sum("size").alias("size"))
-    holders = reaching(totals.join(quotas.select("origin", "remainder"), "origin"), "origin", "range")
-    last = reaching(ranged.join(holders.drop("size"), ["origin", "range"]), "origin", "range", "key")
+    totals = totals.join(quotas.select("origin", "remainder"), "origin")
+    holders = reaching(totals, ["origin"], "range").drop("size")
+    last = reaching(ranged.join(holders, ["origin", "range"]), ["origin", "range"], "key")
     inclusive = 2 * F.col("remainder") >= F.col("size")
     return last.select("origin", F.col("key").alias("cutoff"), inclusive.alias("inclusive"))

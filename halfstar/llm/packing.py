@@ -1,8 +1,8 @@
 """Packing token pieces into as few training sequences as possible.
 
 How to pack depends only on how many pieces there are of each length, so it is decided once, on the
-histogram (see `packing_plan`), which has no more rows than a sequence has tokens. Spark then numbers
-the pieces in order of length, and each one finds its sequence and offset by arithmetic.
+histogram (see `packing_plan`), which has no more rows than a sequence has tokens. Spark then
+numbers the pieces in order of length, and each one finds its sequence and offset by arithmetic.
 """
 
 from collections import Counter
@@ -54,7 +54,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
     # The plan has a few layouts per distinct length, however many pieces there are.
-    slots = pieces.sparkSession.createDataFrame(_slots(plan_packing(histogram, capacity), histogram))
+    plan = plan_packing(histogram, capacity)
+    slots = pieces.sparkSession.createDataFrame(_slots(plan, histogram))
     placed = number_rows(rows, ["length", "turn"]).join(F.broadcast(slots), "length")
     return placed.where("first_place <= place AND place < end_place").select(
         "row.*",

@@ -38,7 +38,7 @@ _NEGLIGIBLE = 1e-6
 def dearest_layout(prices: np.ndarray, stock: np.ndarray, room: int) -> list[int]:
     """The lengths of greatest total price that fit `room`, with at most `stock[length]` of each.
 
-    This is the bounded knapsack. The copies of a length are offered in bundles of 1, 2, 4 and so on.
+    This is the bounded knapsack. A length's copies are offered in bundles of 1, 2, 4 and so on.
     """
     best, offers = np.zeros(room + 1), []
     for length in np.flatnonzero(stock[: room + 1]).tolist():

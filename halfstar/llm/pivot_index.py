@@ -104,7 +104,7 @@ def _describe(vectors: pa.Array, pivots: np.ndarray, settings: IndexSettings) ->
 
 
 def with_permutations(vectors: DataFrame, pivots: np.ndarray, settings: IndexSettings) -> DataFrame:
-    """Adds `prefix`, the nearest pivots in order, and `lists`, the keys that the row is posted to."""
+    """Adds `prefix`, the nearest pivots in order, and the keys of the `lists` that get the row."""
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
     step = max(1, _SCORES_AT_ONCE // max(pivots.shape))
 

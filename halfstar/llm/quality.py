@@ -17,7 +17,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.tables import document_key, whole_text
@@ -29,6 +29,7 @@ from halfstar.llm.tasks import (
     text_function,
 )
 from halfstar.operators.joins import attach_lookups
+from halfstar.operators.ranking import first_per_group
 from halfstar.sources.scratch import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -93,7 +94,7 @@ def _count_words(batches: Batches) -> Batches:
         return grouped.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
 
     held = []
-    for block in (block for batch in batches for block in text_blocks(batch)):
+    for block in text_blocks(batches):
         split = pc.ascii_split_whitespace(pc.ascii_lower(block["text"]))
         langs = block["lang"].take(pc.list_parent_indices(split))
         ones = np.ones(len(langs), np.int64)
@@ -110,9 +111,7 @@ def common_words(docs: DataFrame, size: int) -> DataFrame:
     texts = docs.where(F.isnotnull("lang")).select("lang", whole_text().alias("text"))
     partial_counts = map_batches(texts, _count_words, "lang string, word string, n bigint")
     counts = partial_counts.where("word != ''").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    # Spark applies the limit within each task first, so no language's words meet in one.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    common = counts.withColumn("place", place).where(F.col("place") <= size)
+    common = first_per_group(counts, "lang", [F.desc("n"), "word"], size)
     vocabulary = F.array_join(F.sort_array(F.collect_list("word")), " ")
     return materialize_and_release(common.groupBy("lang").agg(vocabulary.alias("vocabulary")))
 
@@ -151,7 +150,7 @@ def _measure_block(texts: pa.Array, vocabularies: pa.Array, repeat_window: int)
 
 
 def _profiles(docs: DataFrame, vocabularies: DataFrame, rules: QualityRules) -> DataFrame:
-    """A narrow table with each row's `document` key, `lang`, counts, histograms and `base_failed`."""
+    """Each row's `document` key, `lang`, counts, histograms and `base_failed`, stored."""
     fields = [f"{name} bigint" for name in COUNTS] + [f"{n} array<bigint>" for n in _HISTOGRAMS]
     of_block = partial(_measure_block, repeat_window=rules.repeat_window)
     measure = text_function(docs.sparkSession, of_block, ", ".join(fields))
@@ -196,7 +195,8 @@ def jensen_shannon_distance(counts: Column, reference: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda total, value: total + value, divide)
 
     def divergence(p: Column, q: Column) -> Column:
-        halves = (F.when(own == 0, 0.0).otherwise(own * F.log2(2 * own / (p + q))) for own in (p, q))
+        mean = (p + q) / 2
+        halves = (F.when(own == 0, 0.0).otherwise(own * F.log2(own / mean)) for own in (p, q))
         return sum(halves) / 2
 
     return F.sqrt(F.abs(_total(F.zip_with(shares(counts), shares(reference), divergence))))
@@ -215,7 +215,8 @@ def _verdicts(docs: DataFrame, rules: QualityRules, trusted: DataFrame | None) -
     references = _references(examples, rules)
 
     pooled = _bin_sums("usual_classes", len(CHARACTER_CLASSES))
-    of_all = references.agg(F.when(F.sum("n_texts") >= rules.min_reference_texts, pooled)).first()[0]
+    is_enough = F.sum("n_texts") >= rules.min_reference_texts
+    of_all = references.agg(F.when(is_enough, pooled)).first()[0]
     own = references.where(F.col("n_texts") >= rules.min_reference_texts)
     usual_classes = F.coalesce("usual_classes", F.lit(of_all).cast("array<bigint>"))
     distances = {
@@ -245,7 +246,8 @@ def judge_quality(
     `word_chars` counts the code points in words, `n_symbols` those of `SYMBOLS`, `n_dup_lines` the
     lines with a word that equal an earlier line, and `n_repeat_words` the words in windows that
     occur twice or more. `base_failed` means too few words or too many in repeats; null and empty
-    texts fail so. Texts are measured whole, repeated rows get one verdict, other columns are ignored.
+    texts fail so. Texts are measured whole, and repeated rows get the same verdict. Other columns
+    are ignored, and an empty table gives no rows.
 
     References come from `trusted` documents if given, else from `docs`. A distance is null, and
     rejects nothing, where the text is too short or has no reference. If `lang` is null or too rare

@@ -36,7 +36,8 @@ _HASHES_PER_VOTE = 1 << 16
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     words = text.lower().split()
     windows = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, windows), repeat(HASH_SEED)), np.uint64)
+    shingles = map(b" ".join, windows)
+    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
     votes = np.zeros(64, np.int64)
     for start in range(0, len(hashes), _HASHES_PER_VOTE):
         bits = np.unpackbits(hashes[start : start + _HASHES_PER_VOTE].view(np.uint8))
@@ -78,13 +79,12 @@ def _small_buckets(nodes: DataFrame, radius: int, bucket_limit: int) -> Iterator
     """Tables of (`node`, `mask`, `bits`), one per level of covering, without crowded buckets."""
     crowded_rows, masks = nodes.select("node", F.lit(0).cast("bigint").alias("mask")), [0]
     while masks:
-        # Masks come from a family that the radius fixes, so their number is bounded.
-        pairs = [(mask, finer) for mask in masks for finer in covering_masks(radius, mask)]
-        family = nodes.sparkSession.createDataFrame(pa.table(list(zip(*pairs)), ["mask", "finer"]))
-        bits = F.col("node").bitwiseAND(F.col("finer"))
-        bucket = F.struct(F.col("finer").alias("mask"), bits.alias("bits")).alias("bucket")
-        rows = crowded_rows.join(F.broadcast(family), "mask").select("node", bucket)
+        families = [F.lit(covering_masks(radius, mask)).cast("array<bigint>") for mask in masks]
+        finer = F.map_from_arrays(F.lit(masks).cast("array<bigint>"), F.array(*families))
+        masked = crowded_rows.select("node", F.explode(finer[F.col("mask")]).alias("mask"))
+        rows = masked.select("node", F.expr("struct(mask, node & mask AS bits)").alias("bucket"))
         crowded = materialize(rows.groupBy("bucket").count().where(F.col("count") > bucket_limit))
+        # Masks come from a family that the radius fixes, so their number is bounded.
         masks = [row.mask for row in crowded.select("bucket.mask").distinct().collect()]
         if masks:
             counted = attach_lookups(rows, {"bucket": crowded})

@@ -72,7 +72,7 @@ def _ranges(
 
 
 def _list_anchors(batches: Batches, window_bytes: int) -> Batches:
-    for block in (block for batch in batches for block in text_blocks(batch)):
+    for block in text_blocks(batches):
         data, offsets = byte_buffer(block["text"])
         found = find_stretches(data, offsets, window_bytes)
         places = (found.anchor - offsets[found.row]).astype(np.int32)
@@ -93,7 +93,7 @@ def _lone_anchors(texts: DataFrame, window_bytes: int) -> DataFrame:
 
 
 def _cut_stretches(batches: Batches, window_bytes: int) -> Batches:
-    for block in (block for batch in batches for block in text_blocks(batch)):
+    for block in text_blocks(batches):
         data, offsets = byte_buffer(block["text"])
         owners = pc.list_parent_indices(block["lone"]).to_numpy()
         is_lone = np.zeros(len(data), bool)
@@ -209,7 +209,8 @@ def _cut_out(texts: pa.Array, ranges: pa.Array) -> pa.Array:
     kept = cut_bytes(data[is_kept], offsets - offsets_of(end - start)[first_span])
     spans = pa.StructArray.from_arrays([start - offsets[row], end - offsets[row]], ["start", "end"])
     removed = pa.ListArray.from_arrays(first_span.astype(np.int32), spans)
-    return pa.StructArray.from_arrays([np.diff(offsets), removed, kept], ["n_bytes", "removed", "kept"])
+    columns = {"n_bytes": np.diff(offsets), "removed": removed, "kept": kept}
+    return pa.record_batch(columns).to_struct_array()
 
 
 def remove_repeats(

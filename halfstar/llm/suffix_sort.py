@@ -23,7 +23,7 @@ def words_at_every_byte(data: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class SortedSuffixes:
-    """`order` lists the suffixes ascending; each has `shared` bytes in common with the one before."""
+    """`order` lists the suffixes ascending; each starts with `shared` bytes of the one before."""
 
     order: np.ndarray
     shared: np.ndarray

@@ -12,14 +12,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import run_starts
 from halfstar.sources.files import Folder
 from halfstar.sources.scratch import materialize, shared_folder
 
-# Texts are worked on in blocks of about this size, so that a task's memory does not follow its input.
+# Texts are worked on in blocks of about this size, which bounds the memory of a task.
 BLOCK_BYTES = 4 << 20
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -58,12 +58,21 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(lambda batches: function(batches), schema)
 
 
-def text_blocks(batch: pa.RecordBatch, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of whole rows, each with `block_bytes` of the column `text` plus one row at most."""
-    lengths = pc.binary_length(batch["text"]).to_numpy()
-    starts = run_starts((np.cumsum(lengths) - lengths) // block_bytes)
-    for start, end in zip(starts, [*starts[1:], len(batch)]):
-        yield batch.slice(start, end - start)
+def map_groups(
+    groups: GroupedData, function: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """`applyInArrow` for a function of this library, on groups of bounded size."""
+    ship_library(groups.session)
+    return groups.applyInArrow(lambda table: function(table), schema)
+
+
+def text_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Slices of whole rows, each with `BLOCK_BYTES` of the column `text` plus one row at most."""
+    for batch in batches:
+        lengths = pc.binary_length(batch["text"]).to_numpy()
+        starts = run_starts((np.cumsum(lengths) - lengths) // BLOCK_BYTES)
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            yield batch.slice(start, end - start)
 
 
 def text_function(
@@ -73,7 +82,7 @@ def text_function(
 
     def by_blocks(texts: pa.Array, *others: pa.Array) -> pa.Array:
         batch = pa.record_batch([texts, *others], ["text", *map(str, range(len(others)))])
-        return pa.concat_arrays([function(*block.columns) for block in text_blocks(batch)])
+        return pa.concat_arrays([function(*block.columns) for block in text_blocks([batch])])
 
     ship_library(spark)
     return F.arrow_udf(by_blocks, result_type)

@@ -1,6 +1,7 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import json
+import re
 from array import array
 from functools import cached_property
 from itertools import batched
@@ -76,7 +77,7 @@ class TextEncoder:
             [word for word, _ in probe] == list("abcdefg")
             and _is_wordwise(parts["normalizer"])
             and _is_wordwise(parts["pre_tokenizer"])
-            and all(added["content"].split() == [added["content"]] for added in parts["added_tokens"])
+            and not any(re.search(r"\s", added["content"]) for added in parts["added_tokens"])
         )
 
     def _encode_each(self, strings: list[str]) -> list[bytes]:
@@ -91,7 +92,8 @@ class TextEncoder:
         new = [index for index, ids in enumerate(encoded) if ids is None]
         for index, ids in zip(new, self._encode_each([words[index] for index in new])):
             encoded[index] = ids
-            if len(self._known) < MAX_REMEMBERED_WORDS and len(words[index]) <= MAX_REMEMBERED_LENGTH:
+            has_room = len(self._known) < MAX_REMEMBERED_WORDS
+            if has_room and len(words[index]) <= MAX_REMEMBERED_LENGTH:
                 self._known[words[index]] = ids
         return encoded
 
@@ -120,7 +122,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int
     encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(definition))
 
     def cut(batches: Batches) -> Batches:
-        for block in (block for batch in batches for block in text_blocks(batch)):
+        for block in text_blocks(batches):
             ids, offsets = encoder.value.encode(block["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id).astype(ID_TYPE), np.diff(offsets) + 1
             n_pieces = -(-sizes // capacity)

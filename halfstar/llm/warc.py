@@ -61,6 +61,7 @@ RECORD_SCHEMA = (
     "refers_to bigint, url string, payload binary, payload_bytes bigint, payload_digest string"
 )
 
+_INDEXED_FIELDS = {"record_type": "warc-type", "url": "warc-target-uri"}
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 
 
@@ -163,7 +164,7 @@ def _normalise(source: str, folder: str, level: int) -> dict[str, object]:
                 deflater = zlib.compressobj(level, wbits=_GZIP_FORMAT)
                 member = b"".join([*map(deflater.compress, chunks), deflater.flush()])
                 place = {"archive": name, "offset": report["n_bytes"], "length": len(member)}
-                about = {"record_type": fields.get("warc-type"), "url": fields.get("warc-target-uri")}
+                about = {column: fields.get(field) for column, field in _INDEXED_FIELDS.items()}
                 archive.write(member)
                 index.write(json.dumps(place | about).encode() + b"\n")
                 report["n_records"] += 1
@@ -209,7 +210,8 @@ def _read_members(batches: Batches, folder: str, schema: pa.Schema) -> Batches:
                 offset, length = entry["offset"], entry["length"]
                 if offset + length > start + len(ahead):
                     start, ahead = offset, archive.read_at(max(length, CHUNK_BYTES), offset)
-                record = zlib.decompress(ahead[offset - start : offset - start + length], _GZIP_FORMAT)
+                member = ahead[offset - start : offset - start + length]
+                record = zlib.decompress(member, _GZIP_FORMAT)
                 rows.append(entry | parse_record(record))
                 n_bytes += len(record)
                 if n_bytes >= BLOCK_BYTES:

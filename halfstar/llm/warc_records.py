@@ -1,4 +1,4 @@
-"""The bytes of one WARC 1.1 record (ISO 28500): named fields, a blank line, a block, two line ends."""
+"""One WARC 1.1 record (ISO 28500): named fields, a blank line, a block and two line ends."""
 
 import hashlib
 import re

@@ -51,7 +51,8 @@ def close_pairs(fingerprints: Sequence[int], radius: int) -> list[tuple[int, int
 def without_repeats(texts: Sequence[str | None], width: int) -> list[tuple[list[tuple], bytes]]:
     """Per text, its removed spans and its kept bytes."""
     encoded = [(text or "").encode() for text in texts]
-    counts = Counter(data[at : at + width] for data in encoded for at in range(len(data) - width + 1))
+    windows = (data[at : at + width] for data in encoded for at in range(len(data) - width + 1))
+    counts = Counter(windows)
     results = []
     for data in encoded:
         removed = bytearray(len(data))

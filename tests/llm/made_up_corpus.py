@@ -61,7 +61,7 @@ def documents(texts: Iterable[str | None], lang: str = "en") -> list[tuple]:
 
 def odd_documents() -> list[tuple]:
     """Ordinary prose, odd and very long texts, copies, nulls, and repeated rows and ids."""
-    texts = [*map(prose, range(20)), *ODD_TEXTS, prose(20, 30_000), "x" * 50_000, prose(1), prose(1)]
+    texts = [*map(prose, range(20)), *ODD_TEXTS, prose(20, 30_000), "x" * 50_000, *[prose(1)] * 2]
     rows = documents(texts)
     return [
         *rows,

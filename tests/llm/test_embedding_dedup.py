@@ -37,7 +37,9 @@ def test_a_large_group_is_counted_exactly_in_small_tiles(large_scale_spark):
     assert rows_of(groups) == [(n, degrees[n], first, n == first) for n, first in enumerate(least)]
 
 
-@pytest.mark.parametrize("settings", [IndexSettings(), IndexSettings(key_pivots=2, posted_pivots=6)])
+@pytest.mark.parametrize(
+    "settings", [IndexSettings(), IndexSettings(key_pivots=2, posted_pivots=6)]
+)
 def test_pairs_at_the_threshold_are_mostly_found_and_none_below_it(spark, settings):
     chance = np.random.default_rng(1)
     centres = np.repeat(chance.normal(size=(500, 64)), [2] * 499 + [200], axis=0)

@@ -16,7 +16,8 @@ from halfstar.llm.token_pieces import TextEncoder, cut_pieces
 from tests.llm.made_up_corpus import corpus_table, documents, odd_documents, prose, write_corpus
 from tests.support import in_order
 
-parts = st.sampled_from([" ", "\n", "\u00a0", "\u0301", "'s", "Σ", "12", "<|endoftext|>"]) | st.characters(codec="utf-8")
+TRICKY_PARTS = [" ", "\n", " ", "́", "'s", "Σ", "12", "<|endoftext|>"]
+parts = st.sampled_from(TRICKY_PARTS) | st.characters(codec="utf-8")
 
 
 @pytest.fixture(scope="module", params=[PACKING_TOKENIZER, "byte_bpe_50k.json"])
@@ -100,7 +101,7 @@ def test_sequences_hold_the_ids_of_their_pieces(spark):
 
 
 def test_packing_again_replaces_the_places(spark):
-    pieces = spark.range(30).selectExpr("1L AS doc_id", "0 AS piece", "3L AS length", "'x' AS offset")
+    pieces = spark.range(30).selectExpr("1 AS doc_id", "0 AS piece", "3 AS length", "'x' AS offset")
     packed = pack_pieces(pieces, 10)
     assert packed.columns == ["doc_id", "piece", "length", "sequence_id", "offset"]
     assert sequence_lengths(packed.collect()) == [9] * 10

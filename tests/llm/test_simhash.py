@@ -22,7 +22,8 @@ def signed(value: int) -> int:
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     near_copies = [prose(50, 600 + 3 * step) for step in range(30)]
-    return odd_documents() + [(900 - n, text, "en", "src0", 0) for n, text in enumerate(near_copies)]
+    added = [(900 - n, text, "en", "src0", 0) for n, text in enumerate(near_copies)]
+    return odd_documents() + added
 
 
 @pytest.fixture(scope="module")

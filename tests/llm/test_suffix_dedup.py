@@ -1,5 +1,6 @@
 import hashlib
 import random
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -35,7 +36,7 @@ def test_multikey_quicksort_sorts_and_measures_neighbours(strings):
     data, offsets = byte_buffer(pa.array(strings, pa.binary()))
     result, expected = Suffixes(data, offsets[:-1], offsets[1:]).sort(), sorted(strings)
     assert [strings[index] for index in result.order] == expected
-    assert list(result.shared[1:]) == [len(commonprefix(pair)) for pair in zip(expected, expected[1:])]
+    assert list(result.shared[1:]) == [len(commonprefix(pair)) for pair in pairwise(expected)]
 
 
 @pytest.mark.parametrize("width", [8, 50, 200])
@@ -61,14 +62,15 @@ def test_a_periodic_text_needs_few_stretches(unit):
 
 def test_only_passages_of_the_full_length_go(spark):
     passage = "".join(random.Random(0).choices("abcdefgh", k=600))
-    texts = [f"1{passage[:199]}2", f"3{passage[:199]}4", f"é{passage[200:400]}é", f"©{passage[200:400]}è"]
+    too_short, long_enough = passage[:199], passage[200:400]
+    texts = [f"1{too_short}2", f"3{too_short}4", f"é{long_enough}é", f"©{long_enough}è"]
     split_in_two = [passage[400:500], passage[500:], passage[400:]]
-    rows = [(1_000 + n, text) for n, text in enumerate([*texts, *split_in_two, "y" * 200, "z" * 201])]
+    rows = list(enumerate([*texts, *split_in_two, "y" * 200, "z" * 201], start=1_000))
     assert_as_brute_force(spark, rows + odd_documents(), 200)
 
 
 @pytest.mark.parametrize("width, alphabet", [(8, "abcd"), (24, "ab\0"), (200, "ab")])
-def test_repeats_are_found_across_the_boundaries_of_tiny_buckets(large_scale_spark, width, alphabet):
+def test_repeats_are_found_across_bucket_boundaries(large_scale_spark, width, alphabet):
     chance = random.Random(width)
 
     def noise(length: int) -> str:
@@ -83,10 +85,11 @@ def test_repeats_are_found_across_the_boundaries_of_tiny_buckets(large_scale_spa
 
 def test_the_query_digests_what_is_left_of_the_sample(spark):
     docs = pq.read_table(f"{sample_data('sf0.001')}/documents.parquet").to_pydict()
+    sizes = [len(text.encode()) for text in docs["text"]]
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, (spans, kept) in zip(
-            docs["doc_id"], [len(t.encode()) for t in docs["text"]], without_repeats(docs["text"], 200)
+            docs["doc_id"], sizes, without_repeats(docs["text"], 200)
         )
     ]
     assert rows_of(repeated_passages(spark, sample_data("sf0.001"))) == in_order(expected)

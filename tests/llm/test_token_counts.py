@@ -11,7 +11,8 @@ from halfstar.llm.token_counts import TokenCounter
 from tests.llm.made_up_corpus import odd_documents, write_corpus
 from tests.support import in_order, rows_of
 
-parts = st.sampled_from([" ", " " * 17, "▁", "\n", "\r", "the", "ing", ");", "<s>"]) | st.characters(codec="utf-8")
+TRICKY_PARTS = [" ", " " * 17, "▁", "\n", "\r", "the", "ing", ");", "<s>"]
+parts = st.sampled_from(TRICKY_PARTS) | st.characters(codec="utf-8")
 
 
 @pytest.fixture(scope="module")

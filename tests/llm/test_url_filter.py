@@ -34,7 +34,8 @@ def test_many_rules_decide_as_plain_matching_does(spark):
     chance = random.Random(0)
 
     def address(least_labels: int) -> tuple[str, str]:
-        host = ".".join(chance.choices(["a", "b", "ab", "ba", "cc"], k=chance.randint(least_labels, 4)))
+        n_labels = chance.randint(least_labels, 4)
+        host = ".".join(chance.choices(["a", "b", "ab", "ba", "cc"], k=n_labels))
         return host, "".join(chance.choices(["/", "/x", "/yy", "/é"], k=chance.randint(0, 3)))
 
     rules = [(chance.choice([ALLOW, BLOCK]), *address(2)) for _ in range(400)]

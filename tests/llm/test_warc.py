@@ -13,7 +13,7 @@ from tests.support import in_order, rows_of
 
 
 def foreign_record(body: bytes) -> bytes:
-    header = b"WARC/1.0\r\nwarc-type: resource\r\nX-Note: folded\r\n line\r\nContent-Length: %d\r\n\r\n"
+    header = b"WARC/1.0\r\nwarc-type: resource\r\nX: folded\r\n line\r\nContent-Length: %d\r\n\r\n"
     return header % len(body) + body + b"\r\n\r\n"
 
 
@@ -56,10 +56,10 @@ def test_payloads_and_addresses_survive(spark, folder):
 
 
 def test_large_repeated_payloads_become_revisits(spark, tmp_path):
-    first = {5: 3, 9: 3, None: 3, 13: 12}
+    revisits = {n: ("revisit", first) for n, first in {5: 3, 9: 3, None: 3, 13: 12}.items()}
     payloads = [(page_id, (html or "").encode()) for page_id, _, html in odd_pages()]
     expected = [
-        (n, len(data), hashlib.sha256(data).hexdigest(), "revisit" if n in first else "response", first.get(n))
+        (n, len(data), hashlib.sha256(data).hexdigest(), *revisits.get(n, ("response", None)))
         for n, data in payloads
     ]
     records = warc_round_trip(spark, write_corpus(tmp_path, pages=odd_pages()))
