@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.models import additive, coverage, weights
 from halfstar.models.bias import BiasModel
 from halfstar.models.features import RequestFeatures, bias_features, leaked_features
+from halfstar.models.recommend import recommend
 from halfstar.models.taste import TasteModel
 from halfstar.operators import charts
 from halfstar.operators.prepare import rated
 from halfstar.queries import sql_parts as sql
 from halfstar.queries.biases import HOLDOUT_COLUMNS
 from halfstar.sources.scratch import output_folder
-from halfstar.sources.store import Store
+from halfstar.sources.store import Draft, Store
 from halfstar.sources.tables import PAIR, RATING_COLUMNS, Tables
 
 TRAINING_FEATURES = sql.complete_features()
@@ -177,6 +178,31 @@ SELECT request_id, user_id, movie_id, movie_bias, user_bias, genre_bias, predict
 FROM ({sql.pair_predictions("score_requests")})"""
 
 
+def recommend_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store, for every known user, the ten unrated movies with the highest predictions."""
+    tables = Tables(spark, data_dir)
+
+    def write(draft: Draft) -> None:
+        model = BiasModel.fit(tables.ratings, tables.movies)
+        draft.write("recommendations", recommend(model, tables.ratings))
+
+    return Store(spark, output_folder(spark, out_dir)).publish(write).read("recommendations")
+
+
+RECOMMEND_MOVIES_SQL = f"""
+WITH training AS MATERIALIZED ({sql.usable()}),
+unrated AS (
+    SELECT user_id, movie_id
+    FROM (SELECT DISTINCT user_id FROM training),
+         (SELECT movie_id FROM training GROUP BY movie_id HAVING count(*) >= 10)
+    EXCEPT SELECT user_id, movie_id FROM ratings)
+SELECT user_id,
+       (row_number() OVER (PARTITION BY user_id ORDER BY round(prediction, 9) DESC, movie_id))::INT
+           AS place,
+       movie_id, prediction
+FROM ({sql.pair_predictions("unrated")}) QUALIFY place <= 10"""
+
+
 def similar_taste_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries of known users and movies, predicted from how like-minded users rated."""
     tables = Tables(spark, data_dir)
