@@ -1,77 +1,55 @@
 """The error of a forest's first tree, first two trees and so on, from one pass over the rows.
 
-MLlib predicts only with all trees or with one, and scoring 300 trees one by one makes a plan with
-300 functions. So each task walks its Arrow batches down the trees with NumPy instead and reports
-one sum per number of trees.
+MLlib's `leafCol` tells which leaf of every tree a row falls into. A table of the leaves' values
+turns that into each tree's prediction, without a plan that has a function per tree.
 """
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-# How MLlib describes an inner node and a leaf. It lists each tree depth first, left before right.
-NODE_PATTERN = r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)"
+from halfstar.sources.scratch import scratch_path, scratch_scope
 
 SUMS_SCHEMA = "n_trees int, n_rows bigint, baseline double, error double"
 
 
-def _node_arrays(model: RandomForestRegressionModel) -> tuple[np.ndarray, ...]:
-    """Each tree's root and depth, then per node its feature, threshold, children and value.
+def leaf_values(spark: SparkSession, model: RandomForestRegressionModel) -> pa.Table:
+    """The `tree` and `prediction` of each leaf, in the preorder by which `leafCol` numbers them.
 
-    A leaf is both its own children, so a row that has reached one stays there.
+    They are read from the table of nodes that MLlib saves, which is no larger than the model.
     """
-    nodes = re.findall(NODE_PATTERN, model.toDebugString)
-    if len(nodes) != model.totalNumNodes:
-        raise RuntimeError("The forest's description does not list all its nodes")
-    children = [[index, index] for index in range(len(nodes))]
-    trees, vacancies = [], []
-    for index, (feature, _, _) in enumerate(nodes):
-        depth = 0
-        if vacancies:
-            parent, side, depth = vacancies.pop()
-            children[parent][side] = index
-            trees[-1][1] = max(trees[-1][1], depth)
-        else:
-            trees.append([index, depth])
-        if feature:
-            vacancies += [(index, 1, depth + 1), (index, 0, depth + 1)]
-    features, thresholds, values = np.array([[float(x or 0) for x in node] for node in nodes]).T
-    return np.array(trees), features.astype(int), thresholds, np.ravel(children), values
+    with scratch_scope(spark):
+        path = scratch_path(spark, "forest")
+        model.save(path)
+        nodes = spark.read.parquet(f"{path}/data").selectExpr("treeID AS tree", "nodeData.*")
+        leaves = nodes.where("leftChild < 0").select("tree", "id", "prediction").toArrow()
+    return leaves.sort_by([("tree", "ascending"), ("id", "ascending")])
 
 
-def squared_error_sums(
-    model: RandomForestRegressionModel, feature_names: Sequence[str], rows: DataFrame
-) -> DataFrame:
-    """Per task and `n_trees`: `n_rows` and the summed squared `error`, and `mu`'s as `baseline`."""
-    trees, features, thresholds, children, values = _node_arrays(model)
+def squared_error_sums(model: RandomForestRegressionModel, rows: DataFrame) -> DataFrame:
+    """Per task and `n_trees`: `n_rows`, and the sums of `baseline` and of the squared `error`.
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_rows, baseline, errors = 0, 0.0, np.zeros(len(trees))
-        for batch in batches:
-            rating, mu, *columns = [column.to_numpy() for column in batch.columns]
-            cells = np.column_stack(columns).ravel()
-            row_starts = np.arange(0, len(cells), len(columns))
-            summed = np.zeros(len(rating))
-            for index, (root, depth) in enumerate(trees):
-                node = np.full(len(rating), root)
-                for _ in range(depth):
-                    goes_right = cells[row_starts + features[node]] > thresholds[node]
-                    node = children[2 * node + goes_right]
-                summed += values[node]
-                errors[index] += np.square(summed / (index + 1) - rating).sum()
-            n_rows += len(rating)
-            baseline += np.square(mu - rating).sum()
-        yield pa.record_batch(
-            {
-                "n_trees": np.arange(1, len(trees) + 1, dtype=np.int32),
-                "n_rows": np.full(len(trees), n_rows),
-                "baseline": np.full(len(trees), baseline),
-                "error": errors,
-            }
-        )
+    `rows` has `features`, the `label` that the trees predict, and a `baseline` to compare with.
+    """
+    table = leaf_values(rows.sparkSession, model)
+    values = table["prediction"].to_numpy()
+    trees, first_leaf = np.unique(table["tree"].to_numpy(), return_index=True)
+    sizes = trees + 1
 
-    return rows.select("rating", "mu", *feature_names).mapInArrow(score, SUMS_SCHEMA)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_rows, baseline, error = np.zeros(len(sizes), np.int64), *np.zeros((2, len(sizes)))
+        for batch in batches:
+            leaves = batch["leaves"].flatten().to_numpy().astype(np.int64).reshape(-1, len(sizes))
+            means = values[first_leaf + leaves].cumsum(axis=1) / sizes
+            n_rows += len(batch)
+            baseline += batch["baseline"].to_numpy().sum()
+            error += np.square(means - batch["label"].to_numpy()[:, None]).sum(axis=0)
+        yield pa.record_batch(dict(n_trees=sizes, n_rows=n_rows, baseline=baseline, error=error))
+
+    placed = model.transform(rows, {model.leafCol: "leaves"})
+    needed = placed.select("label", "baseline", vector_to_array("leaves").alias("leaves"))
+    return needed.mapInArrow(add_up, SUMS_SCHEMA)

@@ -2,20 +2,20 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.metrics import mse, rmse
-from halfstar.functions.numbers import double, round_to_step
+from halfstar.functions.metrics import mse, rmse, squared_error
+from halfstar.functions.numbers import double
 from halfstar.models.additive import weighted_prediction
 from halfstar.models.error_curve import squared_error_sums
 from halfstar.models.features import ALL_FEATURES, VARYING_FEATURES
 from halfstar.operators.sampling import stratified_sample
-from halfstar.operators.sizing import shuffle_partitions
+from halfstar.sources.scratch import materialize, release
 from halfstar.sources.store import Draft, Version
 
 FOREST_SEED = 3
@@ -25,22 +25,20 @@ PILOT_FRACTION = 0.002
 FINAL_FRACTION = 0.1
 
 # Every task reports statistics for every open node, so a task needs enough rows to be worth it.
-MIN_CELLS_PER_TASK = 5_000
-
-# From fewer cells MLlib may draw an empty bootstrap sample, whose tree then predicts 0 stars.
-MIN_CELLS_FOR_BOOTSTRAP = 25
+# Tasks and their sizes both grow with the root of the row count, until tasks have the most rows.
+MIN_ROWS_PER_TASK = 8_000
+MAX_ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How a forest is grown. `resolution` is in stars; see `training_cells`."""
+    """How a forest is grown. Each tree gets a bootstrap sample of the rows, at every size."""
 
     features: tuple[str, ...] = VARYING_FEATURES
     n_trees: int = 50
-    max_depth: int = 8
-    max_bins: int = 32
+    max_depth: int = 10
+    max_bins: int = 64
     min_leaf_ratings: int = 5
-    resolution: float = 1 / 8
     seed: int = FOREST_SEED
 
     @property
@@ -53,9 +51,11 @@ FINAL = ForestSettings()
 PILOT = ForestSettings(features=ALL_FEATURES, n_trees=300)
 
 
-def training_sample(features: DataFrame, fraction: float) -> DataFrame:
+def training_sample(
+    features: DataFrame, fraction: float, tally: DataFrame | None = None
+) -> DataFrame:
     """A stratified share of a feature table. Its biases still come from all rows."""
-    return stratified_sample(features, fraction, FOREST_SEED).drop("stratum_max")
+    return stratified_sample(features, fraction, FOREST_SEED, tally).drop("stratum_max")
 
 
 def assemble_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -63,37 +63,44 @@ def assemble_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(names), outputCol="features").transform(rows)
 
 
-def training_cells(features: DataFrame, settings: ForestSettings) -> DataFrame:
-    """The training rows tallied on a grid: `weight` counts those with one rating in one cell.
+def training_rows(tally: DataFrame, n_rows: int) -> DataFrame:
+    """Each row of a tally `count` times, in a layout that follows from the rows alone.
 
-    Trees see a feature only through `max_bins` ranges, so a grid of similar fineness hardly affects
-    them. Every rating still counts, but the table that is passed over once per tree level
-    grows with the occupied cells and not with the ratings, and copies cannot crowd one task.
+    MLlib draws its bootstrap samples by position. This layout gives the same forest for any input
+    order and session, and the same draws when a lost task runs again. The copies of a repeated row
+    are dealt out to the tasks in turn, so they cannot crowd one.
     """
-    step = settings.resolution
-    cell = [round_to_step(F.col(name), step).alias(name) for name in settings.features]
-    return features.groupBy("rating", *cell).agg(F.count("*").alias("weight"))
+    values, count = tally.drop("count").columns, F.col("count")
+    n_tasks = ceil(max(sqrt(n_rows / MIN_ROWS_PER_TASK), n_rows / MAX_ROWS_PER_TASK))
+    turns = F.sequence(F.lit(0), F.least(count, F.lit(n_tasks)) - 1)
+    task = F.pmod(F.hash(*values) + F.col("turn"), n_tasks).cast("int")
+    dealt = tally.withColumn("turn", F.explode(turns)).repartitionById(n_tasks, task)
+    copies = F.sequence(F.col("turn"), count - 1, F.lit(n_tasks))
+    return dealt.sortWithinPartitions(*values).withColumn("copy", F.explode(copies)).select(values)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest and the names of its features. Without training rows `model` is None."""
+    """A fitted forest and the names of its features. Without training rows `model` is None.
+
+    The trees predict the stars above `lowest`, the lowest training rating. A tree whose bootstrap
+    sample happens to be empty predicts 0, and so stays within the range of the ratings too.
+    """
 
     features: tuple[str, ...]
     n_trees: int
     n_train: int
+    lowest: float | None
     model: RandomForestRegressionModel | None
 
     @classmethod
     def fit(cls, features: DataFrame, settings: ForestSettings = FINAL) -> "Forest":
-        """Grow a forest that predicts `rating` from all rows of `features`."""
-        cells = training_cells(features, settings).persist()
-        try:
-            n_cells, n_train = cells.agg(F.count("*"), F.sum("weight")).first()
-            model = _grow(cells, n_cells, n_train, settings) if n_cells else None
-        finally:
-            cells.unpersist()
-        return cls(settings.features, settings.n_trees, n_train or 0, model)
+        """Grow a forest that predicts `rating` from all rows of `features`, just as they are."""
+        tally = materialize(features.groupBy("rating", *settings.features).count())
+        n_train, lowest = tally.agg(F.sum("count"), F.min("rating")).first()
+        model = _grow(training_rows(tally, n_train), lowest, settings) if n_train else None
+        release(tally)
+        return cls(settings.features, settings.n_trees, n_train or 0, lowest, model)
 
     def save(self, draft: Draft) -> None:
         """Store the trees together with the names of the features that they expect."""
@@ -103,6 +110,7 @@ class Forest:
             "features": self.features,
             "n_trees": self.n_trees,
             "n_train": self.n_train,
+            "lowest": self.lowest,
         }
 
     @classmethod
@@ -111,13 +119,14 @@ class Forest:
         notes, model = version.notes["forest"], None
         if notes["n_train"]:
             model = RandomForestRegressionModel.load(version.folder("forest"))
-        return cls(tuple(notes["features"]), notes["n_trees"], notes["n_train"], model)
+        return cls(**{"lowest": 0.0, **notes, "features": tuple(notes["features"]), "model": model})
 
     def predict(self, features: DataFrame) -> DataFrame:
         """The rows with `prediction`, the mean over all trees. Features are matched by name."""
         if not self.model:
             return features.withColumn("prediction", double(None))
-        return self.model.transform(assemble_features(features, self.features)).drop("features")
+        scored = self.model.transform(assemble_features(features, self.features)).drop("features")
+        return scored.withColumn("prediction", F.col("prediction") + self.lowest)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the squared error that splits remove; all 0 without splits."""
@@ -175,7 +184,10 @@ class Forest:
             F.lit(0.0).alias("error"),
         )
         if self.model:
-            sums = sums.unionByName(squared_error_sums(self.model, self.features, held_out))
+            rating = F.col("rating")
+            added = {"label": rating - self.lowest, "baseline": squared_error(rating, F.col("mu"))}
+            rows = assemble_features(held_out, self.features).withColumns(added)
+            sums = sums.unionByName(squared_error_sums(self.model, rows))
         return sums.groupBy("n_trees").agg(
             F.lit(self.n_train).cast("bigint").alias("n_train"),
             F.sum("n_rows").alias("n_rows"),
@@ -184,42 +196,19 @@ class Forest:
         )
 
 
-class _WholeModel(RandomForestRegressionModel):
-    # PySpark otherwise wraps each tree in a Python object, which takes as long as growing a small
-    # forest. Only the forest as a whole is ever used.
-    trees = None
-
-
-class _Regressor(RandomForestRegressor):
-    def _create_model(self, java_model: object) -> RandomForestRegressionModel:
-        return _WholeModel(java_model)
-
-
-def _grow(
-    cells: DataFrame, n_cells: int, n_train: int, settings: ForestSettings
-) -> RandomForestRegressionModel:
-    # MLlib draws its bootstrap samples by position. A layout that follows from the values alone
-    # gives the same forest for any input order, and the same draws when a lost task runs again.
-    tasks = min(ceil(n_cells / MIN_CELLS_PER_TASK), shuffle_partitions(cells.sparkSession))
-    laid_out = cells.repartition(tasks, *cells.columns).sortWithinPartitions(*cells.columns)
-    regressor = _Regressor(
-        labelCol="rating",
-        weightCol="weight",
+def _grow(rows: DataFrame, lowest: float, settings: ForestSettings) -> RandomForestRegressionModel:
+    regressor = RandomForestRegressor(
         numTrees=settings.n_trees,
         featureSubsetStrategy=str(settings.features_per_split),
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
-        minWeightFractionPerNode=_leaf_share(settings.min_leaf_ratings, n_train),
-        bootstrap=n_cells >= MIN_CELLS_FOR_BOOTSTRAP,
+        minInstancesPerNode=settings.min_leaf_ratings,
+        bootstrap=True,
         cacheNodeIds=True,
         seed=settings.seed,
     )
-    return regressor.fit(assemble_features(laid_out, settings.features))
-
-
-def _leaf_share(min_leaf_ratings: int, n_train: int) -> float:
-    """The least leaf size as a share of all ratings, which MLlib requires to be below a half."""
-    return min_leaf_ratings / max(n_train, 2 * min_leaf_ratings + 1)
+    labelled = rows.withColumn("label", F.col("rating") - lowest)
+    return regressor.fit(assemble_features(labelled, settings.features))
 
 
 def prediction_errors(scored: DataFrame) -> DataFrame:

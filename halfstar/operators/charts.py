@@ -10,7 +10,7 @@ from halfstar.functions.metrics import least_squares_line
 from halfstar.functions.numbers import MAX_STARS, MIN_STARS, STAR_STEP, clamp, round_to_step
 from halfstar.operators import summaries
 from halfstar.operators.joins import filter_members
-from halfstar.operators.prepare import ratings_by_genre, with_release_year
+from halfstar.operators.prepare import attach_movies, rated, ratings_by_genre, with_release_year
 from halfstar.operators.ranking import number_rows, preview
 from halfstar.operators.totals import add_up, mean_rating, totals_by
 from halfstar.sources.scratch import materialize
@@ -123,11 +123,16 @@ def title_boxes(
     movies: DataFrame,
     year: int = summaries.FEATURED_YEAR,
     k: int = summaries.TOP_TITLES,
+    weight: Column | int = 1,
 ) -> DataFrame:
-    """Box statistics of a release year's most-rated titles, placed by ascending median."""
+    """Box statistics of a release year's most-rated titles, placed by ascending median.
+
+    A row of `ratings` stands for `weight` ratings. Only that year's rows are aggregated.
+    """
     released = with_release_year(movies).where(F.col("movie_year") == year)
-    per_movie = totals_by(ratings, "movie_id", "rating").join(released, "movie_id")
-    tally = materialize(add_up(per_movie, "title", "rating", columns=["n"]))
+    titles = materialize(released.select("movie_id", "title"))
+    theirs = attach_movies(rated(ratings), titles, "inner")
+    tally = materialize(theirs.groupBy("title", "rating").agg(F.sum(F.lit(weight)).alias("n")))
     leading = filter_members(tally, summaries.top_titles(tally, k), "title")
     boxes = box_statistics(leading, ["title"])
     placed = number_rows(boxes, ["median", "title"], "int")

@@ -64,10 +64,8 @@ def yearly_movie_totals(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return yearly_totals(ratings, "movie_id").join(catalogue, "movie_id")
 
 
-def user_genre_totals(
-    ratings: DataFrame, movies: DataFrame, genres: Sequence[str] = MAIN_GENRES
-) -> DataFrame:
-    """Totals per user over the movies with any of the genres, and `<genre>_n`, `<genre>_total`.
+def genre_sums(genres: Sequence[str] = MAIN_GENRES) -> list[Column]:
+    """`n`, `total`, `<genre>_n` and `<genre>_total` of ratings that have the genres' flags.
 
     All genres are summed in one pass, without repeating a rating for each of its genres.
     """
@@ -75,5 +73,12 @@ def user_genre_totals(
     sums = _count_and_sum(rating)
     for genre in genres:
         sums += _count_and_sum(F.when(is_flagged(genre), rating), f"{slug(genre)}_")
+    return sums
+
+
+def user_genre_totals(
+    ratings: DataFrame, movies: DataFrame, genres: Sequence[str] = MAIN_GENRES
+) -> DataFrame:
+    """The `genre_sums` per user, over the movies with any of the genres."""
     rows = rated(ratings).select("user_id", "movie_id", "rating")
-    return filter_any_genre(rows, movies, genres).groupBy("user_id").agg(*sums)
+    return filter_any_genre(rows, movies, genres).groupBy("user_id").agg(*genre_sums(genres))

@@ -16,23 +16,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.models.additive import METHODS, leaderboard
-from halfstar.models.bias import BiasModel
-from halfstar.models.features import bias_features
 from halfstar.models.forest import (
     FINAL,
     FINAL_FRACTION,
-    FOREST_SEED,
     PILOT,
     PILOT_FRACTION,
     Forest,
     ForestSettings,
-    training_sample,
 )
 from halfstar.operators import charts
-from halfstar.operators.sampling import hash_buckets
-from halfstar.operators.splits import SPLITS, TEST, TRAIN, VALIDATION, SplitSettings
-from halfstar.plans.exploration import count_tables, summary_tables
-from halfstar.plans.forest_run import FOREST_ERRORS, FOREST_METHODS, write_forest_results
+from halfstar.operators.splits import TEST, TRAIN, VALIDATION, SplitSettings
+from halfstar.plans.exploration import Tallies
+from halfstar.plans.forest_run import (
+    FOREST_ERRORS,
+    FOREST_METHODS,
+    forest_tables,
+    sample_features,
+    write_features,
+    write_forest_results,
+)
 from halfstar.plans.ingest import CATALOGUE, ingest_and_split
 from halfstar.session import in_parallel
 from halfstar.sources.store import Draft, Store, Version
@@ -69,8 +71,8 @@ class Stages:
         """The counts, summaries and chart tables of the training split."""
 
         def write(draft: Draft) -> None:
-            train, movies = split_ratings(splits, TRAIN), splits.read(CATALOGUE)
-            draft.write_all({**summary_tables(train, movies), **count_tables(train, movies)})
+            tallies = Tallies.of(split_ratings(splits, TRAIN), splits.read(CATALOGUE))
+            draft.write_all({**tallies.summary_tables(), **tallies.count_tables()})
 
         return self._publish("exploration", write, splits.identity)
 
@@ -78,15 +80,7 @@ class Stages:
         """The bias tables of the training split, and each split's features from them."""
 
         def write(draft: Draft) -> None:
-            model = BiasModel.fit(split_ratings(splits, TRAIN), splits.read(CATALOGUE))
-
-            def features_of(split: str) -> DataFrame:
-                rows = bias_features(split_ratings(splits, split), model)
-                # Both forests sample the training rows, which is cheap once they are hashed.
-                return rows.withColumns(hash_buckets(FOREST_SEED)) if split == TRAIN else rows
-
-            tables = {split: partial(features_of, split) for split in SPLITS}
-            in_parallel(self.spark, partial(model.save, draft), partial(draft.write_all, tables))
+            write_features(draft, partial(split_ratings, splits), splits.read(CATALOGUE))
 
         return self._publish("features", write, splits.identity)
 
@@ -95,7 +89,7 @@ class Stages:
         settings, fraction = self.settings.pilot, self.settings.pilot_fraction
 
         def write(draft: Draft) -> None:
-            forest = Forest.fit(training_sample(features.read(TRAIN), fraction), settings)
+            forest = Forest.fit(sample_features(features, fraction), settings)
             draft.write_all(
                 {
                     "pilot_forest_importance": lambda: forest.importance_table(self.spark),
@@ -106,21 +100,21 @@ class Stages:
         return self._publish("pilot", write, features.identity, settings, fraction)
 
     def forest(self, features: Version) -> Version:
-        """The final forest, with its importances, predictions, errors and chart tables."""
+        """The final forest, with its summary, importances, predictions, errors and chart tables."""
         settings, fraction = self.settings.forest, self.settings.forest_fraction
 
         def write(draft: Draft) -> None:
-            forest = Forest.fit(training_sample(features.read(TRAIN), fraction), settings)
+            forest = Forest.fit(sample_features(features, fraction), settings)
             held_out = features.read(TEST), features.read(VALIDATION)
-            (test, validation), _ = in_parallel(
+            (test, validation), *_ = in_parallel(
                 self.spark,
                 partial(write_forest_results, draft, forest, *held_out),
                 partial(forest.save, draft),
+                partial(draft.write_all, forest_tables(forest, features.read(TEST))),
             )
             shown = validation.select(*RATING_COLUMNS, "prediction")
             draft.write_all(
                 {
-                    "forest_feature_importance": lambda: forest.importance_table(self.spark),
                     "forest_prediction_histogram": lambda: charts.star_histogram(test),
                     "actual_vs_predicted": lambda: charts.actual_vs_predicted(shown),
                 }

@@ -1,11 +1,24 @@
 """The exploration run: every count, summary and chart table for a set of training ratings."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.dates import review_year
 from halfstar.operators import charts, profile, summaries, totals
-from halfstar.operators.prepare import append_rows, drop_incomplete, enrich
+from halfstar.operators.joins import filter_members
+from halfstar.operators.prepare import (
+    append_rows,
+    attach_movies,
+    drop_incomplete,
+    enrich,
+    genre_flags,
+    rated,
+    with_release_year,
+)
 from halfstar.operators.splits import TRAIN, SplitSettings, three_way_split
+from halfstar.session import in_parallel
 from halfstar.sources.scratch import materialize, materialize_all
 from halfstar.sources.store import Draft, Store, TableBuilders, Version
 from halfstar.sources.tables import RATING_COLUMNS
@@ -20,47 +33,77 @@ DIMENSIONS = {
 }
 
 
-def count_tables(ratings: DataFrame, movies: DataFrame) -> TableBuilders:
-    """The row, zero, distinct, per-rating and per-genre counts."""
-    movie_rows = materialize(profile.rows_per_movie(ratings, movies))
-    return {
-        "dataset_profile": lambda: profile.dataset_profile(ratings, movie_rows),
-        "rating_distribution": lambda: profile.rating_distribution(ratings),
-        "genre_mentions": lambda: profile.genre_mentions(movie_rows),
-        "genre_coverage": lambda: profile.genre_coverage(movie_rows),
-    }
+@dataclass(frozen=True)
+class Tallies:
+    """Two stored tallies of a set of ratings, from which nearly all of its tables follow.
 
+    `by_movie` has the `n` rows, rated or not, and their `total` per movie, `review_year` and
+    `rating`. `by_user` has every user's totals, overall and per genre, and `n_dated` ratings.
+    """
 
-def summary_tables(ratings: DataFrame, movies: DataFrame) -> TableBuilders:
-    """The summaries, top lists and chart tables.
+    ratings: DataFrame
+    movies: DataFrame
+    by_movie: DataFrame
+    by_user: DataFrame
 
-    Four totals tables are computed now. Only the two box plots go back to the ratings.
-    """
-    by_movie, by_user, by_year, by_genre = materialize_all(
-        totals.movie_totals(ratings, movies),
-        totals.totals_by(ratings, "user_id"),
-        totals.yearly_movie_totals(ratings, movies),
-        totals.user_genre_totals(ratings, movies),
-    )
-    top_users = summaries.top_users(by_user)
-    return {
-        "title_boxes": lambda: charts.title_boxes(ratings, movies),
-        "user_genre_boxes": lambda: charts.user_genre_boxes(ratings, movies, top_users),
-        "genre_summary": lambda: summaries.genre_summary(by_movie),
-        "movie_stats": lambda: summaries.movie_stats(by_movie),
-        "user_stats": lambda: summaries.user_stats(by_user),
-        "release_year_stats": lambda: summaries.release_year_stats(by_movie),
-        "review_age_stats": lambda: summaries.review_age_stats(by_year),
-        "peak_release_year": lambda: summaries.peak_release_year(by_movie),
-        "top_users": lambda: top_users,
-        "top_titles": lambda: summaries.top_titles(by_movie),
-        "top_titles_of_year": lambda: summaries.top_titles_of_year(by_movie),
-        "top_title_yearly_trend": lambda: summaries.top_title_trend(by_year),
-        "user_mean_histogram": lambda: charts.mean_histogram(by_user, "n_users"),
-        "movie_mean_histogram": lambda: charts.mean_histogram(by_movie, "n_movies"),
-        "user_genre_histograms": lambda: charts.user_genre_histograms(by_genre),
-        "popularity_trend_line": lambda: charts.popularity_trend_line(by_movie),
-    }
+    @classmethod
+    def of(cls, ratings: DataFrame, movies: DataFrame) -> "Tallies":
+        dated = ratings.withColumn("review_year", review_year(F.col("rated_at")))
+        by_movie = dated.groupBy("movie_id", "review_year", "rating").agg(
+            F.count("*").alias("n"), F.sum("rating").alias("total")
+        )
+        n_dated = F.count_if(F.isnotnull("rating") & F.isnotnull("review_year")).alias("n_dated")
+        flagged = attach_movies(dated, genre_flags(movies))
+        by_user = flagged.groupBy("user_id").agg(*totals.genre_sums(), n_dated)
+        return cls(ratings, movies, *materialize_all(by_movie, by_user))
+
+    def count_tables(self) -> TableBuilders:
+        """The row, zero, distinct, per-rating and per-genre counts, and the genres that occur."""
+        n = F.col("n")
+        movie_rows = materialize(profile.rows_per_movie(self.by_movie, self.movies, weight=n))
+        return {
+            "dataset_profile": lambda: profile.dataset_profile(self.by_user, movie_rows),
+            "rating_distribution": lambda: profile.rating_distribution(self.by_movie, weight=n),
+            "genre_mentions": lambda: profile.genre_mentions(movie_rows),
+            "genre_coverage": lambda: profile.genre_coverage(movie_rows),
+            "genre_vocabulary": lambda: profile.genre_vocabulary(movie_rows, self.movies),
+        }
+
+    def summary_tables(self) -> TableBuilders:
+        """The summaries, top lists and chart tables.
+
+        The ratings are read once more, for the rows of the few most active users.
+        """
+        stars, catalogue = rated(self.by_movie), with_release_year(self.movies)
+        by_user = self.by_user.where("n > 0")
+        dated = by_user.withColumn("n", F.col("n_dated")).where("n > 0")
+        top_users = materialize(summaries.top_users(by_user))
+        active = top_users.union(summaries.top_users(dated, summaries.TREND_LINES))
+        yearly = totals.add_up(stars.dropna(subset="review_year"), "movie_id", "review_year")
+        by_movie, by_year, of_active = materialize_all(
+            totals.add_up(stars, "movie_id").join(catalogue, "movie_id", "left"),
+            yearly.join(catalogue.drop("genres"), "movie_id"),
+            filter_members(self.ratings, active, "user_id"),
+        )
+        return {
+            "title_boxes": lambda: charts.title_boxes(stars, self.movies, weight=F.col("n")),
+            "user_genre_boxes": lambda: charts.user_genre_boxes(of_active, self.movies, top_users),
+            "genre_summary": lambda: summaries.genre_summary(by_movie),
+            "movie_stats": lambda: summaries.movie_stats(by_movie),
+            "user_stats": lambda: summaries.user_stats(by_user),
+            "release_year_stats": lambda: summaries.release_year_stats(by_movie),
+            "review_age_stats": lambda: summaries.review_age_stats(by_year),
+            "peak_release_year": lambda: summaries.peak_release_year(by_movie),
+            "top_users": lambda: top_users,
+            "top_titles": lambda: summaries.top_titles(by_movie),
+            "top_titles_of_year": lambda: summaries.top_titles_of_year(by_movie),
+            "top_title_yearly_trend": lambda: summaries.top_title_trend(by_year),
+            "top_user_yearly_trend": lambda: summaries.top_user_trend(of_active),
+            "user_mean_histogram": lambda: charts.mean_histogram(by_user, "n_users"),
+            "movie_mean_histogram": lambda: charts.mean_histogram(by_movie, "n_movies"),
+            "user_genre_histograms": lambda: charts.user_genre_histograms(by_user),
+            "popularity_trend_line": lambda: charts.popularity_trend_line(by_movie),
+        }
 
 
 def explore_training_split(
@@ -75,7 +118,12 @@ def explore_training_split(
         split = three_way_split(ratings.select(*RATING_COLUMNS), settings)
         train = materialize(split.where(F.col("split") == TRAIN).drop("split"))
         complete = materialize(drop_incomplete(enrich(train, movies)).select(*RATING_COLUMNS))
-        draft.write_all({**summary_tables(complete, movies), **count_tables(train, movies)})
+        counts, tables = in_parallel(
+            draft.spark,
+            lambda: Tallies.of(train, movies).count_tables(),
+            lambda: Tallies.of(complete, movies).summary_tables(),
+        )
+        draft.write_all({**tables, **counts})
 
     return Store(ratings.sparkSession, out_dir).publish(write)
 

@@ -1,21 +1,31 @@
 """Training the forest on a whole training split, storing it, and scoring held-out rows with it."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.models.bias import BiasModel
-from halfstar.models.features import bias_features
-from halfstar.models.forest import FINAL, Forest, ForestSettings, prediction_errors
-from halfstar.operators.splits import TEST, TRAIN, VALIDATION, SplitSettings
+from halfstar.models.features import RequestFeatures, bias_features
+from halfstar.models.forest import (
+    FINAL,
+    FOREST_SEED,
+    Forest,
+    ForestSettings,
+    prediction_errors,
+    training_sample,
+)
+from halfstar.operators.sampling import hash_buckets, tally_buckets
+from halfstar.operators.splits import SPLITS, TEST, TRAIN, VALIDATION, SplitSettings
 from halfstar.plans.ingest import store_splits
 from halfstar.session import in_parallel
 from halfstar.sources.files import file_fingerprint
-from halfstar.sources.store import Draft, Store, Version
+from halfstar.sources.store import Draft, Store, TableBuilders, Version
 from halfstar.sources.tables import read_table
 
 FOREST_ERRORS = "forest_errors"
+SAMPLING_TALLY = "sampling_tally"
 
 # The published name of the forest's result on each held-out split.
 FOREST_METHODS = {TEST: "RF model Test Data", VALIDATION: "RF model Validation Data"}
@@ -34,6 +44,48 @@ def save_models(draft: Draft, biases: BiasModel, forest: Forest) -> None:
     in_parallel(draft.spark, partial(biases.save, draft), partial(forest.save, draft))
 
 
+def load_models(model: Version) -> tuple[BiasModel, Forest]:
+    """What `save_models` stored."""
+    loads = partial(BiasModel.load, model), partial(Forest.load, model)
+    return tuple(in_parallel(model.spark, *loads))
+
+
+def predict_with_forest(pairs: DataFrame, movies: DataFrame, model: Version) -> DataFrame:
+    """Every pair with its features and a stored forest's `prediction`. The unseen is unbiased."""
+    biases, forest = load_models(model)
+    return forest.predict(RequestFeatures.of(biases, movies).attach(pairs))
+
+
+def write_features(draft: Draft, ratings_of: Callable[[str], DataFrame], movies: DataFrame) -> None:
+    """Write the bias tables of the training split, and each split's features from them.
+
+    The training features are hashed and tallied here, once for all forests that sample them.
+    """
+    model = BiasModel.fit(ratings_of(TRAIN), movies)
+
+    def features_of(split: str) -> DataFrame:
+        rows = bias_features(ratings_of(split), model)
+        return rows.withColumns(hash_buckets(FOREST_SEED)) if split == TRAIN else rows
+
+    tables = {split: partial(features_of, split) for split in SPLITS}
+    in_parallel(draft.spark, partial(model.save, draft), partial(draft.write_all, tables))
+    draft.write(SAMPLING_TALLY, tally_buckets(draft.read(TRAIN), FOREST_SEED))
+
+
+def sample_features(features: Version, fraction: float) -> DataFrame:
+    """A stratified share of the training features that `write_features` stored."""
+    return training_sample(features.read(TRAIN), fraction, features.read(SAMPLING_TALLY))
+
+
+def forest_tables(forest: Forest, held_out: DataFrame) -> TableBuilders:
+    """The forest's importances, and its summary and error curve on held-out features."""
+    return {
+        "forest_feature_importance": partial(forest.importance_table, held_out.sparkSession),
+        "forest_summary": partial(forest.summary, held_out),
+        "forest_error_curve": partial(forest.error_curve, held_out),
+    }
+
+
 def forest_errors(test: DataFrame, validation: DataFrame) -> DataFrame:
     """Per scored split, the root mean squared error of `mu`, the weighted model and the forest."""
 
@@ -87,9 +139,7 @@ def run_forest(
     model = Store(spark, f"{out_dir}/model").publish(train, f"{splits.identity} {settings}")
 
     def score(draft: Draft) -> None:
-        biases, forest = in_parallel(
-            spark, partial(BiasModel.load, model), partial(Forest.load, model)
-        )
+        biases, forest = load_models(model)
         test, validation = [bias_features(splits.read(name), biases) for name in FOREST_METHODS]
         write_forest_results(draft, forest, test, validation)
 

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from halfstar.models.additive import leaderboard
 from halfstar.operators.splits import TRAIN
 from halfstar.plans.analysis import AnalysisSettings, Stages, split_ratings
-from halfstar.plans.exploration import summary_tables
+from halfstar.plans.exploration import Tallies
 from halfstar.plans.ingest import CATALOGUE
 from halfstar.session import in_parallel
 from halfstar.sources.scratch import output_folder
@@ -49,7 +49,7 @@ def publish_report(
     splits = stages.splits(ratings_path, movies_path)
 
     def write_summaries(draft: Draft) -> None:
-        tables = summary_tables(split_ratings(splits, TRAIN), splits.read(CATALOGUE))
+        tables = Tallies.of(split_ratings(splits, TRAIN), splits.read(CATALOGUE)).summary_tables()
         draft.write_all({name: tables[name] for name in SUMMARY_TABLES})
 
     def write_model_results(draft: Draft) -> None:

@@ -10,12 +10,13 @@ from halfstar.models.forest import FINAL_FRACTION, PILOT, PILOT_FRACTION, Forest
 from halfstar.models.tuning import choose_settings
 from halfstar.operators.charts import actual_vs_predicted, star_histogram
 from halfstar.operators.sizing import use_all_cores
-from halfstar.plans.forest_run import fit_models, save_models
+from halfstar.plans.forest_run import fit_models, predict_with_forest, save_models
 from halfstar.queries import sql_parts as sql
 from halfstar.queries.biases import HOLDOUT_COLUMNS
+from halfstar.sources.files import file_fingerprint
 from halfstar.sources.scratch import materialize, output_folder
 from halfstar.sources.store import Store
-from halfstar.sources.tables import RATING_COLUMNS, Tables
+from halfstar.sources.tables import PAIR, RATING_COLUMNS, Tables
 
 
 def _sampled_features(tables: Tables, fraction: float) -> tuple[BiasModel, DataFrame]:
@@ -87,6 +88,21 @@ def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*HOLDOUT_COLUMNS, "prediction", nearest)
 
 
+def forest_predict_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store the final forest, and its prediction for every request, even from unseen visitors."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
+    history = file_fingerprint(spark, tables.path("ratings"), tables.path("movies"))
+    model = Store(spark, f"{folder}/model").publish(
+        lambda draft: save_models(draft, *fit_models(tables.ratings, tables.movies)), history
+    )
+    scored = predict_with_forest(tables.score_requests, tables.movies, model)
+    answers = scored.select("request_id", *PAIR, *VARYING_FEATURES, "prediction")
+    stored = Store(spark, f"{folder}/results").publish_table("predictions", answers)
+    return stored.read("predictions")
+
+
 def forest_prediction_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the final forest's predictions beside that of the actual ratings."""
     return star_histogram(forest_predictions(spark, data_dir))

@@ -13,11 +13,11 @@ from halfstar.models.forest import (
     Forest,
     ForestSettings,
     assemble_features,
-    training_cells,
+    training_rows,
 )
 from halfstar.models.tuning import choose_settings, trees_needed
 from halfstar.sources.store import Store
-from tests.support import rows_of
+from tests.support import largest_partition_share, rows_of, settings
 
 SMALL = ForestSettings(features=("signal", "noise", "constant"), n_trees=6, max_depth=4)
 
@@ -64,10 +64,13 @@ def test_the_standard_forests():
     assert (FINAL.n_trees, len(FINAL.features), FINAL.features_per_split) == (50, 8, 2)
 
 
-def test_every_row_counts_though_cells_are_fewer(train, forest):
-    n_cells, weight = training_cells(train, SMALL).agg(F.count("*"), F.sum("weight")).first()
-    assert n_cells < 500
-    assert weight == forest.n_train == 2_000
+def test_every_rating_is_one_unrounded_row_and_copies_fill_no_task(spark, train, forest):
+    distinct = train.select("rating", *SMALL.features)
+    rows = distinct.union(spark.range(100_000).selectExpr("1D", "0.123456789D", "0.5D", "0.25D"))
+    laid_out = training_rows(rows.groupBy(rows.columns).count(), 102_000)
+    assert laid_out.count() == 102_000 and rows.exceptAll(laid_out).isEmpty()
+    assert largest_partition_share(laid_out) < 0.3
+    assert forest.n_train == 2_000
 
 
 def test_copies_weigh_as_much_as_they_are_many(spark):
@@ -93,21 +96,31 @@ def test_the_order_of_training_rows_does_not_matter(train, held_out, forest):
     assert predictions(again, held_out) == predictions(forest, held_out)
 
 
+def test_the_session_does_not_shape_the_forest(spark, held_out):
+    def grown_with(n_partitions: str) -> list[tuple]:
+        with settings(spark, {"spark.sql.shuffle.partitions": n_partitions}):
+            return predictions(Forest.fit(made_up_features(spark, 0, 150_000), SMALL), held_out)
+
+    assert grown_with("3") == grown_with("8")
+
+
 def test_a_stored_forest_predicts_the_same(forest, reloaded, held_out):
     assert replace(reloaded, model=None) == replace(forest, model=None)
     assert predictions(reloaded, held_out) == predictions(forest, held_out)
 
 
-def test_the_error_curve_equals_scoring_tree_by_tree(reloaded, held_out):
+@pytest.mark.parametrize("name", ["forest", "reloaded"])
+def test_the_error_curve_equals_scoring_tree_by_tree(request, held_out, name):
+    forest = request.getfixturevalue(name)
     scored = assemble_features(held_out, SMALL.features)
-    for index, tree in enumerate(reloaded.model.trees):
+    for index, tree in enumerate(forest.model.trees):
         scored = tree.transform(scored).withColumnRenamed("prediction", f"tree_{index}")
     means = [sum(F.col(f"tree_{index}") for index in range(n)) / n for n in range(1, 7)]
     guesses = [F.col("mu"), *means]
     baseline, *errors = scored.agg(*[mse(F.col("rating"), guess) for guess in guesses]).first()
 
     expected = [(n, 2_000, 300, baseline, error) for n, error in enumerate(errors, start=1)]
-    assert rows_of(reloaded.error_curve(held_out)) == [pytest.approx(row) for row in expected]
+    assert rows_of(forest.error_curve(held_out)) == [pytest.approx(row) for row in expected]
     assert errors[-1] < baseline / 2
 
 
@@ -120,8 +133,11 @@ def test_no_held_out_rows_give_a_curve_of_nulls(forest, held_out):
 def test_a_forest_of_very_few_rows_stays_within_their_ratings(spark, held_out, ratings):
     rows = spark.tvf.explode(F.lit(ratings)).toDF("rating")
     tiny = Forest.fit(rows.withColumns(dict.fromkeys(SMALL.features, F.lit(0.5))), SMALL)
+    assert tiny.model.getBootstrap()
     assert set(tiny.importances().values()) == {0}
     assert all(min(ratings) <= value <= max(ratings) for _, value in predictions(tiny, held_out))
+    error = tiny.predict(held_out).agg(mse(F.col("rating"), F.col("prediction"))).first()[0]
+    assert rows_of(tiny.error_curve(held_out))[-1][-1] == pytest.approx(error)
 
 
 @pytest.mark.parametrize(

@@ -5,13 +5,15 @@ from functools import partial
 import pandas as pd
 import pytest
 
-from halfstar.models.features import ALL_FEATURES, VARYING_FEATURES
+from halfstar.models.features import ALL_FEATURES, VARYING_FEATURES, bias_features
+from halfstar.plans.forest_run import fit_models, load_models
 from halfstar.queries import all_queries, defining_sql, forests, runs
 from halfstar.queries import sql_parts as sql
-from halfstar.queries.predictions import HELD_OUT_FEATURES, TRAINING_FEATURES
+from halfstar.queries.predictions import HELD_OUT_FEATURES, PREDICT_REQUESTS_SQL, TRAINING_FEATURES
 from halfstar.session import in_parallel
 from halfstar.sources.store import Store
-from tests.support import root_mean_square, run_sql, sample_data
+from halfstar.sources.tables import Tables
+from tests.support import root_mean_square, run_sql, sample_data, table_of
 
 OPEN_QUERIES = [
     query
@@ -27,17 +29,25 @@ TRIAL_QUERIES = [
 ]
 
 
-def run_all(spark, data_dirs: dict) -> dict[str, pd.DataFrame]:
+def run_all(spark, data_dirs: dict, out_dirs: dict) -> dict[str, pd.DataFrame]:
     def run(query) -> tuple[str, pd.DataFrame]:
-        return query.__name__, query(spark, data_dirs[query]).toArrow().to_pandas()
+        options = {"out_dir": out_dirs[query]} if query in out_dirs else {}
+        return query.__name__, query(spark, data_dirs[query], **options).toArrow().to_pandas()
 
     return dict(in_parallel(spark, *[partial(run, query) for query in data_dirs]))
 
 
 @pytest.fixture(scope="module")
-def results(spark):
-    data_dirs = dict.fromkeys([runs.forest_run, *OPEN_QUERIES], sample_data("sf0.001"))
-    return run_all(spark, data_dirs | dict.fromkeys(TRIAL_QUERIES, sample_data("sf0.01")))
+def out_dirs(tmp_path_factory):
+    storing = forests.forest_summary, forests.forest_predict_requests, runs.tuned_forest_run
+    return {query: tmp_path_factory.mktemp("output") for query in storing}
+
+
+@pytest.fixture(scope="module")
+def results(spark, out_dirs):
+    larger = dict.fromkeys([runs.tuned_forest_run, *TRIAL_QUERIES], sample_data("sf0.01"))
+    smallest = dict.fromkeys([runs.forest_run, *OPEN_QUERIES], sample_data("sf0.001"))
+    return run_all(spark, larger | smallest | larger, out_dirs)
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +65,16 @@ def test_predictions_are_about_as_good_as_the_weighted_model_or_better(results,
     assert error <= 1.05 * root_mean_square(held_out.additive - held_out.rating)
 
 
+def test_a_one_star_row_that_is_a_third_of_the_history_is_predicted_as_one_star(spark):
+    tables = Tables(spark, sample_data("sf0.001"))
+    liked = f"SELECT user_id, movie_id FROM ({TRAINING_FEATURES}) WHERE rating = 5 ORDER BY ALL"
+    pair = run_sql(tables.folder, liked).to_pylist()[0]
+    copies = table_of(spark, "ratings", [(*pair.values(), 1.0, 0)] * (tables.ratings.count() // 2))
+    biases, forest = fit_models(tables.ratings.union(copies), tables.movies)
+    scored = forest.predict(bias_features(copies, biases))
+    assert scored.first().prediction == pytest.approx(1, abs=0.1)
+
+
 def test_the_summary_and_the_curve_describe_those_predictions(results, held_out):
     scored, variance = results["forest_predictions"], held_out.rating.var(ddof=0)
     error = root_mean_square(scored.prediction - scored.rating) ** 2
@@ -66,6 +86,27 @@ def test_the_summary_and_the_curve_describe_those_predictions(results, held_out)
     assert results["forest_error_curve"].set_index("n_trees").mse[50] == pytest.approx(error)
 
 
+def test_the_summary_is_that_of_the_stored_forest(spark, results, out_dirs):
+    biases, forest = load_models(Store(spark, out_dirs[forests.forest_summary]).latest())
+    deliveries = bias_features(Tables(spark, sample_data("sf0.001")).new_ratings, biases)
+    assert forest.features == VARYING_FEATURES
+    summary = list(forest.summary(deliveries).first())
+    assert results["forest_summary"].values.tolist() == [pytest.approx(summary)]
+
+
+def test_every_request_gets_a_prediction_near_the_weighted_one(spark, results, out_dirs):
+    ours = results["forest_predict_requests"].set_index("request_id").sort_index()
+    additive = run_sql(sample_data("sf0.001"), PREDICT_REQUESTS_SQL).to_pandas()
+    additive = additive.set_index("request_id").sort_index()
+    shared = additive.columns.drop("prediction")
+    pd.testing.assert_frame_equal(ours[shared], additive[shared])
+    assert ours.user_id.isna().any() and ours.prediction.between(0, 5).all()
+    assert ours.groupby(list(VARYING_FEATURES)).prediction.nunique().max() == 1
+    assert root_mean_square(ours.prediction - additive.prediction) <= 0.45
+    stored = Store(spark, out_dirs[forests.forest_predict_requests] / "results").latest()
+    assert stored.read("predictions").count() == len(ours)
+
+
 def test_the_charts_show_those_predictions(results):
     scored = results["forest_predictions"]
     histogram = results["forest_prediction_histogram"].set_index("stars")
@@ -90,6 +131,13 @@ def test_the_movie_matters_more_than_its_year(results, name, features):
     assert table.place["movie_bias"] < table.place["movie_year_bias"]
 
 
+def test_the_pilot_grows_on_one_row_in_500_of_each_stratum(results):
+    ratings = run_sql(sample_data("sf0.01"), TRAINING_FEATURES)["rating"].to_pandas()
+    strata = pd.qcut(ratings, 4, duplicates="drop").value_counts()
+    for query in TRIAL_QUERIES:
+        assert set(results[query.__name__].n_train) == {sum(-(-strata // 500))}
+
+
 def test_more_trial_trees_lower_the_error(results):
     curve = results["pilot_forest_error_curve"].set_index("n_trees").sort_index()
     assert curve.index.tolist() == list(range(1, 301))
@@ -120,6 +168,27 @@ def test_the_forest_run_scores_the_same_rows_as_the_additive_run(results):
         assert ours.rmse <= 1.05 * ours.additive_rmse
 
 
+def test_the_tuned_run_fits_what_its_trials_chose(spark, results, out_dirs):
+    additive = run_sql(sample_data("sf0.01"), runs.BIAS_MODELS_RUN_SQL).to_pandas()
+    weighted = additive[additive.method == "Movie, User, and Genre Bias Model"].set_index("split")
+    trials, model, stored = (
+        Store(spark, out_dirs[runs.tuned_forest_run] / stage).latest()
+        for stage in ("trials", "model", "results")
+    )
+    chosen, (_, forest) = trials.read("chosen_settings").where("keep").collect(), load_models(model)
+    assert sorted(results["tuned_forest_run"].split) == ["test", "validation"]
+    for row in results["tuned_forest_run"].itertuples():
+        assert list(row.features) == sorted(c.feature for c in chosen) == sorted(forest.features)
+        assert row.n_trees == chosen[0].n_trees == len(forest.model.trees)
+        assert (row.n_pilot, row.n_train) == (chosen[0].n_train, weighted.n_rows["train"])
+        assert row.n_rows == weighted.n_rows[row.split]
+        assert row.additive_rmse == pytest.approx(weighted.rmse[row.split])
+        assert row.rmse <= 1.05 * row.additive_rmse
+    assert trials.read("trial_errors").where("trial = 1").count() == 50
+    assert trials.read("trial_importances").where("trial = 1").count() == 9
+    assert stored.read("forest_error_curve").count() == forest.n_trees
+
+
 def test_the_whole_analysis_ends_with_an_accurate_forest(spark, tmp_path):
     table = runs.full_analysis_run(spark, sample_data("sf0.01"), tmp_path)
     errors = table.orderBy("place").collect()
@@ -131,12 +200,14 @@ def test_the_whole_analysis_ends_with_an_accurate_forest(spark, tmp_path):
 
 
 def test_empty_tables_give_the_usual_rows_without_values(spark, empty_dir):
-    queries = [runs.full_analysis_run, runs.publish_report, runs.forest_run, *OPEN_QUERIES]
-    results = run_all(spark, dict.fromkeys(queries, empty_dir))
+    whole_runs = runs.full_analysis_run, runs.publish_report, runs.forest_run, runs.tuned_forest_run
+    results = run_all(spark, dict.fromkeys([*whole_runs, *OPEN_QUERIES], empty_dir), {})
     assert {name: len(table) for name, table in results.items()} == {
         "full_analysis_run": 10,
         "publish_report": 16,
         "forest_run": 2,
+        "tuned_forest_run": 2,
+        "forest_predict_requests": 0,
         "choose_forest_settings": 9,
         "pilot_forest_importance": 9,
         "pilot_forest_error_curve": 300,

@@ -5,12 +5,15 @@ from pathlib import Path
 
 import pytest
 
+from halfstar.models.bias import BiasModel
 from halfstar.models.forest import FINAL, PILOT, Forest
 from halfstar.plans import ingest
 from halfstar.plans.analysis import AnalysisSettings, run_analysis
 from halfstar.plans.forest_run import FOREST_ERRORS, run_forest
 from halfstar.plans.report import SUMMARY_TABLES, publish_report
 from halfstar.queries import all_queries, defining_sql, runs
+from halfstar.queries.biases import STORE_BIAS_MODEL_SQL
+from halfstar.queries.predictions import MODEL_LEADERBOARD_SQL
 from halfstar.queries.splits import THREE_WAY_SPLIT_SQL
 from halfstar.sources.store import Draft, Store, Version
 from halfstar.sources.tables import Tables
@@ -32,6 +35,11 @@ WITH train AS MATERIALIZED (SELECT * FROM ({runs.INGEST_AND_SPLIT_SQL}) WHERE sp
 ratings AS (SELECT {FOUR_COLUMNS} FROM train),
 movies AS (SELECT DISTINCT movie_id, title, genres FROM train)"""
 
+# The same for the training split of the table of ratings.
+TRAINING_SPLIT = f"""
+WITH assigned AS MATERIALIZED ({THREE_WAY_SPLIT_SQL}),
+ratings AS (SELECT {FOUR_COLUMNS} FROM assigned WHERE split = 'train')"""
+
 
 @pytest.fixture(scope="module")
 def text_files(tmp_path_factory) -> list[Path]:
@@ -78,10 +86,24 @@ def test_nothing_is_published_if_the_rows_do_not_add_up(spark, text_files, tmp_p
 
 def test_the_analysis_explores_the_training_split_only(spark, analysis_dir, odd_dir):
     stored = Store(spark, analysis_dir / "exploration").latest()
-    assert len(stored.table_names) == 20
+    assert len(stored.table_names) == 22
     assert_as_stated(stored, stored.table_names, odd_dir, TEXT_TRAINING_SPLIT)
 
 
+def test_the_first_eight_errors_are_those_on_the_training_split(spark, analysis_dir, odd_dir):
+    errors = Store(spark, analysis_dir / "errors").latest().read("errors").where("place <= 8")
+    statement = f"{TEXT_TRAINING_SPLIT} SELECT * FROM ({MODEL_LEADERBOARD_SQL})"
+    assert_same_table(errors.toArrow(), run_sql(odd_dir, statement))
+
+
+def test_the_final_forest_is_summarised_on_the_test_split(spark, analysis_dir):
+    stored = Store(spark, analysis_dir / "forest").latest()
+    on_test = stored.read(FOREST_ERRORS).where("method = 'RF model Test Data'").first()
+    for name in ("forest_summary", "forest_error_curve"):
+        row = stored.read(name).where(f"n_trees = {QUICK.forest.n_trees}").first()
+        assert (row.n_rows, row.mse) == pytest.approx((on_test.n_rows, on_test.rmse**2))
+
+
 def test_a_rerun_redoes_only_the_stages_that_a_change_affects(spark, text_files, analysis_dir):
     before = versions(spark, analysis_dir, STAGES)
     assert before[:4] == [1, 1, 1, 1]
@@ -108,11 +130,15 @@ def test_a_report_is_only_replaced_whole(spark, text_files, analysis_dir, odd_di
 
 def test_exploration_counts_are_taken_before_cleaning(spark, odd_dir, tmp_path):
     runs.explore_training_split(spark, odd_dir, tmp_path)
-    train = f"""
-    WITH assigned AS ({THREE_WAY_SPLIT_SQL}),
-    ratings AS (SELECT {FOUR_COLUMNS} FROM assigned WHERE split = 'train')"""
     counts = ["dataset_profile", "rating_distribution"]
-    assert_as_stated(Store(spark, tmp_path).latest(), counts, odd_dir, train)
+    assert_as_stated(Store(spark, tmp_path).latest(), counts, odd_dir, TRAINING_SPLIT)
+
+
+def test_the_comparison_stores_the_biases_of_the_training_split(spark, odd_dir, tmp_path):
+    runs.bias_models_run(spark, odd_dir, tmp_path)
+    effects = BiasModel.load(Store(spark, tmp_path).latest()).all_effects()
+    statement = f"{TRAINING_SPLIT} SELECT * FROM ({STORE_BIAS_MODEL_SQL})"
+    assert_same_table(effects.toArrow(), run_sql(odd_dir, statement))
 
 
 def test_a_stored_forest_is_reused_after_a_stop(spark, odd_dir, tmp_path):
