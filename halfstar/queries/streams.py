@@ -3,13 +3,13 @@
 For live input, start the same jobs from `halfstar.streaming` on a watched folder.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.bias import BiasModel
-from halfstar.plans.bias_models import store_bias_model
 from halfstar.queries import sql_parts as sql
 from halfstar.queries.loading import APPEND_NEW_RATINGS_SQL, READ_RATINGS_FILE_SQL
-from halfstar.sources.files import file_fingerprint
 from halfstar.sources.replay import replay_stream
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.tables import Tables
@@ -25,13 +25,6 @@ from halfstar.streaming.scoring import ErrorMonitor, RequestScorer
 ENRICHED_DELIVERIES = sql.enriched("new_ratings")
 
 
-def _stored_model(tables: Tables, folder: str) -> BiasModel:
-    """Fit and store the model before a stream starts. A restart finds the same model."""
-    history = file_fingerprint(tables.spark, tables.path("ratings"), tables.path("movies"))
-    stored = store_bias_model(tables.ratings, tables.movies, f"{folder}/model", history)
-    return BiasModel.load(stored)
-
-
 def stream_ingest_ratings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -103,7 +96,8 @@ def stream_predict_requests(
 ) -> DataFrame:
     """Answer a stream of prediction requests with the stored weighted additive model."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
-    job = RequestScorer(spark, folder, _stored_model(tables, folder), tables.movies)
+    fit = partial(BiasModel.fit, tables.ratings, tables.movies)
+    job = RequestScorer(spark, folder, fit, tables.movies)
     return job.drain(replay_stream(tables, "score_requests", folder))
 
 
@@ -116,7 +110,8 @@ def stream_error_monitor(
 ) -> DataFrame:
     """Watch the stored model's daily error on arriving ratings, beside that of the mean."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
-    job = ErrorMonitor(spark, folder, _stored_model(tables, folder), tables.movies)
+    fit = partial(BiasModel.fit, tables.ratings, tables.movies)
+    job = ErrorMonitor(spark, folder, fit, tables.movies)
     return job.drain(replay_stream(tables, "new_ratings", folder))
 
 

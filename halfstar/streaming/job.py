@@ -57,7 +57,7 @@ class StreamJob(ABC):
             query.awaitTermination()
         finally:
             query.stop()
-        if not self.store.latest().number:
+        if self.store.latest().last_batch(STREAM) is None:
             self.commit_batch(self.spark.createDataFrame([], arrivals.schema), BEFORE_FIRST_BATCH)
         return self.read()
 

@@ -8,6 +8,7 @@ from halfstar.functions.genres import single_genres
 from halfstar.operators.prepare import enrich, is_complete, rated
 from halfstar.operators.totals import mean_rating, totals_by, with_means
 from halfstar.operators.upserts import KeyedTable
+from halfstar.sources.files import content_fingerprint
 from halfstar.sources.store import Draft, Version
 from halfstar.sources.tables import PAIR, RATING_COLUMNS
 from halfstar.sources.text import accepted_ratings
@@ -70,10 +71,19 @@ class MovieStats(StreamJob):
     TABLE = KeyedTable("movie_totals", ["movie_id"], {"n": "sum", "n_new": "sum", "total": "sum"})
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame) -> None:
-        """The history's totals are stored first, and only once however often the job restarts."""
+        """The history's totals are stored first, and only once however often the job restarts.
+
+        A restart with another history is refused: its new rows may or may not have been streamed.
+        """
         super().__init__(spark, folder)
-        totals = totals_by(history, "movie_id").withColumn("n_new", F.lit(0))
-        self.store.update(lambda draft: self.TABLE.upsert(draft, totals), "history")
+        fingerprint = content_fingerprint(rated(history).select("movie_id", "rating"))
+
+        def start(draft: Draft) -> None:
+            self.TABLE.upsert(draft, totals_by(history, "movie_id").withColumn("n_new", F.lit(0)))
+            draft.notes["history"] = fingerprint
+
+        if self.store.update(start, "history").notes.get("history") != fingerprint:
+            raise ValueError(f"{folder} was started from another history; choose a new folder")
 
     def write_batch(self, batch: DataFrame, draft: Draft) -> None:
         self.TABLE.upsert(draft, totals_by(batch, "movie_id").withColumn("n_new", F.col("n")))

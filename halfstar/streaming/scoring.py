@@ -1,4 +1,6 @@
-"""Stream jobs that apply a fitted bias model. The model stays fixed while they run."""
+"""Stream jobs that apply a fitted bias model. A job keeps the model that it first started with."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +17,30 @@ from halfstar.streaming.job import StreamJob
 
 
 class ScoringJob(StreamJob):
-    """A stream job with the weighted additive model's lookups prepared once for all batches."""
+    """A stream job that is pinned to one weighted additive model.
+
+    At its first start it copies the model and the catalogue's genres into its own tables. Every
+    restart uses that copy and ignores `model` and `movies`, so one pair never gets two answers. To
+    score with a newer model, start a job in a new folder. `model` may be a function that gives
+    the model, which is then called only at the first start.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, model: BiasModel, movies: DataFrame
+        self,
+        spark: SparkSession,
+        folder: str,
+        model: BiasModel | Callable[[], BiasModel],
+        movies: DataFrame,
     ) -> None:
         super().__init__(spark, folder)
-        self._features = RequestFeatures.of(model, movies)
+
+        def pin(draft: Draft) -> None:
+            features = RequestFeatures.of(model() if callable(model) else model, movies)
+            features.model.save(draft)
+            draft.write("movie_lookup", features.movie_lookup)
+
+        pinned = self.store.update(pin, "model")
+        self._features = RequestFeatures(BiasModel.load(pinned), pinned.read("movie_lookup"))
 
 
 class RequestScorer(ScoringJob):

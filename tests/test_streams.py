@@ -2,6 +2,7 @@
 
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,7 +13,7 @@ from halfstar.sources.streams import watch_folder
 from halfstar.sources.tables import Tables
 from halfstar.streaming.job import STREAM, StreamJob
 from halfstar.streaming.ratings import RatingDistribution
-from tests.made_up_tables import odd_rows, write_tables
+from tests.made_up_tables import arrow_table, odd_rows, write_tables
 from tests.support import Stopped, assert_same_table, rows_of, run_sql
 
 STREAM_QUERIES = [query for query in all_queries().values() if query.__module__ == streams.__name__]
@@ -45,6 +46,35 @@ def test_a_stream_survives_stops_before_and_after_its_commit(
     assert_same_table(result.toArrow(), run_sql(odd_dir, defining_sql(query)))
 
 
+def stop_and_grow_the_history(spark, query, folder) -> str:
+    """Run a stream for one batch, then add ratings to its history. Returns the data folder."""
+    rows, commit_batch = odd_rows(), StreamJob.commit_batch
+    data_dir = write_tables(folder / "data", rows)
+
+    def commit_and_stop(job, batch, batch_number):
+        commit_batch(job, batch, batch_number)
+        raise Stopped
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(StreamJob, "commit_batch", commit_and_stop)
+        query(spark, data_dir, folder / "job")
+    more = [(user_id, movie_id, 0.5, 1) for user_id, movie_id, _, _ in rows["ratings"]]
+    pq.write_table(arrow_table("ratings", rows["ratings"] + more), f"{data_dir}/ratings.parquet")
+    return data_dir
+
+
+@pytest.mark.parametrize("query", [streams.stream_predict_requests, streams.stream_error_monitor])
+def test_a_resumed_stream_keeps_its_first_model(spark, odd_dir, tmp_path, query):
+    result = query(spark, stop_and_grow_the_history(spark, query, tmp_path), tmp_path / "job")
+    assert_same_table(result.toArrow(), run_sql(odd_dir, defining_sql(query)))
+
+
+def test_running_totals_refuse_another_history(spark, tmp_path):
+    data_dir = stop_and_grow_the_history(spark, streams.stream_movie_stats, tmp_path)
+    with pytest.raises(ValueError, match="another history"):
+        streams.stream_movie_stats(spark, data_dir, tmp_path / "job")
+
+
 def test_every_delivery_is_either_stored_or_set_aside(spark, odd_dir, tmp_path):
     stored = streams.stream_ingest_ratings(spark, odd_dir, tmp_path)
     quarantine = Store(spark, tmp_path / "tables").latest().read("quarantine")
