@@ -13,6 +13,7 @@ from halfstar.plans.ingest import ingest_and_split
 from halfstar.plans.report import publish_report
 from halfstar.queries import all_queries
 from halfstar.session import build_session
+from halfstar.sources.store import Store
 from halfstar.sources.streams import watch_folder
 from halfstar.sources.tables import read_table
 from halfstar.streaming import ratings, scoring
@@ -80,6 +81,15 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.drain(arrivals)
 
 
+def _print_paths(spark: SparkSession, args: Namespace) -> None:
+    """Print where other tools find the current tables of an output folder."""
+    stored = Store(spark, args.out_dir).latest()
+    paths = {"superseded": stored.superseded_paths()} if args.superseded else stored.current_paths()
+    for name in sorted(paths):
+        for path in paths[name]:
+            print(f"{name}\t{path}")
+
+
 def _needs(job: str) -> list[str]:
     return [name for name in STREAM_INPUTS if name in signature(STREAM_JOBS[job]).parameters]
 
@@ -101,6 +111,10 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
 
+    paths = commands.add_parser("paths", help=getdoc(_print_paths))
+    paths.add_argument("out_dir", help="folder that a job or query published to")
+    paths.add_argument("--superseded", action="store_true", help="print the unused folders instead")
+
     query = commands.add_parser("query", help=getdoc(_query))
     query.set_defaults(run=_query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
@@ -145,6 +159,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in sorted(all_queries().items()):
             print(f"{name}: {getdoc(query)}")
         return
+    if args.command == "paths":
+        _print_paths(build_session(), args)
+        return
     if mistake := _mistake(args):
         parser.error(mistake)
 

@@ -8,7 +8,11 @@ from halfstar.sources.store import Draft, Store, Version
 
 
 def export_table(rows: DataFrame, out_dir: str) -> Version:
-    """Publish the rows in both formats at once, in place of any earlier export."""
+    """Publish the rows in both formats at once, in place of any earlier export.
+
+    Hand over the `current_paths` of the result, "csv" and "parquet". Earlier exports lie in other
+    folders, since the library deletes nothing in `out_dir`; `superseded_paths` lists those.
+    """
 
     def write(draft: Draft) -> None:
         # The CSV is made from the Parquet copy, so the rows are computed once and cannot differ.

@@ -85,6 +85,11 @@ class Version:
         """The path of a folder that is not a Parquet table, such as a saved forest."""
         return f"{self.root}/{self._folders[name]}"
 
+    def current_paths(self) -> dict[str, list[str]]:
+        """By name, the folders in which other tools find each of this version's rows once."""
+        folders = {name: [self.folder(name)] for name in self._folders}
+        return {name: self.paths(name) for name in self._tables} | folders
+
     def superseded_paths(self) -> list[str]:
         """The folders of earlier versions and stopped runs that this version does not use.
 

@@ -1,14 +1,17 @@
 """The command line. The corrupted line is made up for the test."""
 
+import duckdb
 import pytest
 
 from halfstar import cli
+from halfstar.plans.bias_models import refresh_bias_model
+from halfstar.plans.export import export_table
 from halfstar.queries import all_queries
 from halfstar.queries.streams import STREAM_PREDICT_REQUESTS_SQL
 from halfstar.sources.store import Store
 from halfstar.sources.tables import Tables
 from tests.made_up_tables import HAND_MOVIES, HAND_RATINGS, as_text
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, run_sql, table_of
 
 
 @pytest.fixture(autouse=True)
@@ -43,17 +46,38 @@ def test_options_that_do_not_fit_are_refused(capsys, arguments, message):
     assert message in capsys.readouterr().err
 
 
-def test_a_stream_is_answered_with_a_stored_model(spark, odd_dir, tmp_path):
+def test_a_stream_is_answered_with_the_model_that_it_started_with(spark, odd_dir, tmp_path):
     landing, model, out = [str(tmp_path / name) for name in ("landing", "model", "out")]
     tables = Tables(spark, odd_dir)
-    tables.score_requests.write.parquet(landing)
     cli.main(["query", "store_bias_model", odd_dir, "--out-dir", model])
     inputs = ["--model", model, "--movies", tables.path("movies")]
-    cli.main(["stream", "predict", landing, out, *inputs])
+    for half in (0, 1):
+        requests = tables.score_requests.where(f"pmod(request_id, 2) = {half}")
+        requests.write.parquet(landing, "append")
+        cli.main(["stream", "predict", landing, out, *inputs])
+        refresh_bias_model(tables.new_ratings, tables.movies, model)
     answers = Store(spark, f"{out}/tables").latest().read("predictions")
     assert_same_table(answers.toArrow(), run_sql(odd_dir, STREAM_PREDICT_REQUESTS_SQL))
 
 
+def test_running_totals_are_not_resumed_from_another_history(spark, odd_dir, tmp_path):
+    tables, landing = Tables(spark, odd_dir), str(tmp_path / "landing")
+    tables.new_ratings.write.parquet(landing)
+    command = ["stream", "movie-stats", landing, str(tmp_path / "out"), "--history"]
+    cli.main([*command, tables.path("ratings")])
+    with pytest.raises(ValueError, match="another history"):
+        cli.main([*command, tables.path("new_ratings")])
+
+
+def test_the_printed_paths_hold_each_exported_row_once(spark, tmp_path, capsys):
+    for _ in range(2):
+        export_table(table_of(spark, "movies", HAND_MOVIES), tmp_path)
+    cli.main(["paths", str(tmp_path)])
+    paths = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
+    counts = {name: len(duckdb.sql(f"FROM '{path}/**/*.{name}'")) for name, path in paths.items()}
+    assert counts == dict.fromkeys(["csv", "parquet"], len(HAND_MOVIES))
+
+
 def test_ingest_reports_where_the_lines_went(tmp_path, capsys):
     (tmp_path / "ratings.dat").write_text(as_text(HAND_RATINGS) + "not a rating\n")
     (tmp_path / "movies.dat").write_text(as_text(HAND_MOVIES))
