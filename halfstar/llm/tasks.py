@@ -20,7 +20,7 @@ from halfstar.sources.files import Folder
 from halfstar.sources.scratch import materialize, shared_folder
 
 # Texts are worked on in blocks of about this size, which bounds the memory of a task.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -54,8 +54,14 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function of this library."""
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        # Workers outlive their tasks, and Arrow would keep the memory that this one has freed.
+        pa.default_memory_pool().release_unused()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(batches), schema)
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(

@@ -1,10 +1,10 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import json
+import os
 import re
 from array import array
 from functools import cached_property
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -23,14 +23,11 @@ ID_TYPE = np.dtype("<u4")
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-# A worker remembers the ids of this many words of up to this length. Frequent words come early.
-MAX_REMEMBERED_WORDS = 600_000
-MAX_REMEMBERED_LENGTH = 32
+# A worker remembers words and their ids up to this size. The frequent ones come early.
+MAX_REMEMBERED_BYTES = 24 << 20
 
-_STRINGS_PER_CALL = 256
-
-# Normalisers and pre-tokenisers that treat a word alike wherever it stands, and the patterns that
-# are known to do so too.
+# Normalisers and pre-tokenisers that treat a word alike wherever it stands and leave one of a-z
+# as it is, and the patterns that are known to do so too.
 _WORDWISE_STEPS = frozenset(
     "NFC NFD NFKC NFKD Lowercase StripAccents BertNormalizer "
     "Whitespace WhitespaceSplit BertPreTokenizer Punctuation Digits".split()
@@ -60,10 +57,12 @@ class TextEncoder:
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._known: dict[str, bytes] = {}
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, on which the library's own threads only cost time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -77,37 +76,37 @@ class TextEncoder:
             [word for word, _ in probe] == list("abcdefg")
             and _is_wordwise(parts["normalizer"])
             and _is_wordwise(parts["pre_tokenizer"])
-            and not any(re.search(r"\s", added["content"]) for added in parts["added_tokens"])
+            and not any(re.search(r"\s|^\w+$", added["content"]) for added in parts["added_tokens"])
         )
 
-    def _encode_each(self, strings: list[str]) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for some in batched(strings, _STRINGS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        new = [index for index, ids in enumerate(encoded) if ids is None]
-        for index, ids in zip(new, self._encode_each([words[index] for index in new])):
-            encoded[index] = ids
-            has_room = len(self._known) < MAX_REMEMBERED_WORDS
-            if has_room and len(words[index]) <= MAX_REMEMBERED_LENGTH:
-                self._known[words[index]] = ids
-        return encoded
+    def _ids(self, string: str) -> bytes:
+        if self.is_wordwise and string.isascii() and string.isalpha() and string.islower():
+            ids = [token.id for token in self._tokenizer.model.tokenize(string)]
+        else:
+            ids = self._tokenizer.encode_batch_fast([string], add_special_tokens=False)[0].ids
+        return array("I", ids).tobytes()
+
+    def _encode_each(self, strings: pa.Array) -> pa.Array:
+        return pa.array(map(self._ids, strings.to_pylist()), pa.binary())
+
+    def _encode_distinct(self, words: pa.Array) -> pa.Array:
+        known = self._known.filter(pc.is_in(self._known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        learnt = pa.table([new, self._encode_each(new)], schema=self._known.schema)
+        if len(new) and self._known.nbytes + learnt.nbytes <= MAX_REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, learnt])
+        both = pa.concat_tables([known, learnt])
+        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between the texts."""
         if self.is_wordwise:
             words = pc.ascii_split_whitespace(texts)
             coded = words.flatten().dictionary_encode()
-            distinct = pa.array(self._encode_words(coded.dictionary.to_pylist()), pa.large_binary())
-            data, offsets = byte_buffer(distinct.take(coded.indices))
+            data, offsets = byte_buffer(self._encode_distinct(coded.dictionary).take(coded.indices))
             offsets = offsets[words.offsets.to_numpy()]
         else:
-            whole = pa.array(self._encode_each(texts.to_pylist()), pa.large_binary())
-            data, offsets = byte_buffer(whole)
+            data, offsets = byte_buffer(self._encode_each(texts))
         return data.view(np.uint32), offsets // ID_TYPE.itemsize
 
 
