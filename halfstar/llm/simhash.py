@@ -154,7 +154,12 @@ def drop_near_duplicates(
 
     Rows that tie on the id are ordered by a hash of their text; of rows equal in both, any stays.
     """
-    leaders = _grouped(docs, shingle_words, radius).where("document = leader").select("document")
+    stays = F.expr("document = leader").alias("stays")
+    counted = _grouped(docs, shingle_words, radius).groupBy("document", stays).count()
+    exceptions = materialize(counted.where("NOT stays OR count > 1").drop("count"))
     rows = docs.select(document_key("text").alias("document"), F.struct("*").alias("row"))
-    kept = rows.dropDuplicates(["document"]).join(leaders.distinct(), "document", "left_semi")
+    kept = attach_lookups(rows, {"document": exceptions}, "left_anti")
+    if not (repeated := exceptions.where("stays")).isEmpty():
+        copies = attach_lookups(rows, {"document": repeated}, "left_semi")
+        kept = kept.union(copies.dropDuplicates(["document"]))
     return kept.select("row.*")
