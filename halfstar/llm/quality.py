@@ -7,6 +7,7 @@ Jensen-Shannon distance, and so does text in another language. Texts are scanned
 shuffled; all statistics are Spark aggregates over every document.
 """
 
+import math
 import sys
 import unicodedata
 from collections import Counter
@@ -50,6 +51,9 @@ _CLASS_OF_CATEGORY = {
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _HISTOGRAMS = ("classes", "words")
 
+# Characters of one class come in runs, such as a phone number. So many count as one random draw.
+CHARACTERS_PER_DRAW = 5
+
 # A task hands its word counts on to Spark when it holds this many.
 _MAX_HELD_COUNTS = 1 << 20
 
@@ -202,10 +206,10 @@ def jensen_shannon_distance(counts: Column, reference: Column) -> Column:
     return F.sqrt(F.abs(_total(F.zip_with(shares(counts), shares(reference), divergence))))
 
 
-def _is_too_far(distance: str, histogram: str, limit: float, noise_allowance: float) -> Column:
+def _is_too_far(distance: str, histogram: str, limit: float, allowance: float) -> Column:
     """A random sample of n items over k bins diverges by about (k - 1) / (8 n ln 2) bits."""
-    noise = F.try_divide(F.size(histogram) - 1, 8 * np.log(2).item() * _total(F.col(histogram)))
-    return F.coalesce(F.col(distance) ** 2 > limit**2 + noise_allowance * noise, F.lit(False))
+    noise = F.try_divide(F.size(histogram) - 1, 8 * math.log(2) * _total(F.col(histogram)))
+    return F.coalesce(F.col(distance) ** 2 > limit**2 + allowance * noise, F.lit(False))
 
 
 def _verdicts(docs: DataFrame, rules: QualityRules, trusted: DataFrame | None) -> DataFrame:
@@ -229,9 +233,10 @@ def _verdicts(docs: DataFrame, rules: QualityRules, trusted: DataFrame | None) -
             jensen_shannon_distance(F.col("words"), F.col("usual_words")),
         ),
     }
+    class_allowance = rules.noise_allowance * CHARACTERS_PER_DRAW
     rejected = (
         F.col("base_failed")
-        | _is_too_far("class_distance", "classes", rules.max_class_distance, rules.noise_allowance)
+        | _is_too_far("class_distance", "classes", rules.max_class_distance, class_allowance)
         | _is_too_far("word_distance", "words", rules.max_word_distance, rules.noise_allowance)
     )
     judged = attach_lookups(profiles, {"lang": own}).withColumns(distances)
