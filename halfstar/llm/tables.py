@@ -5,18 +5,12 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.sizing import use_all_cores
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-}
-
 # A word is a run of anything but ASCII white space, which is also what `bytes.split` yields.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<name>.parquet`, which has at least the columns that `SCHEMAS` lists."""
+    """The table "documents", "pages" or "embeddings" of a folder, with all its columns."""
     return use_all_cores(spark.read.parquet(f"{data_dir}/{name}.parquet"))
 
 
