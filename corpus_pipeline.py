@@ -2,8 +2,12 @@
 
 Each stage takes (spark, docs, sf_dir) and works on everything that the stage before it kept. All
 but the last return the columns of `documents`.
+
+    python corpus_pipeline.py <folder with documents.parquet> <output folder>
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from halfstar.llm.secret_scan import redact_secrets
 from halfstar.llm.simhash import drop_near_duplicates
 from halfstar.llm.tables import read_corpus
 from halfstar.operators.sizing import use_all_cores
+from halfstar.session import build_session
 from halfstar.sources.scratch import output_folder, scratch_scope
 
 
@@ -64,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
             stage(spark, docs, sf_dir).write.parquet(f"{out_dir}/{name}")
         docs = use_all_cores(spark.read.parquet(f"{out_dir}/{name}"))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("sf_dir", help="folder that holds documents.parquet")
+    parser.add_argument("out_dir", help="new folder for the output of every stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.sf_dir, arguments.out_dir)
