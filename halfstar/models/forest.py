@@ -133,9 +133,13 @@ class Forest:
         shares = self.model.featureImportances.toArray() if self.model else [0] * len(self.features)
         return {name: float(share) for name, share in zip(self.features, shares)}
 
-    def importance_table(self, spark: SparkSession) -> DataFrame:
-        """`feature`, `n_train`, `importance` and `place`, from the most important."""
-        ranked = sorted(self.importances().items(), key=lambda item: (-item[1], item[0]))
+    def importance_table(self, spark: SparkSession, also: Sequence[str] = ()) -> DataFrame:
+        """`feature`, `n_train`, `importance` and `place`, from the most important.
+
+        Names in `also` that the forest was grown without are listed with importance 0.
+        """
+        shares = dict.fromkeys(also, 0.0) | self.importances()
+        ranked = sorted(shares.items(), key=lambda item: (-item[1], item[0]))
         rows = [
             F.struct(
                 F.lit(name).alias("feature"),
