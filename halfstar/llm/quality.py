@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.tables import document_key, whole_text
+from halfstar.llm.tables import whole_text
 from halfstar.llm.tasks import (
     Batches,
     map_batches,
@@ -153,17 +153,21 @@ def _measure_block(texts: pa.Array, vocabularies: pa.Array, repeat_window: int)
     return pa.array([_measure(*row, repeat_window) for row in zip(*columns)], pa.struct(fields))
 
 
-def _profiles(docs: DataFrame, vocabularies: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each row's `document` key, `lang`, counts, histograms and `base_failed`, stored."""
+def _profiles(
+    docs: DataFrame, carried: str, vocabularies: DataFrame, rules: QualityRules
+) -> DataFrame:
+    """Each row's counts, histograms and `base_failed`, stored with `carried` columns as `row`."""
     fields = [f"{name} bigint" for name in COUNTS] + [f"{n} array<bigint>" for n in _HISTOGRAMS]
     of_block = partial(_measure_block, repeat_window=rules.repeat_window)
     measure = text_function(docs.sparkSession, of_block, ", ".join(fields))
-    rows = attach_lookups(docs.select("doc_id", "text", "lang"), {"lang": vocabularies})
-    measured = rows.select(
-        document_key("text", "lang").alias("document"),
+    rows = docs.select(F.struct(carried).alias("row"), "text", "lang")
+    measured = attach_lookups(rows, {"lang": vocabularies}).select(
+        "row",
         "lang",
+        F.xxhash64("text").alias("content"),
         measure(whole_text(), "vocabulary").alias("measures"),
-    ).select("document", "lang", "measures.*")
+    )
+    measured = measured.select("row", "lang", "content", "measures.*")
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     return materialize(measured.withColumn("base_failed", (n_words < rules.min_words) | repetitive))
@@ -176,7 +180,7 @@ def _bin_sums(histogram: str, n_bins: int) -> Column:
 
 def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     """Per `lang`: `n_texts`, `usual_classes` and `usual_words`. Copies of a text count once."""
-    texts = profiles.where("NOT base_failed").select("document.content", "lang", *_HISTOGRAMS)
+    texts = profiles.where("NOT base_failed").select("content", "lang", *_HISTOGRAMS)
     references = texts.distinct().groupBy("lang").agg(
         F.count("*").alias("n_texts"),
         _bin_sums("classes", len(CHARACTER_CLASSES)).alias("usual_classes"),
@@ -212,10 +216,12 @@ def _is_too_far(distance: str, histogram: str, limit: float, allowance: float) -
     return F.coalesce(F.col(distance) ** 2 > limit**2 + allowance * noise, F.lit(False))
 
 
-def _verdicts(docs: DataFrame, rules: QualityRules, trusted: DataFrame | None) -> DataFrame:
+def _verdicts(
+    docs: DataFrame, carried: str, rules: QualityRules, trusted: DataFrame | None
+) -> DataFrame:
     vocabularies = common_words(docs if trusted is None else trusted, rules.vocabulary_size)
-    profiles = _profiles(docs, vocabularies, rules)
-    examples = profiles if trusted is None else _profiles(trusted, vocabularies, rules)
+    profiles = _profiles(docs, carried, vocabularies, rules)
+    examples = profiles if trusted is None else _profiles(trusted, "lang", vocabularies, rules)
     references = _references(examples, rules)
 
     pooled = _bin_sums("usual_classes", len(CHARACTER_CLASSES))
@@ -240,7 +246,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules, trusted: DataFrame | None) -
         | _is_too_far("word_distance", "words", rules.max_word_distance, rules.noise_allowance)
     )
     judged = attach_lookups(profiles, {"lang": own}).withColumns(distances)
-    return judged.select("document", *COUNTS, "base_failed", (~rejected).alias("kept"), *distances)
+    return judged.select("row", *COUNTS, "base_failed", (~rejected).alias("kept"), *distances)
 
 
 def judge_quality(
@@ -258,14 +264,15 @@ def judge_quality(
     rejects nothing, where the text is too short or has no reference. If `lang` is null or too rare
     for its own, only character classes are compared, with those of the whole corpus.
     """
-    verdicts = _verdicts(docs, rules, trusted)
-    return verdicts.select("document.doc_id", *verdicts.columns[1:])
+    verdicts = _verdicts(docs, "doc_id", rules, trusted)
+    return verdicts.select("row.doc_id", *verdicts.columns[1:])
 
 
 def drop_low_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), trusted: DataFrame | None = None
 ) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns."""
-    rejected = _verdicts(docs, rules, trusted).where("NOT kept").select("document").distinct()
-    rows = docs.select(document_key("text", "lang").alias("document"), F.struct("*").alias("row"))
-    return attach_lookups(rows, {"document": materialize(rejected)}, "left_anti").select("row.*")
+    """The rows that `judge_quality` keeps, with all their columns.
+
+    Rows are stored beside their measures, which takes one scratch copy but no shuffle.
+    """
+    return _verdicts(docs, "*", rules, trusted).where("kept").select("row.*")
