@@ -158,7 +158,8 @@ def drop_near_duplicates(
     counted = _grouped(docs, shingle_words, radius).groupBy("document", stays).count()
     exceptions = materialize(counted.where("NOT stays OR count > 1").drop("count"))
     rows = docs.select(document_key("text").alias("document"), F.struct("*").alias("row"))
-    kept = attach_lookups(rows, {"document": exceptions}, "left_anti")
+    # Exceptions grow with the corpus, but a task's share is far smaller than its share of texts.
+    kept = rows.join(exceptions.hint("shuffle_hash"), "document", "left_anti")
     if not (repeated := exceptions.where("stays")).isEmpty():
         copies = attach_lookups(rows, {"document": repeated}, "left_semi")
         kept = kept.union(copies.dropDuplicates(["document"]))
