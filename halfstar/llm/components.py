@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from halfstar.operators.joins import attach_lookups
 from halfstar.sources.scratch import materialize, release
 
+# Links are far fewer than documents, so their rounds get tasks by their own number.
+EDGES_PER_TASK = 2_000_000
+
 
 def spanning_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links from every node to the least one that it reaches through the links from `a` to `b`."""
@@ -29,7 +32,7 @@ def spanning_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _distinct_edges(rows: DataFrame, a: Column, b: Column, moved: Column) -> DataFrame:
     ends = F.greatest(a, b).alias("high"), F.least(a, b).alias("low")
-    return materialize(rows.where(a != b).groupBy(*ends).agg(F.max(moved).alias("moved")))
+    return rows.where(a != b).groupBy(*ends).agg(F.max(moved).alias("moved"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -38,9 +41,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     `links` has the columns `a` and `b`. Loops, repeats and links with a null end are ignored.
     No node's neighbours are ever gathered: they are aggregated, or joined with hot keys spread.
     """
-    edges = _distinct_edges(links, F.col("a"), F.col("b"), F.lit(True))
+    edges = materialize(_distinct_edges(links, F.col("a"), F.col("b"), F.lit(True)))
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, edges.count() // EDGES_PER_TASK)
     while not edges.where("moved").isEmpty():
-        parents = materialize(edges.groupBy("high").agg(F.min("low").alias("parent")))
+        parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
+        parents = materialize(parents.coalesce(n_tasks))
         lookups = {end: parents.toDF(end, f"{end}_parent") for end in ("high", "low")}
         leads_to_parent = F.col("low") == F.col("high_parent")
         altered = _distinct_edges(
@@ -49,6 +55,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.coalesce("low_parent", "low"),
             ~leads_to_parent | F.col("low_parent").isNotNull(),
         )
+        altered = materialize(altered.coalesce(n_tasks))
         release(edges, parents)
         edges = altered
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
