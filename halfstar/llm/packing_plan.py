@@ -5,7 +5,9 @@ linear program (Gilmore and Gomory, 1961) asks for the fewest sequences, fractio
 layouts cover the demand for every length. It is solved approximately by multiplicative weights, in
 the manner of Garg and Koenemann (2007): every length has a price, a knapsack finds the dearest
 layout, some of it is bought, and the prices of its lengths fall by a factor that follows the share
-of their demand just covered. The solution is rounded down, and best fit places the pieces that are
+of their demand just covered. Between such passes, the lengths that were left to poor layouts have
+their prices multiplied up, so that they are placed sooner. Prices are also a dual solution, whose
+bound tells when to stop. The best cover is rounded down, and best fit places the pieces that are
 left. The work depends on the number of distinct lengths, not on the number of pieces.
 """
 
@@ -29,8 +31,18 @@ PRICE_DECAY = 0.002
 # A purchase covers at most this share of any length's demand, or one sequence if that is more.
 STEP = 0.5
 
-# The knapsack is first solved over about this many lengths and those that would complete them.
+# The knapsack is first solved over about this many evenly spread lengths, the few that are dearest
+# per token, and those that would complete them.
 SHORTLIST = 12
+DEAREST_LISTED = 3
+
+# Passes end once the best cover is within this share of the dual bound, or when so many in a row
+# have not improved it by this share.
+TOLERANCE = 0.001
+PATIENCE = 4
+
+# Between passes, a price is multiplied by this power of what its length cost per unit of price.
+LEARNING_RATE = 0.5
 
 _NEGLIGIBLE = 1e-6
 
@@ -58,31 +70,38 @@ def dearest_layout(prices: np.ndarray, stock: np.ndarray, room: int) -> list[int
     return layout
 
 
-def _price(prices: np.ndarray, stock: np.ndarray, room: int) -> list[int]:
-    """Partial pricing. Prices stay close to lengths, so any full layout is nearly the dearest."""
+def _shortlist(prices: np.ndarray, stock: np.ndarray, room: int) -> np.ndarray:
+    """The stock of the lengths that partial pricing looks at: all of them, if they are few."""
     fitting = np.flatnonzero(stock[: room + 1])[::-1]
     spread = fitting[:: max(1, len(fitting) // SHORTLIST)]
-    listed = np.concatenate([spread, room - spread])
+    dearest = fitting[np.argsort(prices[fitting] / fitting)[-DEAREST_LISTED:]]
+    gaps = np.concatenate([room - spread, room - dearest, room % dearest])
+    fillers = fitting.take(np.searchsorted(-fitting, -gaps), mode="clip")
+    listed = np.concatenate([spread, dearest, fillers])
     shortlist = np.zeros_like(stock)
     shortlist[listed] = stock[listed]
-    layout = dearest_layout(prices, shortlist, room)
-    return layout if sum(layout) == room else dearest_layout(prices, stock, room)
+    return shortlist
 
 
-def solve_configuration_lp(histogram: Mapping[int, int], capacity: int) -> dict[Layout, float]:
-    """Fractional numbers of sequences per layout that cover the histogram exactly.
+def _cover(
+    demand: np.ndarray, prices: np.ndarray, capacity: int, must_fill: bool
+) -> dict[Layout, float]:
+    """One pass: buy the dearest layouts until the demand is covered exactly.
 
     Some layout must hold the longest length that is still in demand, so each knapsack starts from
-    it. The long pieces thus choose their partners while there still is a choice.
+    it. The long pieces thus choose their partners while there still is a choice. With `must_fill`,
+    a layout from the shortlist that leaves room gives way to the knapsack over all lengths.
     """
-    demand = np.zeros(capacity + 1)
-    demand[list(histogram)] = list(histogram.values())
-    remaining, prices = demand.copy(), np.arange(capacity + 1.0) ** (1 + LONG_PIECE_BONUS)
+    remaining, prices = demand.copy(), prices.copy()
     bought: dict[Layout, float] = defaultdict(float)
     while (stock := np.ceil(remaining - _NEGLIGIBLE).clip(0)).any():
         longest = int(np.flatnonzero(stock)[-1])
         stock[longest] -= 1
-        layout = (longest, *_price(prices, stock, capacity - longest))
+        room = capacity - longest
+        partners = dearest_layout(prices, _shortlist(prices, stock, room), room)
+        if must_fill and sum(partners) < room:
+            partners = dearest_layout(prices, stock, room)
+        layout = (longest, *partners)
         lengths, copies = np.unique(layout, return_counts=True)
         step = max(1, math.ceil((STEP * demand[lengths] / copies).min()))
         amount = min(step, (remaining[lengths] / copies).min())
@@ -92,6 +111,39 @@ def solve_configuration_lp(histogram: Mapping[int, int], capacity: int) -> dict[
     return bought
 
 
+def _reweighted(demand: np.ndarray, prices: np.ndarray, cover: dict[Layout, float]) -> np.ndarray:
+    """The next pass's prices. Every sequence costs 1, which its pieces share by their prices."""
+    costs = np.zeros_like(prices)
+    for layout, amount in cover.items():
+        np.add.at(costs, list(layout), amount / prices[list(layout)].sum())
+    return prices * (costs / demand.clip(1)) ** LEARNING_RATE
+
+
+def dual_bound(demand: np.ndarray, prices: np.ndarray, capacity: int) -> float:
+    """No packing has fewer sequences than this, as none holds more than the dearest layout."""
+    dearest = dearest_layout(prices, demand, capacity)
+    return demand @ prices / prices[dearest].sum() if dearest else 0.0
+
+
+def solve_configuration_lp(histogram: Mapping[int, int], capacity: int) -> dict[Layout, float]:
+    """Fractional numbers of sequences per layout that cover the histogram exactly."""
+    demand, lengths = np.zeros(capacity + 1), np.arange(capacity + 1.0)
+    demand[list(histogram)] = list(histogram.values())
+    prices = lengths ** (1 + LONG_PIECE_BONUS)
+    bound = max(demand @ lengths / capacity, demand[2 * lengths > capacity].sum())
+    best, least, idle = {}, math.inf, 0
+    while idle < PATIENCE and least > (1 + TOLERANCE) * math.ceil(bound - _NEGLIGIBLE):
+        # Only while prices are close to lengths is the dearest layout likely to be a full one.
+        cover = _cover(demand, prices, capacity, must_fill=not best)
+        size = sum(cover.values())
+        idle = 0 if size < (1 - TOLERANCE) * least else idle + 1
+        if size < least:
+            best, least = cover, size
+        prices = _reweighted(demand, prices, cover)
+        bound = max(bound, dual_bound(demand, prices, capacity))
+    return best
+
+
 def best_fit_decreasing(plan: Plan, pieces: Mapping[int, int], capacity: int) -> Plan:
     """The plan with more pieces, longest first, each in the fullest sequence that has room."""
     by_room = sorted((capacity - sum(layout), layout, n) for layout, n in plan.items())

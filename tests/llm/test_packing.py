@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from halfstar.llm.packing import assemble_sequences, pack_pieces
-from halfstar.llm.packing_plan import best_fit_decreasing, dearest_layout, plan_packing
+from halfstar.llm.packing_plan import best_fit_decreasing, dearest_layout, dual_bound, plan_packing
 from halfstar.llm.queries import PACKING_TOKENIZER, packed_sequences, tokenizer_file
 from halfstar.llm.token_pieces import TextEncoder, cut_pieces
 from tests.llm.made_up_corpus import corpus_table, documents, odd_documents, prose, write_corpus
@@ -74,6 +74,20 @@ def test_the_linear_program_beats_best_fit_alone():
     assert sum(best_fit_decreasing({}, histogram, 512).values()) > 1.02 * least
 
 
+@pytest.mark.parametrize(
+    "histogram, prices, least",
+    [
+        ({34: 1_800, 19: 3_000}, {34: 2, 19: 1}, 1_320),
+        ({54: 1_800, 37: 3_000, 19: 1_800}, {54: 3, 37: 2, 19: 1}, 2_640),
+    ],
+)
+def test_prices_reach_the_optimum_where_the_fullest_layouts_do_not(histogram, prices, least):
+    """At the given prices no layout of 100 tokens is worth more than 5, which proves `least`."""
+    arrays = (np.array([table.get(n, 0.0) for n in range(101)]) for table in (histogram, prices))
+    assert dual_bound(*arrays, 100) == pytest.approx(least)
+    assert sum(plan_packing(histogram, 100).values()) == least
+
+
 def test_the_query_cuts_and_packs_odd_rows(large_scale_spark, tmp_path):
     library = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
     rows = odd_documents() + [(n, "a " * n) for n in (2046, 2047, 2048, 4095)]
