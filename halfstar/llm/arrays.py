@@ -28,6 +28,17 @@ def sum_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(offsets_of(values)[offsets])
 
 
+def count_between(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many of the flags are set between each offset and the next."""
+    return np.diff(np.searchsorted(np.flatnonzero(flags), offsets))
+
+
+def is_one_of(data: np.ndarray, listed: bytes) -> np.ndarray:
+    """For each byte, whether it is among the listed ones."""
+    table = bytes(byte in listed for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)
+
+
 def byte_buffer(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, without a copy, and the offsets between them."""
     strings = strings.cast(pa.large_binary())

@@ -10,10 +10,15 @@ sorted nor shuffled, and since keys are hashes every rerun or retried task takes
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.tables import whole_text, word_count
+from halfstar.llm.arrays import byte_buffer, count_between, is_one_of
+from halfstar.llm.tables import whole_text
+from halfstar.llm.tasks import text_function
 from halfstar.operators.joins import attach_lookups
 from halfstar.operators.ranking import number_rows
 from halfstar.sources.scratch import materialize
@@ -23,6 +28,10 @@ MAX_EPOCHS = 3
 # Quality weights are raised to this, so that every document has some chance of being taken.
 MIN_QUALITY = 0.01
 
+# ASCII white space, which parts words, and the digits and code symbols that prose has few of.
+_BLANKS = b" \t\n\v\f\r"
+_NOT_PROSE = b"0123456789#*$%&|<>{}=\\"
+
 # Adds a column `weight` to a table with one row per `source`.
 Weigher = Callable[[DataFrame], DataFrame]
 
@@ -44,10 +53,20 @@ def weights_in_turn(*weights: float) -> Weigher:
     return weigh
 
 
-def prose_share(text: Column) -> Column:
+def word_counts(texts: pa.Array) -> pa.Array:
+    """The number of runs of anything but ASCII white space in each text."""
+    data, offsets = byte_buffer(texts)
+    is_blank = is_one_of(data, _BLANKS)
+    may_start = np.append(True, is_blank)
+    may_start[offsets] = True
+    return pa.array(count_between(may_start[:-1] & ~is_blank, offsets))
+
+
+def prose_shares(texts: pa.Array) -> pa.Array:
     """A cheap quality weight: the share of characters that are neither digits nor code symbols."""
-    n_other = F.regexp_count(text, F.lit(r"[0-9#*$%&|<>{}=\\]"))
-    return 1 - F.try_divide(n_other, F.length(text))
+    data, offsets = byte_buffer(texts)
+    n_other = count_between(is_one_of(data, _NOT_PROSE), offsets)
+    return pa.array(1 - n_other / pc.utf8_length(texts).to_numpy().clip(1))
 
 
 @dataclass(frozen=True)
@@ -78,11 +97,13 @@ class Mix:
         """Divide `share` of the corpus's total size among the sources, by weight.
 
         No target exceeds `max_epochs` times its source; the excess goes to the others by weight.
-        `size` defaults to the number of words and `quality` to `prose_share`. A quality that is
+        `size` defaults to the number of words and `quality` to `prose_shares`. A quality that is
         null, NaN or too low counts as `MIN_QUALITY`.
         """
-        size = word_count(whole_text()) if size is None else size
-        quality = prose_share(whole_text()) if quality is None else quality
+        if size is None:
+            size = text_function(docs.sparkSession, word_counts, "bigint")(whole_text())
+        if quality is None:
+            quality = text_function(docs.sparkSession, prose_shares, "double")(whole_text())
         uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 1) / 2**53
         rate = F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(MIN_QUALITY))
         draw = F.struct(

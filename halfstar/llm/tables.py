@@ -5,9 +5,6 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.sizing import use_all_cores
 
-# A word is a run of anything but ASCII white space, which is also what `bytes.split` yields.
-WORD = r"[^\x20\x09-\x0D]+"
-
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table "documents", "pages" or "embeddings" of a folder, with all its columns."""
@@ -19,10 +16,6 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
-def word_count(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(WORD)).cast("bigint")
-
-
 def document_key(*columns: str) -> Column:
     """Tells documents apart even if `doc_id` is null or repeated: the id and a hash of `columns`.
 
