@@ -8,12 +8,8 @@ shuffled; all statistics are Spark aggregates over every document.
 """
 
 import math
-import sys
-import unicodedata
-from collections import Counter
 from dataclasses import dataclass
-from functools import cache, partial
-from itertools import islice
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,28 +25,11 @@ from halfstar.llm.tasks import (
     text_blocks,
     text_function,
 )
+from halfstar.llm.text_measures import CHARACTER_CLASSES, COUNTS, HISTOGRAMS, measure_texts
 from halfstar.operators.joins import attach_lookups
 from halfstar.operators.ranking import first_per_group
 from halfstar.sources.scratch import materialize
 
-SYMBOLS = b"#*$%&|<>"
-
-# The classes do not depend on the script: a letter without case counts as a small one.
-CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "punctuation", "symbol", "other")
-_CLASS_OF_CATEGORY = {
-    "L": "letter",
-    "M": "letter",
-    "Lu": "capital",
-    "N": "digit",
-    "Z": "space",
-    "P": "punctuation",
-    "S": "symbol",
-    "C": "other",
-}
-
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_HISTOGRAMS = ("classes", "words")
-
 # Characters of one class come in runs, such as a phone number. So many count as one random draw.
 CHARACTERS_PER_DRAW = 5
 
@@ -80,18 +59,6 @@ class QualityRules:
     noise_allowance: float = 2.0
 
 
-@cache
-def _class_table() -> np.ndarray:
-    """The index in `CHARACTER_CLASSES` of every code point."""
-    categories = pa.array(map(unicodedata.category, map(chr, range(sys.maxunicode + 1))))
-    coded = categories.dictionary_encode()
-    names = (_CLASS_OF_CATEGORY.get(c, _CLASS_OF_CATEGORY[c[0]]) for c in coded.dictionary.tolist())
-    table = np.fromiter(map(CHARACTER_CLASSES.index, names), np.uint8)[coded.indices.to_numpy()]
-    table[list(b"\t\n\v\f\r")] = CHARACTER_CLASSES.index("space")
-    table[list(SYMBOLS + b"@\\_{}")] = CHARACTER_CLASSES.index("symbol")
-    return table
-
-
 def _count_words(batches: Batches) -> Batches:
     def added_up(tables: list[pa.Table]) -> pa.Table:
         grouped = pa.concat_tables(tables).group_by(["lang", "word"], use_threads=False)
@@ -120,45 +87,12 @@ def common_words(docs: DataFrame, size: int) -> DataFrame:
     return materialize_and_release(common.groupBy("lang").agg(vocabulary.alias("vocabulary")))
 
 
-def _words_in_repeats(words: list[bytes], width: int) -> int:
-    windows = list(zip(*(islice(words, skip, None) for skip in range(width))))
-    if len(set(windows)) == len(windows):
-        return 0
-    counts = Counter(windows)
-    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
-    return width + int(np.minimum(np.diff(starts), width).sum())
-
-
-def _measure(text: bytes, vocabulary: bytes | None, repeat_window: int) -> tuple:
-    """The values of `COUNTS` and `_HISTOGRAMS`. The last bin of words holds all uncommon ones."""
-    words, lines = text.split(), [line for line in text.split(b"\n") if line.strip()]
-    code_points = np.frombuffer(text.decode().encode("utf-32-le"), np.uint32)
-    n_blanks = len(text) - sum(map(len, words))
-    frequency = Counter(text.lower().split()) if vocabulary else {}
-    common = [frequency[word] for word in (vocabulary or b"").split()]
-    return (
-        len(words),
-        len(code_points) - n_blanks,
-        len(text) - len(text.translate(None, SYMBOLS)),
-        len(lines) - len(set(lines)),
-        _words_in_repeats(words, repeat_window),
-        np.bincount(_class_table().take(code_points), minlength=len(CHARACTER_CLASSES)),
-        [*common, len(words) - sum(common)],
-    )
-
-
-def _measure_block(texts: pa.Array, vocabularies: pa.Array, repeat_window: int) -> pa.Array:
-    columns = (column.cast(pa.binary()).to_pylist() for column in (texts, vocabularies))
-    fields = dict.fromkeys(COUNTS, pa.int64()) | dict.fromkeys(_HISTOGRAMS, pa.list_(pa.int64()))
-    return pa.array([_measure(*row, repeat_window) for row in zip(*columns)], pa.struct(fields))
-
-
 def _profiles(
     docs: DataFrame, carried: str, vocabularies: DataFrame, rules: QualityRules
 ) -> DataFrame:
     """Each row's counts, histograms and `base_failed`, stored with `carried` columns as `row`."""
-    fields = [f"{name} bigint" for name in COUNTS] + [f"{n} array<bigint>" for n in _HISTOGRAMS]
-    of_block = partial(_measure_block, repeat_window=rules.repeat_window)
+    fields = [f"{name} bigint" for name in COUNTS] + [f"{n} array<bigint>" for n in HISTOGRAMS]
+    of_block = partial(measure_texts, repeat_window=rules.repeat_window)
     measure = text_function(docs.sparkSession, of_block, ", ".join(fields))
     rows = docs.select(F.struct(carried).alias("row"), "text", "lang")
     measured = attach_lookups(rows, {"lang": vocabularies}).select(
@@ -180,7 +114,7 @@ def _bin_sums(histogram: str, n_bins: int) -> Column:
 
 def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     """Per `lang`: `n_texts`, `usual_classes` and `usual_words`. Copies of a text count once."""
-    texts = profiles.where("NOT base_failed").select("content", "lang", *_HISTOGRAMS)
+    texts = profiles.where("NOT base_failed").select("content", "lang", *HISTOGRAMS)
     references = texts.distinct().groupBy("lang").agg(
         F.count("*").alias("n_texts"),
         _bin_sums("classes", len(CHARACTER_CLASSES)).alias("usual_classes"),
@@ -254,7 +188,7 @@ def judge_quality(
 ) -> DataFrame:
     """Per input row: `doc_id`, `COUNTS`, `base_failed`, `kept`, `class_distance`, `word_distance`.
 
-    `word_chars` counts the code points in words, `n_symbols` those of `SYMBOLS`, `n_dup_lines` the
+    `word_chars` counts the code points in words, `n_symbols` those of `#*$%&|<>`, `n_dup_lines` the
     lines with a word that equal an earlier line, and `n_repeat_words` the words in windows that
     occur twice or more. `base_failed` means too few words or too many in repeats; null and empty
     texts fail so. Texts are measured whole, and repeated rows get the same verdict. Other columns

@@ -3,12 +3,16 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from halfstar.llm.quality import COUNTS, drop_low_quality, jensen_shannon_distance, judge_quality
+from halfstar.llm.quality import drop_low_quality, jensen_shannon_distance, judge_quality
 from halfstar.llm.queries import quality_verdicts
+from halfstar.llm.text_measures import COUNTS, measure_texts
 from tests.llm.brute_force import words_of
 from tests.llm.made_up_corpus import corpus_table, documents, odd_documents, prose
 from tests.support import in_order, rows_of, sample_data
@@ -47,6 +51,27 @@ def test_counts_equal_plain_counting(large_scale_spark):
     assert judged.where("kept IS NULL OR kept AND base_failed").isEmpty()
 
 
+@settings(max_examples=300)
+@given(
+    st.lists(
+        st.tuples(
+            st.lists(st.sampled_from(["a a a ", "b\n", *"aé A7\t.#😀\x1c"])).map("".join),
+            st.sampled_from([None, "a", "b é"]),
+        ),
+        min_size=1,
+    )
+)
+def test_no_measure_depends_on_the_neighbours_in_a_block(rows):
+    texts, vocabularies = (pa.array(column, pa.string()) for column in zip(*rows))
+    classes = ["abé", "A", "7", " \t\n", ".", "#😀", "\x1c"]
+    for (text, vocabulary), found in zip(rows, measure_texts(texts, vocabularies, 5).to_pylist()):
+        words = words_of(text.lower())
+        common = [words.count(word) for word in words_of(vocabulary)]
+        assert tuple(found[name] for name in COUNTS) == plain_counts(text)[:-1]
+        assert found["classes"] == [sum(c in members for c in text) for members in classes]
+        assert found["words"] == [*common, len(words) - sum(common)]
+
+
 def test_the_distance_follows_its_definition(spark):
     def entropy(shares: np.ndarray) -> float:
         return -sum(share * np.log2(share) for share in shares if share)
