@@ -1,101 +1,61 @@
-"""Token counts under a SentencePiece model, without merging the words that are one token anyway.
+"""Token counts, without merging the words that are one token anyway.
 
-Two facts are proved from the vocabulary before any text is read. No piece runs from one word into
-the space before the next, so a text can be cut there into pre-tokens that encode independently.
-And certain vocabulary strings encode alone as one token. Tasks count those by a lookup, and run
-the merges only on the other distinct pre-tokens of each block of texts.
+Before any text is read, every string of the vocabulary is encoded alone, which proves those that
+come out as one token. Tasks cut their texts into pre-tokens that encode independently, count the
+proved ones by a lookup, and run the merges only on the other distinct pre-tokens of each block.
 """
 
 from dataclasses import dataclass
-from functools import cached_property
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
-from halfstar.llm.arrays import byte_buffer, cut_bytes, sum_between
+from halfstar.llm.arrays import sum_between
 from halfstar.llm.tables import whole_text
 from halfstar.llm.tasks import text_function
-
-# What SentencePiece writes for a space.
-SPACE = "▁"
-
-# A protocol buffer that is appended to a model to switch its normaliser off, for text that is
-# normalised already. It sets four fields of `normalizer_spec`, the model's field 3.
-_NORMALISER_OFF = (
-    b"\x1a\x08"
-    b"\x12\x00"  # precompiled_charsmap: empty
-    b"\x18\x00"  # add_dummy_prefix: false
-    b"\x20\x00"  # remove_extra_whitespaces: false
-    b"\x28\x00"  # escape_whitespaces: false
-)
+from halfstar.llm.vocabularies import Vocabulary, read_vocabulary
 
 
 @dataclass(frozen=True)
 class TokenCounter:
-    """A model with what is proved about it. It is as large as the vocabulary, not the corpus."""
+    """A vocabulary with the strings that are proved to be one token. No corpus makes it grow."""
 
-    model: bytes
+    vocabulary: Vocabulary
     whole_tokens: pa.Array
-    cuts_at_words: bool
 
     @classmethod
-    def prove(cls, model_path: str) -> "TokenCounter":
-        model = Path(model_path).read_bytes()
-        merger = SentencePieceProcessor(model_proto=model + _NORMALISER_OFF)
-        pieces = merger.id_to_piece(list(range(merger.vocab_size())))
-        encoded = merger.encode(pieces, num_threads=1)
-        whole = [piece for piece, ids in zip(pieces, encoded) if len(ids) == 1]
-        spans_words = any(SPACE in piece.lstrip(SPACE) for piece in pieces)
-        return cls(model, pa.array(whole, pa.binary()), SPACE in pieces and not spans_words)
-
-    @cached_property
-    def _normaliser(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self.model)
-
-    @cached_property
-    def _merger(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self.model + _NORMALISER_OFF)
-
-    def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Every word with the spaces before it, and the offsets between the texts' pre-tokens.
-
-        If the vocabulary does not allow cuts at words, each text is a single pre-token.
-        """
-        normalised = pa.array(self._normaliser.normalize(texts.to_pylist()), pa.string())
-        data, offsets = byte_buffer(normalised)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = True
-        if self.cuts_at_words:
-            first, second, third = SPACE.encode()
-            is_space = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
-            is_cut[3:-3] |= is_space[3:] & ~is_space[:-3]
-        cuts = np.flatnonzero(is_cut)
-        return cut_bytes(data, cuts), np.searchsorted(cuts, offsets)
+    def prove(cls, tokenizer_path: str) -> "TokenCounter":
+        vocabulary = read_vocabulary(tokenizer_path)
+        strings = vocabulary.strings()
+        whole = [string for string, n in zip(strings, vocabulary.merged_sizes(strings)) if n == 1]
+        return cls(vocabulary, pa.array(whole, pa.binary()))
 
     def count(self, texts: pa.Array) -> pa.Array:
-        pre_tokens, offsets = self.pre_tokens(texts)
+        pre_tokens, offsets = self.vocabulary.pre_tokens(texts)
         coded = pre_tokens.dictionary_encode()
         needs_merging = pc.invert(pc.is_in(coded.dictionary, self.whole_tokens))
         rest = coded.dictionary.filter(needs_merging).cast(pa.string()).to_pylist()
         sizes = np.ones(len(coded.dictionary), np.int64)
-        sizes[np.asarray(needs_merging)] = list(map(len, self._merger.encode(rest, num_threads=1)))
-        return pa.array(sum_between(sizes[coded.indices.to_numpy()], offsets))
+        sizes[np.asarray(needs_merging)] = self.vocabulary.merged_sizes(rest)
+        # A null pre-token is a token that the vocabulary has settled already.
+        each = pa.array(sizes).take(coded.indices).fill_null(1)
+        return pa.array(sum_between(each.to_numpy(), offsets))
 
 
-def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
-    """The documents with `n_bytes` and `n_tokens`, as the SentencePiece library would count them.
+def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """The documents with `n_bytes` and `n_tokens`, as the tokeniser's library would count them.
 
-    No begin or end token is counted, and special strings such as `<s>` are ordinary text. A null or
-    empty text has 0 of both, and no text is truncated. Each row is counted by itself, with no
-    shuffle. Columns with these two names are replaced. Executors do not need the model file.
+    `tokenizer_path` is a SentencePiece `.model` or a `tokenizers` `.json` file; executors do not
+    need it. No begin or end token is counted, and special strings in a text are treated as that
+    library does by default. A null or empty text has 0 of both, and no text is truncated. Each row
+    is counted by itself, repeated ones too, with no shuffle, and an empty table gives no rows.
+    Columns with these two names are replaced.
     """
     spark = docs.sparkSession
-    counter = spark.sparkContext.broadcast(TokenCounter.prove(model_path))
+    counter = spark.sparkContext.broadcast(TokenCounter.prove(tokenizer_path))
     n_tokens = text_function(spark, lambda texts: counter.value.count(texts), "bigint")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
     return docs.withColumns({"n_bytes": n_bytes, "n_tokens": n_tokens(whole_text())})

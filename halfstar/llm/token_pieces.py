@@ -1,7 +1,6 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import json
-import os
 import re
 from array import array
 from functools import cached_property
@@ -17,6 +16,7 @@ from tokenizers import Tokenizer
 from halfstar.llm.arrays import byte_buffer, cut_bytes, offsets_of
 from halfstar.llm.tables import whole_text
 from halfstar.llm.tasks import Batches, map_batches, text_blocks
+from halfstar.llm.vocabularies import load_tokenizer
 
 # Ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
@@ -61,12 +61,7 @@ class TextEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # A task has one core, on which the library's own threads only cost time and memory.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        return load_tokenizer(self._definition)
 
     @cached_property
     def is_wordwise(self) -> bool:

@@ -5,14 +5,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from halfstar.llm.queries import COUNTING_MODEL, token_counts, tokenizer_file
-from halfstar.llm.token_counts import TokenCounter
+from halfstar.llm.token_counts import TokenCounter, count_tokens
+from halfstar.llm.vocabularies import SentencePieceVocabulary
 from tests.llm.made_up_corpus import odd_documents, write_corpus
 from tests.support import in_order, rows_of
 
-TRICKY_PARTS = [" ", " " * 17, "▁", "\n", "\r", "the", "ing", ");", "<s>"]
-parts = st.sampled_from(TRICKY_PARTS) | st.characters(codec="utf-8")
+TRICKY_PARTS = [" ", " " * 17, "▁", "\n", "\r", "the", "ing", ");", "<s>", "'ll"]
+ADDED_TOKENS = ["<|endoftext|>", "<|STARTOFTEXT|>"]
+parts = st.sampled_from(TRICKY_PARTS + ADDED_TOKENS) | st.characters(codec="utf-8")
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +36,7 @@ def test_any_texts_are_counted_as_the_library_does(library, counter, texts):
 
 def test_only_strings_that_encode_as_one_token_are_proved(counter):
     whole = {token.decode() for token in counter.whole_tokens.to_pylist()}
-    assert counter.cuts_at_words and {"▁the", "▁▁"} <= whole
+    assert counter.vocabulary.cuts_at_words and {"▁the", "▁▁"} <= whole
     assert not whole & {"<s>", "</s>", "<unk>", "<0x0A>"}
 
 
@@ -44,11 +47,51 @@ def test_proved_words_are_not_merged_again(library, counter):
 
 
 def test_a_vocabulary_without_safe_cuts_gets_whole_texts(library, counter):
-    uncut, texts = replace(counter, cuts_at_words=False), ["of the  end", "", "a"]
-    assert len(uncut.pre_tokens(pa.array(texts))[0]) == 2
+    class WithPhrase(SentencePieceVocabulary):
+        def strings(self):
+            return [*super().strings(), "▁of▁the"]
+
+    uncut = replace(counter, vocabulary=WithPhrase(counter.vocabulary.model))
+    texts = ["of the  end", "", "a"]
+    assert len(uncut.vocabulary.pre_tokens(pa.array(texts))[0]) == 2
     assert uncut.count(pa.array(texts)).to_pylist() == [len(library.encode(t)) for t in texts]
 
 
+@pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
+def json_path(request) -> str:
+    return tokenizer_file(request.param)
+
+
+@pytest.fixture(scope="module")
+def json_counter(json_path) -> TokenCounter:
+    return TokenCounter.prove(json_path)
+
+
+@pytest.fixture(scope="module")
+def json_count(json_path):
+    tokenizer = Tokenizer.from_file(json_path)
+    return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False).ids)
+
+
+@settings(max_examples=200)
+@given(texts=st.lists(st.lists(parts).map("".join), min_size=1))
+def test_json_tokenisers_count_as_their_library_does(json_counter, json_count, texts):
+    assert json_counter.count(pa.array(texts)).to_pylist() == list(map(json_count, texts))
+
+
+def test_json_tokenisers_count_odd_rows(spark, json_path, json_counter, json_count):
+    assert b"the" in json_counter.whole_tokens.to_pylist()
+    rows = [row[:2] for row in odd_documents()]
+    counted = count_tokens(spark.createDataFrame(rows, "doc_id bigint, text string"), json_path)
+    expected = [(doc_id, json_count(text)) for doc_id, text in rows]
+    assert rows_of(counted.select("doc_id", "n_tokens")) == in_order(expected)
+
+
+def test_other_kinds_of_file_are_refused():
+    with pytest.raises(ValueError, match="neither"):
+        TokenCounter.prove("ranks.tiktoken")
+
+
 def test_the_query_counts_odd_rows(spark, library, tmp_path):
     rows = odd_documents() + [(n, " ".join(["a"] * n)) for n in (4096, 4097)]
     counts = [(r[0], len((r[1] or "").encode()), len(library.encode(r[1] or ""))) for r in rows]
