@@ -1,0 +1,91 @@
+"""The most frequent words of each language, exactly, without shuffling the long tail of rare ones.
+
+Every block of texts is counted in full, but reports only a shortlist per language and a `floor`, a
+count that none of its other words exceeds. The floors bound what any word can have gained unseen
+(Cao and Wang, "Efficient Top-K Query Calculation in Distributed Networks", 2004). In prose that
+proves the leading words at once. A language for which it does not is counted again, with no
+shortlist, so the result never depends on how the texts fall into blocks.
+"""
+
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from halfstar.llm.tables import whole_text
+from halfstar.llm.tasks import Batches, map_batches, materialize_and_release, text_blocks
+from halfstar.operators.joins import attach_lookups
+from halfstar.operators.ranking import first_per_group
+from halfstar.sources.scratch import materialize, release
+
+# A shortlist is this many times as long as the number of words that are wanted.
+SHORTLIST_FACTOR = 32
+
+# The row with a null `word` stands for all words of the language that the block leaves out.
+_COUNT_SCHEMA = "lang string, word string, n bigint, floor bigint"
+
+
+def _count_blocks(batches: Batches, shortlist: int | None) -> Batches:
+    for block in text_blocks(batches):
+        split = pc.ascii_split_whitespace(pc.ascii_lower(block["text"]))
+        words, langs = split.flatten().dictionary_encode(), block["lang"].dictionary_encode()
+        n_words, n_langs = len(words.dictionary), len(langs.dictionary)
+        owners = langs.indices.take(pc.list_parent_indices(split)).to_numpy().astype(np.int64)
+        codes, blank = words.indices.to_numpy(), words.dictionary.index("").as_py()
+        pairs, n = np.unique((owners * n_words + codes)[codes != blank], return_counts=True)
+
+        order = np.lexsort([-n, pairs // n_words])
+        (lang, word), n = np.divmod(pairs[order], n_words), n[order]
+        is_listed = np.arange(len(n)) - np.searchsorted(lang, lang) < (shortlist or len(n))
+        floors = np.zeros(n_langs, np.int64)
+        np.maximum.at(floors, lang[~is_listed], n[~is_listed])
+
+        lang, word, n = lang[is_listed], word[is_listed], n[is_listed]
+        listed = [langs.dictionary.take(lang), words.dictionary.take(word), n, floors[lang]]
+        others = [langs.dictionary, pa.nulls(n_langs, pa.string()), np.zeros_like(floors), floors]
+        for columns in listed, others:
+            yield pa.record_batch(columns, ["lang", "word", "n", "floor"])
+
+
+def _counts(texts: DataFrame, shortlist: int | None) -> DataFrame:
+    """Per `lang` and `word`: `n` and `floor`, summed over the blocks that list the word."""
+    reported = map_batches(texts, partial(_count_blocks, shortlist=shortlist), _COUNT_SCHEMA)
+    return reported.groupBy("lang", "word").agg(*[F.sum(c).alias(c) for c in ("n", "floor")])
+
+
+def _leaders(counts: DataFrame, size: int) -> DataFrame:
+    """Per `lang`: the sorted `words` with the greatest counts, and the `least` of those counts."""
+    first = first_per_group(counts.dropna(subset="word"), "lang", [F.desc("n"), "word"], size)
+    words = F.sort_array(F.collect_list("word")).alias("words")
+    return first.groupBy("lang").agg(words, F.min("n").alias("least"))
+
+
+def _unproven(counts: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Each `lang` in which another word could catch up with a leader by its unseen occurrences."""
+    totals = counts.where(F.isnull("word")).select("lang", F.col("floor").alias("all_floors"))
+    rivals = attach_lookups(counts, {"lang": materialize(leaders.join(totals, "lang"))}, "inner")
+    unseen = F.expr("if(word IS NULL, all_floors, all_floors - floor)")
+    could_catch_up = (unseen > 0) & (F.col("n") + unseen >= F.col("least"))
+    rivals = rivals.where("word IS NULL OR NOT array_contains(words, word)").where(could_catch_up)
+    return rivals.select("lang").distinct()
+
+
+def common_words(docs: DataFrame, size: int, shortlist_factor: int = SHORTLIST_FACTOR) -> DataFrame:
+    """Per `lang`, its `size` most frequent words as `vocabulary`, sorted and joined by spaces.
+
+    All words of all rows count, A-Z as lower case, and of equally frequent ones the least come
+    first. A null language, and one that has only null or blank texts, gets no row.
+    """
+    texts = docs.where(F.isnotnull("lang")).select("lang", whole_text().alias("text"))
+    counts = materialize_and_release(_counts(texts, size * shortlist_factor))
+    leaders = materialize(_leaders(counts, size))
+    unproven = materialize(_unproven(counts, leaders))
+    release(counts)
+    if not unproven.isEmpty():
+        recounted = _counts(attach_lookups(texts, {"lang": unproven}, "left_semi"), None)
+        proven = leaders.join(unproven, "lang", "left_anti")
+        leaders = materialize_and_release(proven.union(_leaders(recounted, size)))
+    return leaders.select("lang", F.array_join("words", " ").alias("vocabulary"))

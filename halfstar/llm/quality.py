@@ -11,31 +11,19 @@ import math
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.llm.common_words import common_words
 from halfstar.llm.tables import whole_text
-from halfstar.llm.tasks import (
-    Batches,
-    map_batches,
-    materialize_and_release,
-    text_blocks,
-    text_function,
-)
+from halfstar.llm.tasks import text_function
 from halfstar.llm.text_measures import CHARACTER_CLASSES, COUNTS, HISTOGRAMS, measure_texts
 from halfstar.operators.joins import attach_lookups
-from halfstar.operators.ranking import first_per_group
 from halfstar.sources.scratch import materialize
 
 # Characters of one class come in runs, such as a phone number. So many count as one random draw.
 CHARACTERS_PER_DRAW = 5
 
-# A task hands its word counts on to Spark when it holds this many.
-_MAX_HELD_COUNTS = 1 << 20
-
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -59,34 +47,6 @@ class QualityRules:
     noise_allowance: float = 2.0
 
 
-def _count_words(batches: Batches) -> Batches:
-    def added_up(tables: list[pa.Table]) -> pa.Table:
-        grouped = pa.concat_tables(tables).group_by(["lang", "word"], use_threads=False)
-        return grouped.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
-
-    held = []
-    for block in text_blocks(batches):
-        split = pc.ascii_split_whitespace(pc.ascii_lower(block["text"]))
-        langs = block["lang"].take(pc.list_parent_indices(split))
-        ones = np.ones(len(langs), np.int64)
-        held.append(added_up([pa.table({"lang": langs, "word": split.flatten(), "n": ones})]))
-        if sum(map(len, held)) >= _MAX_HELD_COUNTS:
-            yield from added_up(held).to_batches()
-            held = []
-    if held:
-        yield from added_up(held).to_batches()
-
-
-def common_words(docs: DataFrame, size: int) -> DataFrame:
-    """Per `lang`, its `size` most frequent words as `vocabulary`, sorted and joined by spaces."""
-    texts = docs.where(F.isnotnull("lang")).select("lang", whole_text().alias("text"))
-    partial_counts = map_batches(texts, _count_words, "lang string, word string, n bigint")
-    counts = partial_counts.where("word != ''").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    common = first_per_group(counts, "lang", [F.desc("n"), "word"], size)
-    vocabulary = F.array_join(F.sort_array(F.collect_list("word")), " ")
-    return materialize_and_release(common.groupBy("lang").agg(vocabulary.alias("vocabulary")))
-
-
 def _profiles(
     docs: DataFrame, carried: str, vocabularies: DataFrame, rules: QualityRules
 ) -> DataFrame:

@@ -1,0 +1,57 @@
+import random
+from collections import Counter, defaultdict
+
+import pytest
+
+from halfstar.llm import common_words as module
+from halfstar.llm.common_words import common_words
+
+SCHEMA = "lang string, text string"
+
+
+def counted_by_hand(rows, size):
+    counts = defaultdict(Counter)
+    for lang, text in rows:
+        counts[lang].update((text or "").encode().lower().split())
+    return {
+        lang: b" ".join(sorted(sorted(n, key=lambda word: (-n[word], word))[:size])).decode()
+        for lang, n in counts.items()
+        if n and lang is not None
+    }
+
+
+def one_block_per_row(spark, rows):
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), SCHEMA)
+
+
+@pytest.fixture
+def shortlists(monkeypatch):
+    """The shortlist length of each pass over the texts."""
+    seen, counts = [], module._counts
+    monkeypatch.setattr(module, "_counts", lambda texts, n: seen.append(n) or counts(texts, n))
+    return seen
+
+
+def test_prose_is_settled_by_one_pass(spark, shortlists):
+    draw, ranks = random.Random(1), range(1, 3000)
+    words, weights = [f"w{rank}" for rank in ranks], [1 / rank for rank in ranks]
+    rows = [(lang, " ".join(draw.choices(words, weights, k=4000))) for lang in ("en", "de") * 3]
+    found = common_words(one_block_per_row(spark, rows), 4)
+    assert dict(found.collect()) == counted_by_hand(rows, 4)
+    assert shortlists == [128]
+
+
+def test_words_that_shortlists_hide_are_found_by_a_recount(spark, shortlists):
+    never_listed = [("en", f"a{n} a{n} a{n} steady steady") for n in range(3)]
+    once_listed = [("de", "z z z z"), ("de", "tie tie"), ("de", "b b b tie tie")]
+    rows = [*never_listed, *once_listed, ("fr", "clear clear clear other")]
+    found = common_words(one_block_per_row(spark, rows), 1, shortlist_factor=1)
+    assert dict(found.collect()) == {"en": "steady", "de": "tie", "fr": "clear"}
+    assert shortlists == [1, None]
+
+
+@pytest.mark.parametrize("factor", [1, 32])
+def test_ties_nulls_and_blank_texts(spark, factor):
+    rows = [("en", " D c\tB a É "), ("en", None), ("en", "d"), (None, "x"), ("de", " "), ("", "y")]
+    found = common_words(spark.createDataFrame(rows * 2, SCHEMA), 2, factor)
+    assert dict(found.collect()) == counted_by_hand(rows, 2) == {"en": "a d", "": "y"}
