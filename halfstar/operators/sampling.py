@@ -31,6 +31,9 @@ CUT_POINTS = tuple(Fraction(quarter, 4) for quarter in range(5))
 # Two hexadecimal digits make 256 buckets.
 BUCKET_DIGITS = 2
 
+# A copy keeps its first buckets apart, so that a sample of up to an eighth reads only those.
+FRONT_BUCKETS = 32
+
 
 class _Edges(NamedTuple):
     """Where each stratum's quota runs out, by the stratum's upper cut.
@@ -52,6 +55,10 @@ def _bucket(seed: int) -> str:
     return f"hash_bucket_{seed}"
 
 
+def _zone(seed: int) -> str:
+    return f"hash_zone_{seed}"
+
+
 def hash_buckets(*seeds: int) -> dict[str, Column]:
     """A column per seed with the leading digits of a row's hash.
 
@@ -64,10 +71,24 @@ def hash_buckets(*seeds: int) -> dict[str, Column]:
     }
 
 
+def copy_by_bucket(rows: DataFrame, *seeds: int) -> DataFrame:
+    """A stored copy with the seeds' `hash_buckets` and the columns that it is laid out by."""
+    zones = {_zone(seed): (F.col(_bucket(seed)) >= FRONT_BUCKETS).cast("int") for seed in seeds}
+    hashed = rows.withColumns(hash_buckets(*seeds)).withColumns(zones)
+    return materialize(hashed, partition_by=list(zones))
+
+
 def with_hash_buckets(rows: DataFrame, *seeds: int) -> DataFrame:
     """The rows themselves if they have the seeds' `hash_buckets`, else a stored copy that does."""
     missing = [seed for seed in seeds if _bucket(seed) not in rows.columns]
-    return materialize(use_all_cores(rows).withColumns(hash_buckets(*missing))) if missing else rows
+    return copy_by_bucket(use_all_cores(rows), *missing) if missing else rows
+
+
+def _up_to_bucket(rows: DataFrame, seed: int, last: int) -> DataFrame:
+    """The rows of the buckets from 0 to `last`, by filters that a scan can skip by."""
+    if last < FRONT_BUCKETS and _zone(seed) in rows.columns:
+        rows = rows.where(F.col(_zone(seed)) == 0)
+    return rows.where(F.col(_bucket(seed)) <= last)
 
 
 def tally_buckets(rows: DataFrame, *seeds: int) -> DataFrame:
@@ -124,8 +145,8 @@ def mark_sample(
 
     strata, bucket = hashed.withColumns(stratum), F.col(_bucket(seed))
     past_edge = F.coalesce(bucket - _by_stratum(edges.bucket), F.lit(1))
-    # The plain comparison is implied by the other, but can be pushed into the scan.
-    head = materialize(strata.where((bucket <= max(edges.bucket.values())) & (past_edge <= 0)))
+    front = _up_to_bucket(strata, seed, max(edges.bucket.values()))
+    head = materialize(front.where(past_edge <= 0))
     on_edge = head.where(past_edge == 0).withColumn("_digest", _digest(seed))
     order = ["stratum_max", "_digest", "rating", "rated_at", *rows.columns]
     ranked = number_counted_rows(on_edge, order, edges.n_rows)

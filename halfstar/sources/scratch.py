@@ -4,7 +4,7 @@ A written table outlives any executor, cuts the lineage, and tells later joins i
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
@@ -60,11 +60,14 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir) if out_dir else scratch_path(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, once, and return them as a scan of a scratch table."""
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute the rows now, once, and return them as a scan of a scratch table.
+
+    A filter on the columns of `partition_by`, which come last in the result, skips whole folders.
+    """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     table = spark.read.schema(rows.schema).parquet(path)
     _table_paths[table] = path
     return table

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from halfstar.operators import ranking
+from halfstar.operators import ranking, sampling
 from halfstar.operators.sampling import mark_sample, stratified_sample
 from halfstar.operators.splits import SplitSettings, three_way_split
 from halfstar.sources.tables import RATING_COLUMNS
@@ -90,3 +90,20 @@ def test_splits_follow_the_rules_in_any_partitioning(spark, rows, partitions):
     ratings = table_of(spark, "ratings", rows).repartition(partitions)
     split = three_way_split(ratings, SplitSettings(validation=0.3, test=0.2, seed=5))
     assert rows_of(split) == labelled(expected)
+
+
+@pytest.mark.parametrize(("fraction", "skips_folders"), [(0.05, True), (0.5, False)])
+def test_a_small_sample_reads_only_the_front_buckets(spark, monkeypatch, fraction, skips_folders):
+    plans, materialize = [], sampling.materialize
+
+    def recording(rows, **options):
+        if "stratum_max" in rows.columns:
+            plans.append(final_plan(rows))
+        return materialize(rows, **options)
+
+    monkeypatch.setattr(sampling, "materialize", recording)
+    rows = [(user, user % 7, 3.0, user) for user in range(2000)]
+    ratings = spark.createDataFrame(rows, list(RATING_COLUMNS))
+    picked = stratified_sample(ratings, fraction, seed=1).drop("stratum_max")
+    assert rows_of(picked) == in_order(pick_by_sorting(rows, fraction, 1))
+    assert ("PartitionFilters: []" not in plans[0]) == skips_folders
