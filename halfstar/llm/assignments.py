@@ -2,7 +2,9 @@
 
 One lexer covers the syntax that most languages and formats share: `name = "x"`, `"name": "x"`,
 `NAME=x`, `name: x`, `name := x`, `'name' => x`, `settings["name"] = x` and `<name>x</name>`.
-Values may be concatenated, or refer to constants that are defined above them.
+It also reads the pairs that have no operator between them: entries such as `key="name" value="x"`,
+calls such as `setProperty("name", "x")`, and the directives `#define`, `ENV` and `setenv`.
+Values may be concatenated, fill a YAML block, or refer to constants that are defined above them.
 """
 
 import math
@@ -34,9 +36,25 @@ CERTAIN_BITS = 32
 # Folded constants are scored by this many characters, since `a = a + a` doubles them in each line.
 _FOLDED_LENGTH = 256
 
+# So much of a called function's name is read again, in case its arguments are a pair.
+_CALLEE_LENGTH = 32
+
+# A text without a match has no assignment. Arrow's matcher understands this pattern too.
+ASSIGNMENT_HINT = r"""[:=]|</|<-|\([\s\v]*["']|#define|ENV|setenv"""
+
+_TARGET_KINDS = ("property", "tag", "entry", "argument", "directive", "name")
+_QUOTED_KINDS = ("lines", "block", "string")
+_OPERAND_KINDS = ("variable", *_QUOTED_KINDS, "bare")
+
 _TARGET = re.compile(
     r"""
-      <(?P<tag> [A-Za-z_][\w.-]*+ )> (?=[^<>\s]++</)
+      <name> (?P<property> [\w.-]++ ) </name> \s*+ <value>
+    | <(?P<tag> [A-Za-z_][\w.-]*+ )> (?=[^<>\s]++</)
+    | \b (?: (?i:name|key) ["']? [ \t]*+ [:=] [ \t]*+ ["']? (?P<entry> [\w.-]++ ) ["']? ,? \s*+
+             ["']? (?i:value) ["']? [ \t]*+ [:=] [ \t]*+
+           | (?i: define | put | putenv | set\w*+ | add_?header | getenv | environ\.get )
+             \( \s*+ ["'] (?P<argument> [\w.-]++ ) ["'] \s*+ , \s*+ )
+    | (?<!\S) (?: \#define | ENV | setenv ) [ \t]++ (?P<directive> \w++ ) [ \t]++ (?![:=])
     | (?<![\w.-]) (?P<name> [\w.-]++ ) ["']?\]? [ \t]*+
       (?: :[ \t]*+ &?[A-Za-z_][\w.<>\[\]]*+ [ \t]++ (?==) )?
       (?P<operator> := | => | <- | \+= | =(?!=) | :(?![:/]) ) [ \t]*+ (?:\(\s*+)?
@@ -46,6 +64,8 @@ _TARGET = re.compile(
 _OPERAND = re.compile(
     r"""
       (?P<mark>"?) \$\{? (?P<variable> [A-Za-z_][\w.]*+ ) \}? (?P=mark)
+    | (?<=:[ ]) [|>][+-]? \r?\n (?P<indent> [ ]++ )
+      (?P<lines> [^\r\n:]++ (?!:) (?: \r?\n (?P=indent) [^\r\n:]++ (?!:) )*+ )
     | [bfru@]{0,2} (?: (?P<triple> "{3}|'{3} ) (?P<block> (?s:.*?) ) (?P=triple)
                      | (?P<quote> ["'`] ) (?P<string> (?:\\.|(?!(?P=quote))[^\\\n])*+ ) (?P=quote) )
     | (?P<bare> [^\s"'`,;&?<>(){}\[\]]++ ) (?P<call> [(\[] )?
@@ -88,19 +108,21 @@ def lex_assignments(text: str, start: int = 0, end: int | None = None) -> Iterat
         start = position = target.end()
         operands = []
         while found := _OPERAND.match(text, position, end):
-            kind = next(k for k in ("variable", "block", "string", "bare") if found[k] is not None)
+            kind = next(kind for kind in _OPERAND_KINDS if found[kind] is not None)
             if kind == "bare" and _NESTED_KEY.fullmatch(found[kind]):
                 break
-            start = found.end()
             if found["call"]:
+                start = max(position, found.end() - _CALLEE_LENGTH)
                 break
+            start = found.end()
             operands.append(Operand(kind, *found.span(kind)))
             if not (joiner := _JOINER.match(text, start, end)):
                 break
             position = joiner.end()
-        yield Assignment(target["name"] or target["tag"], target["operator"] == "+=", operands)
+        name = next(filter(None, target.group(*_TARGET_KINDS)))
+        yield Assignment(name, target["operator"] == "+=", operands)
         for operand in operands:
-            if operand.kind in ("block", "string"):
+            if operand.kind in _QUOTED_KINDS:
                 yield from lex_assignments(text, operand.start, operand.end)
 
 

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.assignments import sensitive_literals
+from halfstar.llm.assignments import ASSIGNMENT_HINT, sensitive_literals
 from halfstar.llm.tables import whole_text
 from halfstar.llm.tasks import text_function
 
@@ -32,9 +32,6 @@ PATTERNS = {
     "hex": (r"([0-9a-f]{16,})", 16),
 }
 
-# A text without any of these has no assignment.
-_OPERATOR = r"[:=]|</|<-"
-
 _FINDING_TYPE = "kind string, start int, end int, secret_start int, score double, target string"
 _FINDING_FIELDS = [pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.float64(), pa.string()]
 
@@ -62,7 +59,7 @@ def _scan(texts: pa.Array, min_score: float) -> list[list[Finding]]:
         for row, text in _texts_with(texts, pattern):
             matches = (m for m in re.finditer(pattern, text, re.ASCII) if len(m[1]) >= least)
             found[row] += (Finding(kind, *match.span(), match.start(1)) for match in matches)
-    for row, text in _texts_with(texts, _OPERATOR):
+    for row, text in _texts_with(texts, ASSIGNMENT_HINT):
         for start, end, score, target in sensitive_literals(text, min_score):
             found[row].append(Finding(LEXED_KIND, start, end, start, score, target))
     return [sorted(findings, key=lambda finding: finding.start) for findings in found]
