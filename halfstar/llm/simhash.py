@@ -156,11 +156,12 @@ def drop_near_duplicates(
     """
     stays = F.expr("document = leader").alias("stays")
     counted = _grouped(docs, shingle_words, radius).groupBy("document", stays).count()
-    exceptions = materialize(counted.where("NOT stays OR count > 1").drop("count"))
+    exceptions = materialize(counted.where("NOT stays OR count > 1"))
     rows = docs.select(document_key("text").alias("document"), F.struct("*").alias("row"))
-    # Exceptions grow with the corpus, but a task's share is far smaller than its share of texts.
-    kept = rows.join(exceptions.hint("shuffle_hash"), "document", "left_anti")
-    if not (repeated := exceptions.where("stays")).isEmpty():
-        copies = attach_lookups(rows, {"document": repeated}, "left_semi")
-        kept = kept.union(copies.dropDuplicates(["document"]))
-    return kept.select("row.*")
+    if exceptions.where("count > 1").isEmpty():
+        # No key is hot, and a task's share of exceptions is far smaller than its share of texts.
+        return rows.join(exceptions.hint("shuffle_hash"), "document", "left_anti").select("row.*")
+    # The copies of a repeated row are spread over tasks, each of which passes on only one.
+    single = attach_lookups(rows, {"document": exceptions}, "left_anti")
+    copies = attach_lookups(rows, {"document": exceptions.where("stays")}, "left_semi")
+    return single.union(copies.dropDuplicates(["document"])).select("row.*")

@@ -10,9 +10,10 @@ from halfstar.llm.simhash import (
     link_fingerprints,
     simhash_groups,
 )
+from halfstar.operators.joins import SALT
 from tests.llm import brute_force
 from tests.llm.made_up_corpus import corpus_table, odd_documents, prose
-from tests.support import in_order, rows_of
+from tests.support import final_plan, in_order, rows_of
 
 
 def signed(value: int) -> int:
@@ -69,3 +70,13 @@ def test_one_row_of_each_group_stays(spark, rows, fingerprints):
     places = [rows.index(row) for row in kept]
     assert sorted(min(groups[at]) for at in places) == sorted(set(map(min, groups.values())))
     assert all(rows[at][0] == least[at] for at in places)
+
+
+def test_rows_that_fill_a_third_of_the_table_are_spread(large_scale_spark):
+    distinct = [(n, prose(n, 30), "en", "src0", 0) for n in range(300)]
+    later_copy = (900, *distinct[1][1:])
+    rows = distinct + [distinct[0], later_copy] * 300
+    kept = drop_near_duplicates(corpus_table(large_scale_spark, "documents", rows))
+    assert rows_of(kept) == distinct
+    joins = [line for line in final_plan(kept).splitlines() if "LeftAnti" in line]
+    assert joins and all(SALT in join for join in joins)
