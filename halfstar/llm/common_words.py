@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.tables import whole_text
 from halfstar.llm.tasks import Batches, map_batches, materialize_and_release, text_blocks
+from halfstar.llm.text_measures import is_symbol_word
 from halfstar.operators.joins import attach_lookups
 from halfstar.operators.ranking import first_per_group
 from halfstar.sources.scratch import materialize, release
@@ -34,8 +35,8 @@ def _count_blocks(batches: Batches, shortlist: int | None) -> Batches:
         words, langs = split.flatten().dictionary_encode(), block["lang"].dictionary_encode()
         n_words, n_langs = len(words.dictionary), len(langs.dictionary)
         owners = langs.indices.take(pc.list_parent_indices(split)).to_numpy().astype(np.int64)
-        codes, blank = words.indices.to_numpy(), words.dictionary.index("").as_py()
-        pairs, n = np.unique((owners * n_words + codes)[codes != blank], return_counts=True)
+        codes, is_counted = words.indices.to_numpy(), ~is_symbol_word(words.dictionary)
+        pairs, n = np.unique((owners * n_words + codes)[is_counted[codes]], return_counts=True)
 
         order = np.lexsort([-n, pairs // n_words])
         (lang, word), n = np.divmod(pairs[order], n_words), n[order]
@@ -76,8 +77,8 @@ def _unproven(counts: DataFrame, leaders: DataFrame) -> DataFrame:
 def common_words(docs: DataFrame, size: int, shortlist_factor: int = SHORTLIST_FACTOR) -> DataFrame:
     """Per `lang`, its `size` most frequent words as `vocabulary`, sorted and joined by spaces.
 
-    All words of all rows count, A-Z as lower case, and of equally frequent ones the least come
-    first. A null language, and one that has only null or blank texts, gets no row.
+    All words with a letter or digit count, in all rows, A-Z as lower case. Of equally frequent ones
+    the least come first. A null language, and one that has no such word, gets no row.
     """
     texts = docs.where(F.isnotnull("lang")).select("lang", whole_text().alias("text"))
     counts = materialize_and_release(_counts(texts, size * shortlist_factor))

@@ -1,10 +1,11 @@
 """Quality rules: plain counts, and how far a document's distributions lie from its language's.
 
 Each document gets two histograms, of its character classes and of its language's most common
-words. A language's reference is the sum of those histograms over its distinct texts that pass the
-plain rules. Tables of numbers, symbol noise, shouting and keyword lists lie far from it by
-Jensen-Shannon distance, and so does text in another language. Texts are scanned twice and never
-shuffled; all statistics are Spark aggregates over every document.
+words, with a fixed bin for words of symbols alone. A language's common words and its reference, the
+sum of those histograms, both come from its distinct texts that pass the plain rules. Tables of
+numbers, symbol noise, menus, shouting and keyword lists lie far from it by Jensen-Shannon distance,
+and so does text in another language. Texts are scanned twice, and shuffled to merge their copies
+before words are counted; all statistics are Spark aggregates over every document.
 """
 
 import math
@@ -17,7 +18,14 @@ from pyspark.sql import functions as F
 from halfstar.llm.common_words import common_words
 from halfstar.llm.tables import whole_text
 from halfstar.llm.tasks import text_function
-from halfstar.llm.text_measures import CHARACTER_CLASSES, COUNTS, HISTOGRAMS, measure_texts
+from halfstar.llm.text_measures import (
+    CHARACTER_CLASSES,
+    COUNTS,
+    HISTOGRAMS,
+    SYMBOL_WORDS,
+    measure_repeats,
+    measure_texts,
+)
 from halfstar.operators.joins import attach_lookups
 from halfstar.sources.scratch import materialize
 
@@ -47,11 +55,33 @@ class QualityRules:
     noise_allowance: float = 2.0
 
 
+def _fails_plain_rules(measures: Column, rules: QualityRules) -> Column:
+    repetitive = 100 * measures.n_repeat_words > rules.max_repeat_percent * measures.n_words
+    return (measures.n_words < rules.min_words) | repetitive
+
+
+def _vocabularies(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per `lang`, the `vocabulary` of its distinct texts that pass the plain rules."""
+    of_block = partial(measure_repeats, repeat_window=rules.repeat_window)
+    measure = text_function(docs.sparkSession, of_block, "n_words bigint, n_repeat_words bigint")
+    texts = docs.where(F.isnotnull("lang")).select("lang", "text")
+    passing = texts.where(~_fails_plain_rules(measure(whole_text()), rules))
+    return common_words(passing.distinct(), rules.vocabulary_size)
+
+
+def _word_bins(measures: Column) -> Column:
+    """The counts of each common word, then of the words of symbols alone, then of all others."""
+    words, symbols = measures.words, measures[SYMBOL_WORDS]
+    common = F.slice(words, 1, F.size(words) - 1)
+    return F.concat(common, F.array(symbols, F.element_at(words, -1) - symbols))
+
+
 def _profiles(
     docs: DataFrame, carried: str, vocabularies: DataFrame, rules: QualityRules
 ) -> DataFrame:
     """Each row's counts, histograms and `base_failed`, stored with `carried` columns as `row`."""
     fields = [f"{name} bigint" for name in COUNTS] + [f"{n} array<bigint>" for n in HISTOGRAMS]
+    fields.append(f"{SYMBOL_WORDS} bigint")
     of_block = partial(measure_texts, repeat_window=rules.repeat_window)
     measure = text_function(docs.sparkSession, of_block, ", ".join(fields))
     rows = docs.select(F.struct(carried).alias("row"), "text", "lang")
@@ -61,10 +91,15 @@ def _profiles(
         F.xxhash64("text").alias("content"),
         measure(whole_text(), "vocabulary").alias("measures"),
     )
-    measured = measured.select("row", "lang", "content", "measures.*")
-    n_words = F.col("n_words")
-    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
-    return materialize(measured.withColumn("base_failed", (n_words < rules.min_words) | repetitive))
+    profiles = measured.select(
+        "row",
+        "lang",
+        "content",
+        *[f"measures.{name}" for name in (*COUNTS, "classes")],
+        _word_bins(F.col("measures")).alias("words"),
+        _fails_plain_rules(F.col("measures"), rules).alias("base_failed"),
+    )
+    return materialize(profiles)
 
 
 def _bin_sums(histogram: str, n_bins: int) -> Column:
@@ -78,7 +113,7 @@ def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     references = texts.distinct().groupBy("lang").agg(
         F.count("*").alias("n_texts"),
         _bin_sums("classes", len(CHARACTER_CLASSES)).alias("usual_classes"),
-        _bin_sums("words", rules.vocabulary_size + 1).alias("usual_words"),
+        _bin_sums("words", rules.vocabulary_size + 2).alias("usual_words"),
     )
     return materialize(references)
 
@@ -113,7 +148,7 @@ def _is_too_far(distance: str, histogram: str, limit: float, allowance: float) -
 def _verdicts(
     docs: DataFrame, carried: str, rules: QualityRules, trusted: DataFrame | None
 ) -> DataFrame:
-    vocabularies = common_words(docs if trusted is None else trusted, rules.vocabulary_size)
+    vocabularies = _vocabularies(docs if trusted is None else trusted, rules)
     profiles = _profiles(docs, carried, vocabularies, rules)
     examples = profiles if trusted is None else _profiles(trusted, "lang", vocabularies, rules)
     references = _references(examples, rules)

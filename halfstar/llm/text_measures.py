@@ -35,6 +35,7 @@ _CLASS_OF_CATEGORY = {
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 HISTOGRAMS = ("classes", "words")
+SYMBOL_WORDS = "n_symbol_words"
 
 _ODD_MULTIPLIER = np.int64(0x2545F4914F6CDD1D)
 
@@ -72,6 +73,11 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return split.flatten().filter(is_word), rows, np.searchsorted(rows, np.arange(len(texts) + 1))
 
 
+def is_symbol_word(words: pa.Array) -> np.ndarray:
+    """For each word, whether it has neither a letter nor a digit of any script."""
+    return ~pc.match_substring_regex(words, r"[\p{L}\p{N}]").to_numpy(zero_copy_only=False)
+
+
 def _is_in_repeat(codes: np.ndarray, rows: np.ndarray, width: int) -> np.ndarray:
     """For each word, whether it lies in a window that its own text has twice.
 
@@ -111,8 +117,19 @@ def _word_histograms(
     return pa.ListArray.from_arrays(bounds, np.insert(common, offsets[1:], others))
 
 
+def measure_repeats(texts: pa.Array, repeat_window: int) -> pa.Array:
+    """A struct of just `n_words` and `n_repeat_words` per text."""
+    words, rows, offsets = _split_words(texts)
+    is_repeated = _is_in_repeat(words.dictionary_encode().indices.to_numpy(), rows, repeat_window)
+    measures = np.diff(offsets), count_between(is_repeated, offsets)
+    return pa.StructArray.from_arrays(measures, ("n_words", "n_repeat_words"))
+
+
 def measure_texts(texts: pa.Array, vocabularies: pa.Array, repeat_window: int) -> pa.Array:
-    """A struct of `COUNTS` and `HISTOGRAMS` per text. A vocabulary is words joined by spaces."""
+    """A struct of `COUNTS`, `HISTOGRAMS` and `SYMBOL_WORDS` per text.
+
+    A vocabulary is words joined by spaces.
+    """
     words, rows, offsets = _split_words(texts)
     coded = words.dictionary_encode()
     data, byte_offsets = byte_buffer(texts)
@@ -124,5 +141,6 @@ def measure_texts(texts: pa.Array, vocabularies: pa.Array, repeat_window: int) -
         count_between(_is_in_repeat(coded.indices.to_numpy(), rows, repeat_window), offsets),
         _class_histograms(texts),
         _word_histograms(coded, rows, vocabularies),
+        count_between(is_symbol_word(coded.dictionary)[coded.indices.to_numpy()], offsets),
     )
-    return pa.StructArray.from_arrays(measures, COUNTS + HISTOGRAMS)
+    return pa.StructArray.from_arrays(measures, (*COUNTS, *HISTOGRAMS, SYMBOL_WORDS))

@@ -55,3 +55,8 @@ def test_ties_nulls_and_blank_texts(spark, factor):
     rows = [("en", " D c\tB a É "), ("en", None), ("en", "d"), (None, "x"), ("de", " "), ("", "y")]
     found = common_words(spark.createDataFrame(rows * 2, SCHEMA), 2, factor)
     assert dict(found.collect()) == counted_by_hand(rows, 2) == {"en": "a d", "": "y"}
+
+
+def test_words_of_symbols_alone_are_never_common(spark):
+    rows = [("en", "| | | » » a| 7"), ("de", "| --")]
+    assert dict(common_words(one_block_per_row(spark, rows), 2).collect()) == {"en": "7 a|"}

@@ -23,6 +23,8 @@ JUNK = [
     " ".join(str(n * 7919) for n in range(300)),
     prose(102, 300, "de"),
 ]
+# A made-up navigation menu, which only its separators tell from prose.
+MENU = prose(103, 40).replace(" ", " | ")
 
 
 def plain_counts(text: str | None) -> tuple:
@@ -95,6 +97,35 @@ def test_junk_goes_even_if_its_copies_outnumber_the_prose(spark):
     assert rows_of(kept) == in_order(clean + clean[:1] + unjudged)
 
 
+def verdicts_beside(spark, others: list[str]) -> list:
+    """The verdicts of the menu and of 59 prose texts, in a table that also holds `others`."""
+    rows = documents([MENU, *map(prose, range(59)), *others])
+    judged = judge_quality(corpus_table(spark, "documents", rows))
+    return judged.where("doc_id < 60").orderBy("doc_id").collect()
+
+
+def test_copying_a_long_document_to_a_third_of_the_rows_changes_no_other_verdict(spark):
+    once, copied = (verdicts_beside(spark, [prose(104, 5000)] * n) for n in (1, 30))
+    assert [row.doc_id for row in copied if not row.kept] == [0]
+    assert copied == once
+
+
+def test_texts_that_fail_the_plain_rules_change_no_other_verdict(spark):
+    spam = [f"spam{n} " * 500 for n in range(40)]  # Made up for the test.
+    assert verdicts_beside(spark, spam) == verdicts_beside(spark, [])
+
+
+def test_a_menu_goes_even_if_its_separator_is_rare(spark):
+    verdicts = verdicts_beside(spark, [f"{prose(104, 5000)} {n}" for n in range(30)])
+    assert [row.doc_id for row in verdicts if not row.kept] == [0]
+
+
+def test_words_of_symbols_alone_are_counted_in_any_script():
+    texts = pa.array(["a | b » -- 😀", "é 漢字 ٣ 7 a| (b)", ""])
+    found = measure_texts(texts, pa.nulls(3, pa.string()), 5)
+    assert found.field("n_symbol_words").to_pylist() == [4, 0, 0]
+
+
 def test_trusted_documents_can_be_the_reference(spark):
     trusted = corpus_table(spark, "documents", documents(map(prose, range(20))))
     texts = [prose(99, 300), *(prose(seed, 300, "de") for seed in range(30))]
