@@ -41,6 +41,10 @@ class QualityRules:
     words, and a language has a reference only from `min_reference_texts` texts. Short texts stray
     further by chance, so `noise_allowance` times the divergence that is expected of a random sample
     of their size is added to the limits.
+
+    That allowance grows with the number of bins, so the word limit is also applied to just three:
+    common words, words of symbols alone, and others. By default a text without common words thus
+    goes from 50 words on, provided that they make up a fifth or more of its language.
     """
 
     min_words: int = 10
@@ -145,6 +149,12 @@ def _is_too_far(distance: str, histogram: str, limit: float, allowance: float) -
     return F.coalesce(F.col(distance) ** 2 > limit**2 + allowance * noise, F.lit(False))
 
 
+def _word_kinds(words: Column) -> Column:
+    """A word histogram with all its common words in one bin."""
+    common = F.slice(words, 1, F.size(words) - 2)
+    return F.concat(F.array(_total(common)), F.slice(words, -2, 2))
+
+
 def _verdicts(
     docs: DataFrame, carried: str, rules: QualityRules, trusted: DataFrame | None
 ) -> DataFrame:
@@ -168,13 +178,21 @@ def _verdicts(
             jensen_shannon_distance(F.col("words"), F.col("usual_words")),
         ),
     }
+    kinds = _word_kinds(F.col("words"))
+    kind_distance = F.when(
+        F.col("n_words") >= rules.min_common_words,
+        jensen_shannon_distance(kinds, _word_kinds(F.col("usual_words"))),
+    )
     class_allowance = rules.noise_allowance * CHARACTERS_PER_DRAW
     rejected = (
         F.col("base_failed")
         | _is_too_far("class_distance", "classes", rules.max_class_distance, class_allowance)
         | _is_too_far("word_distance", "words", rules.max_word_distance, rules.noise_allowance)
+        | _is_too_far("kind_distance", "kinds", rules.max_word_distance, rules.noise_allowance)
+    )
+    judged = attach_lookups(profiles, {"lang": own}).withColumns(
+        {**distances, "kinds": kinds, "kind_distance": kind_distance}
     )
-    judged = attach_lookups(profiles, {"lang": own}).withColumns(distances)
     return judged.select("row", *COUNTS, "base_failed", (~rejected).alias("kept"), *distances)
 
 

@@ -126,6 +126,19 @@ def test_words_of_symbols_alone_are_counted_in_any_script():
     assert found.field("n_symbol_words").to_pylist() == [4, 0, 0]
 
 
+def test_keyword_lists_and_other_languages_go_from_fifty_words_on(spark):
+    def junk(n_words: int) -> list[str]:
+        # Made up for the test: German labelled as English, and prose without its common words.
+        keywords = [word for word in prose(n_words, 500).split() if len(word) > 4]
+        return [prose(n_words, n_words, "de"), " ".join(keywords[:n_words])]
+
+    clean = [prose(seed, 400 if seed < 40 else 50) for seed in range(90)]
+    staying = clean + junk(49)
+    rows = documents(staying + junk(50) + junk(70) + junk(150))
+    kept = drop_low_quality(corpus_table(spark, "documents", rows))
+    assert rows_of(kept) == in_order(documents(staying))
+
+
 def test_trusted_documents_can_be_the_reference(spark):
     trusted = corpus_table(spark, "documents", documents(map(prose, range(20))))
     texts = [prose(99, 300), *(prose(seed, 300, "de") for seed in range(30))]
