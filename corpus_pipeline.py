@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.mixing import Mix, weights_in_turn
 from halfstar.llm.quality import drop_low_quality
-from halfstar.llm.queries import SOURCE_WEIGHTS, packing_manifest
+from halfstar.llm.queries import SOURCE_WEIGHTS, training_sequences
 from halfstar.llm.secret_scan import redact_secrets
 from halfstar.llm.simhash import drop_near_duplicates
 from halfstar.llm.tables import read_corpus
@@ -43,8 +43,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document, repeats included, its place in a sequence."""
-    return packing_manifest(docs)
+    """Pack the tokens of every document, repeats included, into sequences.
+
+    A row is a piece with its `ids`. The rows of a sequence follow each other in order of `offset`.
+    """
+    return training_sequences(docs)
 
 
 STAGES = [

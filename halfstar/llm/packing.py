@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.packing_plan import Plan, plan_packing
+from halfstar.llm.tables import document_key
 from halfstar.operators.ranking import number_rows
 from halfstar.sources.scratch import materialize
 
@@ -64,6 +65,20 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def pack_tokens(pieces: DataFrame, capacity: int) -> DataFrame:
+    """The rows of `pack_pieces` with their `ids`, each sequence in one run and in order of offset.
+
+    Pieces are placed without their ids and then computed again to fetch them, which spares two
+    scratch copies of all tokens. So `pieces` must give the same rows each time.
+    """
+    # With a struct as the key, Spark would shuffle the ids again between merging and joining them.
+    keyed = pieces.withColumn("_piece", document_key("piece", "ids").cast("string"))
+    ids = keyed.select("_piece", "ids").dropDuplicates(["_piece"])
+    packed = pack_pieces(keyed.drop("ids"), capacity).join(ids.hint("merge"), "_piece")
+    by_sequence = packed.drop("_piece").repartition("sequence_id")
+    return by_sequence.sortWithinPartitions("sequence_id", "offset")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Per `sequence_id`: its `ids` end to end, and the `doc_ids` and `offsets` of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.llm import warc
 from halfstar.llm.embedding_dedup import embedding_groups
 from halfstar.llm.mixing import Mix, weights_in_turn
-from halfstar.llm.packing import pack_pieces
+from halfstar.llm.packing import pack_pieces, pack_tokens
 from halfstar.llm.quality import judge_quality
 from halfstar.llm.secret_scan import PATTERNS, find_secrets
 from halfstar.llm.simhash import simhash_groups
@@ -138,6 +138,12 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The rows of `packing_manifest` with their token `ids`, laid out sequence by sequence."""
+    pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS)
+    return pack_tokens(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into as few sequences of 2048 tokens as possible."""
     return packing_manifest(read_corpus(spark, data_dir, "documents"))

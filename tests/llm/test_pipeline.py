@@ -2,13 +2,17 @@
 
 import re
 from collections import Counter
+from itertools import accumulate, groupby
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from halfstar.llm.queries import quality_verdicts
+from halfstar.llm.queries import PACKING_TOKENIZER, quality_verdicts, tokenizer_file
 from tests.llm import brute_force
+from tests.llm.made_up_corpus import corpus_table, odd_documents
 from tests.support import sample_data
 
 
@@ -54,3 +58,21 @@ def test_every_copy_is_packed(stages):
     first_pieces = [row["doc_id"] for row in stages[5] if row["piece"] == 0]
     assert first_pieces == [row["doc_id"] for row in stages[4]]
     assert len({(row["sequence_id"], row["offset"]) for row in stages[5]}) == len(stages[5])
+
+
+def test_the_last_stage_writes_every_token_in_whole_sequences(large_scale_spark, tmp_path):
+    docs = corpus_table(large_scale_spark, "documents", odd_documents())
+    corpus_pipeline.pack(large_scale_spark, docs, "").write.parquet(f"{tmp_path}/packed")
+    rows = pq.read_table(tmp_path / "packed").to_pylist()
+
+    tokenizer, expected = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)), Counter()
+    for doc_id, text, *_ in odd_documents():
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        expected.update((doc_id, n, ids[n : n + 2048].tobytes()) for n in range(0, len(ids), 2048))
+    assert Counter((row["doc_id"], row["start"], row["ids"]) for row in rows) == expected
+
+    sequences = [list(run) for _, run in groupby(rows, lambda row: row["sequence_id"])]
+    assert sorted(pieces[0]["sequence_id"] for pieces in sequences) == list(range(len(sequences)))
+    for pieces in sequences:
+        *offsets, total = accumulate((len(piece["ids"]) // 4 for piece in pieces), initial=0)
+        assert [piece["offset"] for piece in pieces] == offsets and total <= 2048
