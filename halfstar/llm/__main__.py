@@ -15,6 +15,9 @@ QUERIES = (
     queries.embedding_near_duplicates,
     queries.repeated_passages,
     queries.secret_spans,
+    queries.spelling_variants,
+    queries.repaired_conversations,
+    queries.document_languages,
     queries.token_counts,
     queries.source_mix,
     queries.packed_sequences,

@@ -4,6 +4,14 @@ import numpy as np
 import pyarrow as pa
 
 
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Signed 64-bit hashes of such numbers, by the final steps of SplitMix64."""
+    mixed = values.astype(np.uint64)
+    mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
+    return (mixed ^ mixed >> 31).view(np.int64)
+
+
 def starts_run(*columns: np.ndarray) -> np.ndarray:
     """For each row, whether it is the first or differs from the row before in any column."""
     differs = np.zeros(len(columns[0]), bool)
@@ -47,6 +55,11 @@ def byte_buffer(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def code_points(strings: pa.Array) -> np.ndarray:
+    """The code points of all strings end to end."""
+    return np.frombuffer(str(byte_buffer(strings)[0], "utf-8").encode("utf-32-le"), np.uint32)
+
+
 def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """The bytes between each offset and the next, without a copy."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]

@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm import warc
+from halfstar.llm.conversations import Repair
 from halfstar.llm.embedding_dedup import embedding_groups
+from halfstar.llm.language_id import LanguageModel
 from halfstar.llm.mixing import Mix, weights_in_turn
 from halfstar.llm.packing import pack_pieces, pack_tokens
 from halfstar.llm.quality import judge_quality
 from halfstar.llm.secret_scan import PATTERNS, find_secrets
 from halfstar.llm.simhash import simhash_groups
+from halfstar.llm.spelling import VariantRules, group_variants, letter_runs
 from halfstar.llm.suffix_dedup import remove_repeats
 from halfstar.llm.tables import read_corpus
 from halfstar.llm.token_counts import count_tokens
@@ -132,6 +135,26 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the words of all documents under the much more frequent ones that are an edit away."""
+    rules = VariantRules()
+    docs = read_corpus(spark, data_dir, "documents")
+    return group_variants(letter_runs(docs, rules.min_length), rules)
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the turns of all conversations after the cheapest edits that make them alternate."""
+    return Repair.of(read_corpus(spark, data_dir, "conversations")).turns()
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and identify those of all."""
+    docs = read_corpus(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = LanguageModel.fit(docs.where(~held_out))
+    return model.identify(docs.select("doc_id", held_out.alias("held_out"), "text")).drop("text")
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
     pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS)

@@ -1,5 +1,7 @@
 """The Parquet tables of a text corpus, and what all operators agree on about their texts."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from halfstar.operators.sizing import use_all_cores
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table "documents", "pages" or "embeddings" of a folder, with all its columns."""
+    """A table of a folder, such as "documents" or "pages", with all its columns."""
     return use_all_cores(spark.read.parquet(f"{data_dir}/{name}.parquet"))
 
 
@@ -16,6 +18,12 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with only A-Z in lower case. For pure ASCII the much faster `lower` does that."""
+    translated = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
+
+
 def document_key(*columns: str) -> Column:
     """Tells documents apart even if `doc_id` is null or repeated: the id and a hash of `columns`.
 

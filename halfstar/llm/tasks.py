@@ -1,10 +1,13 @@
 """Running Arrow and NumPy code inside Spark tasks, on inputs of bounded size."""
 
 import io
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from threading import Lock
 from uuid import uuid4
 from zipfile import ZipFile
 
@@ -14,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from halfstar.llm.arrays import run_starts
 from halfstar.sources.files import Folder
@@ -26,6 +31,11 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 
 Batches = Iterable[pa.RecordBatch]
 
+# Per session: how many running jobs want shuffle cleanup, and the setting from before the first.
+_cleanup_lock = Lock()
+_cleanup_jobs: Counter[SparkSession] = Counter()
+_cleanup_before: dict[SparkSession, str] = {}
+
 
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
@@ -72,28 +82,44 @@ def map_groups(
     return groups.applyInArrow(lambda table: function(table), schema)
 
 
-def text_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Slices of whole rows, each with `BLOCK_BYTES` of the column `text` plus one row at most."""
+def text_blocks(batches: Batches, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of whole rows, each with `block_bytes` of the column `text` plus one row at most."""
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).to_numpy()
-        starts = run_starts((np.cumsum(lengths) - lengths) // BLOCK_BYTES)
+        starts = run_starts((np.cumsum(lengths) - lengths) // block_bytes)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
 
 
 def text_function(
-    spark: SparkSession, function: Callable[..., pa.Array], result_type: str
+    spark: SparkSession,
+    function: Callable[..., pa.Array],
+    result_type: str,
+    block_bytes: int = BLOCK_BYTES,
 ) -> Callable[..., Column]:
     """A column function that calls `function` on blocks of rows. Its first argument is the text."""
 
     def by_blocks(texts: pa.Array, *others: pa.Array) -> pa.Array:
         batch = pa.record_batch([texts, *others], ["text", *map(str, range(len(others)))])
-        return pa.concat_arrays([function(*block.columns) for block in text_blocks([batch])])
+        blocks = text_blocks([batch], block_bytes)
+        return pa.concat_arrays([function(*block.columns) for block in blocks])
 
     ship_library(spark)
     return F.arrow_udf(by_blocks, result_type)
 
 
+def row_function(
+    spark: SparkSession, function: Callable[..., object], result_type: str
+) -> Callable[..., Column]:
+    """A column function for a search that cannot be vectorised. Rows still travel in batches."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    def by_rows(*columns: pa.Array) -> pa.Array:
+        return pa.array(map(function, *(column.to_pylist() for column in columns)), arrow_type)
+
+    return text_function(spark, by_rows, result_type, BLOCK_BYTES // 16)
+
+
 def whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Batches that are sorted by non-null integer keys, cut anew so that no group is split."""
     pending = []
@@ -106,12 +132,27 @@ def whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[pa.RecordBat
     yield from pending
 
 
-def materialize_and_release(rows: DataFrame) -> DataFrame:
-    """`materialize`, after which Spark frees the job's shuffle files at once and not eventually."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+@contextmanager
+def shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each job's shuffle files at once and not eventually.
+
+    The setting belongs to the whole session, so it is restored by the last such block to end.
+    """
+    with _cleanup_lock:
+        _cleanup_before.setdefault(spark, spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        _cleanup_jobs[spark] += 1
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
+        with _cleanup_lock:
+            _cleanup_jobs[spark] -= 1
+            if not _cleanup_jobs[spark]:
+                del _cleanup_jobs[spark]
+                spark.conf.set(SHUFFLE_CLEANUP_SETTING, _cleanup_before.pop(spark))
+
+
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """`materialize` with `shuffle_cleanup`."""
+    with shuffle_cleanup(rows.sparkSession):
+        return materialize(rows)

@@ -1,9 +1,12 @@
 """Slow and plain versions of the corpus operators, to hold the real ones to."""
 
+import hashlib
 import re
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable, Sequence
-from itertools import combinations
+from itertools import combinations, pairwise, product
+from os.path import commonprefix
+from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
 
@@ -62,3 +65,102 @@ def without_repeats(texts: Sequence[str | None], width: int) -> list[tuple[list[
         spans = [run.span() for run in re.finditer(b"\1+", removed)]
         results.append((spans, bytes(byte for byte, gone in zip(data, removed) if not gone)))
     return results
+
+
+def letter_runs(text: str | None) -> list[str]:
+    return re.findall("[a-zÀ-ÿ]+", (text or "").encode().lower().decode())
+
+
+def is_one_edit(a: str, b: str) -> bool:
+    if a == b or abs(len(a) - len(b)) > 1:
+        return False
+    at = len(commonprefix([a, b]))
+    return a[at + 1 :] in (b[at:], b[at + 1 :]) or a[at:] == b[at + 1 :]
+
+
+def variants(uses: Iterable[str], min_count: int = 5, ratio: int = 5) -> list[tuple]:
+    """Per word: itself, its form, its root, its count, its near words and its form's count."""
+    counts = {word: n for word, n in Counter(uses).items() if len(word) >= 6 and n >= min_count}
+    near = {word: [] for word in counts}
+    for a, b in combinations(counts, 2):
+        if (a[:2] == b[:2] or a[-2:] == b[-2:]) and is_one_edit(a, b):
+            near[a].append(b)
+            near[b].append(a)
+
+    def form(word: str) -> str | None:
+        best = min(near[word], key=lambda other: (-counts[other], other), default=None)
+        return best if best and counts[best] >= ratio * counts[word] else None
+
+    def root(word: str) -> str:
+        return root(form(word)) if form(word) else word
+
+    return [(w, form(w), root(w), n, len(near[w]), counts.get(form(w))) for w, n in counts.items()]
+
+
+def _edits_of(initial: str, fault: str, rerole: int, delete: int, truncated: int) -> list[tuple]:
+    """Each way to treat a turn: the cost, the edit's initial and the role initial that is left."""
+    extra = truncated * (fault == "t")
+    staying = [(extra, "K", initial), (extra + rerole, "R", "u"), (extra + rerole, "R", "a")]
+    return [(delete, "D", "")] + staying * (fault not in "bd")
+
+
+def best_of_all_audits(turns: Sequence[tuple[str, str]]) -> tuple[int, str]:
+    """The least (cost, audit) for a few turns, each given by its role initial and its fault."""
+    inserts = [(3 * len(roles), "I" * len(roles), roles) for roles in ("", "u", "a", "ua", "au")]
+    tried = inserts
+    for turn in turns:
+        longer = product(tried, _edits_of(*turn, 3, 4, 3), inserts)
+        tried = [tuple(a + b + c for a, b, c in zip(*parts)) for parts in longer]
+        tried = [way for way in tried if re.fullmatch("s?(ua)*u?", way[2])]
+    return min(way[:2] for way in tried if re.fullmatch("(s?(ua)+)?", way[2]))
+
+
+def best_audit(turns, rerole=3, delete=4, insert=3, truncated=3) -> tuple[int, str]:
+    """The same for any number of turns, keeping the best prefix per last role."""
+    maybe_insert = [(0, "", ""), (insert, "I", "u"), (insert, "I", "a")]
+
+    def extend(ways: list[tuple], edits: list[tuple]) -> list[tuple]:
+        return [
+            (cost + more, audit + edit, role or last)
+            for (cost, audit, last), (more, edit, role) in product(ways, edits)
+            if not role or last + role in ("s", "u", "su", "ua", "au")
+        ]
+
+    ways = [(0, "", "")]
+    for turn in turns:
+        ways = extend(extend(ways, maybe_insert), maybe_insert)
+        ways = extend(ways, _edits_of(*turn, rerole, delete, truncated))
+        ways = list({way[2]: way for way in sorted(ways, reverse=True)}.values())
+    ways = extend(extend(ways, maybe_insert), maybe_insert)
+    return min(way[:2] for way in ways if way[2] in ("", "a"))
+
+
+class Repaired(NamedTuple):
+    report: tuple
+    turns: list[tuple]
+    sha256: str
+
+
+def repair(given: Iterable[Sequence]) -> Repaired:
+    """One conversation's rows of (turn, role, text), judged and repaired."""
+    rows = [(turn, role or "", text or "") for turn, role, text in given]
+    rows.sort(key=lambda row: (row[0] is not None, *row))
+    faults, seen = "", set()
+    for _, role, text in rows:
+        last = "".join(words_of(text))[-1:]
+        faults += "b" if not last else "d" if (role, text) in seen else ".t"[last not in ".!?"]
+        seen.add((role, text))
+    initials = [role[:1] or "?" for _, role, _ in rows]
+    cost, audit = best_audit(list(zip(initials, faults)))
+
+    turns, waiting = [], iter(rows)
+    for edit in audit:
+        turn, role, text = (None, None, "") if edit == "I" else next(waiting)
+        fitting = "assistant" if turns and turns[-1][0][0] == "u" else "user"
+        turns += [(role if edit == "K" else fitting, text, turn)] * (edit != "D")
+    numbers = {row[0] for row in rows} - {None}
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum(a + b not in ("su", "ua", "au") for a, b in pairwise(initials))
+    report = gaps if gaps < 2**63 else None, *map(faults.count, "bdt"), illegal, cost, audit
+    transcript = "\n".join(f"{role}:{text}" for role, text, _ in turns)
+    return Repaired(report, turns, hashlib.sha256(transcript.encode()).hexdigest())

@@ -1,4 +1,4 @@
-"""Small corpus tables. All texts, pages and credentials here are made up for the tests."""
+"""Small corpus tables. All texts, pages, chat turns and credentials here are made up for the tests."""
 
 import random
 from collections.abc import Iterable, Sequence
@@ -22,6 +22,9 @@ ARROW_SCHEMAS = {
     "embeddings": pa.schema(
         {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}
     ),
+    "conversations": pa.schema(
+        {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
+    ),
 }
 
 COMMON_WORDS = {
@@ -110,6 +113,29 @@ def odd_embeddings() -> list[tuple]:
     ]
 
 
+def odd_conversations() -> list[tuple]:
+    """Random turns with nulls, ties and repeats. Conversation 0 has over a third of the rows."""
+    chance = random.Random(0)
+    roles = ["user", "assistant"] * 4 + ["system", "tool", "User", "agent", "", None]
+    texts = [None, "", " \t\x0b", "\u00a0", "Cut off", "Fine.\x85", "Yes!\r\n", "😀?", "a:b\nc."]
+
+    def row(n: int) -> tuple:
+        conv_id = chance.choice([0] * 30 + [None, -(2**63), *range(1, 50)])
+        turn = chance.choice([None, *range(-2, 90 if conv_id == 0 else 9)])
+        return conv_id, turn, chance.choice(roles), chance.choice(texts + [f"Turn {n}."] * 9)
+
+    rows = list(map(row, range(500)))
+    late_system = [(60, n, "system", "" if n != 7 else "Be brief.") for n in range(14)]
+    return [
+        *rows,
+        *rows[:9],
+        *late_system,
+        *[(60, 14, "user", "Why?"), (60, 15, "assistant", prose(0, 30_000))],
+        *[(61, n, "user", None) for n in range(8)],
+        *[(62, None, None, None), (63, -(2**63), "user", "Hi."), (63, 2**63 - 1, "user", "Hi?")],
+    ]
+
+
 def arrow_table(name: str, rows: Sequence[tuple]) -> pa.Table:
     schema = ARROW_SCHEMAS[name]
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)

@@ -6,7 +6,13 @@ import pytest
 
 import corpus_pipeline
 from halfstar.llm import queries
-from tests.llm.made_up_corpus import odd_documents, odd_embeddings, odd_pages, write_corpus
+from tests.llm.made_up_corpus import (
+    odd_conversations,
+    odd_documents,
+    odd_embeddings,
+    odd_pages,
+    write_corpus,
+)
 from tests.support import rows_of
 
 PIECES = "doc_id piece:int start length ids_crc32 sequence_id offset"
@@ -27,12 +33,16 @@ COLUMNS = {
     queries.repeated_passages: "doc_id n_bytes n_removed n_spans kept_sha256:string",
     queries.token_counts: "doc_id n_bytes n_tokens over_limit:boolean",
     queries.secret_spans: "doc_id n_assign n_access n_hex base_sha256:string spans:string",
+    queries.spelling_variants: "word:string form:string root:string n n_near form_n",
+    queries.repaired_conversations: "conv_id turn role:string text:string given_turn",
+    queries.document_languages: "doc_id held_out:boolean lang_pred:string score:double",
     queries.packed_sequences: PIECES,
     corpus_pipeline.run: PIECES,
 }
 WORKING_NAMES = (
     "row document node key count n content copies draw origin range place vocabulary secrets "
-    "payload ids data lead space list first_id leader weight _hash _salt _salts"
+    "payload ids data lead space list first_id leader weight _hash _salt _salts "
+    "conversation segment turns found languages"
 )
 CLASHING = [c.split(":")[0] for c in " ".join([*COLUMNS.values(), WORKING_NAMES, "a.b"]).split()]
 
@@ -41,6 +51,7 @@ CLASHING = [c.split(":")[0] for c in " ".join([*COLUMNS.values(), WORKING_NAMES,
 def results(spark, tmp_path_factory):
     """Per query and set of tables, the result's types and rows. The queries run side by side."""
     rows = {"documents": odd_documents(), "pages": odd_pages(), "embeddings": odd_embeddings()}
+    rows["conversations"] = odd_conversations()
     folders = {
         "empty": write_corpus(tmp_path_factory.mktemp("empty")),
         "plain": write_corpus(tmp_path_factory.mktemp("plain"), **rows),
