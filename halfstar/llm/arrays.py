@@ -41,6 +41,12 @@ def count_between(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(np.flatnonzero(flags), offsets))
 
 
+def lists_by_row(rows: np.ndarray, values: pa.Array | np.ndarray, n_rows: int) -> pa.ListArray:
+    """For each of `n_rows` rows its values, given the row of every value in ascending order."""
+    bounds = np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, values)
+
+
 def is_one_of(data: np.ndarray, listed: bytes) -> np.ndarray:
     """For each byte, whether it is among the listed ones."""
     table = bytes(byte in listed for byte in range(256))

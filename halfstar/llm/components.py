@@ -30,6 +30,23 @@ def spanning_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return nodes[linked], nodes[root[linked]]
 
 
+def merge_roots(
+    root: np.ndarray, rows: np.ndarray, columns: np.ndarray, linked: np.ndarray
+) -> np.ndarray:
+    """The root of every node after a matrix of further links, which need not be listed one by one.
+
+    Each round follows one link per row and per column that still leads to another root.
+    """
+    while (unmerged := linked & (root[rows, None] != root[columns])).any():
+        in_row, in_column = unmerged.any(axis=1), unmerged.any(axis=0)
+        a = np.append(rows[in_row], rows[unmerged.argmax(axis=0)[in_column]])
+        b = np.append(columns[unmerged.argmax(axis=1)[in_row]], columns[in_column])
+        merged, (members, roots) = np.arange(len(root)), spanning_forest(root[a], root[b])
+        merged[members] = roots
+        root = merged[root]
+    return root
+
+
 def _distinct_edges(rows: DataFrame, a: Column, b: Column, moved: Column) -> DataFrame:
     ends = F.greatest(a, b).alias("high"), F.least(a, b).alias("low")
     return rows.where(a != b).groupBy(*ends).agg(F.max(moved).alias("moved"))

@@ -1,8 +1,8 @@
 """Near-duplicate embeddings: candidates from a pivot-permutation index, verified by exact cosine.
 
 Equal vectors are merged into one node first. The inverted lists are compared in tiles of bounded
-size. A tile returns each node's number of links and a spanning forest, never the pairs themselves,
-so a huge group of near copies costs arithmetic spread over many tasks but few rows.
+size. A tile returns each node's number of links and a spanning forest, never the pairs themselves.
+The core of a crowd of near copies is known to link throughout, so it is only counted.
 """
 
 from functools import partial
@@ -12,16 +12,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.components import spanning_forest, with_component_ids
+from halfstar.llm.components import merge_roots, with_component_ids
 from halfstar.llm.pivot_index import (
+    CORE,
     IndexSettings,
-    choose_pivots,
     matrix_of,
     shared_counts,
+    strips,
     unit_rows,
-    with_permutations,
 )
-from halfstar.llm.tasks import map_groups
+from halfstar.llm.pivot_lists import build_postings, tile_postings
+from halfstar.llm.tasks import map_groups, materialize_and_release
 from halfstar.operators.joins import attach_lookups
 from halfstar.sources.scratch import materialize
 
@@ -50,55 +51,75 @@ def _space() -> Column:
     return F.struct("label", F.size("embedding").alias("length")).alias("space")
 
 
-def _tiles(indexed: DataFrame, tile_rows: int) -> DataFrame:
-    """The postings, each with its `block` of its list, once for every tile that has the block."""
-    posted = indexed.select("*", F.explode("lists").alias("key"))
-    postings = posted.withColumn("list", F.struct("space", "key"))
-    blocks = F.ceil(F.count("*") / tile_rows).alias("n_blocks")
-    long_lists = materialize(postings.groupBy("list").agg(blocks).where("n_blocks > 1"))
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
-    return attach_lookups(postings, {"list": long_lists}).select(
-        *("space", "key", "node", "copies", "embedding", "prefix", "lists"),
-        F.pmod("content.low", n_blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("other_block"),
-    )
+def distinct_vectors(embeddings: DataFrame) -> DataFrame:
+    """A stored, numbered `node` for every distinct label and comparable vector."""
+    counted = F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
+    distinct = embeddings.where(_is_comparable()).groupBy("label", "embedding").agg(*counted)
+    node = F.monotonically_increasing_id().alias("node")
+    nodes = distinct.select(node, _content(), _space(), "embedding", "first_id", "copies")
+    return materialize_and_release(nodes).withColumn("hash", F.col("content.low"))
 
 
 def _verified(
     left: np.ndarray, right: np.ndarray, candidates: np.ndarray, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers, on each side, of the candidate pairs of unit vectors that are linked."""
-    if candidates.mean() > _DENSE_SHARE:
-        return np.nonzero(candidates & (left @ right.T >= threshold))
-    a, b = np.nonzero(candidates)
-    close = np.einsum("ij,ij->i", left[a], right[b]) >= threshold
-    return a[close], b[close]
-
-
-def _link_in_tile(tile: pa.Table, threshold: float, min_shared: int) -> pa.Table:
-    """Per linked node `a`: the rows that it links to here, and `b`, the least node it reaches."""
+) -> np.ndarray:
+    """Which of the candidate pairs of unit vectors are linked."""
+    if np.count_nonzero(candidates) > _DENSE_SHARE * candidates.size:
+        return candidates & (left @ right.T >= threshold)
+    linked = np.zeros_like(candidates)
+    for pairs in strips(np.argwhere(candidates), left.shape[1]):
+        a, b = pairs.T
+        linked[a, b] = np.einsum("ij,ij->i", left[a], right[b]) >= threshold
+    return linked
+
+
+def _link_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """Per linked node `a`: the rows that it links to here, and `b`, the root that it reaches."""
     node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     block, other = tile["block"].to_numpy(), tile["other_block"].to_numpy()
     left, right = np.flatnonzero(block <= other), np.flatnonzero(block >= other)
-    a = b = np.zeros(0, np.int64)
-    if len(left) and len(right):
-        prefix, lists = matrix_of(tile["prefix"]), matrix_of(tile["lists"])
-        candidates = shared_counts(prefix[left], prefix[right]) >= min(min_shared, prefix.shape[1])
-        # A pair that meets in several lists is counted in the one with the least key.
-        earlier = np.where(lists < tile["key"][0].as_py(), lists, -1)
-        candidates &= shared_counts(earlier[left], earlier[right]) == 0
+    prefix, earlier = matrix_of(tile["prefix"]), matrix_of(tile["earlier"])
+    units = unit_rows(matrix_of(tile["embedding"]))
+    right_units, n_links, root = units[right], np.zeros_like(copies), np.arange(len(node))
+    for rows in strips(left, len(right)):
+        candidates = shared_counts(prefix[rows], prefix[right]) >= tile["min_shared"][0].as_py()
+        # A pair that meets in several lists is counted in the first of them.
+        candidates &= shared_counts(earlier[rows], earlier[right]) == 0
         if block[0] == other[0]:
-            candidates = np.triu(candidates, 1)
-        units = unit_rows(matrix_of(tile["embedding"]))
-        a, b = _verified(units[left], units[right], candidates, threshold)
-        a, b = left[a], right[b]
+            candidates &= rows[:, None] < right
+        linked = _verified(units[rows], right_units, candidates, threshold)
+        has_links = linked.any(axis=1)
+        rows, linked = rows[has_links], linked[has_links]
+        n_links[rows] += np.einsum("ij,j->i", linked, copies[right])
+        n_links[right] += np.einsum("ij,i->j", linked, copies[rows])
+        root = merge_roots(root, rows, right, linked)
+    return pa.table({"a": node, "b": node[root], "n_links": n_links}).filter(n_links > 0)
+
 
-    n_links = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
-    rank = np.argsort(node)
-    members, roots = spanning_forest(node[a], node[b])
-    root = node.copy()
-    root[rank[np.searchsorted(node, members, sorter=rank)]] = roots
-    return pa.table({"a": node, "b": root, "n_links": n_links.astype(np.int64)}).filter(n_links > 0)
+def _link_in_tiles(postings: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
+    pair = "block", "other_block"
+    tile = "list", F.least(*pair).alias("first"), F.greatest(*pair).alias("second")
+    link = partial(_link_in_tile, threshold=threshold)
+    tiles = tile_postings(postings, settings).groupBy(*tile)
+    return map_groups(tiles, link, "a bigint, b bigint, n_links bigint")
+
+
+def _link_in_cores(postings: DataFrame) -> DataFrame:
+    """The same columns for the pairs within cores, from counts alone.
+
+    A core has a few kinds of vectors, by their `earlier` lists. Two kinds that share such a list
+    are counted there.
+    """
+    kind = F.struct("list", "earlier").alias("kind")
+    cores = postings.where(F.col("zone") == CORE).select("node", "copies", kind)
+    counted = cores.groupBy("kind").agg(F.sum("copies").alias("n"), F.min("node").alias("b"))
+    kinds = materialize(counted).select("*", "kind.*")
+    met = kinds.select("kind", "list").join(kinds.drop("kind"), "list")
+    n_met = F.sum(F.when(~F.arrays_overlap("kind.earlier", "earlier"), F.col("n")))
+    totals = materialize(met.groupBy("kind").agg(n_met.alias("n"), F.min("b").alias("b")))
+    n_links = F.expr("n - if(size(kind.earlier) = 0, copies, 0)").alias("n_links")
+    linked = attach_lookups(cores, {"kind": totals}).select(F.col("node").alias("a"), "b", n_links)
+    return linked.where("n_links > 0")
 
 
 def embedding_groups(
@@ -112,27 +133,14 @@ def embedding_groups(
     zero or has a null or non-finite component, link with nothing. A null id is `kept` only if its
     group has no other. Other columns are ignored, and an empty table gives no rows.
     """
-    counted = F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
-    distinct = embeddings.where(_is_comparable()).groupBy("label", "embedding").agg(*counted)
-    node = F.monotonically_increasing_id().alias("node")
-    nodes = materialize(distinct.select(_content(), _space(), "embedding", "first_id", "copies"))
-
-    n = F.col("count").cast("double")
-    rows_per_label = nodes.groupBy("space").count().agg(F.sum(n * n) / F.sum(n)).first()[0]
-    pivots = choose_pivots(nodes, settings.n_pivots(rows_per_label or 0), threshold)
-    # Nodes are numbered on a file scan, whose rows a retried task sees in the same order.
-    indexed = materialize(with_permutations(nodes.select("*", node), pivots, settings))
-
-    pair = "block", "other_block"
-    tiles = _tiles(indexed, settings.tile_rows).groupBy(
-        "space", "key", F.least(*pair).alias("first"), F.greatest(*pair).alias("second")
-    )
-    link = partial(_link_in_tile, threshold=threshold, min_shared=settings.min_shared)
-    links = materialize(map_groups(tiles, link, "a bigint, b bigint, n_links bigint"))
+    nodes = distinct_vectors(embeddings)
+    postings = build_postings(nodes, threshold, settings)
+    found = _link_in_tiles(postings, threshold, settings).union(_link_in_cores(postings))
+    links = materialize_and_release(found)
 
     degrees = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
     n_links = (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    linked = indexed.join(degrees, "node", "left").select("node", "first_id", "content", n_links)
+    linked = nodes.join(degrees, "node", "left").select("node", "first_id", "content", n_links)
     groups = with_component_ids(materialize(linked.where("n_links > 0")), links)
     rows = embeddings.select("vec_id", F.when(_is_comparable(), _content()).alias("content"))
     component_id = F.coalesce("component_id", "vec_id")

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import code_points, count_between, offsets_of
+from halfstar.llm.arrays import code_points, count_between, lists_by_row, offsets_of
 from halfstar.llm.language_mixture import Spans, main_language_score, select_languages
 from halfstar.llm.tables import whole_text
 from halfstar.llm.tasks import Batches, map_batches, text_blocks, text_function
@@ -188,7 +188,6 @@ class LanguageModel:
         row, lang = np.nonzero(shares)
         lang = lang[np.lexsort([-shares[row, lang], row])]
         pairs = pa.StructArray.from_arrays([names.take(lang), shares[row, lang]], ["lang", "share"])
-        bounds = np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32)
         main = names.take(np.where(known, shares.argmax(axis=1), len(self.languages)))
-        columns = [main, scores, pa.ListArray.from_arrays(bounds, pairs)]
+        columns = [main, scores, lists_by_row(row, pairs, len(texts))]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "languages"])

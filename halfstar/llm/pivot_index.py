@@ -3,128 +3,257 @@
 Close vectors see the pivots in nearly the same order. Each vector is posted to the inverted lists
 of its first few pivots. Two vectors of one list are candidates if their longer permutation prefixes
 share enough pivots (Tellez, Chavez and Navarro, "Succinct nearest neighbor search", 2013).
+
+Pivots are fitted to one set of vectors of one length, from a sample of it:
+
+- Directions are taken from the set's centre, so one that all vectors share does not count.
+- Pairs are planted right at the threshold, and they decide how many lists a vector needs and how
+  many shared pivots can be asked for.
+- No pivots can part a crowd of near copies, so each crowd gets a *ball* with a list of its own.
+  By the triangle inequality all pairs in its `CORE` link, and its vectors link with none but the
+  `GUEST`s just outside it. They need no other list.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from halfstar.llm.tasks import ship_library
+# What a vector is to a list. Pairs within the core are counted, and pairs of guests meet elsewhere.
+ZONES = CORE, MEMBER, GUEST = range(3)
+
+MIN_PIVOTS = 64
+MIN_POSTED = 3
 
-MIN_PIVOTS = 128
+# So many sampled vectors, beyond the pivots, start so many planted pairs.
+TRIAL_ROWS = 512
+TRIAL_PAIRS = 1024
 
-# Pivots lie at least this many times the angle of a link apart. Pivots that are near copies of each
-# other would come in random order, and part the members of a large group of near copies.
-PIVOT_SPREAD = 3
+# Pivots lie this many times the length of a link apart, or half the usual distance if that is less.
+# Near copies of one pivot would come in random order, and use up a vector's lists.
+PIVOT_SPREAD = 1.5
 
-_SCORES_AT_ONCE = 1 << 22
+# A ball reaches this much further than the sampled vectors that it was found by.
+BALL_MARGIN = 1.25
+
+_MIN_BALL_SAMPLES = 3
+_CORE_HISTORIES = 32
+_TRIAL_NEIGHBOURS = 8
+_ROUNDING = 1e-6
+_CELLS_AT_ONCE = 1 << 21
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """The shape of the index. More `posted_pivots` or a lower `min_shared` raise the recall.
+    """The shape of the index.
 
-    Pivots are a sample of at most `max_pivots` distinct vectors, as many as bring a list to about
-    `list_rows`. Once a label has more rows than that allows, some millions, set `key_pivots` to 2
-    and `posted_pivots` to 6: lists are then those of pairs of pivots, which squares their number.
-    A list that exceeds `tile_rows` is compared in tiles, by many tasks.
+    Each split of a list may lose `miss_rate` of the pairs that are right at the threshold; closer
+    ones are lost far less often. It draws about as many pivots as bring a list to `list_rows`, from
+    a sample by hash of at most about `max_pivots` + `TRIAL_ROWS` distinct vectors. A list of more
+    than `split_rows` is split again, and one of more than `tile_rows` is compared in tiles.
     """
 
-    prefix_pivots: int = 12
-    posted_pivots: int = 4
-    key_pivots: int = 1
-    min_shared: int = 5
-    list_rows: int = 256
-    max_pivots: int = 16_384
-    tile_rows: int = 512
-
-    def n_pivots(self, rows_per_label: float) -> int:
-        n_lists = rows_per_label * math.comb(self.posted_pivots, self.key_pivots) / self.list_rows
-        wanted = (n_lists * math.factorial(self.key_pivots)) ** (1 / self.key_pivots)
-        return min(self.max_pivots, max(MIN_PIVOTS, math.ceil(wanted)))
+    miss_rate: float = 0.02
+    prefix_pivots: int = 16
+    max_pivots: int = 4096
+    list_rows: int = 512
+    tile_rows: int = 2048
+    split_rows: int = 8192
 
 
 def matrix_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """One or more lists of equal length as the rows of a matrix."""
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+    """One or more lists as the rows of a matrix. The shorter ones are filled up with -1."""
+    values, lengths = pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy()
+    if lengths.min() == lengths.max():
+        return values.reshape(len(lists), lengths[0])
+    matrix = np.full((len(lists), lengths.max()), -1, values.dtype)
+    matrix[np.arange(lengths.max()) < lengths[:, None]] = values
+    return matrix
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """The rows at length 1 in double precision, scaled first so that no square overflows."""
-    scaled = matrix.astype(np.float64) / np.abs(matrix).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-
-
-def _padded_units(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Unit vectors of any lengths, cut or filled with zeros to one width."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    padded = np.zeros((len(vectors), width))
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        padded[rows, :length] = unit_rows(matrix_of(vectors.take(rows)))[:, :width]
-    return padded
-
-
-def choose_pivots(vectors: DataFrame, n_pivots: int, threshold: float) -> np.ndarray:
-    """Well separated unit vectors out of a sample, by hash, of `n_pivots` values of `embedding`."""
-    sample = vectors.select("embedding").orderBy(F.xxhash64("embedding")).limit(n_pivots).toArrow()
-    if not len(sample):
-        return np.ones((1, 1))
-    width = int(np.median(pc.list_value_length(sample["embedding"])))
-    too_close = math.cos(min(PIVOT_SPREAD * math.acos(threshold), math.pi / 3))
-    pivots, n_kept = _padded_units(sample["embedding"], width), 1
-    for candidate in pivots[1:]:
-        if (pivots[:n_kept] @ candidate).max() < too_close:
-            pivots[n_kept] = candidate
-            n_kept += 1
-    return pivots[:n_kept]
-
-
-def _as_lists(matrix: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def _describe(vectors: pa.Array, pivots: np.ndarray, settings: IndexSettings) -> pa.Array:
-    scores = -_padded_units(vectors, pivots.shape[1]) @ pivots.T
-    size = min(settings.prefix_pivots, len(pivots))
-    nearest = np.argpartition(scores, size - 1)[:, :size]
-    prefix = np.take_along_axis(nearest, np.take_along_axis(scores, nearest, 1).argsort(), 1)
-    posted = np.sort(prefix[:, : settings.posted_pivots])
-    choices = list(combinations(range(posted.shape[1]), min(settings.key_pivots, size)))
-    lists = posted[:, choices] @ len(pivots) ** np.arange(len(choices[0]))
-    columns = _as_lists(prefix.astype(np.int32)), _as_lists(lists)
-    return pa.StructArray.from_arrays(columns, ["prefix", "lists"])
-
-
-def with_permutations(vectors: DataFrame, pivots: np.ndarray, settings: IndexSettings) -> DataFrame:
-    """Adds `prefix`, the nearest pivots in order, and the keys of the `lists` that get the row."""
-    shared = vectors.sparkSession.sparkContext.broadcast(pivots)
-    step = max(1, _SCORES_AT_ONCE // max(pivots.shape))
-
-    @F.arrow_udf("prefix array<int>, lists array<bigint>")
-    def describe(batch: pa.Array) -> pa.Array:
-        parts = (batch.slice(start, step) for start in range(0, len(batch), step))
-        return pa.concat_arrays([_describe(part, shared.value, settings) for part in parts])
-
-    ship_library(vectors.sparkSession)
-    return vectors.withColumn("index", describe("embedding")).select(*vectors.columns, "index.*")
+    """The rows at length 1 in double precision, scaled first so that no square overflows.
+
+    A row of zeros stays as it is.
+    """
+    largest = np.abs(matrix).max(axis=1, keepdims=True)
+    scaled = matrix.astype(np.float64) / np.where(largest > 0, largest, 1)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True).clip(1)
+
+
+def strips(rows: np.ndarray, n_columns: int) -> Iterator[np.ndarray]:
+    """The rows in parts that are small enough to be set against so many columns at once."""
+    step = max(1, _CELLS_AT_ONCE // max(n_columns, 1))
+    return (rows[start : start + step] for start in range(0, max(len(rows), 1), step))
 
 
 def shared_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each row of `left` and each of `right`, how many non-negative values both hold."""
+    """For each row of `left` and each of `right`, how many non-negative values both hold.
+
+    The right rows are inverted into a list per value, and each left row adds up its own lists.
+    """
     values = np.intersect1d(left[left >= 0], right)
 
-    def incidence(matrix: np.ndarray) -> np.ndarray:
-        rows, columns = np.nonzero(np.isin(matrix, values))
-        table = np.zeros((len(matrix), len(values)), np.float32)
-        table[rows, np.searchsorted(values, matrix[rows, columns])] = 1
-        return table
+    def places(matrix: np.ndarray) -> np.ndarray:
+        return np.where(np.isin(matrix, values), np.searchsorted(values, matrix), -1)
+
+    lists = np.zeros((len(values) + 1, len(right)), np.uint8)
+    lists[places(right), np.arange(len(right))[:, None]] = 1
+    lists[-1] = 0
+    counts = np.zeros((len(left), len(right)), np.uint8)
+    for column in places(left).T:
+        counts += lists[column]
+    return counts
+
+
+def _link_length(threshold: float) -> float:
+    """The distance between two unit vectors with this cosine."""
+    return math.sqrt(max(2 - 2 * threshold, 0))
+
+
+def _distances(units: np.ndarray, points: np.ndarray) -> np.ndarray:
+    return np.sqrt((1 + np.square(points).sum(axis=1) - 2 * units @ points.T).clip(0))
+
+
+def _within(units: np.ndarray, distance: float) -> np.ndarray:
+    least = 1 - distance**2 / 2
+    return np.concatenate([part @ units.T >= least for part in strips(units, len(units))])
+
+
+class Balls(NamedTuple):
+    """Crowds of near copies. A vector belongs to the first ball that holds it.
+
+    A vector's *history* stands for the other lists in which its pairs may be counted. Only a few
+    `histories` are let into each core, so that the core can be counted history by history.
+    """
 
-    return incidence(left) @ incidence(right).T
+    centres: np.ndarray
+    radii: np.ndarray
+    histories: np.ndarray
+    link: float
+
+    @classmethod
+    def find(cls, sample: np.ndarray, history: np.ndarray, least: float, link: float) -> "Balls":
+        """A ball around every sampled vector that links with `least` of the sample or more."""
+        least, linked = max(least, _MIN_BALL_SAMPLES), _within(sample, link)
+        degrees, is_free = linked.sum(axis=1), np.ones(len(sample), bool)
+        centres, radii, histories = [], [], []
+        for seed in np.argsort(-degrees, kind="stable")[: np.count_nonzero(degrees >= least)]:
+            crowd = linked[seed] & is_free
+            if is_free[seed] and np.count_nonzero(crowd) >= least:
+                centres.append(sample[crowd].mean(axis=0))
+                reach = _distances(sample, centres[-1][None])[:, 0]
+                radii.append(np.clip(BALL_MARGIN * reach[crowd].max(), link / 2, link))
+                values, counts = np.unique(history[crowd], return_counts=True)
+                histories.append(np.resize(values[np.argsort(-counts)], _CORE_HISTORIES))
+                is_free &= reach > radii[-1]
+        histories = np.array(histories, np.int64).reshape(-1, _CORE_HISTORIES)
+        return cls(np.reshape(centres, (-1, sample.shape[1])), np.array(radii), histories, link)
+
+    def post(self, units: np.ndarray, history: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The row, the ball and the zone of every posting, in the order of the rows."""
+        reach = _distances(units, self.centres)
+        inside = reach <= self.radii
+        is_homeless = inside.cumsum(axis=1) == inside
+        row, ball = np.nonzero(is_homeless & (reach <= self.radii + self.link + _ROUNDING))
+        is_core = reach[row, ball] <= self.link / 2 - _ROUNDING
+        is_core &= (self.histories[ball] == history[row, None]).any(axis=1)
+        return row, ball, np.select([is_core, inside[row, ball]], [CORE, MEMBER], GUEST)
+
+    def hold(self, units: np.ndarray) -> np.ndarray:
+        """For each vector, whether it lies in any ball."""
+        return (_distances(units, self.centres) <= self.radii).any(axis=1)
+
+
+def _planted_pairs(sample: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Sampled vectors, and each turned to the threshold in a direction that its neighbours span."""
+    chance, pool = np.random.default_rng(0), sample[-TRIAL_ROWS:]
+    starts = np.resize(pool, (TRIAL_PAIRS, pool.shape[1]))
+    cosines = starts @ pool.T
+    nearest = np.argsort(np.where(cosines < threshold, -cosines, 2), axis=1)[:, :_TRIAL_NEIGHBOURS]
+    one, other = chance.permuted(nearest, axis=1).T[:2]
+    step = pool[one] - pool[other] + chance.normal(scale=_ROUNDING, size=starts.shape)
+    sideways = unit_rows(step - starts * (step * starts).sum(axis=1, keepdims=True))
+    return starts, threshold * starts + math.sqrt(max(1 - threshold**2, 0)) * sideways
+
+
+class Pivots(NamedTuple):
+    """Directions from a `centre`. A vector goes to the lists of its first `n_posted`."""
+
+    centre: np.ndarray
+    directions: np.ndarray
+    n_prefix: int = 1
+    n_posted: int = 1
+    min_shared: int = 0
+
+    @classmethod
+    def single(cls, length: int) -> "Pivots":
+        """One list, in which all pairs are candidates."""
+        return cls(np.zeros(length), np.ones((1, length), np.float32))
+
+    @classmethod
+    def fit(
+        cls, sample: np.ndarray, n_pivots: int, threshold: float, settings: IndexSettings
+    ) -> "Pivots | None":
+        """Pivots out of a sample of unit vectors, or None if they would not halve the pairs."""
+        if len(sample) <= _TRIAL_NEIGHBOURS:
+            return None
+        usual = np.median(np.linalg.norm(np.diff(sample, axis=0), axis=1))
+        drawn, centre = sample[:n_pivots], sample.mean(axis=0)
+        too_close = _within(drawn, min(PIVOT_SPREAD * _link_length(threshold), usual / 2))
+        directions = unit_rows(drawn[~np.tril(too_close, -1).any(axis=1)] - centre)
+        n_prefix = min(settings.prefix_pivots, len(directions))
+        pivots = cls(centre, directions.astype(np.float32), n_prefix)
+
+        # Three quarters of the misses go to pairs that share no list, the rest to too few pivots.
+        first, second = map(pivots.prefixes, _planted_pairs(sample, threshold))
+        alike, ranks = first[:, :, None] == second[:, None, :], np.arange(1, n_prefix + 1)
+        needed = np.where(alike, np.maximum.outer(ranks, ranks), n_prefix + 1).min(axis=(1, 2))
+        enough = np.quantile(needed, 1 - 0.75 * settings.miss_rate, method="higher")
+        n_posted = max(int(enough), MIN_POSTED)
+        shares = np.bincount(first[:, :n_posted].ravel()) / len(first)
+        if n_posted > n_prefix or np.square(shares).sum() > 0.5:
+            return None
+        shared = alike.sum(axis=(1, 2))[needed <= n_posted]
+        min_shared = int(np.quantile(shared, 0.25 * settings.miss_rate, method="lower"))
+        return pivots._replace(n_posted=n_posted, min_shared=min_shared)
+
+    def prefixes(self, units: np.ndarray) -> np.ndarray:
+        """Per vector, its nearest pivots in order."""
+
+        def of_strip(part: np.ndarray) -> np.ndarray:
+            scores = (self.centre - part).astype(np.float32) @ self.directions.T
+            nearest = np.argpartition(scores, self.n_prefix - 1)[:, : self.n_prefix]
+            return np.take_along_axis(nearest, np.take_along_axis(scores, nearest, 1).argsort(), 1)
+
+        return np.concatenate(list(map(of_strip, strips(units, len(self.directions)))))
+
+
+class Split(NamedTuple):
+    """How one list is dealt to shorter ones. If `is_last`, trying again would gain nothing."""
+
+    balls: Balls
+    pivots: Pivots
+    is_last: bool
+
+    @classmethod
+    def fit(
+        cls,
+        sample: np.ndarray,
+        history: np.ndarray,
+        n_rows: int,
+        n_pivots: int,
+        threshold: float,
+        settings: IndexSettings,
+    ) -> "Split":
+        """From a sample of a list's `n_rows` unit vectors, in random order."""
+        crowd = settings.list_rows / 4 * len(sample) / n_rows
+        balls = Balls.find(sample, history, crowd, _link_length(threshold))
+        rest = sample[~balls.hold(sample)]
+        pivots = Pivots.fit(rest, n_pivots, threshold, settings)
+        is_last = pivots is None and 2 * len(rest) > len(sample)
+        return cls(balls, pivots or Pivots.single(sample.shape[1]), is_last)

@@ -3,12 +3,16 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from halfstar.llm.embedding_dedup import embedding_groups, link_recall
-from halfstar.llm.pivot_index import IndexSettings, shared_counts
+from halfstar.llm.embedding_dedup import distinct_vectors, embedding_groups, link_recall
+from halfstar.llm.pivot_index import CORE, IndexSettings, shared_counts, unit_rows
+from halfstar.llm.pivot_lists import build_postings, tile_postings
 from tests.llm.brute_force import least_ids
 from tests.llm.made_up_corpus import corpus_table, odd_embeddings
 from tests.support import in_order, rows_of
 
+# Few pivots and short lists, so that small tables take several levels.
+DEEP = IndexSettings(max_pivots=32, split_rows=100)
+
 
 def rows_and_links(vectors: np.ndarray, labels: np.ndarray) -> tuple[list[tuple], list[tuple]]:
     vectors = vectors.astype(np.float32)
@@ -18,6 +22,17 @@ def rows_and_links(vectors: np.ndarray, labels: np.ndarray) -> tuple[list[tuple]
     return rows, list(zip(*np.nonzero(linked)))
 
 
+def turned(units: np.ndarray, cosine: float, chance: np.random.Generator) -> np.ndarray:
+    """For each unit vector a random one at exactly this cosine."""
+    step = chance.normal(size=units.shape) * (units != 0)
+    sideways = unit_rows(step - units * (step * units).sum(axis=1, keepdims=True))
+    return cosine * units + np.sqrt(1 - cosine**2) * sideways
+
+
+def one_label(spark, vectors: np.ndarray):
+    return corpus_table(spark, "embeddings", [(n, v, 0) for n, v in enumerate(vectors.tolist())])
+
+
 def test_shared_counts_ignore_negative_fillers():
     left, right = np.array([[1, 2, 3], [-1, -1, 9]]), np.array([[3, 1, 7], [-1, 4, 5]])
     assert shared_counts(left, right).tolist() == [[2, 0], [0, 0]]
@@ -37,9 +52,7 @@ def test_a_large_group_is_counted_exactly_in_small_tiles(large_scale_spark):
     assert rows_of(groups) == [(n, degrees[n], first, n == first) for n, first in enumerate(least)]
 
 
-@pytest.mark.parametrize(
-    "settings", [IndexSettings(), IndexSettings(key_pivots=2, posted_pivots=6)]
-)
+@pytest.mark.parametrize("settings", [IndexSettings(), DEEP])
 def test_pairs_at_the_threshold_are_mostly_found_and_none_below_it(spark, settings):
     chance = np.random.default_rng(1)
     centres = np.repeat(chance.normal(size=(500, 64)), [2] * 499 + [200], axis=0)
@@ -56,6 +69,62 @@ def test_pairs_at_the_threshold_are_mostly_found_and_none_below_it(spark, settin
     assert measured == pytest.approx(found[::5].sum() / true[::5].sum())
 
 
+def test_long_vectors_are_indexed_whole_beside_short_ones(spark):
+    chance = np.random.default_rng(2)
+    long = unit_rows(chance.normal(size=(200, 256)) * (np.arange(256) >= 64))
+    vectors = [*long, *turned(long, 0.9801, chance), *chance.normal(size=(3_000, 64))]
+    rows = [(n, vector.tolist(), n // 2_000) for n, vector in enumerate(vectors)]
+    linked = embedding_groups(corpus_table(spark, "embeddings", rows)).where("NOT kept").collect()
+    assert len(linked) >= 190 and all(row.vec_id == row.component_id + 200 for row in linked)
+
+
+@pytest.mark.parametrize("rank", [6, 64])
+def test_a_common_direction_costs_no_recall(spark, rank):
+    chance = np.random.default_rng(3)
+    spread = unit_rows(chance.normal(size=(2_000, rank)) @ chance.normal(size=(rank, 64)))
+    leaning = unit_rows(np.sqrt(0.87 / 64) + np.sqrt(0.13) * spread)
+    vectors = np.concatenate([leaning, turned(leaning[:1_000], 0.9801, chance)])
+    rows, links = rows_and_links(vectors, np.zeros(len(vectors), int))
+    true = np.bincount(np.ravel(links), minlength=len(rows))
+    found = np.array(rows_of(embedding_groups(one_label(spark, vectors))))[:, 1]
+    assert (found <= true).all() and found.sum() >= 0.95 * true.sum()
+
+
+@pytest.mark.parametrize("case, most", [("common direction", 8), ("a third near copies", 2.1)])
+def test_vectors_travel_only_a_few_times(spark, case, most):
+    chance, n_rows = np.random.default_rng(4), 15_000
+    vectors = chance.normal(size=(n_rows, 64))
+    if case == "common direction":
+        vectors += np.sqrt(0.87 / 0.13)
+    else:
+        vectors[::3] = vectors[1] + 0.05 * vectors[::3]
+    postings = build_postings(distinct_vectors(one_label(spark, vectors)), 0.98, IndexSettings())
+    assert tile_postings(postings, IndexSettings()).count() <= most * n_rows
+
+
+def test_crowds_are_counted_once_even_if_several_lists_find_them(spark):
+    chance = np.random.default_rng(5)
+    crowds = np.repeat(chance.normal(size=(400, 24)), 12, axis=0)
+    table = one_label(spark, crowds + chance.normal(scale=0.03, size=crowds.shape))
+    settings = IndexSettings(max_pivots=32, list_rows=40, split_rows=150)
+    postings = build_postings(distinct_vectors(table), 0.98, settings)
+    assert not postings.where(f"zone = {CORE} AND size(earlier) > 0").isEmpty()
+    found = rows_of(embedding_groups(table, settings=settings))
+    assert found == [(n, 11, n - n % 12, n % 12 == 0) for n in range(len(crowds))]
+
+
+@pytest.mark.parametrize("length, noise", [(1, 1.0), (2, 1.0), (3, 0.3), (48, 0.1), (48, 0.14)])
+def test_balls_lose_no_link_of_a_crowd_or_of_its_surroundings(spark, length, noise):
+    chance = np.random.default_rng(length)
+    scales = noise * np.append(np.ones(500), np.linspace(0, 3, 100))[:, None]
+    vectors = 1 + scales * chance.normal(size=(600, length))
+    rows, links = rows_and_links(vectors, np.zeros(len(vectors), int))
+    degrees, least = np.bincount(np.ravel(links), minlength=600), least_ids(range(600), links)
+    settings = IndexSettings(miss_rate=0, list_rows=100, tile_rows=64)
+    found = rows_of(embedding_groups(one_label(spark, vectors), settings=settings))
+    assert found == [(n, degrees[n], first, n == first) for n, first in enumerate(least)]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     groups = embedding_groups(corpus_table(spark, "embeddings", odd_embeddings()))
     alone = [(n, 0, n, True) for n in [*range(4, 9), *range(100, 112)]]
