@@ -2,10 +2,10 @@
 
 Each document gets two histograms, of its character classes and of its language's most common
 words, with a fixed bin for words of symbols alone. A language's common words and its reference, the
-sum of those histograms, both come from its distinct texts that pass the plain rules. Tables of
-numbers, symbol noise, menus, shouting and keyword lists lie far from it by Jensen-Shannon distance,
-and so does text in another language. Texts are scanned twice, and shuffled to merge their copies
-before words are counted; all statistics are Spark aggregates over every document.
+sum of those histograms, both come from its texts that pass the plain rules. A group of copies or
+near copies counts as one text, so no template can make itself the norm. Tables of numbers, symbol
+noise, menus, shouting and keyword lists lie far from the reference by Jensen-Shannon distance, and
+so does text in another language. Texts are scanned twice and never shuffled.
 """
 
 import math
@@ -15,19 +15,19 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.common_words import common_words
+from halfstar.llm.reference_texts import common_words, representatives
 from halfstar.llm.tables import whole_text
-from halfstar.llm.tasks import text_function
+from halfstar.llm.tasks import materialize_and_release, text_function
 from halfstar.llm.text_measures import (
     CHARACTER_CLASSES,
     COUNTS,
     HISTOGRAMS,
     SYMBOL_WORDS,
-    measure_repeats,
     measure_texts,
+    sketch_texts,
 )
 from halfstar.operators.joins import attach_lookups
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, release
 
 # Characters of one class come in runs, such as a phone number. So many count as one random draw.
 CHARACTERS_PER_DRAW = 5
@@ -64,13 +64,21 @@ def _fails_plain_rules(measures: Column, rules: QualityRules) -> Column:
     return (measures.n_words < rules.min_words) | repetitive
 
 
-def _vocabularies(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per `lang`, the `vocabulary` of its distinct texts that pass the plain rules."""
-    of_block = partial(measure_repeats, repeat_window=rules.repeat_window)
-    measure = text_function(docs.sparkSession, of_block, "n_words bigint, n_repeat_words bigint")
-    texts = docs.where(F.isnotnull("lang")).select("lang", "text")
-    passing = texts.where(~_fails_plain_rules(measure(whole_text()), rules))
-    return common_words(passing.distinct(), rules.vocabulary_size)
+def _content() -> Column:
+    """Tells the distinct texts of each language apart. It is a struct, so that nulls match."""
+    return F.struct("lang", F.xxhash64("text").alias("hash")).alias("content")
+
+
+def _reference_texts(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """The `representatives` of the texts that pass the plain rules."""
+    fields = "n_words bigint, n_repeat_words bigint, bands array<bigint>, favourites array<string>"
+    of_block = partial(sketch_texts, repeat_window=rules.repeat_window)
+    sketch = text_function(docs.sparkSession, of_block, fields)(whole_text()).alias("sketch")
+    sketches = materialize(docs.select(_content(), sketch))
+    passing = sketches.where(~_fails_plain_rules(F.col("sketch"), rules))
+    chosen = materialize_and_release(representatives(passing.select("content", "sketch.*")))
+    release(sketches)
+    return chosen
 
 
 def _word_bins(measures: Column) -> Column:
@@ -92,7 +100,7 @@ def _profiles(
     measured = attach_lookups(rows, {"lang": vocabularies}).select(
         "row",
         "lang",
-        F.xxhash64("text").alias("content"),
+        _content(),
         measure(whole_text(), "vocabulary").alias("measures"),
     )
     profiles = measured.select(
@@ -111,15 +119,15 @@ def _bin_sums(histogram: str, n_bins: int) -> Column:
     return F.array_compact(sums)
 
 
-def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per `lang`: `n_texts`, `usual_classes` and `usual_words`. Copies of a text count once."""
-    texts = profiles.where("NOT base_failed").select("content", "lang", *HISTOGRAMS)
-    references = texts.distinct().groupBy("lang").agg(
+def _references(profiles: DataFrame, chosen: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per `lang`: `n_texts`, `usual_classes` and `usual_words` of the `chosen` texts."""
+    texts = profiles.where("NOT base_failed").select("content", "lang", *HISTOGRAMS).distinct()
+    references = texts.join(chosen.select("content").hint("merge"), "content").groupBy("lang").agg(
         F.count("*").alias("n_texts"),
         _bin_sums("classes", len(CHARACTER_CLASSES)).alias("usual_classes"),
         _bin_sums("words", rules.vocabulary_size + 2).alias("usual_words"),
     )
-    return materialize(references)
+    return materialize_and_release(references)
 
 
 def _total(values: Column) -> Column:
@@ -158,10 +166,11 @@ def _word_kinds(words: Column) -> Column:
 def _verdicts(
     docs: DataFrame, carried: str, rules: QualityRules, trusted: DataFrame | None
 ) -> DataFrame:
-    vocabularies = _vocabularies(docs if trusted is None else trusted, rules)
+    chosen = _reference_texts(docs if trusted is None else trusted, rules)
+    vocabularies = materialize(common_words(chosen, rules.vocabulary_size))
     profiles = _profiles(docs, carried, vocabularies, rules)
     examples = profiles if trusted is None else _profiles(trusted, "lang", vocabularies, rules)
-    references = _references(examples, rules)
+    references = _references(examples, chosen, rules)
 
     pooled = _bin_sums("usual_classes", len(CHARACTER_CLASSES))
     is_enough = F.sum("n_texts") >= rules.min_reference_texts
@@ -220,6 +229,7 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns.
 
-    Rows are stored beside their measures, which takes one scratch copy but no shuffle.
+    Rows are stored beside their measures. That takes one scratch copy of them, and only sketches
+    and histograms are shuffled.
     """
     return _verdicts(docs, "*", rules, trusted).where("kept").select("row.*")

@@ -8,12 +8,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh64_intdigest
 
 from halfstar.llm.arrays import (
     byte_buffer,
+    code_points,
     count_between,
     is_one_of,
+    lists_by_row,
     offsets_of,
+    scramble,
     starts_run,
     sum_between,
 )
@@ -37,6 +41,15 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 HISTOGRAMS = ("classes", "words")
 SYMBOL_WORDS = "n_symbol_words"
 
+# Two texts share one of these bands almost surely if 0.8 of their shingles are common to both, and
+# hardly ever if under 0.1 are.
+SHINGLE_WORDS = 5
+BANDS = 16
+BINS_PER_BAND = 4
+
+# A text's favourite words occur more than once, and make up at least this percentage of it.
+FAVOURITE_PERCENT = 1
+
 _ODD_MULTIPLIER = np.int64(0x2545F4914F6CDD1D)
 
 
@@ -53,8 +66,7 @@ def _class_table() -> np.ndarray:
 
 
 def _class_histograms(texts: pa.Array) -> pa.Array:
-    code_points = np.frombuffer(str(byte_buffer(texts)[0], "utf-8").encode("utf-32-le"), np.uint32)
-    classes = _class_table().take(code_points)
+    classes = _class_table().take(code_points(texts))
     spans = pairwise(offsets_of(pc.utf8_length(texts).to_numpy()).tolist())
     histograms = [np.bincount(classes[a:b], minlength=len(CHARACTER_CLASSES)) for a, b in spans]
     return pa.array(histograms, pa.list_(pa.int64()))
@@ -78,15 +90,20 @@ def is_symbol_word(words: pa.Array) -> np.ndarray:
     return ~pc.match_substring_regex(words, r"[\p{L}\p{N}]").to_numpy(zero_copy_only=False)
 
 
+def _window_hashes(values: np.ndarray, seeds: np.ndarray, width: int) -> np.ndarray:
+    n_windows = max(len(values) - width + 1, 0)
+    hashes = seeds[:n_windows]
+    for skip in range(width):
+        hashes = hashes * _ODD_MULTIPLIER + values[skip : skip + n_windows]
+    return hashes
+
+
 def _is_in_repeat(codes: np.ndarray, rows: np.ndarray, width: int) -> np.ndarray:
     """For each word, whether it lies in a window that its own text has twice.
 
     Hashes rule out nearly all windows. The others are compared word by word.
     """
-    n_windows = max(len(codes) - width + 1, 0)
-    hashes = rows[:n_windows]
-    for skip in range(width):
-        hashes = hashes * _ODD_MULTIPLIER + codes[skip : skip + n_windows]
+    hashes = _window_hashes(codes, rows, width)
     ordered = np.sort(hashes)
     starts = np.flatnonzero(pc.is_in(hashes, pa.array(ordered[~starts_run(ordered)])))
     starts = starts[rows[starts] == rows[starts + width - 1]]
@@ -117,12 +134,47 @@ def _word_histograms(
     return pa.ListArray.from_arrays(bounds, np.insert(common, offsets[1:], others))
 
 
-def measure_repeats(texts: pa.Array, repeat_window: int) -> pa.Array:
-    """A struct of just `n_words` and `n_repeat_words` per text."""
+def _bands(words: pa.DictionaryArray, rows: np.ndarray, n_texts: int) -> pa.Array:
+    """Per text, the keys of its MinHash bands. One hash deals the shingles to all the bins."""
+    spelled = words.dictionary.cast(pa.binary()).to_pylist()
+    hashes = np.fromiter(map(xxh64_intdigest, spelled), np.uint64).view(np.int64)
+    hashes = hashes[words.indices.to_numpy()]
+    shingles = scramble(_window_hashes(hashes, np.zeros_like(hashes), SHINGLE_WORDS))
+    owners = rows[: len(shingles)]
+    is_whole = owners == rows[SHINGLE_WORDS - 1 :]
+
+    n_bins, nothing = BANDS * BINS_PER_BAND, np.iinfo(np.int64).max
+    least = np.full(n_texts * n_bins, nothing)
+    np.minimum.at(least, (owners * n_bins + shingles % n_bins)[is_whole], shingles[is_whole])
+    least = least.reshape(n_texts, BANDS, BINS_PER_BAND)
+    row, band = np.nonzero((least != nothing).any(axis=2))
+    return lists_by_row(row, least[row, band].sum(axis=1), n_texts)
+
+
+def _favourites(words: pa.DictionaryArray, rows: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Per text, its favourite words that have a letter or digit, with A-Z as lower case."""
+    lowered = pc.ascii_lower(words.dictionary).dictionary_encode()
+    n_words = max(len(lowered.dictionary), 1)
+    codes = lowered.indices.take(words.indices).to_numpy()
+    pairs, n = np.unique(rows * n_words + codes, return_counts=True)
+    (row, code), n = np.divmod(pairs[n > 1], n_words), n[n > 1]
+    repeated = lowered.dictionary.take(code)
+    chosen = (100 * n >= FAVOURITE_PERCENT * sizes[row]) & ~is_symbol_word(repeated)
+    return lists_by_row(row[chosen], repeated.filter(chosen), len(sizes))
+
+
+def sketch_texts(texts: pa.Array, repeat_window: int) -> pa.Array:
+    """A struct of `n_words`, `n_repeat_words`, `bands` and `favourites` per text."""
     words, rows, offsets = _split_words(texts)
-    is_repeated = _is_in_repeat(words.dictionary_encode().indices.to_numpy(), rows, repeat_window)
-    measures = np.diff(offsets), count_between(is_repeated, offsets)
-    return pa.StructArray.from_arrays(measures, ("n_words", "n_repeat_words"))
+    coded, sizes = words.dictionary_encode(), np.diff(offsets)
+    is_repeated = _is_in_repeat(coded.indices.to_numpy(), rows, repeat_window)
+    columns = {
+        "n_words": sizes,
+        "n_repeat_words": count_between(is_repeated, offsets),
+        "bands": _bands(coded, rows, len(texts)),
+        "favourites": _favourites(coded, rows, sizes),
+    }
+    return pa.record_batch(columns).to_struct_array()
 
 
 def measure_texts(texts: pa.Array, vocabularies: pa.Array, repeat_window: int) -> pa.Array:

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable, Sequence
 from itertools import combinations, pairwise, product
@@ -164,3 +165,17 @@ def repair(given: Iterable[Sequence]) -> Repaired:
     report = gaps if gaps < 2**63 else None, *map(faults.count, "bdt"), illegal, cost, audit
     transcript = "\n".join(f"{role}:{text}" for role, text, _ in turns)
     return Repaired(report, turns, hashlib.sha256(transcript.encode()).hexdigest())
+
+
+def is_symbol_word(word: str) -> bool:
+    return not any(unicodedata.category(character)[0] in "LN" for character in word)
+
+
+def lower_words(text: str | None) -> list[str]:
+    return words_of((text or "").encode().lower().decode())
+
+
+def favourite_words(text: str) -> set[str]:
+    counts = Counter(lower_words(text))
+    frequent = {word for word, n in counts.items() if n > 1 and 100 * n >= counts.total()}
+    return {word for word in frequent if not is_symbol_word(word)}

@@ -1,5 +1,6 @@
 """Quality rules. The junk texts are made up for the tests."""
 
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.quality import drop_low_quality, jensen_shannon_distance, judge_quality
 from halfstar.llm.queries import quality_verdicts
 from halfstar.llm.text_measures import COUNTS, measure_texts
-from tests.llm.brute_force import words_of
+from tests.llm.brute_force import favourite_words, is_symbol_word, lower_words, words_of
 from tests.llm.made_up_corpus import corpus_table, documents, odd_documents, prose
 from tests.support import in_order, rows_of, sample_data
 
@@ -43,6 +44,68 @@ def plain_counts(text: str | None) -> tuple:
     )
 
 
+def plain_classes(text: str) -> np.ndarray:
+    def class_of(character: str) -> int:
+        category = unicodedata.category(character)
+        if character in "\t\n\v\f\r" or character in "#*$%&|<>@\\_{}":
+            category = "Z" if character.isspace() else "S"
+        return 1 if category == "Lu" else "L_NZPSC".index(category[0].replace("M", "L"))
+
+    counts = Counter(text)
+    return np.bincount(list(map(class_of, counts)), list(counts.values()), minlength=7)
+
+
+def plain_word_bins(text: str, vocabulary: list[str]) -> np.ndarray:
+    words = Counter(lower_words(text))
+    counts = [*(words[w] for w in vocabulary), sum(words[w] for w in words if is_symbol_word(w))]
+    return np.array([*counts, words.total() - sum(counts)])
+
+
+def is_too_far(own: np.ndarray, usual: np.ndarray, limit: float, allowance: float) -> bool:
+    def entropy(shares: np.ndarray) -> float:
+        return -sum(share * np.log2(share) for share in shares if share)
+
+    p, q = own / own.sum(), usual / usual.sum()
+    divergence = entropy((p + q) / 2) - (entropy(p) + entropy(q)) / 2
+    return divergence > limit**2 + allowance * (len(own) - 1) / (8 * np.log(2) * own.sum())
+
+
+def plain_verdicts(texts: list[str], originals: list[str]) -> list[bool]:
+    """Whether each text of one language is kept, if all are copies of the `originals`."""
+    passing = [text for text in originals if not plain_counts(text)[-1]]
+    votes = Counter(word for text in passing for word in favourite_words(text))
+    vocabulary = sorted(votes, key=lambda word: (-votes[word], word))[:32]
+    classes = sum(map(plain_classes, passing))
+    words = sum(plain_word_bins(text, vocabulary) for text in passing)
+
+    def is_rejected(text: str) -> bool:
+        own = plain_word_bins(text, vocabulary)
+        kinds = (np.add.reduceat(bins, [0, len(bins) - 2, len(bins) - 1]) for bins in (own, words))
+        return (
+            plain_counts(text)[-1]
+            or len(text) >= 100 and is_too_far(plain_classes(text), classes, 0.25, 10)
+            or own.sum() >= 50 and (is_too_far(own, words, 0.3, 2) or is_too_far(*kinds, 0.3, 2))
+        )
+
+    return [not is_rejected(text) for text in texts]
+
+
+def test_verdicts_equal_a_plain_version_from_prose_to_junk(large_scale_spark):
+    def spoiled(seed: int) -> str:
+        # Made up for the test: a growing share of the words is numbers, capitals, bars or German.
+        words = prose(seed, 8 + 3 * seed).split()
+        junk = [str(7919**3 * seed), "SHOUTING", "|", "nicht"][seed % 4]
+        chosen = np.random.default_rng(seed).random(len(words)) < seed % 11 / 25
+        return " ".join(np.where(chosen, junk, words))
+
+    originals = [*map(spoiled, range(120)), *(prose(seed, 400) for seed in range(200, 260))]
+    texts = originals + originals[5:9] * 30
+    judged = judge_quality(corpus_table(large_scale_spark, "documents", documents(texts)))
+    expected = plain_verdicts(texts, originals)
+    assert [row[1] for row in rows_of(judged.select("doc_id", "kept"))] == expected
+    assert 15 < expected[:120].count(False) < 105
+
+
 def test_counts_equal_plain_counting(large_scale_spark):
     fifth = [f"a b c d e {prose(30, n)} a b c d e" for n in (39, 40)]
     texts = [*fifth, "a " * 5, "a " * 6, "a b c d e A b c d e", prose(31, 9), prose(31, 10), *JUNK]
@@ -146,6 +209,20 @@ def test_trusted_documents_can_be_the_reference(spark):
     assert rows_of(judged.where("kept").select("doc_id")) == [(0,)]
 
 
+def test_near_copies_of_junk_in_a_third_of_the_rows_do_not_become_the_norm(spark):
+    folder = sample_data("sf0.01")
+    docs = pq.read_table(f"{folder}/documents.parquet").to_pandas()
+    labelled = docs.merge(pq.read_table(f"{folder}/labels.parquet").to_pandas())
+    judged = labelled[[not plain_counts(text)[-1] for text in labelled.text]]
+    junk = max(judged[judged.quality == 0].itertuples(), key=lambda row: len(row.text))
+    copies = [(-n, f"{junk.text} p{n}", junk.lang) for n in range(1, len(docs) // 2 + 1)]
+    table = corpus_table(spark, "documents", [*docs.itertuples(index=False), *copies])
+
+    kept = [row.doc_id for row in drop_low_quality(table).select("doc_id").collect()]
+    shares = judged.doc_id.isin(kept).groupby(judged.quality).mean()
+    assert min(kept) >= 0 and shares[1] >= 0.99 and shares[0] < 0.1
+
+
 def test_verdicts_agree_with_the_labels_of_the_sample(spark):
     labels = pq.read_table(f"{sample_data('sf0.1')}/labels.parquet").to_pandas()
     judged = quality_verdicts(spark, sample_data("sf0.1")).toArrow().to_pandas().merge(labels)
