@@ -1,65 +1,57 @@
-"""Finding the literals that source code or configuration assigns to sensitive names.
+"""Lexing source code and configuration into names and the operands that are assigned to them.
 
 One lexer covers the syntax that most languages and formats share: `name = "x"`, `"name": "x"`,
 `NAME=x`, `name: x`, `name := x`, `'name' => x`, `settings["name"] = x` and `<name>x</name>`.
-It also reads the pairs that have no operator between them: entries such as `key="name" value="x"`,
-calls such as `setProperty("name", "x")`, and the directives `#define`, `ENV` and `setenv`.
-Values may be concatenated, fill a YAML block, or refer to constants that are defined above them.
+A name may carry an array size or a type. The lexer also reads the pairs that have no operator
+between them: entries such as `key="name" value="x"`, calls such as `setProperty("name", "x")`, and
+the directives `#define`, `ENV` and `setenv`.
+
+Values may be concatenated, continue on later lines, or fill a YAML block. A line that holds nothing
+but one unquoted pair is a *setting*, whose value runs to the end of the line, symbols and all.
 """
 
-import math
 import re
-from collections import Counter
 from collections.abc import Iterator
+from string import ascii_letters, digits
 from typing import NamedTuple
 
-# Words that make a name sensitive, with how sure each one is.
-SENSITIVE_WORDS = {
-    **dict.fromkeys(["password", "passwd", "passphrase", "pwd", "secret", "token", "apikey"], 1.0),
-    **dict.fromkeys(["pass", "credential", "credentials", "authorization", "bearer"], 0.8),
-    **dict.fromkeys(["auth", "salt", "signature", "cookie"], 0.6),
-    "key": 0.4,
-}
-
-# Words before "key" that make it a credential, and last words that make a name only describe one.
-KEY_KINDS = frozenset("access account api auth client encryption master private signing".split())
-DESCRIBING_WORDS = frozenset(
-    "count dir endpoint env field file format header hint id label length name path pattern "
-    "policy prompt size type uri url".split()
-)
-
-MIN_SECRET_LENGTH = 6
-
-# A value with this much information is as suspect as any.
-CERTAIN_BITS = 32
-
-# Folded constants are scored by this many characters, since `a = a + a` doubles them in each line.
-_FOLDED_LENGTH = 256
-
-# So much of a called function's name is read again, in case its arguments are a pair.
-_CALLEE_LENGTH = 32
-
 # A text without a match has no assignment. Arrow's matcher understands this pattern too.
 ASSIGNMENT_HINT = r"""[:=]|</|<-|\([\s\v]*["']|#define|ENV|setenv"""
 
-_TARGET_KINDS = ("property", "tag", "entry", "argument", "directive", "name")
+# A variable only refers to a constant. A word does if one has its name, and else means nothing, as
+# it may be prose or an unknown variable. Bare text does too, and else is a literal.
+VARIABLE, WORD, BARE = "variable", "word", "bare"
+
+_TARGET_KINDS = ("property", "tag", "entry", "argument", "directive", "declared", "name")
 _QUOTED_KINDS = ("lines", "block", "string")
-_OPERAND_KINDS = ("variable", *_QUOTED_KINDS, "bare")
+_OPERAND_KINDS = (VARIABLE, *_QUOTED_KINDS, BARE)
+_FLAGS = re.VERBOSE | re.ASCII | re.MULTILINE
+
+# What follows is a string, and not the quoted name of the next pair.
+_STRING_AHEAD = r"""(?= [bfru@]{0,2} ["'`] ) (?! ["'] [\w.-]++ ["'] [ \t]*+ [:=] | ``` )"""
+_TYPE = r"""&?(?:'static[ ])? [A-Za-z_][\w.<>\[\]]*+ \?? (?: [ ]\|[ ] [\w.]++ )*+"""
+_BARE_TEXT = r"""[^\s"'`,;&?<>(){}\[\]]++"""
 
 _TARGET = re.compile(
-    r"""
-      <name> (?P<property> [\w.-]++ ) </name> \s*+ <value>
-    | <(?P<tag> [A-Za-z_][\w.-]*+ )> (?=[^<>\s]++</)
-    | \b (?: (?i:name|key) ["']? [ \t]*+ [:=] [ \t]*+ ["']? (?P<entry> [\w.-]++ ) ["']? ,? \s*+
-             ["']? (?i:value) ["']? [ \t]*+ [:=] [ \t]*+
-           | (?i: define | put | putenv | set\w*+ | add_?header | getenv | environ\.get )
-             \( \s*+ ["'] (?P<argument> [\w.-]++ ) ["'] \s*+ , \s*+ )
-    | (?<!\S) (?: \#define | ENV | setenv ) [ \t]++ (?P<directive> \w++ ) [ \t]++ (?![:=])
-    | (?<![\w.-]) (?P<name> [\w.-]++ ) ["']?\]? [ \t]*+
-      (?: :[ \t]*+ &?[A-Za-z_][\w.<>\[\]]*+ [ \t]++ (?==) )?
-      (?P<operator> := | => | <- | \+= | =(?!=) | :(?![:/]) ) [ \t]*+ (?:\(\s*+)?
+    rf"""
+    (?: ^ (?P<indent> [ \t]*+ ) (?P<command> (?: export | set | ENV | ARG | - ) [ \t]++ )? )?
+    (?: <name> (?P<property> [\w.-]++ ) </name> \s*+ <value>
+      | <(?P<tag> [A-Za-z_][\w.-]*+ )> (?=[^<>\s]++</)
+      | \b (?: (?i:name|key) ["']? [ \t]*+ [:=] [ \t]*+ ["']? (?P<entry> [\w.-]++ ) ["']? ,? \s*+
+               ["']? (?i:value) ["']? [ \t]*+ [:=] [ \t]*+
+             | (?i: define | put | putenv | set\w*+ | add_?header | getenv | environ\.get )
+               \( \s*+ ["'] (?P<argument> [\w.-]++ ) ["'] \s*+ , \s*+
+             | (?i: var | const | dim | declare ) [ \t]++ @? (?P<declared> \w++ ) [ \t]++
+               (?i: (?:as[ ])? (?: string | \[\]byte | text | n?varchar2? (?:\(\w++\))? ) )
+               [ \t]*+ :?= [ \t]*+ )
+      | (?<!\S) (?: \#define | ENV | setenv ) [ \t]++ (?P<directive> \w++ ) [ \t]++ (?![:=])
+      | (?<![\w.-]) (?P<name> [\w.-]++ )
+        (?: \[ (?: \d*+ | (?>\w*?(?i:len|size|max))\w*+ ) \] | ["']?\]? ) [ \t]*+
+        (?: : [ \t]*+ (?: {_TYPE} [ \t]++ (?==) | [A-Za-z_.\[\]]++ (?= =[ ]? {_STRING_AHEAD} ) ) )?
+        (?P<operator> := | => | <- | \+= | =(?!=) | :(?![:/]) ) [ \t]*+ (?P<bracket> \(\s*+ )? )
+    (?: \\? \s++ {_STRING_AHEAD} )?
     """,
-    re.VERBOSE | re.ASCII,
+    _FLAGS,
 )
 _OPERAND = re.compile(
     r"""
@@ -68,18 +60,36 @@ _OPERAND = re.compile(
       (?P<lines> [^\r\n:]++ (?!:) (?: \r?\n (?P=indent) [^\r\n:]++ (?!:) )*+ )
     | [bfru@]{0,2} (?: (?P<triple> "{3}|'{3} ) (?P<block> (?s:.*?) ) (?P=triple)
                      | (?P<quote> ["'`] ) (?P<string> (?:\\.|(?!(?P=quote))[^\\\n])*+ ) (?P=quote) )
-    | (?P<bare> [^\s"'`,;&?<>(){}\[\]]++ ) (?P<call> [(\[] )?
+    """
+    rf"""
+    | (?P<bare> {_BARE_TEXT} (?: [&?] (?! \. | [\w.-]++[:=] ) {_BARE_TEXT} )*+ ) (?P<call> [(\[] )?
     """,
-    re.VERBOSE | re.ASCII,
+    _FLAGS,
 )
-_JOINER = re.compile(r"""[ \t]*+(?:\+|\|\||\.(?=[ \t"'$]))\s*+|[ \t]++(?=["'])|(?=\$)""")
-_NESTED_KEY = re.compile(r"[\w.-]+:")
-_NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_IDENTIFIER = re.compile(r"(?:[^\W\d]|[.:!-])+")
-_PLACEHOLDER = re.compile(
-    r"\[.*\]|<.*>|\{.*\}|\$\{.*\}|%\(?\w+\)?[s%]|(.)\1*|(?:your|example|dummy|change_?me|todo).*",
-    re.IGNORECASE,
+_JOINER = re.compile(
+    rf"""
+      [ \t]*+ (?: \+ | \|\| | \.(?=[ \t"'$]) ) [\s\\]*+
+    | (?: [ \t]*+ \\\s++ | \s++ \+[ ] | [ \t]++ | (?P<new_line> \s++ ) ) {_STRING_AHEAD}
+    | (?=\$)
+    """,
+    _FLAGS,
+)
+_SETTING = re.compile(
+    r"""
+    (?P<value> (?![$(\[{<>|]) [^\s"'`]*[^\s"'`,;] (?P<words> (?: [ ] \w[\w!?.-]*+ )*+ ) )
+    (?P<closing> [,;]? ) (?= [ \t]*+ \r?$ | [ \t]++ [#\\] )
+    """,
+    _FLAGS,
+)
+_FURTHER_PAIR = re.compile(r"[,;&?(][\w.-]++=[^=]|\$[{(]", _FLAGS)
+_EXPRESSION = re.compile(
+    r"[A-Za-z_] (?: [\w.] | -> | :: | \?\. )*+ (?: [(\[<] [\w.,(\[]*+ [)\]>]*+ (?:\.\w++)*+ )++",
+    _FLAGS,
 )
+_NESTED_KEY = re.compile(r"[\w.-]+:")
+_LETTERS_ONLY = re.compile(r"(?:[^\W\d]|[.:!-]|->|\?\.|&&|\|\|)+")
+_PLAIN_LETTERS = re.compile(r"(?:[^\W\d_]|[!-])+")
+_DEFINES_TYPES = re.compile(r"\b(?:class|interface|struct|type|def|function|fn|fun) \w++ ?[({:=<]")
 
 
 class Operand(NamedTuple):
@@ -94,88 +104,56 @@ class Assignment(NamedTuple):
     operands: list[Operand]
 
 
-class ScoredLiteral(NamedTuple):
-    start: int
-    end: int
-    score: float
-    target: str
+def _setting(target: re.Match, end: int, has_types: bool) -> Operand | None:
+    """The value of a pair that is a whole line, unless it is code or a list of further pairs.
+
+    Letters alone are a literal only in a line such as `NAME=value`, or `name: value` in a text in
+    which that cannot be a field and its type.
+    """
+    text, name = target.string, target["name"]
+    found = name and target["indent"] is not None and _SETTING.match(text, target.end(), end)
+    if not found or target["bracket"] or _FURTHER_PAIR.search(value := found["value"]):
+        return None
+    operator = text[target.end("name") : target.end()]
+    is_shell = operator == "=" and (name.isupper() or target["command"] or not target["indent"])
+    if _EXPRESSION.fullmatch(value) or found["words"] and not is_shell:
+        return None
+    if _LETTERS_ONLY.fullmatch(value):
+        is_yaml = operator == ": " and not name.istitle() and not has_types
+        if found["closing"] or not (is_shell or is_yaml) or not _PLAIN_LETTERS.fullmatch(value):
+            return None
+    return Operand(BARE, *found.span("value"))
+
+
+def _operands(target: re.Match, end: int) -> tuple[list[Operand], int]:
+    """The operands that are joined into a target's value, and where lexing goes on."""
+    text, operands = target.string, []
+    resume = position = target.end()
+    while found := _OPERAND.match(text, position, end):
+        kind = next(kind for kind in _OPERAND_KINDS if found[kind] is not None)
+        if kind == BARE and _NESTED_KEY.fullmatch(found[kind]):
+            break
+        if found["call"]:
+            # The function's name is read again, in case its arguments are a pair.
+            return operands, position + len(found[kind].rstrip(f"{ascii_letters}{digits}_."))
+        resume, is_word = found.end(), kind == BARE and _LETTERS_ONLY.fullmatch(found[kind])
+        operands.append(Operand(WORD if is_word else kind, *found.span(kind)))
+        joiner = _JOINER.match(text, resume, end)
+        if not joiner or joiner["new_line"] and not target["bracket"]:
+            break
+        position = joiner.end()
+    return operands, resume
 
 
 def lex_assignments(text: str, start: int = 0, end: int | None = None) -> Iterator[Assignment]:
     """The assignments in order, including those inside strings, such as connection strings."""
     end = len(text) if end is None else end
+    has_types = bool(_DEFINES_TYPES.search(text, start, end))
     while target := _TARGET.search(text, start, end):
-        start = position = target.end()
-        operands = []
-        while found := _OPERAND.match(text, position, end):
-            kind = next(kind for kind in _OPERAND_KINDS if found[kind] is not None)
-            if kind == "bare" and _NESTED_KEY.fullmatch(found[kind]):
-                break
-            if found["call"]:
-                start = max(position, found.end() - _CALLEE_LENGTH)
-                break
-            start = found.end()
-            operands.append(Operand(kind, *found.span(kind)))
-            if not (joiner := _JOINER.match(text, start, end)):
-                break
-            position = joiner.end()
+        setting = _setting(target, end, has_types)
+        operands, start = ([setting], setting.end) if setting else _operands(target, end)
         name = next(filter(None, target.group(*_TARGET_KINDS)))
         yield Assignment(name, target["operator"] == "+=", operands)
         for operand in operands:
             if operand.kind in _QUOTED_KINDS:
                 yield from lex_assignments(text, operand.start, operand.end)
-
-
-def name_sensitivity(name: str) -> float:
-    """From 0 to 1: how strongly a name in any casing style says that it holds a secret."""
-    words = [word.lower() for word in _NAME_WORD.findall(name)]
-    if not words or words[-1] in DESCRIBING_WORDS:
-        return 0.0
-    if any(kind in KEY_KINDS and word == "key" for kind, word in zip(words, words[1:])):
-        return 1.0
-    return max(SENSITIVE_WORDS.get(word, 0.0) for word in words)
-
-
-def value_plausibility(value: str) -> float:
-    """From 0 to 1: how much a value looks like a real secret and not like a placeholder."""
-    if len(value) < MIN_SECRET_LENGTH or _PLACEHOLDER.fullmatch(value):
-        return 0.0
-    bits = sum(n * math.log2(len(value) / n) for n in Counter(value).values())
-    is_prose = " " in value and not any(map(str.isdigit, value))
-    return min(1.0, bits / CERTAIN_BITS) * (0.4 if is_prose else 1.0)
-
-
-def sensitive_literals(text: str, min_score: float) -> Iterator[ScoredLiteral]:
-    """The literals whose value reaches a sensitive name, directly or through other constants.
-
-    A forward sweep folds each assignment to its value and scores that against its name. A backward
-    sweep hands each score on to the assignments that the value came from. An unquoted value of
-    letters only is taken for a variable or for prose. Both sweeps take linear time.
-    """
-    latest: dict[str, int] = {}
-    values, sources, literals, verdicts = [], [], [], []
-    for name, appends, operands in lex_assignments(text):
-        used = [latest[name]] if appends and name in latest else []
-        own, value = [], values[used[0]] if used else ""
-        for kind, start, end in operands:
-            part = text[start:end]
-            if kind in ("variable", "bare") and part in latest:
-                used.append(latest[part])
-                part = values[latest[part]]
-            elif kind == "variable" or kind == "bare" and _IDENTIFIER.fullmatch(part):
-                continue
-            elif part:
-                own.append((start, end))
-            value = (value + part)[:_FOLDED_LENGTH]
-        sensitivity = name_sensitivity(name)
-        latest[name] = len(values)
-        values.append(value)
-        sources.append(used)
-        literals.append(own)
-        verdicts.append((sensitivity and sensitivity * value_plausibility(value), name))
-
-    for index in reversed(range(len(values))):
-        if verdicts[index][0] >= min_score:
-            for source in sources[index]:
-                verdicts[source] = max(verdicts[source], verdicts[index])
-            yield from (ScoredLiteral(*span, *verdicts[index]) for span in literals[index])

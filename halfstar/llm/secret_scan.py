@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.assignments import ASSIGNMENT_HINT, sensitive_literals
+from halfstar.llm.assignments import ASSIGNMENT_HINT
+from halfstar.llm.literals import sensitive_literals
 from halfstar.llm.tables import whole_text
 from halfstar.llm.tasks import text_function
 
@@ -71,7 +72,8 @@ def find_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     The kinds are those of `PATTERNS`, each matched leftmost and without overlaps, and then
     `literal` for what the lexer scores at `min_score` or more, with the name that it reached as
     `target`. Kinds may overlap each other. A null or empty text has an empty array. Texts are
-    scanned whole and each row by itself. A column `secrets` is replaced.
+    scanned whole and each row by itself. A column `secrets` is replaced, and an empty table gives
+    no rows.
     """
 
     def of_block(texts: pa.Array) -> pa.Array:
@@ -106,7 +108,8 @@ def redact_secrets(docs: DataFrame, mask: str = MASK, min_score: float = MIN_SCO
     """All rows and columns, with `mask` in place of every secret in `text`.
 
     Secrets that overlap or touch get one mask, and the names before them stay. Texts without a
-    secret, null ones included, are unchanged.
+    secret, null and empty ones included, are unchanged. Texts are scanned whole and each row by
+    itself, and an empty table gives no rows.
     """
     changed = _changed_text(docs.sparkSession, mask, min_score)
     return docs.withColumn("text", F.coalesce(changed, "text"))
