@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.packing_plan import Plan, plan_packing
-from halfstar.llm.tables import document_key
+from halfstar.llm.pinned_rows import PIN, pin_rows, with_notes
 from halfstar.operators.ranking import number_rows
 from halfstar.sources.scratch import materialize
 
@@ -68,15 +68,14 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 def pack_tokens(pieces: DataFrame, capacity: int) -> DataFrame:
     """The rows of `pack_pieces` with their `ids`, each sequence in one run and in order of offset.
 
-    Pieces are placed without their ids and then computed again to fetch them, which spares two
-    scratch copies of all tokens. So `pieces` must give the same rows each time.
+    The pieces are computed and stored once. They are placed by their lengths alone, the places are
+    brought to them, and the tokens cross the network only to join their sequence. Repeated rows,
+    further columns and empty tables are treated as by `pack_pieces`.
     """
-    # With a struct as the key, Spark would shuffle the ids again between merging and joining them.
-    keyed = pieces.withColumn("_piece", document_key("piece", "ids").cast("string"))
-    ids = keyed.select("_piece", "ids").dropDuplicates(["_piece"])
-    packed = pack_pieces(keyed.drop("ids"), capacity).join(ids.hint("merge"), "_piece")
-    by_sequence = packed.drop("_piece").repartition("sequence_id")
-    return by_sequence.sortWithinPartitions("sequence_id", "offset")
+    pinned = pin_rows(pieces.drop("sequence_id", "offset"))
+    placed = pack_pieces(pinned.select(*PIN, "row.doc_id", "row.piece", "row.length"), capacity)
+    packed = with_notes(pinned, materialize(placed.select(*PIN, "sequence_id", "offset")))
+    return packed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -3,23 +3,29 @@
 A *layout*, or configuration, is a multiset of lengths that fits one sequence. The configuration
 linear program (Gilmore and Gomory, 1961) asks for the fewest sequences, fractions allowed, whose
 layouts cover the demand for every length. It is solved approximately by multiplicative weights, in
-the manner of Garg and Koenemann (2007): every length has a price, a knapsack finds the dearest
-layout, some of it is bought, and the prices of its lengths fall by a factor that follows the share
-of their demand just covered. Between such passes, the lengths that were left to poor layouts have
-their prices multiplied up, so that they are placed sooner. Prices are also a dual solution, whose
-bound tells when to stop. The best cover is rounded down, and best fit places the pieces that are
-left. The work depends on the number of distinct lengths, not on the number of pieces.
+the manner of Garg and Koenemann (2007): every length has a price, an exact knapsack over all
+lengths finds the dearest layout, some of it is bought, and the prices of its lengths fall by a
+factor that follows the share of their demand just covered. Between such passes, the lengths that
+were left to poor layouts have their prices multiplied up, so that they are placed sooner. Prices
+are also a dual solution, whose bound tells when to stop.
+
+Each pass's cover is rounded down, and best fit places the pieces that are left. The work depends on
+the number of distinct lengths, not on the number of pieces.
 """
 
 import math
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import count
 
 import numpy as np
 
+from halfstar.llm.knapsack import Pricing
+
 Layout = tuple[int, ...]
-Plan = dict[Layout, int]
+Plan = Counter[Layout]
+Cover = dict[Layout, float]
 
 # A length starts at the price length ** (1 + LONG_PIECE_BONUS). Of two layouts that are equally
 # full, the one with longer pieces is then dearer, which saves short pieces for filling gaps.
@@ -28,123 +34,91 @@ LONG_PIECE_BONUS = 0.002
 # A price falls by the factor exp(-PRICE_DECAY) over the whole of its length's demand.
 PRICE_DECAY = 0.002
 
-# A purchase covers at most this share of any length's demand, or one sequence if that is more.
-STEP = 0.5
+# After pass n, a price is multiplied by what its length cost per unit of price, to the power of
+# this rate over the root of n.
+LEARNING_RATE = 0.5
 
-# The knapsack is first solved over about this many evenly spread lengths, the few that are dearest
-# per token, and those that would complete them.
-SHORTLIST = 12
-DEAREST_LISTED = 3
+# Passes end once the best plan is within this share of the dual bound. They also end when so many
+# in a row have gained less than that, or twice as many as there are sequences left to gain.
+TOLERANCE = 0.0001
+PATIENCE = 20
 
-# Passes end once the best cover is within this share of the dual bound, or when so many in a row
-# have not improved it by this share.
-TOLERANCE = 0.001
-PATIENCE = 4
-
-# Between passes, a price is multiplied by this power of what its length cost per unit of price.
-LEARNING_RATE = 0.5
+# The emptiest sequences are repacked exhaustively, as far as their pieces have so many subsets.
+EXHAUSTIVE_SUBSETS = 1 << 16
+EXHAUSTIVE_PIECES = 256
 
 _NEGLIGIBLE = 1e-6
 
 
-def dearest_layout(prices: np.ndarray, stock: np.ndarray, room: int) -> list[int]:
-    """The lengths of greatest total price that fit `room`, with at most `stock[length]` of each.
-
-    This is the bounded knapsack. A length's copies are offered in bundles of 1, 2, 4 and so on.
-    """
-    best, offers = np.zeros(room + 1), []
-    for length in np.flatnonzero(stock[: room + 1]).tolist():
-        left, copies = min(int(stock[length]), room // length), 1
-        while left:
-            copies = min(copies, left)
-            size = copies * length
-            with_bundle = best[:-size] + copies * prices[length]
-            offers.append((length, copies, with_bundle > best[size:]))
-            np.maximum(best[size:], with_bundle, out=best[size:])
-            left, copies = left - copies, 2 * copies
-    layout = []
-    for length, copies, is_taken in reversed(offers):
-        if copies * length <= room and is_taken[room - copies * length]:
-            layout += [length] * copies
-            room -= copies * length
-    return layout
-
-
-def _shortlist(prices: np.ndarray, stock: np.ndarray, room: int) -> np.ndarray:
-    """The stock of the lengths that partial pricing looks at: all of them, if they are few."""
-    fitting = np.flatnonzero(stock[: room + 1])[::-1]
-    spread = fitting[:: max(1, len(fitting) // SHORTLIST)]
-    dearest = fitting[np.argsort(prices[fitting] / fitting)[-DEAREST_LISTED:]]
-    gaps = np.concatenate([room - spread, room - dearest, room % dearest])
-    fillers = fitting.take(np.searchsorted(-fitting, -gaps), mode="clip")
-    listed = np.concatenate([spread, dearest, fillers])
-    shortlist = np.zeros_like(stock)
-    shortlist[listed] = stock[listed]
-    return shortlist
-
-
-def _cover(
-    demand: np.ndarray, prices: np.ndarray, capacity: int, must_fill: bool
-) -> dict[Layout, float]:
+def _cover(demand: np.ndarray, prices: np.ndarray, capacity: int) -> Cover:
     """One pass: buy the dearest layouts until the demand is covered exactly.
 
     Some layout must hold the longest length that is still in demand, so each knapsack starts from
-    it. The long pieces thus choose their partners while there still is a choice. With `must_fill`,
-    a layout from the shortlist that leaves room gives way to the knapsack over all lengths.
+    it. The long pieces thus choose their partners while there still is a choice.
     """
-    remaining, prices = demand.copy(), prices.copy()
-    bought: dict[Layout, float] = defaultdict(float)
+    remaining, prices, pricing = demand.copy(), prices.copy(), Pricing()
+    bought: Cover = defaultdict(float)
     while (stock := np.ceil(remaining - _NEGLIGIBLE).clip(0)).any():
         longest = int(np.flatnonzero(stock)[-1])
         stock[longest] -= 1
-        room = capacity - longest
-        partners = dearest_layout(prices, _shortlist(prices, stock, room), room)
-        if must_fill and sum(partners) < room:
-            partners = dearest_layout(prices, stock, room)
-        layout = (longest, *partners)
+        layout = longest, *sorted(pricing.dearest(prices, stock, capacity - longest), reverse=True)
         lengths, copies = np.unique(layout, return_counts=True)
-        step = max(1, math.ceil((STEP * demand[lengths] / copies).min()))
-        amount = min(step, (remaining[lengths] / copies).min())
+        amount = (remaining[lengths] / copies).min()
         bought[layout] += amount
         remaining[lengths] -= amount * copies
         prices[lengths] *= np.exp(-PRICE_DECAY * amount * copies / demand[lengths])
     return bought
 
 
-def _reweighted(demand: np.ndarray, prices: np.ndarray, cover: dict[Layout, float]) -> np.ndarray:
-    """The next pass's prices. Every sequence costs 1, which its pieces share by their prices."""
+def _unit_costs(demand: np.ndarray, prices: np.ndarray, cover: Cover) -> np.ndarray:
+    """What each length cost per unit of price. A sequence costs 1, shared by its pieces' prices."""
     costs = np.zeros_like(prices)
     for layout, amount in cover.items():
         np.add.at(costs, list(layout), amount / prices[list(layout)].sum())
-    return prices * (costs / demand.clip(1)) ** LEARNING_RATE
+    return costs / demand.clip(1)
 
 
 def dual_bound(demand: np.ndarray, prices: np.ndarray, capacity: int) -> float:
     """No packing has fewer sequences than this, as none holds more than the dearest layout."""
-    dearest = dearest_layout(prices, demand, capacity)
+    dearest = Pricing().dearest(prices, demand, capacity)
     return demand @ prices / prices[dearest].sum() if dearest else 0.0
 
 
-def solve_configuration_lp(histogram: Mapping[int, int], capacity: int) -> dict[Layout, float]:
-    """Fractional numbers of sequences per layout that cover the histogram exactly."""
-    demand, lengths = np.zeros(capacity + 1), np.arange(capacity + 1.0)
+def _plain_bound(demand: np.ndarray, capacity: int) -> float:
+    """The best dual bound of the lengths as prices, as they are and rounded in various ways.
+
+    Lengths are rounded down to a grid, those under some limit to nothing, and those that leave less
+    than that limit to a whole sequence (Fekete and Schepers, 2001).
+    """
+    lengths, parts = np.arange(capacity + 1), np.arange(2, 12)[:, None]
+    whole, rest = np.divmod(lengths * parts, capacity)
+    shares = lengths / capacity
+    grids = np.vstack([shares, np.where(rest > 0, whole / (parts - 1), shares)])
+    below = np.cumsum(np.pad(grids * demand, [(0, 0), (1, 0)]), axis=1)
+    limit = np.arange(capacity // 2 + 1)
+    alone = np.cumsum(np.append(0, demand[::-1]))[limit]
+    rounded = (below[:, capacity + 1 - limit] - below[:, limit] + alone).max()
+    return max(rounded, dual_bound(demand, lengths.astype(float), capacity))
+
+
+def solve_configuration_lp(
+    histogram: Mapping[int, int], capacity: int
+) -> Iterator[tuple[Cover, int]]:
+    """Pass after pass, fractional numbers of sequences per layout, and the bound proved so far."""
+    demand = np.zeros(capacity + 1)
     demand[list(histogram)] = list(histogram.values())
-    prices = lengths ** (1 + LONG_PIECE_BONUS)
-    bound = max(demand @ lengths / capacity, demand[2 * lengths > capacity].sum())
-    best, least, idle = {}, math.inf, 0
-    while idle < PATIENCE and least > (1 + TOLERANCE) * math.ceil(bound - _NEGLIGIBLE):
-        # Only while prices are close to lengths is the dearest layout likely to be a full one.
-        cover = _cover(demand, prices, capacity, must_fill=not best)
-        size = sum(cover.values())
-        idle = 0 if size < (1 - TOLERANCE) * least else idle + 1
-        if size < least:
-            best, least = cover, size
-        prices = _reweighted(demand, prices, cover)
+    prices = np.arange(capacity + 1) ** (1 + LONG_PIECE_BONUS)
+    bound = _plain_bound(demand, capacity)
+    for n_passes in count(1):
+        cover = _cover(demand, prices, capacity)
+        prices *= _unit_costs(demand, prices, cover) ** (LEARNING_RATE / math.sqrt(n_passes))
         bound = max(bound, dual_bound(demand, prices, capacity))
-    return best
+        yield cover, math.ceil(bound - _NEGLIGIBLE)
 
 
-def best_fit_decreasing(plan: Plan, pieces: Mapping[int, int], capacity: int) -> Plan:
+def best_fit_decreasing(
+    plan: Mapping[Layout, int], pieces: Mapping[int, int], capacity: int
+) -> Plan:
     """The plan with more pieces, longest first, each in the fullest sequence that has room."""
     by_room = sorted((capacity - sum(layout), layout, n) for layout, n in plan.items())
     for length, left in sorted(pieces.items(), reverse=True):
@@ -163,12 +137,62 @@ def best_fit_decreasing(plan: Plan, pieces: Mapping[int, int], capacity: int) ->
     return merged
 
 
-def plan_packing(histogram: Mapping[int, int], capacity: int) -> Plan:
-    """Whole numbers of sequences per layout, with exactly one slot for every piece."""
-    fractional = solve_configuration_lp(histogram, capacity)
-    whole = {layout: math.floor(n) for layout, n in fractional.items() if n >= 1}
+def _rounded(cover: Cover, histogram: Mapping[int, int], capacity: int) -> Plan:
+    whole = {layout: math.floor(n) for layout, n in cover.items() if n >= 1}
     left = Counter(histogram)
     for layout, n in whole.items():
         for length in layout:
             left[length] -= n
     return best_fit_decreasing(whole, left, capacity)
+
+
+def _pack_exhaustively(pieces: Counter[int], capacity: int) -> Plan:
+    """An optimal plan for a few pieces.
+
+    For every subset it finds the order that ends soonest if pieces are laid end to end, each moving
+    on to the next sequence when it does not fit.
+    """
+    lengths, shape = np.array(list(pieces))[:, None], [n + 1 for n in pieces.values()]
+    taken = np.indices(shape).reshape(len(shape), -1)
+    strides, sizes = taken.shape[1] // np.cumprod(shape), taken.sum(axis=0)
+    end, last = np.zeros((2, taken.shape[1]), np.int64)
+    for size in range(1, pieces.total() + 1):
+        subsets = np.flatnonzero(sizes == size)
+        before = end[subsets - strides[:, None]]
+        room = -before % capacity
+        after = before + room * (room < lengths) + lengths
+        after[taken[:, subsets] == 0] = np.iinfo(np.int64).max
+        end[subsets], last[subsets] = after.min(axis=0), after.argmin(axis=0)
+    sequences, subset = defaultdict(list), len(end) - 1
+    while subset:
+        sequences[(end[subset] - 1) // capacity].append(lengths.item(last[subset]))
+        subset -= strides[last[subset]]
+    return Counter(tuple(sorted(layout, reverse=True)) for layout in sequences.values())
+
+
+def _with_tight_end(plan: Plan, capacity: int) -> Plan:
+    """The plan with its emptiest sequences repacked, which is all of a tiny plan."""
+    loose, pieces = Counter(), Counter()
+    for layout in Counter(dict(sorted(plan.items(), key=lambda item: sum(item[0])))).elements():
+        more = pieces + Counter(layout)
+        n_subsets = math.prod(n + 1 for n in more.values())
+        if n_subsets > EXHAUSTIVE_SUBSETS or more.total() > EXHAUSTIVE_PIECES:
+            break
+        loose[layout] += 1
+        pieces = more
+    return plan - loose + _pack_exhaustively(pieces, capacity) if pieces else plan
+
+
+def plan_packing(histogram: Mapping[int, int], capacity: int) -> Plan:
+    """Whole numbers of sequences per layout, with exactly one slot for every piece.
+
+    Rounding everything away is plain best fit, so no plan is worse than that.
+    """
+    best, idle = None, 0
+    for cover, bound in solve_configuration_lp(histogram, capacity):
+        plan = _with_tight_end(_rounded(cover, histogram, capacity), capacity)
+        idle = idle + 1 if best and plan.total() >= (1 - TOLERANCE) * best.total() else 0
+        best = min(plan, best or _rounded({}, histogram, capacity), key=Counter.total)
+        gap = best.total() - bound
+        if gap <= TOLERANCE * bound or idle >= min(PATIENCE, 2 * gap):
+            return best

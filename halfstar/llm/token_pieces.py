@@ -109,8 +109,9 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int
     """Rows of `PIECE_SCHEMA`: each text's ids and then `end_id`, in pieces of `capacity` ids.
 
     Only a document's last piece may be shorter. `start` counts its ids before the piece. A null or
-    empty text is the end id alone. Each row is a document, repeated ones too, and other columns are
-    ignored. `tokenizer_path` is a JSON file of the `tokenizers` library; executors do not need it.
+    empty text is the end id alone. Each row is a document, repeated ones too, other columns are
+    ignored, and an empty table gives no rows. `tokenizer_path` is a JSON file of the `tokenizers`
+    library; executors do not need it.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(definition))

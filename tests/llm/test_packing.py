@@ -9,12 +9,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from halfstar.llm.packing import assemble_sequences, pack_pieces
-from halfstar.llm.packing_plan import best_fit_decreasing, dearest_layout, dual_bound, plan_packing
+from halfstar.llm.knapsack import Pricing, dearest_layout, unlimited_values
+from halfstar.llm.packing import assemble_sequences, pack_pieces, pack_tokens
+from halfstar.llm.packing_plan import (
+    best_fit_decreasing,
+    dual_bound,
+    plan_packing,
+    solve_configuration_lp,
+)
 from halfstar.llm.queries import PACKING_TOKENIZER, packed_sequences, tokenizer_file
 from halfstar.llm.token_pieces import TextEncoder, cut_pieces
 from tests.llm.made_up_corpus import corpus_table, documents, odd_documents, prose, write_corpus
-from tests.support import in_order
+from tests.support import final_plan, in_order, rows_of
 
 TRICKY_PARTS = [" ", "\n", " ", "́", "'s", "Σ", "12", "<|endoftext|>"]
 parts = st.sampled_from(TRICKY_PARTS) | st.characters(codec="utf-8")
@@ -57,11 +63,54 @@ def test_the_knapsack_finds_the_dearest_layout(seed):
     assert prices[layout].sum() == pytest.approx(best)
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_pricing_stays_exact_while_prices_and_stock_fall(seed):
+    chance, pricing = np.random.default_rng(seed), Pricing()
+    prices = np.arange(301) * chance.uniform(1, 1 + 0.1**seed, size=301)
+    stock = np.append(0, chance.integers(3, size=300))
+    plenty = dearest_layout(prices, np.append(0, [300] * 300), 300)
+    assert unlimited_values(prices)[-1] == pytest.approx(prices[plenty].sum(), rel=1e-10)
+    for room in chance.integers(301, size=80).tolist():
+        layout, best = pricing.dearest(prices, stock, room), dearest_layout(prices, stock, room)
+        assert prices[layout].sum() == pytest.approx(prices[best].sum(), rel=1e-10)
+        np.subtract.at(stock, layout, 1)
+        prices[layout] *= 0.99
+        assert sum(layout) <= room and stock.min() >= 0
+
+
+def fewest_sequences(pieces: list[int], capacity: int) -> int:
+    """By trying every open sequence, and a new one, for each piece in turn."""
+    packings = {()}
+    for piece in pieces:
+        packings = {
+            tuple(sorted([*fills[:at], fill + piece, *fills[at + 1 :]]))
+            for fills in packings
+            for at, fill in enumerate([*fills, 0])
+            if fill + piece <= capacity
+        }
+    return min(map(len, packings))
+
+
+@settings(max_examples=150)
+@given(st.lists(st.integers(1, 100) | st.integers(20, 45), max_size=10))
+def test_tiny_plans_are_optimal_and_no_bound_is_above_them(pieces):
+    _, bound = next(solve_configuration_lp(Counter(pieces), 100))
+    assert bound <= plan_packing(Counter(pieces), 100).total() == fewest_sequences(pieces, 100)
+
+
+def test_a_hot_length_is_packed_close_to_the_bound():
+    histogram = dict.fromkeys(range(20, 680, 5), 100) | {700: 13_200}
+    assert next(solve_configuration_lp(histogram, 2048))[1] == 6_762
+    assert plan_packing(histogram, 2048).total() <= 6_767
+    assert best_fit_decreasing({}, histogram, 2048).total() == 6_800
+
+
 @settings(max_examples=200)
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 9) | st.integers(1, 10**12)))
-def test_a_plan_has_exactly_one_slot_per_piece(histogram):
-    slots = Counter()
-    for layout, n in plan_packing(histogram, 40).items():
+def test_a_plan_has_exactly_one_slot_per_piece_and_never_loses_to_best_fit(histogram):
+    slots, plan = Counter(), plan_packing(histogram, 40)
+    assert plan.total() <= best_fit_decreasing({}, histogram, 40).total()
+    for layout, n in plan.items():
         assert sum(layout) <= 40 and n > 0
         slots.update({length: n * copies for length, copies in Counter(layout).items()})
     assert slots == histogram
@@ -121,3 +170,14 @@ def test_packing_again_replaces_the_places(spark):
     assert sequence_lengths(packed.collect()) == [9] * 10
     with pytest.raises(ValueError, match="30 pieces"):
         pack_pieces(pieces, 2)
+
+
+def test_tokens_are_made_once_and_shuffled_once(either_spark):
+    docs = corpus_table(either_spark, "documents", documents(prose(n, n) for n in range(30)))
+    pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), 32)
+    clashing = [f"'{name}' AS {name}" for name in ("_piece", "origin", "position", "row", "note")]
+    packed = pack_tokens(pieces.selectExpr("*", *clashing), 32)
+    assert rows_of(packed) == rows_of(pack_pieces(pieces.selectExpr("*", *clashing), 32))
+    plan = final_plan(packed).split("Initial Plan")[0]
+    assert "MapInArrow" not in plan and "Bucketed: true" in plan
+    assert plan.count("Exchange") == 2
