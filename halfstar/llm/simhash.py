@@ -21,6 +21,7 @@ from halfstar.llm.components import spanning_forest, with_component_ids
 from halfstar.llm.tables import document_key, whole_text
 from halfstar.llm.tasks import Batches, map_batches, text_function, whole_groups
 from halfstar.operators.joins import attach_lookups
+from halfstar.operators.sizing import fits_hash_join
 from halfstar.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -160,7 +161,8 @@ def drop_near_duplicates(
     rows = docs.select(document_key("text").alias("document"), F.struct("*").alias("row"))
     if exceptions.where("count > 1").isEmpty():
         # No key is hot, and a task's share of exceptions is far smaller than its share of texts.
-        return rows.join(exceptions.hint("shuffle_hash"), "document", "left_anti").select("row.*")
+        method = "shuffle_hash" if fits_hash_join(exceptions) else "merge"
+        return rows.join(exceptions.hint(method), "document", "left_anti").select("row.*")
     # The copies of a repeated row are spread over tasks, each of which passes on only one.
     single = attach_lookups(rows, {"document": exceptions}, "left_anti")
     copies = attach_lookups(rows, {"document": exceptions.where("stays")}, "left_semi")
