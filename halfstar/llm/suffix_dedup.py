@@ -6,7 +6,8 @@ keys had to travel, so only the suffixes at anchors are sorted (see `stretches`)
 
 1. Anchors are counted by hash. A stretch whose anchor occurs once has no repeat and is left out.
 2. Sampled splitters range-partition the other suffixes by their leading bytes. Ties are split too,
-   so a passage that a third of all documents share fills many buckets and not one.
+   so a passage that a third of all documents share fills many buckets and not one. A range that is
+   too large for one bucket is split again, by splitters at even steps through its own suffixes.
 3. Each bucket sorts its suffixes by multikey quicksort, and again by the text before them. The
    common prefixes of neighbours in the two orders tell exactly which windows are equal.
 4. A window can have a twin in another bucket only if it agrees with the bucket's first or last
@@ -16,7 +17,11 @@ keys had to travel, so only the suffixes at anchors are sorted (see `stretches`)
 Hashes only rule stretches out. Every removal rests on a comparison of the bytes themselves.
 """
 
+import math
+from collections.abc import Iterator
 from functools import partial
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +29,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import byte_buffer, cut_bytes, offsets_of, slice_bytes, starts_run
+from halfstar.llm.arrays import (
+    byte_buffer,
+    cut_bytes,
+    offsets_of,
+    run_starts,
+    slice_bytes,
+    starts_run,
+)
 from halfstar.llm.stretches import (
     MIN_WINDOW_BYTES,
     anchor_bytes,
@@ -40,12 +52,21 @@ from halfstar.llm.tasks import (
     text_blocks,
     text_function,
 )
+from halfstar.operators.sizing import shuffle_partitions
 
 WINDOW_BYTES = 200
 
-# The suffixes that one task sorts, at about 1 KB of memory each.
+# The suffixes that are sorted at once, at about 1 KB of memory each. Sampled splitters aim at this
+# number, and no bucket ever has more than twice as many.
 BUCKET_ROWS = 100_000
 
+# A small corpus is spread over the session's partitions while each gets this share of a bucket.
+MIN_BUCKET_SHARE = 1 / 32
+
+# The sample behind the first splitters passes through the driver. So they are no more than this or
+# the session's partitions, and a larger corpus has several buckets per range.
+MAX_RANGES = 1_000
+
 # A document is known by its id and a hash of its text, in case ids are null or repeated.
 _DOCUMENT = ["doc_id", "text_hash"]
 
@@ -124,10 +145,8 @@ class _Reach:
         return rows, self._most[rows], window_bytes - self._least[rows]
 
 
-def _compare_in_bucket(batches: Batches, window_bytes: int) -> Batches:
+def _compare_in_bucket(batches: list[pa.RecordBatch], window_bytes: int) -> Batches:
     """The repeats within a bucket, and the mirrored stretches that may have one beyond it."""
-    if not (batches := list(batches)):
-        return
     bucket, width = pa.concat_batches(batches), anchor_bytes(window_bytes)
     batches.clear()
     data, offsets = byte_buffer(bucket["data"])
@@ -159,15 +178,68 @@ def _compare_in_bucket(batches: Batches, window_bytes: int) -> Batches:
     yield _ranges(bucket, rows, -place[rows] - after, before - place[rows], after - width, mirrored)
 
 
+def _compare_or_defer(batches: Batches, window_bytes: int, limit: int) -> Batches:
+    """Compare a range as one bucket. One above the limit is passed on, marked with its `range`."""
+    batches, held, n_held = iter(batches), [], 0
+    for batch in batches:
+        held.append(batch)
+        if (n_held := n_held + len(batch)) > limit:
+            for deferred in chain(held, batches):
+                yield pa.record_batch(deferred.columns, deferred.schema.names)
+            return
+    for found in _compare_in_bucket(held, window_bytes) if held else ():
+        yield found.append_column("range", pa.nulls(len(found), pa.int32()))
+
+
+def even_buckets(batches: Batches, bucket_rows: int) -> Iterator[list[pa.RecordBatch]]:
+    """Ordered rows, cut after every `bucket_rows` of them and wherever a new `range` begins."""
+
+    def parts() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        n_before = 0
+        for batch in batches:
+            ranges = batch["range"].to_numpy()
+            steps = (n_before + np.arange(len(batch))) // bucket_rows
+            for start, end in pairwise([*run_starts(ranges, steps), len(batch)]):
+                yield (ranges[start], steps[start]), batch.slice(start, end - start)
+            n_before += len(batch)
+
+    return ([part for _, part in bucket] for _, bucket in groupby(parts(), itemgetter(0)))
+
+
+def _compare_in_turn(batches: Batches, window_bytes: int, bucket_rows: int) -> Batches:
+    for bucket in even_buckets(batches, bucket_rows):
+        yield from _compare_in_bucket(bucket, window_bytes)
+
+
 def _sort_and_compare(ranges: DataFrame, window_bytes: int, bucket_rows: int) -> DataFrame:
     """Steps 2 and 3 for the stretches among `ranges`."""
-    stretches = ranges.where(F.isnotnull("data")).withColumn("origin", F.spark_partition_id())
-    cores = ranges.sparkSession.sparkContext.defaultParallelism
-    n_buckets = max(cores, -(-stretches.count() // bucket_rows))
+    partitions = shuffle_partitions(ranges.sparkSession)
+    most_ranges = max(partitions, MAX_RANGES)
     suffix = F.substring("data", F.col("lead") + 1, F.lit(window_bytes))
-    buckets = stretches.repartitionByRange(n_buckets, suffix, "doc_id", "start", "origin")
-    compare = partial(_compare_in_bucket, window_bytes=window_bytes)
-    return materialize_and_release(map_batches(buckets, compare, _RANGE_SCHEMA))
+
+    def by_splitters(rows: DataFrame, n_rows: int) -> DataFrame:
+        n_buckets = n_rows / bucket_rows
+        spread = min(n_buckets / MIN_BUCKET_SHARE, partitions)
+        n_ranges = max(min(n_buckets, most_ranges), spread, 1)
+        order = suffix, "doc_id", "start", "origin"
+        placed = rows.withColumn("origin", F.spark_partition_id())
+        return placed.repartitionByRange(math.ceil(n_ranges), *order).drop("origin")
+
+    def split_again(rows: DataFrame, n_rows: int) -> DataFrame:
+        # Spark's sort spills, so a range of any size passes through a task a bucket at a time.
+        ordered = by_splitters(rows, n_rows).sortWithinPartitions("range", suffix)
+        in_turn = partial(_compare_in_turn, window_bytes=window_bytes, bucket_rows=bucket_rows)
+        return materialize_and_release(map_batches(ordered, in_turn, _RANGE_SCHEMA))
+
+    stretches = ranges.where(F.isnotnull("data"))
+    if (n_stretches := stretches.count()) > most_ranges * bucket_rows:
+        return split_again(stretches.withColumn("range", F.lit(0)), n_stretches)
+    buckets = by_splitters(stretches, n_stretches).withColumn("range", F.spark_partition_id())
+    compare = partial(_compare_or_defer, window_bytes=window_bytes, limit=2 * bucket_rows)
+    compared = materialize_and_release(map_batches(buckets, compare, f"{_RANGE_SCHEMA}, range int"))
+    found, deferred = compared.where("range IS NULL").drop("range"), compared.dropna(subset="range")
+    n_deferred = deferred.count()
+    return found.union(split_again(deferred, n_deferred)) if n_deferred else found
 
 
 def _compare_by_value(ranges: DataFrame, window_bytes: int) -> DataFrame:

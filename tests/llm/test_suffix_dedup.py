@@ -10,10 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from halfstar.llm import suffix_dedup
 from halfstar.llm.arrays import byte_buffer
 from halfstar.llm.queries import repeated_passages
 from halfstar.llm.stretches import find_stretches, fold_periodic_runs
-from halfstar.llm.suffix_dedup import remove_repeats
+from halfstar.llm.suffix_dedup import even_buckets, remove_repeats
 from halfstar.llm.suffix_sort import Suffixes
 from tests.llm.brute_force import without_repeats
 from tests.llm.made_up_corpus import corpus_table, documents, odd_documents, prose
@@ -69,8 +70,7 @@ def test_only_passages_of_the_full_length_go(spark):
     assert_as_brute_force(spark, rows + odd_documents(), 200)
 
 
-@pytest.mark.parametrize("width, alphabet", [(8, "abcd"), (24, "ab\0"), (200, "ab")])
-def test_repeats_are_found_across_bucket_boundaries(large_scale_spark, width, alphabet):
+def texts_around_a_hot_passage(width: int, alphabet: str) -> list[tuple]:
     chance = random.Random(width)
 
     def noise(length: int) -> str:
@@ -80,7 +80,37 @@ def test_repeats_are_found_across_bucket_boundaries(large_scale_spark, width, al
     texts = [chance.choice(sides) + hot + chance.choice(sides) for _ in range(100)]
     texts += [noise(5) + hot + noise(width // 4) for _ in range(100)]
     texts += [noise(9) + noise(chance.randint(1, 9)) * (width // 3) + noise(9) for _ in range(20)]
-    assert_as_brute_force(large_scale_spark, documents(texts), width, bucket_rows=40)
+    return documents(texts)
+
+
+@pytest.mark.parametrize("width, alphabet", [(8, "abcd"), (24, "ab\0"), (200, "ab")])
+def test_repeats_are_found_across_bucket_boundaries(large_scale_spark, width, alphabet):
+    rows = texts_around_a_hot_passage(width, alphabet)
+    assert_as_brute_force(large_scale_spark, rows, width, bucket_rows=40)
+
+
+def test_a_corpus_may_have_more_buckets_than_ranges(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "MAX_RANGES", 1)
+    assert_as_brute_force(spark, texts_around_a_hot_passage(24, "abc"), 24, bucket_rows=15)
+
+
+def test_ranges_that_a_poor_sample_overfills_are_split_again(spark, monkeypatch):
+    session, steps, map_batches = spark.newSession(), [], suffix_dedup.map_batches
+    session.conf.set("spark.sql.execution.rangeExchange.sampleSizePerPartition", "1")
+
+    def recorded(rows, function, schema):
+        steps.append(function.func.__name__)
+        return map_batches(rows, function, schema)
+
+    monkeypatch.setattr(suffix_dedup, "map_batches", recorded)
+    assert_as_brute_force(session, texts_around_a_hot_passage(8, "abcd"), 8, bucket_rows=6)
+    assert "_compare_in_turn" in steps
+
+
+def test_no_bucket_is_larger_than_asked_or_spans_two_ranges():
+    batches = [pa.record_batch({"range": ranges}) for ranges in ([1, 1], [1] * 7 + [4], [4, 4, 4])]
+    buckets = [pa.concat_batches(parts)["range"].tolist() for parts in even_buckets(batches, 4)]
+    assert buckets == [[1] * 4, [1] * 4, [1], [4] * 3, [4]]
 
 
 def test_the_query_digests_what_is_left_of_the_sample(spark):
