@@ -1,9 +1,10 @@
 """Allowing and blocking URLs by host and path, with Spark SQL alone and without a join.
 
-Each URL is expanded into the few keys that a rule could have: its host and the domains above it,
-each with the path cut at the lengths that rules use. Those keys of the whole corpus are the
-universe of a Bloom filter cascade, which therefore knows exactly which of them are rules. Pages are
-never shuffled, so a host that has most of them costs nothing extra.
+A URL's host and the domains above it, over the whole corpus, are the universe of a Bloom filter
+cascade, which therefore knows exactly which of them have rules. Only those are expanded into the
+keys that a rule could have, with the path cut at the lengths that rules use. A second cascade knows
+which of these keys are rules. Pages are never shuffled, so a host that has most of them costs
+nothing extra.
 """
 
 from collections.abc import Iterable
@@ -12,21 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.bloom_cascade import MAX_CASCADE_BYTES, BloomCascade
+from halfstar.llm.tables import ascii_lower
 
 ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "verdict string, host string, path string"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
-
-def _ascii_lower(text: Column) -> Column:
-    return F.translate(text, _UPPER_CASE, _UPPER_CASE.lower())
 
 
 def url_host(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A-Z in lower case; else empty."""
-    return _ascii_lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1))
+    return ascii_lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1))
 
 
 def url_path(url: Column) -> Column:
@@ -45,28 +42,38 @@ def _labels(host: Column) -> Column:
 
 
 def _keyed_rules(rules: DataFrame) -> DataFrame:
-    host, path = _ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
+    host, path = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
     is_sound = (host != "") & ~host.contains("/") & ((path == "") | path.startswith("/"))
     return rules.where(is_sound & F.col("verdict").isin(ALLOW, BLOCK)).select(
         "verdict",
+        host.alias("domain"),
         F.concat(host, path).alias("key"),
         F.size(_labels(host)).alias("depth"),
         F.length(path).alias("length"),
     )
 
 
-def _possible_keys(host: Column, path: Column, depths: list[int], lengths: list[int]) -> Column:
-    """The keys of all rules that would fit, given the host depths and path lengths in use."""
+def _up_to(values: list[int], most: Column) -> Column:
+    return F.filter(F.lit(values).cast("array<int>"), lambda value: value <= most)
+
+
+def _domains(host: Column, depths: list[int]) -> Column:
+    """The host and the domains above it, as far as rules have that many labels."""
 
-    def up_to(values: list[int], most: Column) -> Column:
-        return F.filter(F.lit(values).cast("array<int>"), lambda value: value <= most)
+    def domain(depth: Column) -> Column:
+        return F.array_join(F.slice(_labels(host), -depth, depth), ".")
 
-    def keys_of_domain(depth: Column) -> Column:
-        domain = F.array_join(F.slice(_labels(host), -depth, depth), ".")
-        cuts = up_to(lengths, F.length(path))
+    return F.transform(_up_to(depths, F.size(_labels(host))), domain)
+
+
+def _possible_keys(domains: Column, path: Column, lengths: list[int]) -> Column:
+    """The keys of all rules of these domains that would fit, given the path lengths in use."""
+
+    def keys_of(domain: Column) -> Column:
+        cuts = _up_to(lengths, F.length(path))
         return F.transform(cuts, lambda length: F.concat(domain, F.left(path, length)))
 
-    return F.flatten(F.transform(up_to(depths, F.size(_labels(host))), keys_of_domain))
+    return F.flatten(F.transform(domains, keys_of))
 
 
 def judge_urls(
@@ -80,14 +87,21 @@ def judge_urls(
     or whose path does not start with `/`, are ignored; a null or empty path fits every path.
 
     Where no rule fits, as for a null or malformed URL, `rule` is null and the verdict is `default`.
-    Every row is judged by itself, repeated ones too. Columns with these four names are replaced.
+    Every row is judged by itself, repeated ones and very long URLs too. Columns with these four
+    names are replaced, and an empty table gives no rows.
     """
     keyed = _keyed_rules(rules)
     depths, lengths = map(sorted, keyed.agg(*map(F.collect_set, ["depth", "length"])).first())
     parsed = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-    keys = _possible_keys(F.col("host"), F.col("path"), depths, lengths)
 
-    is_rule = BloomCascade.build(keyed, parsed.select(F.explode(keys).alias("key")), max_bytes)
+    def cascade(listed: str, universe: Column) -> BloomCascade:
+        tables = keyed.select(listed), parsed.select(F.explode(universe))
+        return BloomCascade.build(*(table.toDF("key") for table in tables), max_bytes)
+
+    domains = _domains(F.col("host"), depths)
+    with_rules = F.filter(domains, cascade("domain", domains).contains)
+    keys = _possible_keys(with_rules, F.col("path"), lengths)
+    is_rule = cascade("key", keys)
     blocks = BloomCascade.build(keyed.where(F.col("verdict") == BLOCK), keyed, max_bytes)
 
     def longer(best: Column, key: Column) -> Column:
