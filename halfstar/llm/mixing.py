@@ -75,7 +75,8 @@ class Mix:
 
     Null is a source like any other. A null or blank text has size 0 and is never taken. A source
     ends within half a document of its target; rows that are equal in source, id, text and quality
-    draw one key and count as one document in that. An empty table gives an empty mix.
+    draw one key and count as one document in that. Texts of any length are counted and taken whole.
+    Other columns are carried along whatever their names, and an empty table gives an empty mix.
     """
 
     docs: DataFrame

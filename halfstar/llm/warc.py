@@ -4,9 +4,9 @@ An archive that is compressed as a single gzip stream can only be read from its
 `normalise_archives` pays that price once: it rewrites every record as a gzip member of its own and
 notes each member's place in a sidecar index. From then on any task can read any range of records.
 
-Tasks reach the archives through PyArrow, so the folders may be on a shared mount, HDFS, S3, GCS or
-Azure. A file gets its name only once it is whole, and the name follows from the task's input, so a
-task that runs twice leaves one copy.
+Tasks reach the archives through PyArrow's file systems, of which only mounted folders are tested.
+A file gets its name only once it is whole, and the name follows from the task's input, so a task
+that runs twice leaves one copy.
 """
 
 import gzip

@@ -4,6 +4,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from halfstar.llm.queries import simhash_near_duplicates
 from halfstar.llm.simhash import (
     covering_masks,
     drop_near_duplicates,
@@ -12,7 +13,7 @@ from halfstar.llm.simhash import (
 )
 from halfstar.operators.joins import SALT
 from tests.llm import brute_force
-from tests.llm.made_up_corpus import corpus_table, odd_documents, prose
+from tests.llm.made_up_corpus import corpus_table, odd_documents, prose, write_corpus
 from tests.support import final_plan, in_order, rows_of
 
 
@@ -80,3 +81,9 @@ def test_rows_that_fill_a_third_of_the_table_are_spread(large_scale_spark):
     assert rows_of(kept) == distinct
     joins = [line for line in final_plan(kept).splitlines() if "LeftAnti" in line]
     assert joins and all(SALT in join for join in joins)
+
+
+def test_the_query_spells_fingerprints_as_sixteen_hex_digits(spark, rows, tmp_path):
+    groups = simhash_near_duplicates(spark, write_corpus(tmp_path, documents=rows))
+    expected = [(doc_id, f"{brute_force.simhash(text):016x}") for doc_id, text, *_ in rows]
+    assert rows_of(groups.select("doc_id", "fingerprint")) == in_order(expected)

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 import zlib
 
 import pytest
@@ -66,6 +67,21 @@ def test_large_repeated_payloads_become_revisits(spark, tmp_path):
     assert rows_of(records) == in_order(expected)
 
 
+def test_revisits_among_many_pages_equal_plain_grouping(large_scale_spark, tmp_path):
+    chance = random.Random(0)
+    htmls = [None, *(chance.choice("aé😀") * size for size in range(20, 130))]
+    drawn = chance.choices(htmls + htmls[-1:] * 55, k=900)
+    pages = list(zip(chance.sample(range(-999, 999), 900), ["http://example.org/"] * 900, drawn))
+    expected = []
+    for page_id, _, html in pages:
+        data = (html or "").encode()
+        first = min(other for other, _, same in pages if same == html)
+        record = ("revisit", first) if len(data) >= 100 and first < page_id else ("response", None)
+        expected.append((page_id, len(data), hashlib.sha256(data).hexdigest(), *record))
+    records = warc_round_trip(large_scale_spark, write_corpus(tmp_path, pages=pages))
+    assert rows_of(records) == in_order(expected)
+
+
 def test_damaged_archives_keep_their_whole_records_and_are_reported(spark, tmp_path):
     one, two = foreign_record(b"first"), foreign_record(bytes(range(256)) * 9_000)
     files = {
