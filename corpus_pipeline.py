@@ -1,12 +1,15 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir) and works on everything that the stage before it kept. All
-but the last return the columns of `documents`.
+but the last return the columns of `docs`, whatever other names those have. Every stage reads texts
+of any length whole, and gives no rows for an empty table.
 
     python corpus_pipeline.py <folder with documents.parquet> <output folder>
 """
 
 from argparse import ArgumentParser
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,26 +22,46 @@ from halfstar.llm.simhash import drop_near_duplicates
 from halfstar.llm.tables import read_corpus
 from halfstar.operators.sizing import use_all_cores
 from halfstar.session import build_session
-from halfstar.sources.scratch import output_folder, scratch_scope
+from halfstar.sources.files import file_fingerprint
+from halfstar.sources.scratch import output_folder
+from halfstar.sources.store import Draft, Store
+
+ROWS = "rows"
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive or too unlike their language."""
+    """Drop the documents that are too short, too repetitive or too unlike their language.
+
+    Null and empty texts go. Without a `lang`, only a text's character classes are compared.
+    Repeated rows all stay or all go.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHash fingerprints lie within 2 bits."""
+    """Keep the first document of each group whose SimHash fingerprints lie within 2 bits.
+
+    Null and empty texts form one group. A null id comes last, rows that tie on the id are ordered
+    by a hash of their text, and one copy of a repeated row stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials in every text, and bring `n_chars` up to date."""
+    """Mask the credentials in every text, and bring `n_chars` up to date.
+
+    Every row stays, repeated ones too. Null and empty texts are unchanged; a null has no length.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample or repeat each source to its target. A repeated document keeps its id."""
+    """Sample or repeat each source to its target. A repeated document keeps its id.
+
+    Null is a source like any other. Null and blank texts go, and equal rows are taken alike.
+    """
     return Mix.plan(docs, weights_in_turn(*SOURCE_WEIGHTS)).documents()
 
 
@@ -46,6 +69,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the tokens of every document, repeats included, into sequences.
 
     A row is a piece with its `ids`. The rows of a sequence follow each other in order of `offset`.
+    A null or empty text is the end token alone. Null ids stay, and other columns are dropped.
     """
     return training_sequences(docs)
 
@@ -62,21 +86,26 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the `documents` in `sf_dir`, and return the last one's result.
 
-    Each stage is written as Parquet to a new folder of its name under `out_dir`, or else under the
-    shared scratch folder, and is read from there by the next.
+    Each stage is published as Parquet to a folder of its name under `out_dir`, or else under the
+    shared scratch folder, and is read from there by the next. A rerun into the same folder skips
+    the stages that were finished on the same input files.
     """
+
+    def write(stage: Stage, docs: DataFrame, draft: Draft) -> None:
+        draft.write(ROWS, stage(spark, docs, sf_dir))
+
     out_dir = output_folder(spark, out_dir)
     docs = read_corpus(spark, sf_dir, "documents")
+    made_from = file_fingerprint(spark, f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(f"{out_dir}/{name}")
-        docs = use_all_cores(spark.read.parquet(f"{out_dir}/{name}"))
-    return docs
+        stored = Store(spark, f"{out_dir}/{name}").publish(partial(write, stage, docs), made_from)
+        docs, made_from = use_all_cores(stored.read(ROWS)), stored.identity
+    return stored.read(ROWS)
 
 
 if __name__ == "__main__":
     parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("sf_dir", help="folder that holds documents.parquet")
-    parser.add_argument("out_dir", help="new folder for the output of every stage")
+    parser.add_argument("out_dir", help="folder for the output of every stage")
     arguments = parser.parse_args()
     run(build_session(), arguments.sf_dir, arguments.out_dir)
