@@ -10,22 +10,56 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from halfstar.llm.mixing import Mix
 from halfstar.llm.queries import PACKING_TOKENIZER, quality_verdicts, tokenizer_file
+from halfstar.sources.store import Store
 from tests.llm import brute_force
-from tests.llm.made_up_corpus import corpus_table, odd_documents
-from tests.support import sample_data
+from tests.llm.made_up_corpus import corpus_table, odd_documents, write_corpus
+from tests.support import in_order, sample_data, stopping_after
+
+
+def versions(spark, folder) -> list[int]:
+    return [Store(spark, folder / name).latest().number for name, _ in corpus_pipeline.STAGES]
 
 
 @pytest.fixture(scope="module")
-def stages(spark, tmp_path_factory) -> list[list[dict]]:
-    """The rows of the input and of every stage's output."""
+def folder(spark, tmp_path_factory):
+    """The output of a run that was stopped in its fourth stage and then started again."""
     folder = tmp_path_factory.mktemp("pipeline")
+    with stopping_after(Mix, "documents"):
+        corpus_pipeline.run(spark, sample_data("sf0.001"), folder)
+    assert versions(spark, folder) == [1, 1, 1, 0, 0]
     corpus_pipeline.run(spark, sample_data("sf0.001"), folder)
+    return folder
+
+
+@pytest.fixture(scope="module")
+def stages(folder) -> list[list[dict]]:
+    """The rows of the input and of every stage's output."""
     paths = [folder / name for name, _ in corpus_pipeline.STAGES]
     tables = map(pq.read_table, [f"{sample_data('sf0.001')}/documents.parquet", *paths])
     return [table.sort_by("doc_id").to_pylist() for table in tables]
 
 
+def test_a_stopped_run_resumes_without_redoing_a_stage(spark, folder):
+    corpus_pipeline.run(spark, sample_data("sf0.001"), folder)
+    assert versions(spark, folder) == [1] * 5
+
+
+def test_odd_rows_pass_the_stages_as_each_one_promises(spark, tmp_path):
+    corpus_pipeline.run(spark, write_corpus(tmp_path, documents=odd_documents()), tmp_path / "out")
+    kept, distinct, masked, mixed, packed = (
+        in_order(row.values() for row in pq.read_table(tmp_path / "out" / name).to_pylist())
+        for name, _ in corpus_pipeline.STAGES
+    )
+    assert kept == in_order(r for r in odd_documents() if len(brute_force.words_of(r[1])) >= 10)
+    last_first = sorted(kept, key=lambda row: (row[0] is None, row[0]), reverse=True)
+    assert distinct == in_order({row[1]: row for row in last_first}.values())
+    assert masked == [(*row[:4], len(row[1])) for row in distinct]
+    assert set(mixed) <= set(masked) and max(Counter(mixed).values()) == 3
+    assert [row[0] for row in packed if row[1] == 0] == [row[0] for row in mixed]
+
+
 def test_rejected_documents_go(spark, stages):
     verdicts = quality_verdicts(spark, sample_data("sf0.001"))
     kept = {row.doc_id for row in verdicts.where("kept").collect()}
