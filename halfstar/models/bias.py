@@ -1,8 +1,8 @@
 """The bias model: how far the mean of a movie, user, year or user's genre lies from `mu`.
 
 `mu` is the mean of the usable ratings: those with a rating and a time whose movie has a release
-year and at least one of the model's genres. Every bias is a plain offset from it, neither shrunk
-nor adjusted for the other effects.
+year and at least one of the model's genres. Every bias is a plain offset from it, not adjusted for
+the other effects, and shrunk towards 0 only if the model is given a `shrinkage`.
 
 The model keeps totals rather than means, so a new load can be added without the history.
 """
@@ -36,12 +36,23 @@ def genre_bias_name(genre: str) -> str:
     return f"{slug(genre)}_bias"
 
 
+def shrunk_bias(prefix: str, mu: Column, shrinkage: float) -> Column:
+    """The bias of `<prefix>n` and `<prefix>total`, as if `shrinkage` more ratings were at `mu`."""
+    n = F.col(f"{prefix}n")
+    return F.try_divide(F.col(f"{prefix}total") - n * mu, n + shrinkage)
+
+
+def usable_movies(movies: DataFrame, genres: Sequence[str] = MAIN_GENRES) -> DataFrame:
+    """The movies whose ratings can be usable, with their `movie_year` and genre flags."""
+    usable = F.col("movie_year").isNotNull() & (F.col("n_main_genres") > 0)
+    return genre_flags(movies, genres).where(usable).drop("n_main_genres")
+
+
 def usable_movie_totals(
     ratings: DataFrame, movies: DataFrame, genres: Sequence[str] = MAIN_GENRES
 ) -> DataFrame:
     """Totals of the usable ratings per movie, with its `movie_year` and genre flags."""
-    usable = F.col("movie_year").isNotNull() & (F.col("n_main_genres") > 0)
-    catalogue = genre_flags(movies, genres).where(usable).drop("n_main_genres")
+    catalogue = usable_movies(movies, genres)
     return totals_by(rated_and_dated(ratings), "movie_id").join(catalogue, "movie_id")
 
 
@@ -143,6 +154,7 @@ class BiasModel:
     movie_totals: DataFrame
     year_totals: DataFrame
     user_totals: DataFrame
+    shrinkage: float = 0
 
     @classmethod
     def fit(
@@ -150,19 +162,25 @@ class BiasModel:
     ) -> "BiasModel":
         """Fit on the usable rows of `ratings`, with one aggregate per movie and one per user."""
         movie_totals = usable_movie_totals(ratings, movies, genres)
-        return cls._from_totals(genres, movie_totals, usable_user_totals(ratings, movies, genres))
+        return cls.from_totals(genres, movie_totals, usable_user_totals(ratings, movies, genres))
 
     @classmethod
-    def _from_totals(
-        cls, genres: Sequence[str], movie_totals: DataFrame, user_totals: DataFrame
+    def from_totals(
+        cls,
+        genres: Sequence[str],
+        movie_totals: DataFrame,
+        user_totals: DataFrame,
+        shrinkage: float = 0,
     ) -> "BiasModel":
+        """The model of tables like `usable_movie_totals` and `usable_user_totals`."""
+
         def movie_side() -> tuple[Scalars, DataFrame, DataFrame]:
             stored = materialize(movie_totals)
             return _collect(scalar_table(stored)), stored, materialize(add_up(stored, "movie_year"))
 
         spark = movie_totals.sparkSession
         from_movies, users = in_parallel(spark, movie_side, lambda: materialize(user_totals))
-        return cls(tuple(genres), *from_movies, users)
+        return cls(tuple(genres), *from_movies, users, shrinkage)
 
     def add(self, ratings: DataFrame, movies: DataFrame) -> "BiasModel":
         """The model that a fresh fit on the earlier ratings and these together would give.
@@ -177,7 +195,7 @@ class BiasModel:
         )
         users = self.user_totals.unionByName(usable_user_totals(ratings, movies, self.genres))
         user_totals = add_up(users, "user_id", columns=users.drop("user_id").columns)
-        return self._from_totals(self.genres, movie_totals, user_totals)
+        return self.from_totals(self.genres, movie_totals, user_totals, self.shrinkage)
 
     def measured_from(self, mu: float | None) -> "BiasModel":
         """The same means as offsets from another `mu`."""
@@ -188,6 +206,8 @@ class BiasModel:
         return double(self.scalars.mu)
 
     def _bias(self, genre: str | None = None) -> Column:
+        if self.shrinkage:
+            return shrunk_bias(f"{slug(genre)}_" if genre else "", self.mu, self.shrinkage)
         return mean_rating(genre) - self.mu
 
     @property
@@ -206,7 +226,7 @@ class BiasModel:
     @property
     def rated_every_genre(self) -> Column:
         """Whether a row of `users` has a bias in each genre, as complete features require."""
-        return F.array_min(F.array(*[f"{slug(genre)}_n" for genre in self.genres])) > 0
+        return F.array_min(F.array("n", *[f"{slug(genre)}_n" for genre in self.genres])) > 0
 
     @property
     def years(self) -> DataFrame:
@@ -217,6 +237,7 @@ class BiasModel:
         """Write the four tables that `load` and other scoring jobs read."""
         draft.notes["bias_model"] = {
             "genres": self.genres,
+            "shrinkage": self.shrinkage,
             "movie_totals": self.movie_totals.columns,
             "user_totals": self.user_totals.columns,
         }
@@ -239,6 +260,7 @@ class BiasModel:
             version.read("movie_biases").select(layout["movie_totals"]),
             version.read("movie_year_biases").drop("movie_year_bias"),
             version.read("user_biases").select(layout["user_totals"]),
+            layout.get("shrinkage", 0),
         )
 
     def _scalar_row(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.models import additive, coverage, weights
+from halfstar.models import additive, coverage, validation, weights
 from halfstar.models.bias import BiasModel
 from halfstar.models.features import RequestFeatures, bias_features, leaked_features
 from halfstar.models.recommend import recommend
@@ -178,6 +178,24 @@ SELECT request_id, user_id, movie_id, movie_bias, user_bias, genre_bias, predict
 FROM ({sql.pair_predictions("score_requests")})"""
 
 
+def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every review year, the weighted model's error when it is fitted on all earlier years."""
+    tables = Tables(spark, data_dir)
+    return validation.yearly_backtest(tables.ratings, tables.movies)
+
+
+YEARLY_BACKTEST_SQL = f"""
+WITH training AS MATERIALIZED ({sql.usable()}),
+asked AS (SELECT *, review_year AS fit, 0 AS shrinkage FROM training),
+fitted AS (SELECT * FROM training, (SELECT DISTINCT fit FROM asked) WHERE review_year < fit)
+SELECT review_year, n_train, count(*) AS n_rows,
+       count(*) - count(user_n) AS n_unseen_user_rows,
+       count(*) - count(movie_n) AS n_unseen_movie_rows,
+       avg(rating) AS avg_rating, avg(prediction) AS avg_prediction,
+       sqrt(avg((rating - mu) ** 2)) AS baseline_rmse, sqrt(avg((rating - prediction) ** 2)) AS rmse
+FROM ({sql.refitted_predictions("asked", "fitted")}) WHERE n_train > 0 GROUP BY ALL"""
+
+
 def recommend_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store, for every known user, the ten unrated movies with the highest predictions."""
     tables = Tables(spark, data_dir)

@@ -191,3 +191,34 @@ def pair_predictions(pairs: str) -> str:
                AS genre_bias,
            {WEIGHTED} AS prediction
     FROM asked LEFT JOIN by_movie USING (movie_id) LEFT JOIN by_user USING (user_id)"""
+
+
+def refitted_predictions(asked: str, fitted: str) -> str:
+    """Flagged rows with the `prediction` of the model of the usable rows that share their `fit`.
+
+    Each asked row also names its `shrinkage`.
+    """
+    genres = ("drama", "comedy", "action", "thriller")
+    genre_sums = ", ".join(
+        f"sum(is_{genre}) AS {genre}_n, sum(is_{genre} * (rating - mu)) AS {genre}_sum"
+        for genre in genres
+    )
+
+    def bias(group: str) -> str:
+        return f"coalesce({group}_sum / nullif({group}_n + shrinkage, 0), 0)"
+
+    return f"""
+    WITH overall AS (SELECT fit, count(*) AS n_train, avg(rating) AS mu FROM {fitted} GROUP BY ALL),
+    centred AS (SELECT * FROM {fitted} JOIN overall USING (fit)),
+    by_movie AS (
+        SELECT fit, movie_id, count(*) AS movie_n, sum(rating - mu) AS movie_sum
+        FROM centred GROUP BY ALL),
+    by_user AS (
+        SELECT fit, user_id, count(*) AS user_n, sum(rating - mu) AS user_sum, {genre_sums}
+        FROM centred GROUP BY ALL)
+    SELECT *, {bias("movie")} AS movie_bias, {bias("user")} AS user_bias,
+           ({" + ".join(f"is_{genre} * {bias(genre)}" for genre in genres)})
+               / greatest(n_main_genres, 1) AS genre_bias,
+           {WEIGHTED} AS prediction
+    FROM {asked} LEFT JOIN overall USING (fit)
+    LEFT JOIN by_movie USING (fit, movie_id) LEFT JOIN by_user USING (fit, user_id)"""
