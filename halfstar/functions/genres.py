@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from zlib import crc32
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,10 +10,21 @@ from pyspark.sql import functions as F
 # The genres that the models know. Between them they cover most ratings.
 MAIN_GENRES = ("Drama", "Comedy", "Action", "Thriller")
 
+# The first words of the columns that stand beside those of genres.
+_COLUMN_WORDS = frozenset("genre genres is movie n rated rating review title user".split())
+_READABLE_LETTERS = 30
+
 
 def slug(genre: str) -> str:
-    """A genre's name as it appears in column names: "Sci-Fi" becomes "sci_fi"."""
-    return re.sub(r"\W+", "_", genre).lower()
+    """A genre's name as it appears in column names: "Sci-Fi" becomes "sci_fi".
+
+    Any name but capitalised words joined by hyphens gets a checksum too, and so does one that
+    starts like another column. No two genres thus share a column, whatever a catalogue calls them.
+    """
+    words = re.findall("[a-z]+", genre.lower())
+    if words and genre == "-".join(map(str.title, words)) and words[0] not in _COLUMN_WORDS:
+        return "_".join(words)
+    return f"{'_'.join(words)[:_READABLE_LETTERS]}__{crc32(genre.encode()):08x}"
 
 
 def flag_name(genre: str) -> str:
@@ -33,7 +45,8 @@ def has_genre(text: Column, genre: str) -> Column:
 
 def genres_among(text: Column, genres: Sequence[str]) -> Column:
     """The array of those of `genres` that the text has."""
-    return F.array_compact(F.array(*[F.when(has_genre(text, genre), genre) for genre in genres]))
+    found = F.array(*[F.when(has_genre(text, genre), genre) for genre in genres])
+    return F.array_compact(found.cast("array<string>"))
 
 
 def single_genres(text: Column) -> Column:

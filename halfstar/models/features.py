@@ -3,10 +3,8 @@
 Training and held-out rows go through the same function, so their features cannot drift apart.
 """
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +49,7 @@ def _year_lookup(model: BiasModel) -> DataFrame:
 
 def _blend(genres: Sequence[str]) -> Column:
     """The mean of a row's genre biases over the genres that its movie has."""
-    summed = reduce(operator.add, [F.col(genre_bias_name(genre)) for genre in genres])
+    summed = sum((F.col(genre_bias_name(genre)) for genre in genres), F.lit(0.0))
     return F.try_divide(summed, flag_count(genres))
 
 

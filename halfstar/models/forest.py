@@ -1,8 +1,10 @@
 """Random regression forests on the bias features, grown by MLlib."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from math import ceil, sqrt
+from dataclasses import dataclass, replace
+from math import ceil, log2
+from statistics import median
+from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -13,9 +15,8 @@ from halfstar.functions.metrics import mse, rmse, squared_error
 from halfstar.functions.numbers import double
 from halfstar.models.additive import weighted_prediction
 from halfstar.models.error_curve import squared_error_sums
-from halfstar.models.features import ALL_FEATURES, VARYING_FEATURES
+from halfstar.models.features import ALL_FEATURES, VARYING_FEATURES, feature_names
 from halfstar.operators.sampling import stratified_sample
-from halfstar.sources.scratch import materialize, release
 from halfstar.sources.store import Draft, Version
 
 FOREST_SEED = 3
@@ -26,9 +27,14 @@ FINAL_FRACTION = 0.1
 
 # Every task reports statistics for every open node, so a task needs enough rows to be worth it.
 # Tasks and their sizes both grow with the root of the row count, until tasks have the most rows.
+# Until then their number is a power of two, which fills most machines evenly.
 MIN_ROWS_PER_TASK = 8_000
 MAX_ROWS_PER_TASK = 1_000_000
 
+# One of so many buckets is overfull if it exceeds the usual one by this share of a task's rows.
+HASH_BUCKETS = 4096
+CROWDING_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -46,6 +52,14 @@ class ForestSettings:
         """A third of the features, as is usual for regression."""
         return max(len(self.features) // 3, 1)
 
+    def for_genres(self, genres: Sequence[str]) -> "ForestSettings":
+        """These settings, with a feature for each of other genres in place of the usual ones."""
+        names = feature_names(genres)
+        if names == ALL_FEATURES:
+            return self
+        left_out = set(feature_names(())) - set(self.features)
+        return replace(self, features=tuple(name for name in names if name not in left_out))
+
 
 FINAL = ForestSettings()
 PILOT = ForestSettings(features=ALL_FEATURES, n_trees=300)
@@ -63,20 +77,46 @@ def assemble_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(names), outputCol="features").transform(rows)
 
 
-def training_rows(tally: DataFrame, n_rows: int) -> DataFrame:
-    """Each row of a tally `count` times, in a layout that follows from the rows alone.
+class TrainingRows(NamedTuple):
+    """Labelled rows in a layout that follows from them alone, their number and their least rating.
 
     MLlib draws its bootstrap samples by position. This layout gives the same forest for any input
-    order and session, and the same draws when a lost task runs again. The copies of a repeated row
-    are dealt out to the tasks in turn, so they cannot crowd one.
+    order and session, and the same draws when a lost task runs again.
     """
-    values, count = tally.drop("count").columns, F.col("count")
-    n_tasks = ceil(max(sqrt(n_rows / MIN_ROWS_PER_TASK), n_rows / MAX_ROWS_PER_TASK))
-    turns = F.sequence(F.lit(0), F.least(count, F.lit(n_tasks)) - 1)
-    task = F.pmod(F.hash(*values) + F.col("turn"), n_tasks).cast("int")
-    dealt = tally.withColumn("turn", F.explode(turns)).repartitionById(n_tasks, task)
-    copies = F.sequence(F.col("turn"), count - 1, F.lit(n_tasks))
-    return dealt.sortWithinPartitions(*values).withColumn("copy", F.explode(copies)).select(values)
+
+    rows: DataFrame
+    n_rows: int
+    lowest: float | None
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "TrainingRows":
+        """Count the rows per hash bucket, and then send them to their tasks in one shuffle.
+
+        A much repeated row shows as an overfull bucket. Only such buckets are tallied row by row,
+        so that copies can be dealt out to the tasks in turn and cannot crowd one.
+        """
+        values, count = rows.columns, F.col("count")
+        bucket = F.pmod(F.xxhash64(*values), HASH_BUCKETS)
+        loads = rows.groupBy(bucket).agg(F.count("*"), F.min("rating")).collect()
+        if not loads:
+            return cls(rows, 0, None)
+        buckets, sizes, ratings = zip(*loads)
+        n_rows = sum(sizes)
+        balanced = 2 ** max(round(log2(n_rows / MIN_ROWS_PER_TASK) / 2), 0)
+        n_tasks = max(balanced, ceil(n_rows / MAX_ROWS_PER_TASK))
+
+        usual = median([*sizes, *[0] * (HASH_BUCKETS - len(sizes))])
+        limit = usual + CROWDING_SHARE * n_rows / n_tasks
+        counted = rows.withColumn("count", F.lit(1))
+        if overfull := [key for key, size in zip(buckets, sizes) if size > limit]:
+            tally = rows.where(bucket.isin(overfull)).groupBy(values).count()
+            counted = counted.where(~bucket.isin(overfull)).union(tally)
+        turns = F.sequence(F.lit(0), F.least(count, F.lit(n_tasks)) - 1)
+        task = F.pmod(F.hash(*values) + F.col("turn"), n_tasks).cast("int")
+        dealt = counted.withColumn("turn", F.explode(turns)).repartitionById(n_tasks, task)
+        copies = F.explode(F.sequence(F.col("turn"), count - 1, F.lit(n_tasks)))
+        laid_out = dealt.sortWithinPartitions(*values).withColumn("copy", copies)
+        return cls(laid_out.select(values), n_rows, min(ratings))
 
 
 @dataclass(frozen=True)
@@ -95,12 +135,13 @@ class Forest:
 
     @classmethod
     def fit(cls, features: DataFrame, settings: ForestSettings = FINAL) -> "Forest":
-        """Grow a forest that predicts `rating` from all rows of `features`, just as they are."""
-        tally = materialize(features.groupBy("rating", *settings.features).count())
-        n_train, lowest = tally.agg(F.sum("count"), F.min("rating")).first()
-        model = _grow(training_rows(tally, n_train), lowest, settings) if n_train else None
-        release(tally)
-        return cls(settings.features, settings.n_trees, n_train or 0, lowest, model)
+        """Grow a forest that predicts `rating` from all rows of `features`, just as they are.
+
+        The rows are read twice and not copied, so store them first if they are costly to compute.
+        """
+        rows, n_train, lowest = TrainingRows.of(features.select("rating", *settings.features))
+        model = _grow(rows, lowest, settings) if n_train else None
+        return cls(settings.features, settings.n_trees, n_train, lowest, model)
 
     def save(self, draft: Draft) -> None:
         """Store the trees together with the names of the features that they expect."""
@@ -153,8 +194,11 @@ class Forest:
 
     def summary(self, held_out: DataFrame) -> DataFrame:
         """One row: the forest's size, and its error and variance explained on held-out rows."""
-        errors = prediction_errors(self.predict(held_out))
-        return errors.select(
+        return self.summary_of_predictions(self.predict(held_out))
+
+    def summary_of_predictions(self, scored: DataFrame) -> DataFrame:
+        """`summary` for rows that `predict` has scored already."""
+        return prediction_errors(scored).select(
             F.lit(self.n_trees).alias("n_trees"),
             F.lit(len(self.features)).alias("n_features"),
             F.lit(self.n_train).cast("bigint").alias("n_train"),

@@ -39,7 +39,8 @@ def histograms(rows: DataFrame, series: Mapping[str, Column], bins: int) -> Data
     of the width, and empty ones between the ends are listed. Nulls are left out.
     """
     named = F.create_map(*[part for name, value in series.items() for part in (F.lit(name), value)])
-    values = rows.select(F.explode(named).alias("series", "value")).dropna(subset="value")
+    exploded = F.explode(named.cast("map<string, double>")).alias("series", "value")
+    values = rows.select(exploded).dropna(subset="value")
     low, high = F.min("value"), F.max("value")
     width = F.when(high > low, (high - low) / (bins - 1)).otherwise(FLAT_BIN_WIDTH)
     spans = values.groupBy("series").agg(
@@ -121,7 +122,7 @@ def user_genre_boxes(
 def title_boxes(
     ratings: DataFrame,
     movies: DataFrame,
-    year: int = summaries.FEATURED_YEAR,
+    year: int | None = summaries.FEATURED_YEAR,
     k: int = summaries.TOP_TITLES,
     weight: Column | int = 1,
 ) -> DataFrame:

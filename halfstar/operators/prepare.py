@@ -96,7 +96,7 @@ def genre_flags(movies: DataFrame, genres: Sequence[str] = MAIN_GENRES) -> DataF
 
 def flag_count(genres: Sequence[str]) -> Column:
     """How many of the genres' flag columns are set."""
-    return reduce(operator.add, [F.col(flag_name(genre)) for genre in genres])
+    return sum((F.col(flag_name(genre)) for genre in genres), F.lit(0))
 
 
 def is_flagged(genre: str) -> Column:

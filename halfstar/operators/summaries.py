@@ -99,7 +99,7 @@ def top_titles(movie_totals: DataFrame, k: int = TOP_TITLES) -> DataFrame:
 
 
 def top_titles_of_year(
-    movie_totals: DataFrame, year: int = FEATURED_YEAR, k: int = TOP_TITLES
+    movie_totals: DataFrame, year: int | None = FEATURED_YEAR, k: int = TOP_TITLES
 ) -> DataFrame:
     """The most-rated titles among those released in one year."""
     return top_titles(movie_totals.where(F.col("movie_year") == year), k)

@@ -1,8 +1,8 @@
 """The whole analysis and its report, from a ratings file and a catalogue file.
 
-    splits -+- exploration
-            +- features -+- pilot
-                         +- forest -- errors
+    splits -- (focus) -+- exploration
+                       +- features -+- pilot
+                                    +- forest -- errors
 
 Each stage publishes to a folder of its own name and records what it was made from. A rerun skips
 the stages that are finished and still current, and independent stages run side by side.
@@ -27,6 +27,7 @@ from halfstar.models.forest import (
 from halfstar.operators import charts
 from halfstar.operators.splits import TEST, TRAIN, VALIDATION, SplitSettings
 from halfstar.plans.exploration import Tallies
+from halfstar.plans.focus import Focus, choose_focus
 from halfstar.plans.forest_run import (
     FOREST_ERRORS,
     FOREST_METHODS,
@@ -45,13 +46,17 @@ ERRORS = "errors"
 
 @dataclass(frozen=True)
 class AnalysisSettings:
-    """A `forest_fraction` of 1 grows the final forest on the whole training split."""
+    """A `forest_fraction` of 1 grows the final forest on the whole training split.
+
+    Without a `focus`, the training split chooses the genres and the featured year.
+    """
 
     split: SplitSettings = SplitSettings()
     pilot: ForestSettings = PILOT
     pilot_fraction: float = PILOT_FRACTION
     forest: ForestSettings = FINAL
     forest_fraction: float = FINAL_FRACTION
+    focus: Focus | None = Focus()
 
 
 @dataclass(frozen=True)
@@ -67,26 +72,36 @@ class Stages:
         folder = f"{self.folder}/splits"
         return ingest_and_split(self.spark, ratings_path, movies_path, folder, self.settings.split)
 
-    def exploration(self, splits: Version) -> Version:
+    def focus(self, splits: Version) -> Focus:
+        """The focus of the settings, or else the training split's most-rated genres and year."""
+
+        def write(draft: Draft) -> None:
+            choose_focus(draft, split_ratings(splits, TRAIN), splits.read(CATALOGUE))
+
+        return self.settings.focus or Focus.load(self._publish("focus", write, splits.identity))
+
+    def exploration(self, splits: Version, focus: Focus) -> Version:
         """The counts, summaries and chart tables of the training split."""
 
         def write(draft: Draft) -> None:
-            tallies = Tallies.of(split_ratings(splits, TRAIN), splits.read(CATALOGUE))
+            tallies = Tallies.of(split_ratings(splits, TRAIN), splits.read(CATALOGUE), focus)
             draft.write_all({**tallies.summary_tables(), **tallies.count_tables()})
 
-        return self._publish("exploration", write, splits.identity)
+        return self._publish("exploration", write, splits.identity, focus)
 
-    def features(self, splits: Version) -> Version:
+    def features(self, splits: Version, focus: Focus) -> Version:
         """The bias tables of the training split, and each split's features from them."""
 
         def write(draft: Draft) -> None:
-            write_features(draft, partial(split_ratings, splits), splits.read(CATALOGUE))
+            ratings_of = partial(split_ratings, splits)
+            write_features(draft, ratings_of, splits.read(CATALOGUE), focus.genres)
 
-        return self._publish("features", write, splits.identity)
+        return self._publish("features", write, splits.identity, focus.genres)
 
-    def pilot(self, features: Version) -> Version:
+    def pilot(self, features: Version, focus: Focus) -> Version:
         """The importances of a trial forest, and its error curve on the test split."""
-        settings, fraction = self.settings.pilot, self.settings.pilot_fraction
+        settings = self.settings.pilot.for_genres(focus.genres)
+        fraction = self.settings.pilot_fraction
 
         def write(draft: Draft) -> None:
             forest = Forest.fit(sample_features(features, fraction), settings)
@@ -99,22 +114,23 @@ class Stages:
 
         return self._publish("pilot", write, features.identity, settings, fraction)
 
-    def forest(self, features: Version) -> Version:
+    def forest(self, features: Version, focus: Focus) -> Version:
         """The final forest, with its summary, importances, predictions, errors and chart tables."""
-        settings, fraction = self.settings.forest, self.settings.forest_fraction
+        settings = self.settings.forest.for_genres(focus.genres)
+        fraction = self.settings.forest_fraction
 
         def write(draft: Draft) -> None:
             forest = Forest.fit(sample_features(features, fraction), settings)
             held_out = features.read(TEST), features.read(VALIDATION)
-            (test, validation), *_ = in_parallel(
+            (test, validation), _ = in_parallel(
                 self.spark,
                 partial(write_forest_results, draft, forest, *held_out),
                 partial(forest.save, draft),
-                partial(draft.write_all, forest_tables(forest, features.read(TEST))),
             )
             shown = validation.select(*RATING_COLUMNS, "prediction")
             draft.write_all(
                 {
+                    **forest_tables(forest, test),
                     "forest_prediction_histogram": lambda: charts.star_histogram(test),
                     "actual_vs_predicted": lambda: charts.actual_vs_predicted(shown),
                 }
@@ -122,10 +138,10 @@ class Stages:
 
         return self._publish("forest", write, features.identity, settings, fraction)
 
-    def models(self, splits: Version) -> list[Version]:
+    def models(self, splits: Version, focus: Focus) -> list[Version]:
         """The results of `features`, `pilot` and `forest`."""
-        features = self.features(splits)
-        forests = partial(self.pilot, features), partial(self.forest, features)
+        features = self.features(splits, focus)
+        forests = partial(self.pilot, features, focus), partial(self.forest, features, focus)
         return [features, *in_parallel(self.spark, *forests)]
 
     def errors(self, features: Version, forest: Version) -> Version:
@@ -160,7 +176,8 @@ def run_analysis(
     """Run or resume all stages and return the stored `method`, `place`, `n_rows` and `rmse`."""
     stages = Stages(spark, str(out_dir), settings)
     splits = stages.splits(ratings_path, movies_path)
+    focus = stages.focus(splits)
     (features, _, forest), _ = in_parallel(
-        spark, partial(stages.models, splits), partial(stages.exploration, splits)
+        spark, partial(stages.models, splits, focus), partial(stages.exploration, splits, focus)
     )
     return stages.errors(features, forest).read(ERRORS)

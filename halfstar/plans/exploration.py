@@ -18,6 +18,7 @@ from halfstar.operators.prepare import (
     with_release_year,
 )
 from halfstar.operators.splits import TRAIN, SplitSettings, three_way_split
+from halfstar.plans.focus import Focus
 from halfstar.session import in_parallel
 from halfstar.sources.scratch import materialize, materialize_all
 from halfstar.sources.store import Draft, Store, TableBuilders, Version
@@ -43,19 +44,20 @@ class Tallies:
 
     ratings: DataFrame
     movies: DataFrame
+    focus: Focus
     by_movie: DataFrame
     by_user: DataFrame
 
     @classmethod
-    def of(cls, ratings: DataFrame, movies: DataFrame) -> "Tallies":
+    def of(cls, ratings: DataFrame, movies: DataFrame, focus: Focus = Focus()) -> "Tallies":
         dated = ratings.withColumn("review_year", review_year(F.col("rated_at")))
         by_movie = dated.groupBy("movie_id", "review_year", "rating").agg(
             F.count("*").alias("n"), F.sum("rating").alias("total")
         )
         n_dated = F.count_if(F.isnotnull("rating") & F.isnotnull("review_year")).alias("n_dated")
-        flagged = attach_movies(dated, genre_flags(movies))
-        by_user = flagged.groupBy("user_id").agg(*totals.genre_sums(), n_dated)
-        return cls(ratings, movies, *materialize_all(by_movie, by_user))
+        flagged = attach_movies(dated, genre_flags(movies, focus.genres))
+        by_user = flagged.groupBy("user_id").agg(*totals.genre_sums(focus.genres), n_dated)
+        return cls(ratings, movies, focus, *materialize_all(by_movie, by_user))
 
     def count_tables(self) -> TableBuilders:
         """The row, zero, distinct, per-rating and per-genre counts, and the genres that occur."""
@@ -65,7 +67,7 @@ class Tallies:
             "dataset_profile": lambda: profile.dataset_profile(self.by_user, movie_rows),
             "rating_distribution": lambda: profile.rating_distribution(self.by_movie, weight=n),
             "genre_mentions": lambda: profile.genre_mentions(movie_rows),
-            "genre_coverage": lambda: profile.genre_coverage(movie_rows),
+            "genre_coverage": lambda: profile.genre_coverage(movie_rows, self.focus.genres),
             "genre_vocabulary": lambda: profile.genre_vocabulary(movie_rows, self.movies),
         }
 
@@ -74,20 +76,21 @@ class Tallies:
 
         The ratings are read once more, for the rows of the few most active users.
         """
-        stars, catalogue = rated(self.by_movie), with_release_year(self.movies)
+        movies, genres, year = self.movies, self.focus.genres, self.focus.year
+        stars, catalogue = rated(self.by_movie), with_release_year(movies)
         by_user = self.by_user.where("n > 0")
         dated = by_user.withColumn("n", F.col("n_dated")).where("n > 0")
         top_users = materialize(summaries.top_users(by_user))
         active = top_users.union(summaries.top_users(dated, summaries.TREND_LINES))
         yearly = totals.add_up(stars.dropna(subset="review_year"), "movie_id", "review_year")
-        by_movie, by_year, of_active = materialize_all(
+        by_movie, by_year, theirs = materialize_all(
             totals.add_up(stars, "movie_id").join(catalogue, "movie_id", "left"),
             yearly.join(catalogue.drop("genres"), "movie_id"),
             filter_members(self.ratings, active, "user_id"),
         )
         return {
-            "title_boxes": lambda: charts.title_boxes(stars, self.movies, weight=F.col("n")),
-            "user_genre_boxes": lambda: charts.user_genre_boxes(of_active, self.movies, top_users),
+            "title_boxes": lambda: charts.title_boxes(stars, movies, year, weight=F.col("n")),
+            "user_genre_boxes": lambda: charts.user_genre_boxes(theirs, movies, top_users, genres),
             "genre_summary": lambda: summaries.genre_summary(by_movie),
             "movie_stats": lambda: summaries.movie_stats(by_movie),
             "user_stats": lambda: summaries.user_stats(by_user),
@@ -96,16 +99,21 @@ class Tallies:
             "peak_release_year": lambda: summaries.peak_release_year(by_movie),
             "top_users": lambda: top_users,
             "top_titles": lambda: summaries.top_titles(by_movie),
-            "top_titles_of_year": lambda: summaries.top_titles_of_year(by_movie),
+            "top_titles_of_year": lambda: summaries.top_titles_of_year(by_movie, year),
             "top_title_yearly_trend": lambda: summaries.top_title_trend(by_year),
-            "top_user_yearly_trend": lambda: summaries.top_user_trend(of_active),
+            "top_user_yearly_trend": lambda: summaries.top_user_trend(theirs),
             "user_mean_histogram": lambda: charts.mean_histogram(by_user, "n_users"),
             "movie_mean_histogram": lambda: charts.mean_histogram(by_movie, "n_movies"),
-            "user_genre_histograms": lambda: charts.user_genre_histograms(by_user),
+            "user_genre_histograms": lambda: charts.user_genre_histograms(by_user, genres),
             "popularity_trend_line": lambda: charts.popularity_trend_line(by_movie),
         }
 
 
+def complete_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """The ratings that lack no value once they are enriched, stored with their own four columns."""
+    return materialize(drop_incomplete(enrich(ratings, movies)).select(*RATING_COLUMNS))
+
+
 def explore_training_split(
     ratings: DataFrame, movies: DataFrame, out_dir: str, settings: SplitSettings = SplitSettings()
 ) -> Version:
@@ -117,7 +125,7 @@ def explore_training_split(
     def write(draft: Draft) -> None:
         split = three_way_split(ratings.select(*RATING_COLUMNS), settings)
         train = materialize(split.where(F.col("split") == TRAIN).drop("split"))
-        complete = materialize(drop_incomplete(enrich(train, movies)).select(*RATING_COLUMNS))
+        complete = complete_ratings(train, movies)
         counts, tables = in_parallel(
             draft.spark,
             lambda: Tallies.of(train, movies).count_tables(),

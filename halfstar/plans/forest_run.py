@@ -1,11 +1,12 @@
 """Training the forest on a whole training split, storing it, and scoring held-out rows with it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.functions.genres import MAIN_GENRES
 from halfstar.models.bias import BiasModel
 from halfstar.models.features import RequestFeatures, bias_features
 from halfstar.models.forest import (
@@ -32,11 +33,14 @@ FOREST_METHODS = {TEST: "RF model Test Data", VALIDATION: "RF model Validation D
 
 
 def fit_models(
-    ratings: DataFrame, movies: DataFrame, settings: ForestSettings = FINAL
+    ratings: DataFrame,
+    movies: DataFrame,
+    settings: ForestSettings = FINAL,
+    genres: Sequence[str] = MAIN_GENRES,
 ) -> tuple[BiasModel, Forest]:
     """The bias model of the ratings, and a forest grown on all their features."""
-    biases = BiasModel.fit(ratings, movies)
-    return biases, Forest.fit(bias_features(ratings, biases), settings)
+    biases = BiasModel.fit(ratings, movies, genres)
+    return biases, Forest.fit(bias_features(ratings, biases), settings.for_genres(genres))
 
 
 def save_models(draft: Draft, biases: BiasModel, forest: Forest) -> None:
@@ -56,12 +60,17 @@ def predict_with_forest(pairs: DataFrame, movies: DataFrame, model: Version) ->
     return forest.predict(RequestFeatures.of(biases, movies).attach(pairs))
 
 
-def write_features(draft: Draft, ratings_of: Callable[[str], DataFrame], movies: DataFrame) -> None:
+def write_features(
+    draft: Draft,
+    ratings_of: Callable[[str], DataFrame],
+    movies: DataFrame,
+    genres: Sequence[str] = MAIN_GENRES,
+) -> None:
     """Write the bias tables of the training split, and each split's features from them.
 
     The training features are hashed and tallied here, once for all forests that sample them.
     """
-    model = BiasModel.fit(ratings_of(TRAIN), movies)
+    model = BiasModel.fit(ratings_of(TRAIN), movies, genres)
 
     def features_of(split: str) -> DataFrame:
         rows = bias_features(ratings_of(split), model)
@@ -77,12 +86,12 @@ def sample_features(features: Version, fraction: float) -> DataFrame:
     return training_sample(features.read(TRAIN), fraction, features.read(SAMPLING_TALLY))
 
 
-def forest_tables(forest: Forest, held_out: DataFrame) -> TableBuilders:
-    """The forest's importances, and its summary and error curve on held-out features."""
+def forest_tables(forest: Forest, scored: DataFrame) -> TableBuilders:
+    """The forest's importances, and its summary and error curve on its stored predictions."""
     return {
-        "forest_feature_importance": partial(forest.importance_table, held_out.sparkSession),
-        "forest_summary": partial(forest.summary, held_out),
-        "forest_error_curve": partial(forest.error_curve, held_out),
+        "forest_feature_importance": partial(forest.importance_table, scored.sparkSession),
+        "forest_summary": partial(forest.summary_of_predictions, scored),
+        "forest_error_curve": partial(forest.error_curve, scored),
     }
 
 
@@ -114,6 +123,20 @@ def write_forest_results(
     return scored_test, scored_validation
 
 
+def score_held_out(draft: Draft, model: Version, splits: Version) -> None:
+    """`write_forest_results` for a stored model and the stored test and validation ratings."""
+    biases, forest = load_models(model)
+    test, validation = [bias_features(splits.read(name), biases) for name in FOREST_METHODS]
+    write_forest_results(draft, forest, test, validation)
+
+
+def errors_by_split(results: Version) -> DataFrame:
+    """The stored errors with the name of each `split` in place of that of the method."""
+    splits = {method: split for split, method in FOREST_METHODS.items()}
+    errors = results.read(FOREST_ERRORS).replace(splits, subset="method")
+    return errors.withColumnRenamed("method", "split")
+
+
 def run_forest(
     spark: SparkSession,
     ratings_path: str,
@@ -137,10 +160,5 @@ def run_forest(
         save_models(draft, *fit_models(splits.read(TRAIN), movies, settings))
 
     model = Store(spark, f"{out_dir}/model").publish(train, f"{splits.identity} {settings}")
-
-    def score(draft: Draft) -> None:
-        biases, forest = load_models(model)
-        test, validation = [bias_features(splits.read(name), biases) for name in FOREST_METHODS]
-        write_forest_results(draft, forest, test, validation)
-
+    score = partial(score_held_out, model=model, splits=splits)
     return Store(spark, f"{out_dir}/results").publish(score, model.identity)

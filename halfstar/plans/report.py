@@ -47,13 +47,15 @@ def publish_report(
     """
     stages = Stages(spark, output_folder(spark, analysis_dir), settings)
     splits = stages.splits(ratings_path, movies_path)
+    focus = stages.focus(splits)
 
     def write_summaries(draft: Draft) -> None:
-        tables = Tallies.of(split_ratings(splits, TRAIN), splits.read(CATALOGUE)).summary_tables()
+        tallies = Tallies.of(split_ratings(splits, TRAIN), splits.read(CATALOGUE), focus)
+        tables = tallies.summary_tables()
         draft.write_all({name: tables[name] for name in SUMMARY_TABLES})
 
     def write_model_results(draft: Draft) -> None:
-        features, pilot, forest = stages.models(splits)
+        features, pilot, forest = stages.models(splits, focus)
         draft.write_all(
             {
                 "movie_year_bias": lambda: features.read("movie_year_biases").drop("total"),

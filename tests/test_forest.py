@@ -12,12 +12,12 @@ from halfstar.models.forest import (
     PILOT,
     Forest,
     ForestSettings,
+    TrainingRows,
     assemble_features,
-    training_rows,
 )
 from halfstar.models.tuning import choose_settings, trees_needed
 from halfstar.sources.store import Store
-from tests.support import largest_partition_share, rows_of, settings
+from tests.support import final_plan, largest_partition_share, rows_of, settings
 
 SMALL = ForestSettings(features=("signal", "noise", "constant"), n_trees=6, max_depth=4)
 
@@ -67,12 +67,17 @@ def test_the_standard_forests():
 def test_every_rating_is_one_unrounded_row_and_copies_fill_no_task(spark, train, forest):
     distinct = train.select("rating", *SMALL.features)
     rows = distinct.union(spark.range(100_000).selectExpr("1D", "0.123456789D", "0.5D", "0.25D"))
-    laid_out = training_rows(rows.groupBy(rows.columns).count(), 102_000)
-    assert laid_out.count() == 102_000 and rows.exceptAll(laid_out).isEmpty()
+    laid_out, n_rows, _ = TrainingRows.of(rows)
+    assert laid_out.count() == n_rows == 102_000 and rows.exceptAll(laid_out).isEmpty()
     assert largest_partition_share(laid_out) < 0.3
     assert forest.n_train == 2_000
 
 
+def test_rows_without_many_copies_are_shuffled_once_and_never_tallied(train):
+    plan = final_plan(TrainingRows.of(train).rows).split("Initial Plan")[0]
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan
+
+
 def test_copies_weigh_as_much_as_they_are_many(spark):
     rows = spark.range(4_000).selectExpr("id % 200 / 1 AS signal", "if(id < 200, 1D, 5D) AS rating")
     stumps = Forest.fit(rows, ForestSettings(features=("signal",), n_trees=20, max_depth=0))

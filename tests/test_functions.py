@@ -69,6 +69,13 @@ def test_genre_names_are_not_patterns(check):
     assert slug("Sci-Fi") == "sci_fi"
 
 
+def test_no_two_genres_share_a_column_name():
+    genres = ["Sci-Fi", "Sci Fi", "sci-fi", "Sci_Fi", " Sci-Fi", "Movie", "a.`b`", "剧情", "😀", " "]
+    slugs = set(map(slug, genres))
+    assert len(slugs) == len(genres) and "movie" not in slugs
+    assert all(name.isascii() and name.isidentifier() for name in slugs)
+
+
 def test_genres_as_arrays(check):
     pieces = {"Drama||Drama| Drama|": ["Drama", " Drama"], "": [], None: None}
     check(single_genres, "string", pieces)

@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from halfstar.functions.genres import MAIN_GENRES
 from halfstar.models.bias import BiasModel
 from halfstar.models.forest import FINAL, PILOT, Forest
 from halfstar.plans import ingest
 from halfstar.plans.analysis import AnalysisSettings, run_analysis
+from halfstar.plans.focus import Focus
 from halfstar.plans.forest_run import FOREST_ERRORS, run_forest
 from halfstar.plans.report import SUMMARY_TABLES, publish_report
 from halfstar.queries import all_queries, defining_sql, runs
@@ -128,6 +130,22 @@ def test_a_report_is_only_replaced_whole(spark, text_files, analysis_dir, odd_di
     assert second.number == 2 and counts[0] == counts[1]
 
 
+def test_the_analysis_can_take_its_genres_and_year_from_the_data(spark, text_files, tmp_path):
+    ratings, movies = text_files
+    translated = movies.read_text(encoding="utf-8").replace("1995", "1977")
+    for genre, name in zip(MAIN_GENRES, ["Dramma", "Commedia", "Azione", "Giallo"]):
+        translated = translated.replace(genre, name)
+    (tmp_path / "movies").write_text(translated, encoding="utf-8")
+
+    errors = run_analysis(spark, ratings, tmp_path / "movies", tmp_path, replace(QUICK, focus=None))
+    focus = Focus.load(Store(spark, tmp_path / "focus").latest())
+    assert (set(focus.genres), focus.year) == ({"Dramma", "Commedia", "Azione", "Giallo"}, 1977)
+    assert errors.where("n_rows > 0 AND rmse > 0").count() == 10
+    explored = Store(spark, tmp_path / "exploration").latest()
+    assert {row.genre for row in explored.read("user_genre_boxes").collect()} == set(focus.genres)
+    assert {"1977" in row.title for row in explored.read("title_boxes").collect()} == {True}
+
+
 def test_exploration_counts_are_taken_before_cleaning(spark, odd_dir, tmp_path):
     runs.explore_training_split(spark, odd_dir, tmp_path)
     counts = ["dataset_profile", "rating_distribution"]
