@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.plans.analysis import AnalysisSettings, run_analysis
 from halfstar.plans.bias_models import load_bias_model
+from halfstar.plans.focus import Focus
 from halfstar.plans.ingest import ingest_and_split
 from halfstar.plans.report import publish_report
 from halfstar.queries import all_queries
 from halfstar.session import build_session
+from halfstar.sources.files import file_fingerprint
 from halfstar.sources.store import Store
 from halfstar.sources.streams import watch_folder
 from halfstar.sources.tables import read_table
@@ -45,17 +47,20 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return stored.row_counts(stored.table_names)
 
 
+def _analysis_settings(args: Namespace) -> AnalysisSettings:
+    focus = None if args.choose_focus else Focus(tuple(args.genres), args.year)
+    return AnalysisSettings(forest_fraction=args.forest_fraction, focus=focus)
+
+
 def _analyse(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run or resume the whole analysis of a ratings file and its catalogue."""
-    settings = AnalysisSettings(forest_fraction=args.forest_fraction)
-    return run_analysis(spark, args.ratings, args.movies, args.out_dir, settings)
+    return run_analysis(spark, args.ratings, args.movies, args.out_dir, _analysis_settings(args))
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the report's tables for a ratings file and its catalogue."""
-    settings = AnalysisSettings(forest_fraction=args.forest_fraction)
     report = publish_report(
-        spark, args.ratings, args.movies, args.out_dir, settings, args.analysis_dir
+        spark, args.ratings, args.movies, args.out_dir, _analysis_settings(args), args.analysis_dir
     )
     return report.row_counts(report.table_names)
 
@@ -73,6 +78,8 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Start or resume a stream job on a folder in which files arrive."""
     inputs = {name: STREAM_INPUTS[name](spark, getattr(args, name)) for name in _needs(args.job)}
+    if args.history:
+        inputs["history_id"] = file_fingerprint(spark, args.history)
     job = STREAM_JOBS[args.job](spark, args.out_dir, **inputs)
     arrivals = watch_folder(spark, args.landing_dir, job.READS, args.files_per_batch)
     if args.every:
@@ -146,6 +153,13 @@ def _parser() -> ArgumentParser:
                 default=AnalysisSettings.forest_fraction,
                 help="share of the training rows for the final forest (default: %(default)s)",
             )
+            job.add_argument("--genres", nargs="+", default=Focus.genres, help="genres to model")
+            job.add_argument("--year", type=int, default=Focus.year, help="release year to study")
+            job.add_argument(
+                "--choose-focus",
+                action="store_true",
+                help="take the most-rated genres and release year instead",
+            )
         if run is _report:
             job.add_argument("--analysis-dir", help="folder of an analysis whose stages to reuse")
     return parser

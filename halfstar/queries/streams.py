@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.models.bias import BiasModel
 from halfstar.queries import sql_parts as sql
 from halfstar.queries.loading import APPEND_NEW_RATINGS_SQL, READ_RATINGS_FILE_SQL
+from halfstar.sources.files import file_fingerprint
 from halfstar.sources.replay import replay_stream
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.tables import Tables
@@ -69,7 +70,7 @@ QUALIFY row_number() OVER (pair ORDER BY rated_at DESC NULLS LAST, delivery_id D
 def stream_movie_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every movie's count and mean current, starting from the stored history."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
-    job = MovieStats(spark, folder, tables.ratings)
+    job = MovieStats(spark, folder, tables.ratings, file_fingerprint(spark, tables.path("ratings")))
     return job.drain(replay_stream(tables, "new_ratings", folder))
 
 

@@ -70,20 +70,28 @@ class MovieStats(StreamJob):
 
     TABLE = KeyedTable("movie_totals", ["movie_id"], {"n": "sum", "n_new": "sum", "total": "sum"})
 
-    def __init__(self, spark: SparkSession, folder: str, history: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, history: DataFrame, history_id: str | None = None
+    ) -> None:
         """The history's totals are stored first, and only once however often the job restarts.
 
-        A restart with another history is refused: its new rows may or may not have been streamed.
+        A restart with other totals is refused: the new rows may or may not have been streamed. One
+        with the same `history_id`, such as a `file_fingerprint`, does not read the history at all.
         """
         super().__init__(spark, folder)
-        fingerprint = content_fingerprint(rated(history).select("movie_id", "rating"))
+        totals = totals_by(history, "movie_id").withColumn("n_new", F.lit(0).cast("bigint"))
 
         def start(draft: Draft) -> None:
-            self.TABLE.upsert(draft, totals_by(history, "movie_id").withColumn("n_new", F.lit(0)))
-            draft.notes["history"] = fingerprint
-
-        if self.store.update(start, "history").notes.get("history") != fingerprint:
-            raise ValueError(f"{folder} was started from another history; choose a new folder")
+            self.TABLE.upsert(draft, totals)
+            stored = content_fingerprint(self.TABLE.read(draft))
+            draft.notes.update(history=stored, history_id=history_id)
+
+        notes = self.store.latest().notes
+        if "history" not in notes:
+            self.store.update(start, "history")
+        elif history_id is None or history_id != notes.get("history_id"):
+            if notes["history"] != content_fingerprint(totals):
+                raise ValueError(f"{folder} was started from another history; choose a new folder")
 
     def write_batch(self, batch: DataFrame, draft: Draft) -> None:
         self.TABLE.upsert(draft, totals_by(batch, "movie_id").withColumn("n_new", F.col("n")))

@@ -12,7 +12,7 @@ from halfstar.sources.store import Store
 from halfstar.sources.streams import watch_folder
 from halfstar.sources.tables import Tables
 from halfstar.streaming.job import STREAM, StreamJob
-from halfstar.streaming.ratings import RatingDistribution
+from halfstar.streaming.ratings import MovieStats, RatingDistribution
 from tests.made_up_tables import arrow_table, odd_rows, write_tables
 from tests.support import Stopped, assert_same_table, rows_of, run_sql
 
@@ -75,6 +75,14 @@ def test_running_totals_refuse_another_history(spark, tmp_path):
         streams.stream_movie_stats(spark, data_dir, tmp_path / "job")
 
 
+def test_a_restart_reads_the_history_only_if_its_id_has_changed(spark, odd_dir, tmp_path):
+    history = spark.read.parquet(f"{odd_dir}/ratings.parquet")
+    unreadable = history.selectExpr("movie_id", "double(raise_error('read again')) AS rating")
+    first = rows_of(MovieStats(spark, tmp_path, history, "files").read())
+    assert rows_of(MovieStats(spark, tmp_path, unreadable, "files").read()) == first
+    assert rows_of(MovieStats(spark, tmp_path, history, "moved files").read()) == first
+
+
 def test_every_delivery_is_either_stored_or_set_aside(spark, odd_dir, tmp_path):
     stored = streams.stream_ingest_ratings(spark, odd_dir, tmp_path)
     quarantine = Store(spark, tmp_path / "tables").latest().read("quarantine")
