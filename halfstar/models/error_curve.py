@@ -17,25 +17,29 @@ from halfstar.sources.scratch import scratch_path, scratch_scope
 SUMS_SCHEMA = "n_trees int, n_rows bigint, baseline double, error double"
 
 
-def leaf_values(spark: SparkSession, model: RandomForestRegressionModel) -> pa.Table:
+def leaf_values(
+    spark: SparkSession, model: RandomForestRegressionModel, saved_in: str | None
+) -> pa.Table:
     """The `tree` and `prediction` of each leaf, in the preorder by which `leafCol` numbers them.
 
     They are read from the table of nodes that MLlib saves, which is no larger than the model.
     """
     with scratch_scope(spark):
-        path = scratch_path(spark, "forest")
-        model.save(path)
-        nodes = spark.read.parquet(f"{path}/data").selectExpr("treeID AS tree", "nodeData.*")
+        if not saved_in:
+            model.save(saved_in := scratch_path(spark, "forest"))
+        nodes = spark.read.parquet(f"{saved_in}/data").selectExpr("treeID AS tree", "nodeData.*")
         leaves = nodes.where("leftChild < 0").select("tree", "id", "prediction").toArrow()
     return leaves.sort_by([("tree", "ascending"), ("id", "ascending")])
 
 
-def squared_error_sums(model: RandomForestRegressionModel, rows: DataFrame) -> DataFrame:
+def squared_error_sums(
+    model: RandomForestRegressionModel, rows: DataFrame, saved_in: str | None = None
+) -> DataFrame:
     """Per task and `n_trees`: `n_rows`, and the sums of `baseline` and of the squared `error`.
 
     `rows` has `features`, the `label` that the trees predict, and a `baseline` to compare with.
     """
-    table = leaf_values(rows.sparkSession, model)
+    table = leaf_values(rows.sparkSession, model, saved_in)
     values = table["prediction"].to_numpy()
     trees, first_leaf = np.unique(table["tree"].to_numpy(), return_index=True)
     sizes = trees + 1
@@ -50,6 +54,6 @@ def squared_error_sums(model: RandomForestRegressionModel, rows: DataFrame) -> D
             error += np.square(means - batch["label"].to_numpy()[:, None]).sum(axis=0)
         yield pa.record_batch(dict(n_trees=sizes, n_rows=n_rows, baseline=baseline, error=error))
 
-    placed = model.transform(rows, {model.leafCol: "leaves"})
+    placed = model.transform(rows.select("features", "label", "baseline"), {model.leafCol: "leaves"})
     needed = placed.select("label", "baseline", vector_to_array("leaves").alias("leaves"))
     return needed.mapInArrow(add_up, SUMS_SCHEMA)

@@ -1,7 +1,7 @@
 """Random regression forests on the bias features, grown by MLlib."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from math import ceil, log2
 from statistics import median
 from typing import NamedTuple
@@ -132,6 +132,7 @@ class Forest:
     n_train: int
     lowest: float | None
     model: RandomForestRegressionModel | None
+    saved_in: str | None = field(default=None, compare=False)
 
     @classmethod
     def fit(cls, features: DataFrame, settings: ForestSettings = FINAL) -> "Forest":
@@ -143,24 +144,26 @@ class Forest:
         model = _grow(rows, lowest, settings) if n_train else None
         return cls(settings.features, settings.n_trees, n_train, lowest, model)
 
-    def save(self, draft: Draft) -> None:
-        """Store the trees together with the names of the features that they expect."""
-        if self.model:
-            self.model.save(draft.new_folder("forest"))
+    def save(self, draft: Draft) -> "Forest":
+        """Store the trees with the names of the features that they expect, and note where."""
         draft.notes["forest"] = {
             "features": self.features,
             "n_trees": self.n_trees,
             "n_train": self.n_train,
             "lowest": self.lowest,
         }
+        if not self.model:
+            return self
+        self.model.save(draft.new_folder("forest"))
+        return replace(self, saved_in=draft.folder("forest"))
 
     @classmethod
     def load(cls, version: Version) -> "Forest":
         """The forest that `save` stored."""
-        notes, model = version.notes["forest"], None
-        if notes["n_train"]:
-            model = RandomForestRegressionModel.load(version.folder("forest"))
-        return cls(**{"lowest": 0.0, **notes, "features": tuple(notes["features"]), "model": model})
+        notes = version.notes["forest"]
+        folder = version.folder("forest") if notes["n_train"] else None
+        fields = {"lowest": 0.0, **notes, "features": tuple(notes["features"]), "saved_in": folder}
+        return cls(**fields, model=folder and RandomForestRegressionModel.load(folder))
 
     def predict(self, features: DataFrame) -> DataFrame:
         """The rows with `prediction`, the mean over all trees. Features are matched by name."""
@@ -235,7 +238,7 @@ class Forest:
             rating = F.col("rating")
             added = {"label": rating - self.lowest, "baseline": squared_error(rating, F.col("mu"))}
             rows = assemble_features(held_out, self.features).withColumns(added)
-            sums = sums.unionByName(squared_error_sums(self.model, rows))
+            sums = sums.unionByName(squared_error_sums(self.model, rows, self.saved_in))
         return sums.groupBy("n_trees").agg(
             F.lit(self.n_train).cast("bigint").alias("n_train"),
             F.sum("n_rows").alias("n_rows"),

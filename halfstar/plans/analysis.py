@@ -122,7 +122,7 @@ class Stages:
         def write(draft: Draft) -> None:
             forest = Forest.fit(sample_features(features, fraction), settings)
             held_out = features.read(TEST), features.read(VALIDATION)
-            (test, validation), _ = in_parallel(
+            (test, validation), saved = in_parallel(
                 self.spark,
                 partial(write_forest_results, draft, forest, *held_out),
                 partial(forest.save, draft),
@@ -130,7 +130,7 @@ class Stages:
             shown = validation.select(*RATING_COLUMNS, "prediction")
             draft.write_all(
                 {
-                    **forest_tables(forest, test),
+                    **forest_tables(saved, test),
                     "forest_prediction_histogram": lambda: charts.star_histogram(test),
                     "actual_vs_predicted": lambda: charts.actual_vs_predicted(shown),
                 }
