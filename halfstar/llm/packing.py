@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.packing_plan import Plan, plan_packing
-from halfstar.llm.pinned_rows import PIN, pin_rows, with_notes
+from halfstar.llm.pinned_rows import pin_rows, with_notes
 from halfstar.operators.ranking import number_rows
 from halfstar.sources.scratch import materialize
 
@@ -73,8 +73,9 @@ def pack_tokens(pieces: DataFrame, capacity: int) -> DataFrame:
     further columns and empty tables are treated as by `pack_pieces`.
     """
     pinned = pin_rows(pieces.drop("sequence_id", "offset"))
-    placed = pack_pieces(pinned.select(*PIN, "row.doc_id", "row.piece", "row.length"), capacity)
-    packed = with_notes(pinned, materialize(placed.select(*PIN, "sequence_id", "offset")))
+    placed = pack_pieces(pinned.select("pin", "row.doc_id", "row.piece", "row.length"), capacity)
+    places = materialize(placed.select("pin", "sequence_id", "offset"))
+    packed = with_notes(pinned, places).select("row.*", "note.*")
     return packed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
 
 

@@ -2,26 +2,30 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.partitions import row_in_partition
 from halfstar.operators.sizing import fits_hash_join, shuffle_partitions
 from halfstar.sources.scratch import scratch_path
 
-PIN = ("origin", "position")
+# A parcel is up to 2 ** this many rows that follow each other in one task.
+PARCEL_BITS = 13
+
+
+def _parcel() -> Column:
+    return F.shiftright("pin", PARCEL_BITS).alias("parcel")
 
 
 def pin_rows(rows: DataFrame) -> DataFrame:
-    """A stored copy with each `row` as a struct, the task of its `origin` and its `position` there.
+    """A stored copy with each `row` as a struct, a unique number as its `pin`, and its `parcel`.
 
-    The copy is bucketed by that task. Each task writes one file, so this takes no shuffle, and yet
+    The copy is bucketed by parcel. That takes no shuffle and at most one file per parcel, and yet
     Spark knows afterwards where every row lies. Only a catalog table can be bucketed; its entry is
-    dropped as soon as it has been read.
+    dropped as soon as it has been looked up.
     """
     spark, name = rows.sparkSession, f"halfstar_pinned_{uuid4().hex}"
-    pinned = rows.select(F.spark_partition_id(), row_in_partition(), F.struct("*"))
-    writer = pinned.toDF(*PIN, "row").write.bucketBy(shuffle_partitions(spark), "origin")
+    pinned = rows.select(F.monotonically_increasing_id().alias("pin"), F.struct("*").alias("row"))
+    writer = pinned.select("*", _parcel()).write.bucketBy(shuffle_partitions(spark), "parcel")
     writer.saveAsTable(name, "parquet", path=scratch_path(spark, "pinned"), compression="zstd")
     try:
         return spark.table(name)
@@ -30,13 +34,14 @@ def pin_rows(rows: DataFrame) -> DataFrame:
 
 
 def with_notes(pinned: DataFrame, notes: DataFrame) -> DataFrame:
-    """The pinned rows' own columns, followed by those of `notes`, which has one row per `PIN`.
+    """The pinned rows, each with the struct `note` of its row in `notes`.
 
-    The notes for one task's rows travel as one array, to the bucket that holds those rows.
+    `notes` is a stored table with exactly one row for every `pin`. A parcel's notes travel as one
+    array, to the bucket that holds its rows.
     """
-    note = F.struct(*notes.drop(*PIN).columns).alias("note")
-    in_order = F.sort_array(F.collect_list(F.struct("position", note)))
-    parcels = notes.groupBy("origin").agg(in_order.note.alias("notes"))
+    note = F.struct(*notes.drop("pin").columns).alias("note")
+    in_order = F.sort_array(F.collect_list(F.struct("pin", note)))
+    parcels = notes.groupBy(_parcel()).agg(in_order.note.alias("notes"))
     method = "shuffle_hash" if fits_hash_join(notes) else "merge"
-    joined = pinned.join(parcels.hint(method), "origin")
-    return joined.selectExpr("row", "notes[int(position)] AS note").select("row.*", "note.*")
+    own = F.col("notes")[(F.col("pin") % (1 << PARCEL_BITS)).cast("int")]
+    return pinned.join(parcels.hint(method), "parcel").select("pin", "row", own.alias("note"))

@@ -14,7 +14,8 @@ keys had to travel, so only the suffixes at anchors are sorted (see `stretches`)
    suffix. One of each such window is passed on, mirrored, and goes through steps 2 and 3 again,
    now partitioned by its other half. The few that touch a boundary twice are grouped by value.
 
-Hashes only rule stretches out. Every removal rests on a comparison of the bytes themselves.
+Hashes only rule stretches out. Every removal rests on a comparison of the bytes themselves. Whole
+texts are stored once and never shuffled; what is found about them is brought to that copy.
 """
 
 import math
@@ -37,6 +38,7 @@ from halfstar.llm.arrays import (
     slice_bytes,
     starts_run,
 )
+from halfstar.llm.pinned_rows import pin_rows, with_notes
 from halfstar.llm.stretches import (
     MIN_WINDOW_BYTES,
     anchor_bytes,
@@ -67,12 +69,9 @@ MIN_BUCKET_SHARE = 1 / 32
 # the session's partitions, and a larger corpus has several buckets per range.
 MAX_RANGES = 1_000
 
-# A document is known by its id and a hash of its text, in case ids are null or repeated.
-_DOCUMENT = ["doc_id", "text_hash"]
-
 # A row with `data` is a stretch whose anchor comes after `lead` bytes. One without is a range that
-# is known to be repeated.
-_RANGE_SCHEMA = "doc_id bigint, text_hash int, start int, end int, lead int, data binary"
+# is known to be repeated. Documents go by their `pin`, since ids may be null or repeated.
+_RANGE_SCHEMA = "pin bigint, start int, end int, lead int, data binary"
 
 
 def _ranges(
@@ -87,7 +86,7 @@ def _ranges(
     if data is None:
         lead, data = np.zeros_like(rows), pa.nulls(len(rows), pa.binary())
     numbers = {"start": start, "end": end, "lead": lead}
-    columns = {name: documents[name].take(rows) for name in _DOCUMENT}
+    columns = {"pin": documents["pin"].take(rows)}
     columns |= {name: values.astype(np.int32) for name, values in numbers.items()}
     return pa.record_batch(columns | {"data": data})
 
@@ -97,20 +96,21 @@ def _list_anchors(batches: Batches, window_bytes: int) -> Batches:
         data, offsets = byte_buffer(block["text"])
         found = find_stretches(data, offsets, window_bytes)
         places = (found.anchor - offsets[found.row]).astype(np.int32)
-        anchors = block.select(_DOCUMENT).take(found.row).append_column("anchor", pa.array(places))
+        anchors = block.select(["pin"]).take(found.row).append_column("anchor", pa.array(places))
         yield anchors.append_column("anchor_hash", pa.array(found.anchor_hash))
 
 
-def _lone_anchors(texts: DataFrame, window_bytes: int) -> DataFrame:
-    """Per document, the places of its anchors that occur nowhere else, as the array `lone`.
+def _lone_anchors(pinned: DataFrame, window_bytes: int) -> DataFrame:
+    """Per `pin`, the places of its anchors that occur nowhere else, as the array `lone`.
 
     Listing these and not the repeated ones needs no join on the hash, which could be hot.
     """
-    schema = "doc_id bigint, text_hash int, anchor int, anchor_hash bigint"
+    texts, schema = pinned.select("pin", "row.text"), "pin bigint, anchor int, anchor_hash bigint"
     anchors = map_batches(texts, partial(_list_anchors, window_bytes=window_bytes), schema)
-    place = [F.min(name).alias(name) for name in (*_DOCUMENT, "anchor")]
-    counted = anchors.groupBy("anchor_hash").agg(F.count("*").alias("n"), *place)
-    return counted.where("n = 1").groupBy(_DOCUMENT).agg(F.collect_list("anchor").alias("lone"))
+    place = [F.min(name).alias(name) for name in ("pin", "anchor")]
+    lone = anchors.groupBy("anchor_hash").agg(F.count("*").alias("n"), *place).where("n = 1")
+    of_all = lone.unionByName(pinned.select("pin"), allowMissingColumns=True)
+    return of_all.groupBy("pin").agg(F.collect_list("anchor").alias("lone"))
 
 
 def _cut_stretches(batches: Batches, window_bytes: int) -> Batches:
@@ -221,9 +221,7 @@ def _sort_and_compare(ranges: DataFrame, window_bytes: int, bucket_rows: int) ->
         n_buckets = n_rows / bucket_rows
         spread = min(n_buckets / MIN_BUCKET_SHARE, partitions)
         n_ranges = max(min(n_buckets, most_ranges), spread, 1)
-        order = suffix, "doc_id", "start", "origin"
-        placed = rows.withColumn("origin", F.spark_partition_id())
-        return placed.repartitionByRange(math.ceil(n_ranges), *order).drop("origin")
+        return rows.repartitionByRange(math.ceil(n_ranges), suffix, "pin", "start")
 
     def split_again(rows: DataFrame, n_rows: int) -> DataFrame:
         # Spark's sort spills, so a range of any size passes through a task a bucket at a time.
@@ -249,21 +247,24 @@ def _compare_by_value(ranges: DataFrame, window_bytes: int) -> DataFrame:
     value = F.substring("data", F.col("skip") + 1, F.lit(window_bytes))
     counted = windows.withColumn("n", F.count("*").over(Window.partitionBy(value)))
     start = F.col("start") + F.col("skip")
-    return counted.where("n > 1").select(*_DOCUMENT, start, start + window_bytes)
+    return counted.where("n > 1").select("pin", start, start + window_bytes)
 
 
-def _repeated_ranges(texts: DataFrame, window_bytes: int, bucket_rows: int) -> DataFrame:
-    """Overlapping ranges (`start`, `end`) per document that cover just its repeated windows."""
-    long_texts = texts.where(F.octet_length("text") >= window_bytes)
-    marked = long_texts.join(_lone_anchors(long_texts, window_bytes), _DOCUMENT, "left")
+def _repeated_ranges(pinned: DataFrame, window_bytes: int, bucket_rows: int) -> DataFrame:
+    """Per `pin`, sorted and overlapping `ranges` that cover just its repeated windows."""
+    lone = materialize_and_release(_lone_anchors(pinned, window_bytes))
+    marked = with_notes(pinned, lone).select("pin", "row.text", "note.lone")
     cut = partial(_cut_stretches, window_bytes=window_bytes)
     stretches = materialize_and_release(map_batches(marked, cut, _RANGE_SCHEMA))
     forward = _sort_and_compare(stretches, window_bytes, bucket_rows)
     backward = _sort_and_compare(forward, window_bytes, bucket_rows)
 
-    found = stretches.union(forward).where(F.isnull("data")).select(*_DOCUMENT, "start", "end")
-    mirrored = backward.where(F.isnull("data")).select(*_DOCUMENT, -F.col("end"), -F.col("start"))
-    return found.union(mirrored).union(_compare_by_value(backward, window_bytes))
+    found = stretches.union(forward).where(F.isnull("data")).select("pin", "start", "end")
+    mirrored = backward.where(F.isnull("data")).select("pin", -F.col("end"), -F.col("start"))
+    repeats = found.union(mirrored).union(_compare_by_value(backward, window_bytes))
+    listed = repeats.select("pin", F.struct("start", "end").alias("range"))
+    of_all = listed.unionByName(pinned.select("pin"), allowMissingColumns=True)
+    return of_all.groupBy("pin").agg(F.sort_array(F.collect_set("range")).alias("ranges"))
 
 
 def _cut_out(texts: pa.Array, ranges: pa.Array) -> pa.Array:
@@ -298,16 +299,9 @@ def remove_repeats(
     """
     if window_bytes < MIN_WINDOW_BYTES:
         raise ValueError(f"A window needs at least {MIN_WINDOW_BYTES} bytes")
-    texts = docs.select(
-        F.col("doc_id").alias("given_id"),
-        F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")).alias("doc_id"),
-        F.hash("text").alias("text_hash"),
-        whole_text().alias("text"),
-    )
-    repeats = _repeated_ranges(texts.drop("given_id"), window_bytes, bucket_rows)
-    ranges = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges")
-    marked = texts.join(repeats.groupBy(_DOCUMENT).agg(ranges), _DOCUMENT, "left")
+    pinned = pin_rows(docs.select("doc_id", whole_text().alias("text")))
+    repeats = materialize_and_release(_repeated_ranges(pinned, window_bytes, bucket_rows))
     result_type = "n_bytes bigint, removed array<struct<start bigint, end bigint>>, kept binary"
     result = text_function(docs.sparkSession, _cut_out, result_type)("text", "ranges")
-    cut = marked.select(F.col("given_id").alias("doc_id"), result.alias("result"))
-    return cut.select("doc_id", "result.*")
+    marked = with_notes(pinned, repeats).select("row.*", "note.*")
+    return marked.select("doc_id", result.alias("result")).select("doc_id", "result.*")

@@ -175,7 +175,7 @@ def test_packing_again_replaces_the_places(spark):
 def test_tokens_are_made_once_and_shuffled_once(either_spark):
     docs = corpus_table(either_spark, "documents", documents(prose(n, n) for n in range(30)))
     pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), 32)
-    clashing = [f"'{name}' AS {name}" for name in ("_piece", "origin", "position", "row", "note")]
+    clashing = [f"'{name}' AS {name}" for name in ("_piece", "pin", "parcel", "row", "note")]
     packed = pack_tokens(pieces.selectExpr("*", *clashing), 32)
     assert rows_of(packed) == rows_of(pack_pieces(pieces.selectExpr("*", *clashing), 32))
     plan = final_plan(packed).split("Initial Plan")[0]
