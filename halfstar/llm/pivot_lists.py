@@ -108,7 +108,8 @@ def _split_lists(members: DataFrame, threshold: float, settings: IndexSettings)
     sample = members.where(F.pmod("draw", "n_rows") < F.col("n_pivots") + TRIAL_ROWS)
     fit = partial(_fit_split, threshold=threshold, settings=settings)
     fitted_schema = f"{members.select('list', 'n_chunks').schema.toDDL()}, split binary"
-    fitted = map_groups(sample.groupBy("list"), fit, fitted_schema)
+    # Stored, since a repeated fit might round differently, and all chunks must get the same split.
+    fitted = materialize_and_release(map_groups(sample.groupBy("list"), fit, fitted_schema))
 
     every_chunk = F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)).alias("chunk")
     splits = fitted.select("list", every_chunk, "split").groupBy("list", "chunk")
