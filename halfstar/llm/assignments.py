@@ -1,13 +1,9 @@
 """Lexing source code and configuration into names and the operands that are assigned to them.
 
-One lexer covers the syntax that most languages and formats share: `name = "x"`, `"name": "x"`,
-`NAME=x`, `name: x`, `name := x`, `'name' => x`, `settings["name"] = x` and `<name>x</name>`.
-A name may carry an array size or a type. The lexer also reads the pairs that have no operator
-between them: entries such as `key="name" value="x"`, calls such as `setProperty("name", "x")`, and
-the directives `#define`, `ENV` and `setenv`.
-
-Values may be concatenated, continue on later lines, or fill a YAML block. A line that holds nothing
-but one unquoted pair is a *setting*, whose value runs to the end of the line, symbols and all.
+One lexer covers the syntax that most languages and formats share; `_TARGET_FORMS` lists it. Values
+may be concatenated, continue on later lines, fill a YAML block, be wrapped in a string type, or be
+the default of a lookup. A line that holds nothing but one unquoted pair is a *setting*, whose value
+runs to the end of the line, symbols and all.
 """
 
 import re
@@ -16,53 +12,86 @@ from string import ascii_letters, digits
 from typing import NamedTuple
 
 # A text without a match has no assignment. Arrow's matcher understands this pattern too.
-ASSIGNMENT_HINT = r"""[:=]|</|<-|\([\s\v]*["']|#define|ENV|setenv"""
+ASSIGNMENT_HINT = r"""[:=]|</|<-|--\w|[({][\s\v]*["']|#define|ENV|setenv"""
 
 # A variable only refers to a constant. A word does if one has its name, and else means nothing, as
 # it may be prose or an unknown variable. Bare text does too, and else is a literal.
 VARIABLE, WORD, BARE = "variable", "word", "bare"
+QUOTED_KINDS = ("lines", "block", "string")
 
-_TARGET_KINDS = ("property", "tag", "entry", "argument", "directive", "declared", "name")
-_QUOTED_KINDS = ("lines", "block", "string")
-_OPERAND_KINDS = (VARIABLE, *_QUOTED_KINDS, BARE)
 _FLAGS = re.VERBOSE | re.ASCII | re.MULTILINE
-
-# What follows is a string, and not the quoted name of the next pair.
-_STRING_AHEAD = r"""(?= [bfru@]{0,2} ["'`] ) (?! ["'] [\w.-]++ ["'] [ \t]*+ [:=] | ``` )"""
-_TYPE = r"""&?(?:'static[ ])? [A-Za-z_][\w.<>\[\]]*+ \?? (?: [ ]\|[ ] [\w.]++ )*+"""
+_PREFIX = r"(?: (?i:[bfru]{1,2}) | u8 | [@LN] )?"
+_TYPE = r"&?(?:'static[ ])? [A-Za-z_][\w.<>\[\]]*+ \?? (?: [ ]\|[ ] [\w.]++ )*+"
 _BARE_TEXT = r"""[^\s"'`,;&?<>(){}\[\]]++"""
 
+# What follows is a string, and not the quoted name of the next pair.
+_STRING_AHEAD = rf"""(?= {_PREFIX} ["'`] ) (?! ["'] [\w.-]++ ["'] [ \t]*+ [:=] | ``` )"""
+
+# The ways to name a value, each up to where the value starts, by the group that holds the name.
+_TARGET_FORMS = {
+    # <name>a</name> <value>
+    "property": r"<name> (?P<property> [\w.-]++ ) </name> \s*+ <value>",
+    # <a>
+    "tag": r"<(?P<tag> [A-Za-z_][\w.-]*+ )> (?=[^<>\s]++</)",
+    # key="a" value=
+    "entry": r"""
+        \b (?i:name|key) ["']? [ \t]*+ [:=] [ \t]*+ ["']? (?P<entry> [\w.-]++ ) ["']? ,? \s*+
+        ["']? (?i:value) ["']? [ \t]*+ [:=] [ \t]*+""",
+    # setProperty("a",
+    "argument": r"""
+        \b (?i: define | put | putenv | set\w*+ | add_?header | getenv | environ\.get )
+        \( \s*+ ["'] (?P<argument> [\w.-]++ ) ["'] \s*+ , \s*+""",
+    # var a string =
+    "declared": r"""
+        \b (?i: var | const | dim | declare ) [ \t]++ @? (?P<declared> \w++ ) [ \t]++
+        (?i: (?:as[ ])? (?: string | \[\]byte | text | n?varchar2? (?:\(\w++\))? ) )
+        [ \t]*+ :?= [ \t]*+""",
+    # std::string a{
+    "constructed": rf"\b w?string [ \t]++ (?P<constructed> \w++ ) [ ]? [({{] {_STRING_AHEAD}",
+    # #define a
+    "directive": r"""
+        (?<!\S) (?: \#define | ENV | setenv ) [ \t]++ (?P<directive> \w++ ) [ \t]++ (?![:=])""",
+    # tool --a
+    "option": r"(?<=\S[ ]) -- (?P<option> [a-z][\w-]*+ ) [ ] (?![-:=\s])",
+    # scheme://user:
+    "login": r"(?<=://) (?P<login> [\w.%+-]*+ ) : (?= [^\s/@]++ @ )",
+    # a, b =
+    "names": r"^ [ \t]*+ (?P<names> [\w.]++ (?: ,[ ] [\w.]++ )++ ) [ ] :?= [ ]",
+    # a =, "a":, a[32] =, settings["a"] =, a: str =, 'a' =>
+    "name": rf"""
+        (?<![\w.-]) (?P<name> [\w.-]++ )
+        (?: \[ (?: \d*+ | (?>\w*?(?i:len|size|max))\w*+ ) \] | ["']?\]? ) [ \t]*+
+        (?: : [ \t]*+ (?: {_TYPE} [ \t]++ (?==) | [A-Za-z_.\[\]]++ (?= =[ ]? {_STRING_AHEAD} ) ) )?
+        (?P<operator> := | => | <- | [+?]= | =(?!=) | :(?![:/]) ) [ \t]*+
+        (?P<bracket> \(\s*+ )? (?: (?: Bearer | Basic ) [ ] )?""",
+}
 _TARGET = re.compile(
     rf"""
     (?: ^ (?P<indent> [ \t]*+ ) (?P<command> (?: export | set | ENV | ARG | - ) [ \t]++ )? )?
-    (?: <name> (?P<property> [\w.-]++ ) </name> \s*+ <value>
-      | <(?P<tag> [A-Za-z_][\w.-]*+ )> (?=[^<>\s]++</)
-      | \b (?: (?i:name|key) ["']? [ \t]*+ [:=] [ \t]*+ ["']? (?P<entry> [\w.-]++ ) ["']? ,? \s*+
-               ["']? (?i:value) ["']? [ \t]*+ [:=] [ \t]*+
-             | (?i: define | put | putenv | set\w*+ | add_?header | getenv | environ\.get )
-               \( \s*+ ["'] (?P<argument> [\w.-]++ ) ["'] \s*+ , \s*+
-             | (?i: var | const | dim | declare ) [ \t]++ @? (?P<declared> \w++ ) [ \t]++
-               (?i: (?:as[ ])? (?: string | \[\]byte | text | n?varchar2? (?:\(\w++\))? ) )
-               [ \t]*+ :?= [ \t]*+ )
-      | (?<!\S) (?: \#define | ENV | setenv ) [ \t]++ (?P<directive> \w++ ) [ \t]++ (?![:=])
-      | (?<![\w.-]) (?P<name> [\w.-]++ )
-        (?: \[ (?: \d*+ | (?>\w*?(?i:len|size|max))\w*+ ) \] | ["']?\]? ) [ \t]*+
-        (?: : [ \t]*+ (?: {_TYPE} [ \t]++ (?==) | [A-Za-z_.\[\]]++ (?= =[ ]? {_STRING_AHEAD} ) ) )?
-        (?P<operator> := | => | <- | \+= | =(?!=) | :(?![:/]) ) [ \t]*+ (?P<bracket> \(\s*+ )? )
+    (?: {" | ".join(_TARGET_FORMS.values())} )
     (?: \\? \s++ {_STRING_AHEAD} )?
     """,
     _FLAGS,
 )
+
+# What may stand ahead of a string that is still the value: a conversion, or a lookup that may fail.
+_LEAD_IN = re.compile(
+    rf"""
+    (?: (?:new[ ])? (?: String(?:::from)? | SecretStr | str | bytes | \[\]byte | Buffer\.from ) \(
+      | \$?[\w.]++ (?: [(\[] [^()\[\]\n]*+ [)\]] )? [ ] (?: or | \|\| | \?[?:] ) [ ] )
+    {_STRING_AHEAD} |
+    """,
+    _FLAGS,
+)
 _OPERAND = re.compile(
-    r"""
-      (?P<mark>"?) \$\{? (?P<variable> [A-Za-z_][\w.]*+ ) \}? (?P=mark)
+    rf"""
+      (?P<mark>"?) \$[{{]? (?P<variable> [A-Za-z_][\w.]*+ ) [}}]? (?P=mark)
     | (?<=:[ ]) [|>][+-]? \r?\n (?P<indent> [ ]++ )
       (?P<lines> [^\r\n:]++ (?!:) (?: \r?\n (?P=indent) [^\r\n:]++ (?!:) )*+ )
-    | [bfru@]{0,2} (?: (?P<triple> "{3}|'{3} ) (?P<block> (?s:.*?) ) (?P=triple)
-                     | (?P<quote> ["'`] ) (?P<string> (?:\\.|(?!(?P=quote))[^\\\n])*+ ) (?P=quote) )
-    """
-    rf"""
-    | (?P<bare> {_BARE_TEXT} (?: [&?] (?! \. | [\w.-]++[:=] ) {_BARE_TEXT} )*+ ) (?P<call> [(\[] )?
+    | {_PREFIX} (?: (?P<triple> "{{3}}|'{{3}} ) (?P<block> (?s:.*?) ) (?P=triple)
+                  | (?P<quote> ["'`] ) (?P<string> (?:\\.|(?!(?P=quote))[^\\\n])*+ ) (?P=quote) )
+    | (?P<bare> {_BARE_TEXT} (?: [&?] (?! \. | [\w.-]++[:=] ) {_BARE_TEXT} )*+ )
+      (?: (?P<call> [(\[] ) | (?= (?P<chained> [ ]=[ ] ) ) )?
     """,
     _FLAGS,
 )
@@ -70,7 +99,7 @@ _JOINER = re.compile(
     rf"""
       [ \t]*+ (?: \+ | \|\| | \.(?=[ \t"'$]) ) [\s\\]*+
     | (?: [ \t]*+ \\\s++ | \s++ \+[ ] | [ \t]++ | (?P<new_line> \s++ ) ) {_STRING_AHEAD}
-    | (?=\$)
+    | (?=\$) | :-
     """,
     _FLAGS,
 )
@@ -81,14 +110,14 @@ _SETTING = re.compile(
     """,
     _FLAGS,
 )
-_FURTHER_PAIR = re.compile(r"[,;&?(][\w.-]++=[^=]|\$[{(]", _FLAGS)
+_FURTHER_PAIR = re.compile(r"[,;&?(][\w.-]{3,}+=[^=] | \$[{(]", _FLAGS)
 _EXPRESSION = re.compile(
-    r"[A-Za-z_] (?: [\w.] | -> | :: | \?\. )*+ (?: [(\[<] [\w.,(\[]*+ [)\]>]*+ (?:\.\w++)*+ )++",
+    r"[A-Za-z_] (?: [\w.] | -> | :: | \?\. )*+ (?: [(\[<] [\w.,=(\[]*+ [)\]>]*+ (?:\.\w++)*+ )++",
     _FLAGS,
 )
+_LOGIN = re.compile(_TARGET_FORMS["login"], _FLAGS)
 _NESTED_KEY = re.compile(r"[\w.-]+:")
 _LETTERS_ONLY = re.compile(r"(?:[^\W\d]|[.:!-]|->|\?\.|&&|\|\|)+")
-_PLAIN_LETTERS = re.compile(r"(?:[^\W\d_]|[!-])+")
 _DEFINES_TYPES = re.compile(r"\b(?:class|interface|struct|type|def|function|fn|fun) \w++ ?[({:=<]")
 
 
@@ -100,15 +129,15 @@ class Operand(NamedTuple):
 
 class Assignment(NamedTuple):
     name: str
-    appends: bool
     operands: list[Operand]
+    appends: bool = False
 
 
 def _setting(target: re.Match, end: int, has_types: bool) -> Operand | None:
     """The value of a pair that is a whole line, unless it is code or a list of further pairs.
 
-    Letters alone are a literal only in a line such as `NAME=value`, or `name: value` in a text in
-    which that cannot be a field and its type.
+    Letters alone are a literal only if they are not spelt like a variable, and only in a line such
+    as `NAME=value`, or `name: value` in a text in which that cannot be a field and its type.
     """
     text, name = target.string, target["name"]
     found = name and target["indent"] is not None and _SETTING.match(text, target.end(), end)
@@ -120,22 +149,23 @@ def _setting(target: re.Match, end: int, has_types: bool) -> Operand | None:
         return None
     if _LETTERS_ONLY.fullmatch(value):
         is_yaml = operator == ": " and not name.istitle() and not has_types
-        if found["closing"] or not (is_shell or is_yaml) or not _PLAIN_LETTERS.fullmatch(value):
+        of_variables = ".:>&|" if name.isupper() and not value.isupper() else "_.:>&|"
+        if found["closing"] or not (is_shell or is_yaml) or set(value) & set(of_variables):
             return None
     return Operand(BARE, *found.span("value"))
 
 
-def _operands(target: re.Match, end: int) -> tuple[list[Operand], int]:
-    """The operands that are joined into a target's value, and where lexing goes on."""
-    text, operands = target.string, []
-    resume = position = target.end()
-    while found := _OPERAND.match(text, position, end):
-        kind = next(kind for kind in _OPERAND_KINDS if found[kind] is not None)
+def _operands(target: re.Match, position: int, end: int) -> tuple[list[Operand], int]:
+    """The operands that are joined into the value at `position`, and where lexing goes on."""
+    text, operands, resume = target.string, [], position
+    while found := _OPERAND.match(text, _LEAD_IN.match(text, position, end).end(), end):
+        kind = next(kind for kind in (VARIABLE, *QUOTED_KINDS, BARE) if found[kind] is not None)
         if kind == BARE and _NESTED_KEY.fullmatch(found[kind]):
             break
-        if found["call"]:
-            # The function's name is read again, in case its arguments are a pair.
-            return operands, position + len(found[kind].rstrip(f"{ascii_letters}{digits}_."))
+        if found["call"] or found["chained"]:
+            # The name is read again, as a function whose arguments may be a pair or as a target.
+            resume = position + len(found[kind].rstrip(f"{ascii_letters}{digits}_."))
+            return operands + [Operand(WORD, resume, found.end())] * bool(found["chained"]), resume
         resume, is_word = found.end(), kind == BARE and _LETTERS_ONLY.fullmatch(found[kind])
         operands.append(Operand(WORD if is_word else kind, *found.span(kind)))
         joiner = _JOINER.match(text, resume, end)
@@ -145,15 +175,39 @@ def _operands(target: re.Match, end: int) -> tuple[list[Operand], int]:
     return operands, resume
 
 
+def _password_after(login: re.Match) -> Assignment:
+    text, start = login.string, login.end()
+    kind = VARIABLE if text[start] == "$" else BARE
+    return Assignment(f"{login['login']}:password", [Operand(kind, start, text.index("@", start))])
+
+
+def _statement(target: re.Match, end: int, has_types: bool) -> tuple[list[Assignment], int]:
+    """What is assigned to a target's one or more names, and where lexing goes on."""
+    if target["login"] is not None:
+        return [_password_after(target)], target.end()
+    names, appends = next(filter(None, target.group(*_TARGET_FORMS))), target["operator"] == "+="
+    if setting := _setting(target, end, has_types):
+        return [Assignment(names, [setting], appends)], setting.end
+    assignments, position = [], target.end()
+    for name in names.split(", "):
+        operands, position = _operands(target, position, end)
+        assignments.append(Assignment(name, operands, appends))
+        if not target.string.startswith(", ", position, end):
+            break
+        position += len(", ")
+    return assignments, position
+
+
 def lex_assignments(text: str, start: int = 0, end: int | None = None) -> Iterator[Assignment]:
-    """The assignments in order, including those inside strings, such as connection strings."""
+    """The assignments in order, including those inside values, such as connection strings."""
     end = len(text) if end is None else end
     has_types = bool(_DEFINES_TYPES.search(text, start, end))
     while target := _TARGET.search(text, start, end):
-        setting = _setting(target, end, has_types)
-        operands, start = ([setting], setting.end) if setting else _operands(target, end)
-        name = next(filter(None, target.group(*_TARGET_KINDS)))
-        yield Assignment(name, target["operator"] == "+=", operands)
-        for operand in operands:
-            if operand.kind in _QUOTED_KINDS:
-                yield from lex_assignments(text, operand.start, operand.end)
+        assignments, start = _statement(target, end, has_types)
+        for assignment in assignments:
+            yield assignment
+            for kind, *span in assignment.operands:
+                if kind in QUOTED_KINDS:
+                    yield from lex_assignments(text, *span)
+                else:
+                    yield from map(_password_after, _LOGIN.finditer(text, *span))

@@ -3,11 +3,11 @@
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from halfstar.llm.assignments import BARE, VARIABLE, WORD, lex_assignments
+from halfstar.llm.assignments import BARE, QUOTED_KINDS, Assignment, Operand, lex_assignments
 
 # Words that make a name sensitive, with how sure each one is.
 SENSITIVE_WORDS = {
@@ -31,7 +31,8 @@ CERTAIN_BITS = 32
 
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _PLACEHOLDER = re.compile(
-    r"\[.*\]|<.*>|\{.*\}|\$\{.*\}|%\(?\w+\)?[s%]|(.)\1*|(?:your|example|dummy|change_?me|todo).*",
+    r"\[.*\]|<.*>|\{.*\}|\$\{.*\}|%\(?\w+\)?[s%]|(.)\1*|password"
+    r"|(?:your|example|dummy|change_?me|todo).*",
     re.IGNORECASE,
 )
 
@@ -102,36 +103,59 @@ def name_sensitivity(name: str) -> float:
     return max(SENSITIVE_WORDS.get(word, 0.0) for word in words)
 
 
+def _resolve(text: str, assignments: list[Assignment]) -> Iterator[tuple[list[int], list[Operand]]]:
+    """Per assignment, the assignments that it reads and its own literals.
+
+    A name stands for its latest assignment above, or for its first if it is only assigned below.
+    """
+    current = {name: index for index, (name, *_) in reversed(list(enumerate(assignments)))}
+    for index, (name, operands, appends) in enumerate(assignments):
+        sources, literals = [current[name]] * appends, []
+        for operand in operands:
+            source = current.get(text[operand.start : operand.end])
+            if source is not None and operand.kind not in QUOTED_KINDS:
+                sources.append(source)
+            elif operand.kind in (BARE, *QUOTED_KINDS) and operand.start < operand.end:
+                literals.append(operand)
+        current[name] = index
+        yield sources, literals
+
+
+def _sources_first(sources: Sequence[list[int]]) -> list[int]:
+    """The assignments in an order in which each follows those that it reads, cycles aside."""
+    order, is_seen = [], [False] * len(sources)
+    stack = [(index, False) for index in reversed(range(len(sources)))]
+    while stack:
+        index, is_ready = stack.pop()
+        if is_ready:
+            order.append(index)
+        elif not is_seen[index]:
+            is_seen[index] = True
+            stack += [(index, True), *((source, False) for source in sources[index])]
+    return order
+
+
 def sensitive_literals(text: str, min_score: float) -> Iterator[ScoredLiteral]:
     """The literals whose value reaches a sensitive name, directly or through other constants.
 
     A forward sweep folds each assignment to its whole value and scores that against its name. A
-    backward sweep hands each score on to the assignments that the value came from. Constants must
-    be defined above their use. Both sweeps take linear time.
+    backward sweep hands each score on to the assignments that the value came from. Both sweeps take
+    linear time.
     """
-    latest: dict[str, int] = {}
-    values, sources, literals, verdicts = [], [], [], []
-    for name, appends, operands in lex_assignments(text):
-        used = [latest[name]] if appends and name in latest else []
-        own, parts = [], []
-        for kind, start, end in operands:
-            part = text[start:end]
-            if kind in (VARIABLE, WORD, BARE) and part in latest:
-                used.append(latest[part])
-            elif part and kind not in (VARIABLE, WORD):
-                own.append((start, end))
-                parts.append(Value.of(part, is_quoted=kind != BARE))
-        parts += filter(None, (values[source] for source in used))
-        value = reduce(Value.joined, parts) if parts else None
-        sensitivity = name_sensitivity(name) if value else 0.0
-        latest[name] = len(values)
-        values.append(value)
-        sources.append(used)
-        literals.append(own)
-        verdicts.append((sensitivity and sensitivity * value.plausibility(), name))
-
-    for index in reversed(range(len(values))):
-        if verdicts[index][0] >= min_score:
+    if not (assignments := list(lex_assignments(text))):
+        return
+    sources, literals = zip(*_resolve(text, assignments))
+    order, values, verdicts = _sources_first(sources), {}, {}
+    for index in order:
+        parts = [Value.of(text[start:end], kind != BARE) for kind, start, end in literals[index]]
+        if parts := parts + [values[source] for source in sources[index] if source in values]:
+            name, values[index] = assignments[index].name, reduce(Value.joined, parts)
+            sensitivity = name_sensitivity(name)
+            if (score := sensitivity and sensitivity * values[index].plausibility()) >= min_score:
+                verdicts[index] = score, name
+
+    for index in reversed(order):
+        if verdict := verdicts.get(index):
             for source in sources[index]:
-                verdicts[source] = max(verdicts[source], verdicts[index])
-            yield from (ScoredLiteral(*span, *verdicts[index]) for span in literals[index])
+                verdicts[source] = max(verdicts.get(source, verdict), verdict)
+            yield from (ScoredLiteral(start, end, *verdict) for _, start, end in literals[index])
