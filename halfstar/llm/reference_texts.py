@@ -7,6 +7,7 @@ of its MinHash `bands`, and its `favourites`, the words that it uses often.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.llm.tasks import materialize_and_release
 from halfstar.operators.ranking import first_per_group
 
 
@@ -34,7 +35,8 @@ def common_words(texts: DataFrame, size: int) -> DataFrame:
     sorted and joined by spaces. A null language, and one without favourites, gets no row.
     """
     votes = texts.select("content.lang", F.explode("favourites").alias("word")).dropna()
-    counts = votes.groupBy("lang", "word").count()
+    # Stored, so that the tasks that send their leaders on are as few as the counts call for.
+    counts = materialize_and_release(votes.groupBy("lang", "word").count())
     leading = first_per_group(counts, "lang", [F.desc("count"), "word"], size)
     vocabulary = F.array_join(F.sort_array(F.collect_list("word")), " ")
     return leading.groupBy("lang").agg(vocabulary.alias("vocabulary"))
