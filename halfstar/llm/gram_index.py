@@ -83,7 +83,7 @@ def _positions(letters: np.ndarray) -> tuple[np.ndarray, int]:
 
 @dataclass(frozen=True)
 class GramDictionary:
-    """The sorted `keys` of the frequent grams, which are the trie's inner nodes, and their `sizes`."""
+    """The sorted `keys` of the frequent grams, the trie's inner nodes, and their list `sizes`."""
 
     keys: np.ndarray
     sizes: np.ndarray

@@ -32,7 +32,7 @@ class VariantRules:
 
 
 def letter_runs(docs: DataFrame, min_length: int = 1) -> DataFrame:
-    """`doc_id` and `word` for each maximal run of `min_length` or more `LETTERS`, A-Z as lower case.
+    """`doc_id` and `word` per maximal run of `min_length` or more `LETTERS`, A-Z as lower case.
 
     Texts are read whole, and every row counts, repeated ones too. Null and empty texts have no
     runs. Other columns are ignored.

@@ -1,4 +1,4 @@
-"""Small corpus tables. All texts, pages, chat turns and credentials here are made up for the tests."""
+"""Small corpus tables. All texts, pages, chat turns and credentials are made up for the tests."""
 
 import random
 from collections.abc import Iterable, Sequence

@@ -2,13 +2,14 @@ import re
 from importlib.resources import files
 
 from halfstar.llm.queries import PACKING_TOKENIZER, tokenizer_file
-from tests.llm.made_up_corpus import corpus_table, documents, prose
+from tests.llm.made_up_corpus import corpus_table, documents, odd_conversations, prose
 
 
 def test_the_example_runs(spark):
     readme = files("halfstar.llm").joinpath("README.md").read_text(encoding="utf-8")
     names = {
         "docs": corpus_table(spark, "documents", documents(map(prose, range(9)))),
+        "turns": corpus_table(spark, "conversations", odd_conversations()),
         "tokenizer_path": tokenizer_file(PACKING_TOKENIZER),
     }
     exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], names)
