@@ -54,6 +54,7 @@ def squared_error_sums(
             error += np.square(means - batch["label"].to_numpy()[:, None]).sum(axis=0)
         yield pa.record_batch(dict(n_trees=sizes, n_rows=n_rows, baseline=baseline, error=error))
 
-    placed = model.transform(rows.select("features", "label", "baseline"), {model.leafCol: "leaves"})
+    labelled = rows.select("features", "label", "baseline")
+    placed = model.transform(labelled, {model.leafCol: "leaves"})
     needed = placed.select("label", "baseline", vector_to_array("leaves").alias("leaves"))
     return needed.mapInArrow(add_up, SUMS_SCHEMA)
