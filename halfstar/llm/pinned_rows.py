@@ -44,4 +44,6 @@ def with_notes(pinned: DataFrame, notes: DataFrame) -> DataFrame:
     parcels = notes.groupBy(_parcel()).agg(in_order.note.alias("notes"))
     method = "shuffle_hash" if fits_hash_join(notes) else "merge"
     own = F.col("notes")[(F.col("pin") % (1 << PARCEL_BITS)).cast("int")]
-    return pinned.join(parcels.hint(method), "parcel").select("pin", "row", own.alias("note"))
+    # Catalyst could put off a plain projection, and carry the whole array along with every row.
+    picked = F.explode(F.array(own)).alias("note")
+    return pinned.join(parcels.hint(method), "parcel").select("pin", "row", picked)

@@ -1,4 +1,5 @@
 from halfstar.llm.pinned_rows import pin_rows, with_notes
+from halfstar.llm.tasks import text_function
 from halfstar.sources.scratch import materialize
 from tests.support import final_plan
 
@@ -10,3 +11,11 @@ def test_every_row_gets_its_own_note_and_only_notes_are_shuffled(either_spark):
     assert noted.where("id + negated = 0").count() == noted.count() == 50_000
     assert final_plan(noted).split("Initial Plan")[0].count("Exchange") == 1
     assert either_spark.catalog.listTables(pattern="halfstar*") == []
+
+
+def test_the_notes_of_a_parcel_do_not_travel_on_with_each_row(spark):
+    pinned = pin_rows(spark.range(9))
+    noted = with_notes(pinned, materialize(pinned.selectExpr("pin", "string(row.id) AS text")))
+    echoed = noted.select(text_function(spark, lambda texts: texts, "string")("note.text"))
+    python_step = next(line for line in final_plan(echoed).splitlines() if "EvalPython" in line)
+    assert "notes#" not in python_step
