@@ -5,7 +5,8 @@ sample of every long list, one task each, and hands it to the chunks of that lis
 still long get pivots of their own at the next level. Nothing passes through the driver.
 
 A posting has a vector's `node`, `copies` and `embedding`, its `list` and `zone`, its `prefix` and
-`min_shared`, and the keys of the `earlier` lists that take precedence in counting its pairs.
+`min_shared`, and the keys of the `earlier` lists that take precedence in counting its pairs. Its
+list `is_last` if it is a ball's or could not be split.
 """
 
 import pickle
@@ -40,6 +41,9 @@ USUAL_POSTED = 4
 # A chunk has this many vectors per pivot, since the pivots travel to every chunk.
 CHUNK_ROWS_PER_PIVOT = 4
 
+# Every pair is verified in a list that pivots could not split, so its tiles start out smaller.
+DENSE_TILE_SHARE = 1 / 8
+
 # Each vector travels once per block of its list. So beyond this many blocks, they grow instead of
 # multiplying, until one holds the most components that a task should.
 FEW_BLOCKS = 8
@@ -142,7 +146,7 @@ def build_postings(nodes: DataFrame, threshold: float, settings: IndexSettings)
         postings = _split_lists(members, threshold, settings)
         long = _long_lists(postings.where("NOT is_last"), settings.split_rows, settings)
         if long.isEmpty():
-            return reduce(DataFrame.union, levels, postings).drop("is_last")
+            return reduce(DataFrame.union, levels, postings)
         levels.append(attach_lookups(postings, {"list": long}, "left_anti"))
 
 
@@ -156,7 +160,8 @@ def tile_postings(postings: DataFrame, settings: IndexSettings) -> DataFrame:
     def n_blocks(zone: int) -> Column:
         n = F.count_if(F.col("zone") == zone)
         for_memory = F.ceil(n * F.col("list.space.length") / MAX_BLOCK_COMPONENTS)
-        return F.greatest(F.least(F.ceil(n / settings.tile_rows), F.lit(FEW_BLOCKS)), for_memory)
+        rows = settings.tile_rows * F.when(F.max("is_last"), DENSE_TILE_SHARE).otherwise(1)
+        return F.greatest(F.least(F.ceil(n / rows), F.lit(FEW_BLOCKS)), for_memory)
 
     one_block = F.lit([int(zone == MEMBER) for zone in ZONES]).cast("array<bigint>")
     layouts = postings.groupBy("list").agg(F.array(*map(n_blocks, ZONES)).alias("blocks"))
@@ -167,7 +172,7 @@ def tile_postings(postings: DataFrame, settings: IndexSettings) -> DataFrame:
     first = F.when(zone == CORE, starts[MEMBER]).otherwise(0)
     end = F.when(zone == GUEST, starts[GUEST]).otherwise(starts[-1])
     return attach_lookups(postings, {"list": unusual}).select(
-        *postings.drop("hash", "zone").columns,
+        *postings.drop("hash", "zone", "is_last").columns,
         (F.array(*starts)[zone] + F.pmod("hash", blocks[zone])).alias("block"),
         F.explode(F.when(first < end, F.sequence(first, end - 1))).alias("other_block"),
     )
