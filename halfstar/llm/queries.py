@@ -164,7 +164,8 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The rows of `packing_manifest` with their token `ids`, laid out sequence by sequence."""
     pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS)
-    return pack_tokens(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
+    packed = pack_tokens(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
