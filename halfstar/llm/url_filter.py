@@ -18,6 +18,9 @@ from halfstar.llm.tables import ascii_lower
 ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "verdict string, host string, path string"
 
+# With no more path lengths than this, expanding all domains costs less than a cascade for them.
+FEW_PATH_LENGTHS = 3
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
@@ -99,8 +102,9 @@ def judge_urls(
         return BloomCascade.build(*(table.toDF("key") for table in tables), max_bytes)
 
     domains = _domains(F.col("host"), depths)
-    with_rules = F.filter(domains, cascade("domain", domains).contains)
-    keys = _possible_keys(with_rules, F.col("path"), lengths)
+    if len(lengths) > FEW_PATH_LENGTHS:
+        domains = F.filter(domains, cascade("domain", domains).contains)
+    keys = _possible_keys(domains, F.col("path"), lengths)
     is_rule = cascade("key", keys)
     blocks = BloomCascade.build(keyed.where(F.col("verdict") == BLOCK), keyed, max_bytes)
 
