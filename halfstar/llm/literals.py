@@ -121,10 +121,10 @@ def _resolve(text: str, assignments: list[Assignment]) -> Iterator[tuple[list[in
         yield sources, literals
 
 
-def _sources_first(sources: Sequence[list[int]]) -> list[int]:
-    """The assignments in an order in which each follows those that it reads, cycles aside."""
+def _sources_first(targets: Sequence[int], sources: Sequence[list[int]]) -> list[int]:
+    """The targets and all that they come from, each after those that it reads, cycles aside."""
     order, is_seen = [], [False] * len(sources)
-    stack = [(index, False) for index in reversed(range(len(sources)))]
+    stack = [(index, False) for index in reversed(targets)]
     while stack:
         index, is_ready = stack.pop()
         if is_ready:
@@ -138,20 +138,22 @@ def _sources_first(sources: Sequence[list[int]]) -> list[int]:
 def sensitive_literals(text: str, min_score: float) -> Iterator[ScoredLiteral]:
     """The literals whose value reaches a sensitive name, directly or through other constants.
 
-    A forward sweep folds each assignment to its whole value and scores that against its name. A
+    A forward sweep folds what is assigned to such a name to its whole value, and scores that. A
     backward sweep hands each score on to the assignments that the value came from. Both sweeps take
     linear time.
     """
-    if not (assignments := list(lex_assignments(text))):
+    assignments = list(lex_assignments(text))
+    names = [assignment.name for assignment in assignments]
+    sensitivity = {name: name_sensitivity(name) for name in set(names)}
+    if not (targets := [index for index, name in enumerate(names) if sensitivity[name]]):
         return
     sources, literals = zip(*_resolve(text, assignments))
-    order, values, verdicts = _sources_first(sources), {}, {}
+    order, values, verdicts = _sources_first(targets, sources), {}, {}
     for index in order:
         parts = [Value.of(text[start:end], kind != BARE) for kind, start, end in literals[index]]
         if parts := parts + [values[source] for source in sources[index] if source in values]:
-            name, values[index] = assignments[index].name, reduce(Value.joined, parts)
-            sensitivity = name_sensitivity(name)
-            if (score := sensitivity and sensitivity * values[index].plausibility()) >= min_score:
+            name, values[index] = names[index], reduce(Value.joined, parts)
+            if (score := sensitivity[name] * values[index].plausibility()) >= min_score:
                 verdicts[index] = score, name
 
     for index in reversed(order):
