@@ -3,15 +3,14 @@
 A language is its frequencies of letter n-grams, which Spark counts over all labelled texts. They
 are hashed into a fixed number of buckets, so the model does not grow with the corpus. To judge a
 text, its letters are cut into short spans, each span gets a likelihood in every language, and
-`language_mixture` infers the proportions. Texts are scanned where they lie and never shuffled.
+`language_mixture` infers the proportions. Repeated sentences and boilerplate are no evidence, in
+learning or in judging (see `sentences`). Texts are scanned where they lie and never shuffled.
 """
 
-import sys
-import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import code_points, count_between, lists_by_row, offsets_of
+from halfstar.llm.arrays import lists_by_row, offsets_of
 from halfstar.llm.language_mixture import Spans, main_language_score, select_languages
+from halfstar.llm.sentences import NO_BOILERPLATE, Sentences, find_boilerplate
 from halfstar.llm.tables import whole_text
 from halfstar.llm.tasks import Batches, map_batches, text_blocks, text_function
 from halfstar.sources.scratch import materialize, release
@@ -47,30 +47,6 @@ _RESULT_TYPE = "lang_pred string, score double, languages array<struct<lang stri
 _ODD_MULTIPLIERS = np.uint32(0x01000193), np.uint32(0x9E3779B1)
 _CELLS_AT_ONCE = 1 << 20
 _OPEN_TALLIES = 32
-_MARKS_END = 0x20000
-
-
-@cache
-def _letter_tables() -> tuple[np.ndarray, np.ndarray]:
-    """Per code point, whether it is a letter, and whether it is a letter or a mark on one."""
-    is_letter = np.strings.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
-    is_in_word = is_letter.copy()
-    is_in_word[[n for n in range(_MARKS_END) if unicodedata.category(chr(n))[0] == "M"]] = True
-    return is_letter, is_in_word
-
-
-def _spell(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All words in lower case, each followed by a 0, and how much of that belongs to each text.
-
-    Nothing is left of a text without a letter.
-    """
-    closed = pc.binary_join_element_wise(pc.utf8_lower(texts.cast(pa.string())), "", " ")
-    points, lengths = code_points(closed), pc.utf8_length(closed).to_numpy()
-    is_letter, is_in_word = (table.take(points) for table in _letter_tables())
-    offsets = offsets_of(lengths)
-    is_in_word &= np.repeat(np.logical_or.reduceat(is_letter, offsets[:-1]), lengths)
-    is_kept = is_in_word | np.roll(is_in_word, 1)
-    return (points * is_in_word)[is_kept], count_between(is_kept, offsets)
 
 
 def _gram_buckets(letters: np.ndarray, bits: int) -> Iterator[np.ndarray]:
@@ -86,7 +62,7 @@ def _gram_buckets(letters: np.ndarray, bits: int) -> Iterator[np.ndarray]:
         before = np.roll(key * is_in_word, 1)
 
 
-def _count_grams(batches: Batches) -> Batches:
+def _count_grams(batches: Batches, boilerplate: np.ndarray) -> Batches:
     tallies = defaultdict(lambda: np.zeros(1 << BUCKET_BITS, np.int64))
 
     def report() -> Batches:
@@ -98,7 +74,8 @@ def _count_grams(batches: Batches) -> Batches:
 
     for block in text_blocks(batches):
         for lang in block["lang"].unique().to_pylist():
-            letters, _ = _spell(block["text"].filter(pc.equal(block["lang"], lang)))
+            sentences = Sentences.of(block["text"].filter(pc.equal(block["lang"], lang)))
+            letters, _ = sentences.evidence(boilerplate)
             for buckets in _gram_buckets(letters, BUCKET_BITS):
                 np.add.at(tallies[lang], buckets, 1)
             if len(tallies) > _OPEN_TALLIES:
@@ -108,20 +85,27 @@ def _count_grams(batches: Batches) -> Batches:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned `languages` in order, and per bucket the log-probability in each of them."""
+    """The learned `languages` in order, and per bucket the log-probability in each of them.
+
+    `boilerplate` has the sorted hashes of the sentences that were common in several languages.
+    """
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
+    boilerplate: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame) -> "LanguageModel":
+    def fit(cls, docs: DataFrame, discount_boilerplate: bool = True) -> "LanguageModel":
         """Learn from the whole `text` of every row that has a `lang`, repeated rows too.
 
         A language whose texts have no letter is not learned, and an empty table teaches none.
-        More than `MAX_LANGUAGES` are refused.
+        More than `MAX_LANGUAGES` are refused. Without `discount_boilerplate` it counts like any
+        other text, which saves a pass.
         """
         texts = docs.where(F.isnotnull("lang")).select("lang", whole_text().alias("text"))
-        reported = map_batches(texts, _count_grams, "lang string, bucket bigint, n bigint")
+        boilerplate = find_boilerplate(texts) if discount_boilerplate else NO_BOILERPLATE
+        count_grams = partial(_count_grams, boilerplate=boilerplate)
+        reported = map_batches(texts, count_grams, "lang string, bucket bigint, n bigint")
         counts = materialize(reported.groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
         listed = counts.select("lang").distinct().limit(MAX_LANGUAGES + 1)
         languages = sorted(row.lang for row in listed.collect())
@@ -136,16 +120,17 @@ class LanguageModel:
         columns = pc.index_in(cells["lang"], pa.array(languages, pa.string()))
         table[cells["bucket"].to_numpy(), columns.to_numpy()] = cells["n"].to_numpy()
         probabilities = (1 - SMOOTHING) * table / table.sum(axis=0) + SMOOTHING / len(table)
-        return cls(tuple(languages), np.log(probabilities).astype(np.float32))
+        return cls(tuple(languages), np.log(probabilities).astype(np.float32), boilerplate)
 
     def identify(self, docs: DataFrame, penalty: float = PENALTY) -> DataFrame:
         """The rows with `lang_pred`, its `score` from 0 to 1, and all `languages` of their `text`.
 
-        `languages` lists each `lang` with its `share`, the largest first, and ties in the order of
-        the model. A text that is null or has no letter is `und`, with score 0 and an empty list;
-        so is every text if the model knows no language. Texts are read whole, and nothing but a
-        row's own text affects it. Columns with the three names are replaced, and an empty table
-        gives no rows.
+        `languages` lists each `lang` with its `share` of the text's distinct sentences that are not
+        boilerplate, the largest first, and ties in the order of the model. A text with hardly any
+        such is judged by its boilerplate too. One that is null or has no letter is `und`, with
+        score 0 and an empty list; so is every text if the model knows no language. Texts are read
+        whole, and nothing but a row's own text affects it. Columns with the three names are
+        replaced, and an empty table gives no rows.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         block_bytes = _CELLS_AT_ONCE // max(len(self.languages), 1)
@@ -176,7 +161,7 @@ class LanguageModel:
 
     def judge(self, texts: pa.Array, penalty: float = PENALTY) -> pa.Array:
         """The three columns of `identify` for one block of texts."""
-        letters, sizes = _spell(texts)
+        letters, sizes = Sentences.of(texts).evidence(self.boilerplate)
         names = pa.array([*self.languages, UNDETERMINED])
         shares, scores = np.zeros((len(texts), len(names))), np.zeros(len(texts))
         known = (sizes > 0) & bool(self.languages)

@@ -79,6 +79,25 @@ def test_the_proportions_of_a_mixed_text_are_recovered(model, words):
     assert 1000 * found["score"] == pytest.approx(words[found["lang_pred"]], abs=6)
 
 
+def test_a_looping_sentence_counts_once(model):
+    once = f"{text_in('open', 1, 20)}. {text_in('closed', 2, 4)}."
+    (found,) = judged(model, once + f" {text_in('closed', 2, 4).upper()}!" * 500)
+    assert found["lang_pred"] == "open" and [found] == judged(model, once)
+
+
+def test_boilerplate_does_not_outweigh_a_short_text(spark):
+    notice = f"{text_in('closed', -2, 30)}. {text_in('closed', -3, 30)}"
+    rows = [(n, f"{text}\n{notice} {1990 + n}", lang) for n, text, lang, *_ in labelled()]
+    docs = corpus_table(spark, "documents", rows)
+    texts = [f"{text_in(lang, -1, 5)}\n{notice}" for lang in SYLLABLES] + [notice, f"{notice}. ба"]
+
+    def predictions(model: LanguageModel) -> list[str]:
+        return [found["lang_pred"] for found in judged(model, *texts)]
+
+    assert predictions(LanguageModel.fit(docs)) == [*SYLLABLES, "closed", "closed"]
+    assert set(predictions(LanguageModel.fit(docs, discount_boilerplate=False))) == {"closed"}
+
+
 def test_no_result_depends_on_the_neighbours_in_a_block(model):
     texts = [*filter(None, ODD_TEXTS), "", text_in("open", 1) + text_in("closed", 2), "ba", "7"]
     assert judged(model, *texts) == [judged(model, text)[0] for text in texts]
