@@ -3,7 +3,7 @@
 One lexer covers the syntax that most languages and formats share; `_TARGET_FORMS` lists it. Values
 may be concatenated, continue on later lines, fill a YAML block, be wrapped in a string type, or be
 the default of a lookup. A line that holds nothing but one unquoted pair is a *setting*, whose value
-runs to the end of the line, symbols and all.
+runs to the end of the line, symbols and all. Each item of a list is a value of its own.
 """
 
 import re
@@ -19,6 +19,9 @@ ASSIGNMENT_HINT = r"""[:=]|</|<-|--\w|[({][\s\v]*["']|#define|ENV|setenv"""
 VARIABLE, WORD, BARE = "variable", "word", "bare"
 QUOTED_KINDS = ("lines", "block", "string")
 
+# The items of the list `a` are assigned to the name `a[]`.
+ITEM_SUFFIX = "[]"
+
 _FLAGS = re.VERBOSE | re.ASCII | re.MULTILINE
 _PREFIX = r"(?: (?i:[bfru]{1,2}) | u8 | [@LN] )?"
 _TYPE = r"&?(?:'static[ ])? [A-Za-z_][\w.<>\[\]]*+ \?? (?: [ ]\|[ ] [\w.]++ )*+"
@@ -41,6 +44,8 @@ _TARGET_FORMS = {
     "argument": r"""
         \b (?i: define | put | putenv | set\w*+ | add_?header | getenv | environ\.get )
         \( \s*+ ["'] (?P<argument> [\w.-]++ ) ["'] \s*+ , \s*+""",
+    # a.append(
+    "collection": rf"\b (?P<collection> \w++ ) \. (?i: append | add | push ) \( {_STRING_AHEAD}",
     # var a string =
     "declared": r"""
         \b (?i: var | const | dim | declare ) [ \t]++ @? (?P<declared> \w++ ) [ \t]++
@@ -103,6 +108,20 @@ _JOINER = re.compile(
     """,
     _FLAGS,
 )
+_GAP = r"(?: \s++ | (?:\#|//) [^\n]*+ )*+"
+_LIST_OPENING = re.compile(
+    rf"""
+      (?: new[ ][\w<>\[\]]++[ ]? | \[\]string | vec! | [&@] )? [\[{{] {_GAP}
+    | (?: array | c | @ | (?:list|set|array)Of | (?:List|Set)\.of | Arrays\.asList ) \( {_GAP}
+    """,
+    _FLAGS,
+)
+
+# Both always match, and so tell how far they read. An item is plain if it is `ended`.
+_ITEM_END = re.compile(rf"{_GAP} (?P<ended> (?P<next>,) {_GAP} | (?=[)\]}}]) )?", _FLAGS)
+_DASH = re.compile(
+    r"[ \t]*+ (?:\#[^\n]*+)? (?P<ended> (?P<next> \r?\n [ \t]*+ -[ ]++ ) | (?=\r?$) )?", _FLAGS
+)
 _SETTING = re.compile(
     r"""
     (?P<value> (?![$(\[{<>|]) [^\s"'`]*[^\s"'`,;] (?P<words> (?: [ ] \w[\w!?.-]*+ )*+ ) )
@@ -128,9 +147,22 @@ class Operand(NamedTuple):
 
 
 class Assignment(NamedTuple):
+    """One that `gathers` has no operands, and takes the latest item of its name into the list."""
+
     name: str
     operands: list[Operand]
     appends: bool = False
+    gathers: bool = False
+
+
+def _operand(found: re.Match) -> Operand:
+    kind = next(kind for kind in (VARIABLE, *QUOTED_KINDS, BARE) if found[kind] is not None)
+    is_word = kind == BARE and _LETTERS_ONLY.fullmatch(found[kind])
+    return Operand(WORD if is_word else kind, *found.span(kind))
+
+
+def _name(target: re.Match) -> str:
+    return next(filter(None, target.group(*_TARGET_FORMS)))
 
 
 def _setting(target: re.Match, end: int, has_types: bool) -> Operand | None:
@@ -159,22 +191,60 @@ def _operands(target: re.Match, position: int, end: int) -> tuple[list[Operand],
     """The operands that are joined into the value at `position`, and where lexing goes on."""
     text, operands, resume = target.string, [], position
     while found := _OPERAND.match(text, _LEAD_IN.match(text, position, end).end(), end):
-        kind = next(kind for kind in (VARIABLE, *QUOTED_KINDS, BARE) if found[kind] is not None)
-        if kind == BARE and _NESTED_KEY.fullmatch(found[kind]):
+        if found[BARE] and _NESTED_KEY.fullmatch(found[BARE]):
             break
         if found["call"] or found["chained"]:
             # The name is read again, as a function whose arguments may be a pair or as a target.
-            resume = position + len(found[kind].rstrip(f"{ascii_letters}{digits}_."))
+            resume = position + len(found[BARE].rstrip(f"{ascii_letters}{digits}_."))
             return operands + [Operand(WORD, resume, found.end())] * bool(found["chained"]), resume
-        resume, is_word = found.end(), kind == BARE and _LETTERS_ONLY.fullmatch(found[kind])
-        operands.append(Operand(WORD if is_word else kind, *found.span(kind)))
-        joiner = _JOINER.match(text, resume, end)
+        operands.append(_operand(found))
+        joiner = _JOINER.match(text, resume := found.end(), end)
         if not joiner or joiner["new_line"] and not target["bracket"]:
             break
         position = joiner.end()
     return operands, resume
 
 
+def _items(target: re.Match, end: int) -> tuple[list[Operand], int]:
+    """The leading plain items of the list that follows a target, if any, and how far it was read.
+
+    Round brackets alone make a list only if there is a comma, and a mapping has no plain item.
+    """
+    text, position, item_end = target.string, target.end(), _ITEM_END
+    if opening := _LIST_OPENING.match(text, position, end):
+        position = opening.end()
+    elif target["operator"] == ":" and not target["bracket"]:
+        opening, item_end = _DASH.match(text, position, end), _DASH
+        position = opening.end()
+        if not opening["next"]:
+            return [], position
+    elif not (target["bracket"] or target["collection"]):
+        return [], position
+    items = []
+    while found := _OPERAND.match(text, position, end):
+        closing = item_end.match(text, found.end(), end)
+        position = closing.end()
+        is_plain = closing["ended"] is not None and not (found["call"] or found[0].endswith(":"))
+        if not is_plain or not (items or opening or target["collection"] or closing["next"]):
+            break
+        items.append(_operand(found))
+    return items, position
+
+
+def _listed(target: re.Match, items: list[Operand]) -> Iterator[Assignment]:
+    """Each item by itself, and then as part of its list.
+
+    Lists often hold the names of things, so a string of letters in one case is no literal there.
+    """
+    name, extends = _name(target), bool(target["collection"] or target["operator"] == "+=")
+    for place, item in enumerate(items):
+        spelt = target.string[item.start : item.end]
+        is_name = _LETTERS_ONLY.fullmatch(spelt) and (spelt.islower() or spelt.isupper())
+        operands = [] if is_name and item.kind in QUOTED_KINDS else [item]
+        yield Assignment(name + ITEM_SUFFIX, operands)
+        yield Assignment(name, [], appends=extends or place > 0, gathers=True)
+
+
 def _password_after(login: re.Match) -> Assignment:
     text, start = login.string, login.end()
     kind = VARIABLE if text[start] == "$" else BARE
@@ -185,7 +255,7 @@ def _statement(target: re.Match, end: int, has_types: bool) -> tuple[list[Assign
     """What is assigned to a target's one or more names, and where lexing goes on."""
     if target["login"] is not None:
         return [_password_after(target)], target.end()
-    names, appends = next(filter(None, target.group(*_TARGET_FORMS))), target["operator"] == "+="
+    names, appends = _name(target), target["operator"] == "+="
     if setting := _setting(target, end, has_types):
         return [Assignment(names, [setting], appends)], setting.end
     assignments, position = [], target.end()
@@ -201,8 +271,15 @@ def _statement(target: re.Match, end: int, has_types: bool) -> tuple[list[Assign
 def lex_assignments(text: str, start: int = 0, end: int | None = None) -> Iterator[Assignment]:
     """The assignments in order, including those inside values, such as connection strings."""
     end = len(text) if end is None else end
-    has_types = bool(_DEFINES_TYPES.search(text, start, end))
+    has_types, listed_until = bool(_DEFINES_TYPES.search(text, start, end)), start
     while target := _TARGET.search(text, start, end):
+        if target["login"] is None and target.end() >= listed_until:
+            items, listed_until = _items(target, end)
+            if items:
+                # Lexing goes on inside the list, as its strings and comments may hold pairs.
+                yield from _listed(target, items)
+                start = target.end()
+                continue
         assignments, start = _statement(target, end, has_types)
         for assignment in assignments:
             yield assignment

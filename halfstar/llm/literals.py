@@ -7,17 +7,26 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from halfstar.llm.assignments import BARE, QUOTED_KINDS, Assignment, Operand, lex_assignments
+from halfstar.llm.assignments import (
+    BARE,
+    ITEM_SUFFIX,
+    QUOTED_KINDS,
+    Assignment,
+    Operand,
+    lex_assignments,
+)
 
 # Words that make a name sensitive, with how sure each one is.
 SENSITIVE_WORDS = {
     **dict.fromkeys(["password", "passwd", "passphrase", "pwd", "secret", "token", "apikey"], 1.0),
+    **dict.fromkeys(["passwords", "passphrases", "secrets", "apikeys"], 0.8),
     **dict.fromkeys(["pass", "credential", "credentials", "authorization", "bearer"], 0.8),
     **dict.fromkeys(["auth", "salt", "signature", "cookie"], 0.6),
     "key": 0.4,
 }
 
-# Words before "key" that make it a credential, and last words that make a name only describe one.
+# Words that are credentials after one of the kinds, and last words that only describe one.
+KEY_WORDS = frozenset("key keys tokens".split())
 KEY_KINDS = frozenset("access account api auth client encryption master private signing".split())
 DESCRIBING_WORDS = frozenset(
     "count dir endpoint env field file format header hint id label length name path pattern "
@@ -98,7 +107,7 @@ def name_sensitivity(name: str) -> float:
     words = [word.lower() for word in _NAME_WORD.findall(name)]
     if not words or words[-1] in DESCRIBING_WORDS:
         return 0.0
-    if any(kind in KEY_KINDS and word == "key" for kind, word in zip(words, words[1:])):
+    if any(kind in KEY_KINDS and word in KEY_WORDS for kind, word in zip(words, words[1:])):
         return 1.0
     return max(SENSITIVE_WORDS.get(word, 0.0) for word in words)
 
@@ -109,8 +118,10 @@ def _resolve(text: str, assignments: list[Assignment]) -> Iterator[tuple[list[in
     A name stands for its latest assignment above, or for its first if it is only assigned below.
     """
     current = {name: index for index, (name, *_) in reversed(list(enumerate(assignments)))}
-    for index, (name, operands, appends) in enumerate(assignments):
+    for index, (name, operands, appends, gathers) in enumerate(assignments):
         sources, literals = [current[name]] * appends, []
+        if gathers:
+            sources.append(current[name + ITEM_SUFFIX])
         for operand in operands:
             source = current.get(text[operand.start : operand.end])
             if source is not None and operand.kind not in QUOTED_KINDS:
@@ -140,12 +151,13 @@ def sensitive_literals(text: str, min_score: float) -> Iterator[ScoredLiteral]:
 
     A forward sweep folds what is assigned to such a name to its whole value, and scores that. A
     backward sweep hands each score on to the assignments that the value came from. Both sweeps take
-    linear time.
+    linear time. A list under a sensitive name is scored item by item, and not as a whole.
     """
     assignments = list(lex_assignments(text))
     names = [assignment.name for assignment in assignments]
-    sensitivity = {name: name_sensitivity(name) for name in set(names)}
-    if not (targets := [index for index, name in enumerate(names) if sensitivity[name]]):
+    of_name = {name: name_sensitivity(name) for name in set(names)}
+    sensitivity = [0.0 if gathers else of_name[name] for name, *_, gathers in assignments]
+    if not (targets := [index for index, weight in enumerate(sensitivity) if weight]):
         return
     sources, literals = zip(*_resolve(text, assignments))
     order, values, verdicts = _sources_first(targets, sources), {}, {}
@@ -153,7 +165,7 @@ def sensitive_literals(text: str, min_score: float) -> Iterator[ScoredLiteral]:
         parts = [Value.of(text[start:end], kind != BARE) for kind, start, end in literals[index]]
         if parts := parts + [values[source] for source in sources[index] if source in values]:
             name, values[index] = names[index], reduce(Value.joined, parts)
-            if (score := sensitivity[name] * values[index].plausibility()) >= min_score:
+            if (score := sensitivity[index] * values[index].plausibility()) >= min_score:
                 verdicts[index] = score, name
 
     for index in reversed(order):
