@@ -22,6 +22,10 @@ MAX_CASCADE_BYTES = 64 << 20
 LATER_LEVEL_ERROR = 1 / 16
 
 
+class CascadeTooLarge(ValueError):
+    """The filters for these keys would pass the size that may be sent to every task."""
+
+
 @dataclass(frozen=True)
 class _Shape:
     """How one level maps keys to bits."""
@@ -88,7 +92,7 @@ class BloomCascade:
             error = LATER_LEVEL_ERROR if levels else _first_level_error(n_keys, universe)
             shape = _Shape.for_keys(len(levels), n_keys, error)
             if cls(levels).n_bytes + 8 * shape.n_words > max_bytes:
-                raise ValueError(f"The listed keys need filters of more than {max_bytes} bytes")
+                raise CascadeTooLarge(f"The listed keys need more than {max_bytes} bytes")
             level = BloomFilter.build(encoded, shape)
             passing = others.where(level.might_contain(F.col("key")))
             mistaken = passing if levels else _without(passing, encoded)

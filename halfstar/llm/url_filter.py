@@ -5,15 +5,20 @@ cascade, which therefore knows exactly which of them have rules. Only those are
 keys that a rule could have, with the path cut at the lengths that rules use. A second cascade knows
 which of these keys are rules. Pages are never shuffled, so a host that has most of them costs
 nothing extra.
+
+Cascades are sent to every task, so their size is checked. Rules that need larger ones are halved by
+hash until they fit, and the shares are applied in turn, each to the stored result of the last.
 """
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.bloom_cascade import MAX_CASCADE_BYTES, BloomCascade
+from halfstar.llm.bloom_cascade import MAX_CASCADE_BYTES, BloomCascade, CascadeTooLarge
 from halfstar.llm.tables import ascii_lower
+from halfstar.sources.scratch import materialize, release
 
 ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "verdict string, host string, path string"
@@ -21,6 +26,9 @@ RULE_SCHEMA = "verdict string, host string, path string"
 # With no more path lengths than this, expanding all domains costs less than a cascade for them.
 FEW_PATH_LENGTHS = 3
 
+# If a share this small does not fit, no rule does.
+MAX_SHARES = 1 << 20
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
@@ -79,26 +87,33 @@ def _possible_keys(domains: Column, path: Column, lengths: list[int]) -> Column:
     return F.flatten(F.transform(domains, keys_of))
 
 
-def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_bytes: int = MAX_CASCADE_BYTES
-) -> DataFrame:
-    """The pages with the `host` and `path` of their `url`, the deciding `rule` and its `verdict`.
+class _Share(NamedTuple):
+    """The rule keys whose hash leaves this remainder."""
 
-    `rules` has the columns of `RULE_SCHEMA`. A rule fits its host and all subdomains if the URL's
-    path starts with the rule's. The longest rule wins, at equal length the one with the longer
-    host, and one that is listed with both verdicts blocks. Rules without a host or a known verdict,
-    or whose path does not start with `/`, are ignored; a null or empty path fits every path.
+    remainder: int = 0
+    n_shares: int = 1
 
-    Where no rule fits, as for a null or malformed URL, `rule` is null and the verdict is `default`.
-    Every row is judged by itself, repeated ones and very long URLs too. Columns with these four
-    names are replaced, and an empty table gives no rows.
-    """
-    keyed = _keyed_rules(rules)
+    def holds(self, key: str) -> Column:
+        return F.isnotnull(key) & (F.pmod(F.xxhash64(key), F.lit(self.n_shares)) == self.remainder)
+
+    def halves(self) -> list["_Share"]:
+        return [_Share(self.remainder + step, 2 * self.n_shares) for step in (0, self.n_shares)]
+
+
+def _stronger(best: Column, key: Column) -> Column:
+    def strength(rule: Column) -> Column:
+        return F.array(F.length(rule), F.length(F.substring_index(rule, "/", 1)))
+
+    return F.when(strength(best) > strength(key), best).otherwise(key)
+
+
+def _apply_rules(pages: DataFrame, keyed: DataFrame, share: _Share, max_bytes: int) -> DataFrame:
+    """The pages with a new `rule` and `verdict` wherever the share has a stronger rule."""
+    keyed = keyed.where(share.holds("key"))
     depths, lengths = map(sorted, keyed.agg(*map(F.collect_set, ["depth", "length"])).first())
-    parsed = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
 
     def cascade(listed: str, universe: Column) -> BloomCascade:
-        tables = keyed.select(listed), parsed.select(F.explode(universe))
+        tables = keyed.select(listed), pages.select(F.explode(universe))
         return BloomCascade.build(*(table.toDF("key") for table in tables), max_bytes)
 
     domains = _domains(F.col("host"), depths)
@@ -108,10 +123,43 @@ def judge_urls(
     is_rule = cascade("key", keys)
     blocks = BloomCascade.build(keyed.where(F.col("verdict") == BLOCK), keyed, max_bytes)
 
-    def longer(best: Column, key: Column) -> Column:
-        return F.when(F.length(best) > F.length(key), best).otherwise(key)
-
-    rule = F.aggregate(F.filter(keys, is_rule.contains), F.lit(None).cast("string"), longer)
+    rule = F.aggregate(F.filter(keys, is_rule.contains), "rule", _stronger)
     listed_verdict = F.when(blocks.contains(F.col("rule")), BLOCK).otherwise(ALLOW)
-    verdict = F.when(F.col("rule").isNull(), default).otherwise(listed_verdict)
-    return parsed.withColumn("rule", rule).withColumn("verdict", verdict)
+    verdict = F.when(share.holds("rule"), listed_verdict).otherwise(F.col("verdict"))
+    return pages.withColumn("rule", rule).withColumn("verdict", verdict)
+
+
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_bytes: int = MAX_CASCADE_BYTES
+) -> DataFrame:
+    """The pages with the `host` and `path` of their `url`, the deciding `rule` and its `verdict`.
+
+    `rules` has the columns of `RULE_SCHEMA`. A rule fits its host and all subdomains if the URL's
+    path starts with the rule's. The longest rule wins, at equal length the one with the longer
+    host, and one that is listed with both verdicts blocks. Rules without a host or a known verdict,
+    or whose path does not start with `/`, are ignored; a null or empty path fits every path.
+
+    Where no rule fits, as for a null or malformed URL, `rule` is null and the verdict is `default`.
+    Every row is judged by itself, repeated ones and very long URLs too. Columns with these four
+    names are replaced, and an empty table gives no rows.
+
+    `max_bytes` bounds each cascade and changes no verdict. Every further share of the rules that it
+    calls for costs a scratch copy of the pages, so leave out the columns that are not needed.
+    """
+    keyed, url = _keyed_rules(rules), F.col("url")
+    parsed = pages.withColumns({"host": url_host(url), "path": url_path(url)})
+    judged = parsed.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
+    pending = [_Share()]
+    while pending:
+        share, so_far = pending.pop(), judged
+        try:
+            judged = _apply_rules(so_far, keyed, share, max_bytes)
+        except CascadeTooLarge:
+            if share.n_shares >= MAX_SHARES:
+                raise
+            pending += share.halves()
+            continue
+        if pending:
+            judged = materialize(judged)
+            release(so_far)
+    return judged

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.bloom_cascade import BloomCascade
 from halfstar.llm.queries import URL_VERDICTS_SQL, url_verdicts
 from halfstar.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls, rule_table
+from halfstar.sources.scratch import materialize_all
 from tests.llm.made_up_corpus import corpus_table, odd_pages, write_corpus
 from tests.support import assert_same_table, final_plan, rows_of, sample_data
 
@@ -56,6 +57,20 @@ def test_many_rules_decide_as_plain_matching_does(spark):
     assert {verdict for _, verdict, _ in expected} == {ALLOW, BLOCK, "unknown"}
 
 
+def test_rules_beyond_the_size_limit_are_applied_in_shares(spark):
+    tied = [(BLOCK, "net", "/aa/b"), (ALLOW, "a.net", "/aa"), (BLOCK, "b.a.net", "/")]
+    both = [(ALLOW, "org", "/"), (BLOCK, "org", "/")]
+    hosts = [([ALLOW, BLOCK][n % 2], f"host{n}.com", "/") for n in range(600)]
+    rules = spark.createDataFrame(tied + both + hosts, RULE_SCHEMA)
+    names = ["net", "a.net", "b.a.net", "org", *(f"host{n}.com" for n in range(0, 1_200, 3))]
+    pages = corpus_table(spark, "pages", [(n, f"http://{x}/aa/b") for n, x in enumerate(names)])
+    pages, rules = materialize_all(pages, rules)
+    at_once, in_shares = judge_urls(pages, rules), judge_urls(pages, rules, max_bytes=224)
+    assert set(in_shares.inputFiles()).isdisjoint(at_once.inputFiles())
+    assert rows_of(in_shares) == rows_of(at_once)
+    assert [row[-1] for row in rows_of(in_shares)[:4]] == [BLOCK, ALLOW, BLOCK, BLOCK]
+
+
 @pytest.mark.parametrize(
     "rules", [[], [(BLOCK, None, "/"), (BLOCK, "", ""), (None, "net", "/"), (BLOCK, "ne", "t/")]]
 )
