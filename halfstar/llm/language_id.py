@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import lists_by_row, offsets_of
 from halfstar.llm.language_mixture import Spans, main_language_score, select_languages
-from halfstar.llm.sentences import NO_BOILERPLATE, Sentences, find_boilerplate
+from halfstar.llm.sentences import NO_BOILERPLATE, SPELLING_BLOCK_BYTES, Sentences, find_boilerplate
 from halfstar.llm.tables import whole_text
 from halfstar.llm.tasks import Batches, map_batches, text_blocks, text_function
 from halfstar.sources.scratch import materialize, release
@@ -72,7 +72,7 @@ def _count_grams(batches: Batches, boilerplate: np.ndarray) -> Batches:
             columns = [pa.repeat(lang, len(buckets)), buckets, tally[buckets]]
             yield pa.record_batch(columns, ["lang", "bucket", "n"])
 
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, SPELLING_BLOCK_BYTES):
         for lang in block["lang"].unique().to_pylist():
             sentences = Sentences.of(block["text"].filter(pc.equal(block["lang"], lang)))
             letters, _ = sentences.evidence(boilerplate)

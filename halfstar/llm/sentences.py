@@ -11,14 +11,16 @@ import sys
 import unicodedata
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from halfstar.llm.arrays import code_points, count_between, offsets_of, scramble, starts_run
+from halfstar.llm.arrays import code_points, count_between, offsets_of, starts_run
 from halfstar.llm.tasks import Batches, map_batches, materialize_and_release, text_blocks
 from halfstar.sources.scratch import release
 
@@ -33,20 +35,23 @@ MIN_LETTERS = 16
 MIN_BOILERPLATE_TEXTS = 3
 RAREST_BOILERPLATE = 1 << 22
 
+# Blocks of text this small keep the arrays of their letters within a processor's cache.
+SPELLING_BLOCK_BYTES = 1 << 18
+
 NO_BOILERPLATE = np.empty(0, np.int64)
 
 _MARKS_END = 0x20000
-_CODE_POINT_BITS = 21
+_OTHER, _END, _MARK, _LETTER = range(4)
 
 
 @cache
-def _character_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per code point, whether it is a letter, a letter or a mark on one, or a sentence's end."""
+def _character_kinds() -> np.ndarray:
+    """Per code point, whether it ends a sentence, is a mark on a letter, a letter or other."""
     is_letter = np.strings.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
-    is_in_word, is_end = is_letter.copy(), np.zeros_like(is_letter)
-    is_in_word[[n for n in range(_MARKS_END) if unicodedata.category(chr(n))[0] == "M"]] = True
-    is_end[list(map(ord, SENTENCE_ENDS))] = True
-    return is_letter, is_in_word, is_end
+    kinds = np.where(is_letter, np.uint8(_LETTER), np.uint8(_OTHER))
+    kinds[[n for n in range(_MARKS_END) if unicodedata.category(chr(n))[0] == "M"]] = _MARK
+    kinds[list(map(ord, SENTENCE_ENDS))] = _END
+    return kinds
 
 
 @dataclass(frozen=True)
@@ -67,18 +72,18 @@ class Sentences:
     def of(cls, texts: pa.Array) -> "Sentences":
         closed = pc.binary_join_element_wise(pc.utf8_lower(texts.cast(pa.string())), "", "\n")
         points, sizes = code_points(closed), pc.utf8_length(closed).to_numpy()
-        is_letter, is_in_word, is_end = (table.take(points) for table in _character_tables())
-        offsets, ends = offsets_of(sizes), np.flatnonzero(is_end) + 1
-        is_in_word &= np.repeat(np.logical_or.reduceat(is_letter, offsets[:-1]), sizes)
+        kinds, offsets = _character_kinds().take(points), offsets_of(sizes)
+        has_letter = np.maximum.reduceat(kinds, offsets[:-1]) == _LETTER
+        is_in_word = (kinds >= _MARK) & np.repeat(has_letter, sizes)
         is_kept = is_in_word | np.roll(is_in_word, 1)
         letters = (points * is_in_word)[is_kept]
 
-        lengths = count_between(is_kept, np.append(0, ends))
-        rows, lengths = np.searchsorted(offsets, ends[lengths > 0]) - 1, lengths[lengths > 0]
-        starts = offsets_of(lengths)[:-1]
-        places = np.arange(len(letters)) - np.repeat(starts, lengths)
-        hashes = np.add.reduceat(scramble(places << _CODE_POINT_BITS | letters), starts)
-        return cls(letters, lengths, rows, hashes, len(texts))
+        cuts = np.append(0, np.flatnonzero(kinds == _END) + 1)
+        lengths = np.diff(cuts) - count_between(~is_kept, cuts)
+        rows, lengths = np.searchsorted(offsets, cuts[1:][lengths > 0]) - 1, lengths[lengths > 0]
+        spelt, spans = memoryview(letters), pairwise(offsets_of(lengths).tolist())
+        hashes = np.array([xxh3_64_intdigest(spelt[a:b]) for a, b in spans], np.uint64)
+        return cls(letters, lengths, rows, hashes.view(np.int64), len(texts))
 
     def is_new(self) -> np.ndarray:
         """For each sentence, whether its text has not had it before."""
@@ -103,7 +108,7 @@ class Sentences:
 
 def _list_sentences(batches: Batches) -> Batches:
     """Each text's sentences with `n` 1, and per block a row of nulls with their number as `n`."""
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, SPELLING_BLOCK_BYTES):
         sentences = Sentences.of(block["text"])
         listed = sentences.is_new() & (sentences.lengths >= MIN_LETTERS)
         langs, hashes = block["lang"].take(sentences.rows[listed]), sentences.hashes[listed]
