@@ -82,6 +82,20 @@ def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+WARC_ROUND_TRIP_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+           sha256(coalesce(html, '')) AS payload_digest
+    FROM pages),
+referring AS (
+    SELECT *, CASE WHEN payload_bytes >= 100
+              THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
+    FROM payloads)
+SELECT page_id, payload_bytes, payload_digest,
+       if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM referring"""
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its length, its repeats and its distance from its language."""
     return judge_quality(read_corpus(spark, data_dir, "documents"))

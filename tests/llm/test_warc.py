@@ -5,10 +5,11 @@ import hashlib
 import random
 import zlib
 
+import duckdb
 import pytest
 
 from halfstar.llm import warc
-from halfstar.llm.queries import warc_round_trip
+from halfstar.llm.queries import WARC_ROUND_TRIP_SQL, warc_round_trip
 from tests.llm.made_up_corpus import corpus_table, odd_pages, write_corpus
 from tests.support import in_order, rows_of
 
@@ -78,8 +79,12 @@ def test_revisits_among_many_pages_equal_plain_grouping(large_scale_spark, tmp_p
         first = min(other for other, _, same in pages if same == html)
         record = ("revisit", first) if len(data) >= 100 and first < page_id else ("response", None)
         expected.append((page_id, len(data), hashlib.sha256(data).hexdigest(), *record))
-    records = warc_round_trip(large_scale_spark, write_corpus(tmp_path, pages=pages))
-    assert rows_of(records) == in_order(expected)
+    data_dir = write_corpus(tmp_path, pages=pages)
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/pages.parquet").create_view("pages")
+        stated = connection.sql(WARC_ROUND_TRIP_SQL).fetchall()
+    records = warc_round_trip(large_scale_spark, data_dir)
+    assert rows_of(records) == in_order(expected) == in_order(stated)
 
 
 def test_damaged_archives_keep_their_whole_records_and_are_reported(spark, tmp_path):
