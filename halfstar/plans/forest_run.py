@@ -22,6 +22,7 @@ from halfstar.operators.splits import SPLITS, TEST, TRAIN, VALIDATION, SplitSett
 from halfstar.plans.ingest import store_splits
 from halfstar.session import in_parallel
 from halfstar.sources.files import file_fingerprint
+from halfstar.sources.scratch import materialize, scratch_scope
 from halfstar.sources.store import Draft, Store, TableBuilders, Version
 from halfstar.sources.tables import read_table
 
@@ -39,8 +40,10 @@ def fit_models(
     genres: Sequence[str] = MAIN_GENRES,
 ) -> tuple[BiasModel, Forest]:
     """The bias model of the ratings, and a forest grown on all their features."""
-    biases = BiasModel.fit(ratings, movies, genres)
-    return biases, Forest.fit(bias_features(ratings, biases), settings.for_genres(genres))
+    biases, settings = BiasModel.fit(ratings, movies, genres), settings.for_genres(genres)
+    with scratch_scope(ratings.sparkSession):
+        features = bias_features(ratings, biases).select("rating", *settings.features)
+        return biases, Forest.fit(materialize(features), settings)
 
 
 def save_models(draft: Draft, biases: BiasModel, forest: Forest) -> None:
