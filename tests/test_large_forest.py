@@ -22,6 +22,7 @@ FOREST_QUERIES = [
     "forest_error_curve",
     "forest_prediction_histogram",
     "forest_feature_importance",
+    "forest_actual_vs_predicted",
 ]
 
 
