@@ -23,6 +23,7 @@ FOREST_QUERIES = [
     "forest_prediction_histogram",
     "forest_feature_importance",
     "forest_actual_vs_predicted",
+    "forest_leakage_check",
 ]
 
 
