@@ -24,6 +24,7 @@ FOREST_QUERIES = [
     "forest_feature_importance",
     "forest_actual_vs_predicted",
     "forest_leakage_check",
+    "forest_predict_requests",
 ]
 
 
