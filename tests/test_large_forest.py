@@ -92,3 +92,8 @@ def test_a_query_grows_its_large_forest_by_levels_at_full_size(spark, monkeypatc
     monkeypatch.setattr(levelwise, "grow_trees", stop)
     with pytest.raises(Stopped):
         all_queries()[name](spark, sample_data("sf0.001"))
+
+
+def test_a_large_final_forest_is_about_as_good_as_the_weighted_model_or_better(spark):
+    summary = all_queries()["forest_summary"](spark, sample_data("sf0.001")).first()
+    assert summary.n_trees == 50 and summary.mse <= 1.1 * summary.additive_mse
