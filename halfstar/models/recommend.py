@@ -4,17 +4,23 @@ A prediction is the movie's bias plus a term that depends only on the user and o
 *shelf*, its combination of the model's genres. So all users rank the movies of one shelf alike, and
 a user's best lie among the first few of each shelf, plus one more for every movie that the user has
 rated there. The work grows with users and ratings, not with users times movies.
+
+Nearly all users are served from the *fronts*, a fixed number of each shelf's first movies, which
+are scored where the user's row lies. Only those who have used up a front have candidates shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.genres import flag_name
-from halfstar.models.additive import weighted_prediction
+from halfstar.models.additive import USER_WEIGHT, weighted_prediction
 from halfstar.models.bias import BiasModel, genre_bias_name
-from halfstar.operators.joins import attach_lookups
+from halfstar.operators.joins import attach_lookups, keep_known_keys
 from halfstar.operators.ranking import first_per_group, number_rows
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import PAIR
@@ -27,6 +33,10 @@ MIN_RATINGS = 10
 # Predictions that agree to this many decimals tie, and the lower movie id comes first.
 DECIMALS = 9
 
+# A shelf's front has so many movies more than a list, to stand in for those that a user has rated.
+SPARE_MOVIES = 22
+SCORES_PER_STEP = 200_000
+
 
 def _shelved_movies(model: BiasModel, min_ratings: int) -> DataFrame:
     """The candidates with their `shelf`, numbered by `slot` shelf after shelf, best first.
@@ -57,20 +67,58 @@ def _genre_bias(shelf: int, genres: Sequence[str]) -> Column:
     return sum(F.coalesce(name, F.lit(0.0)) for name in own) / len(own)
 
 
-def recommend(
-    model: BiasModel, ratings: DataFrame, k: int = LIST_LENGTH, min_ratings: int = MIN_RATINGS
-) -> DataFrame:
-    """`user_id`, `place`, `movie_id` and `prediction` of up to `k` movies per user of the model.
+def _lists_from_fronts(model: BiasModel, users: DataFrame, fronts: pa.Table, k: int) -> DataFrame:
+    """The users' best among `fronts`, which is sorted by id, without the indices in `seen`."""
+    shelves, shelf_index = np.unique(fronts["shelf"], return_inverse=True)
+    movie_ids = fronts["movie_id"].combine_chunks()
+    movie_means = model.scalars.mu + fronts["movie_bias"].to_numpy()
+    step = ceil(SCORES_PER_STEP / len(fronts))
+
+    def best_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+        by_shelf = batch["by_shelf"].flatten().to_numpy().reshape(len(batch), -1)
+        predictions = movie_means + by_shelf.take(shelf_index, axis=1)
+        predictions += USER_WEIGHT * batch["user_bias"].to_numpy()[:, None]
+        rounded = np.trunc(predictions * 10**DECIMALS + np.copysign(0.5, predictions))
+        rounded[batch["seen"].value_parent_indices(), batch["seen"].flatten()] = -np.inf
+        everyone, best = np.arange(len(batch)), np.empty((len(batch), min(k, len(fronts))), int)
+        for column in best.T:
+            # Of equal values the first is taken, which has the lowest id.
+            top = rounded.argmax(axis=1)
+            column[:] = np.where(rounded[everyone, top] > -np.inf, top, -1)
+            rounded[everyone, top] = -np.inf
+        user, place = np.nonzero(best >= 0)
+        return pa.record_batch(
+            {
+                "user_id": batch["user_id"].take(user),
+                "place": (place + 1).astype(np.int32),
+                "movie_id": movie_ids.take(best[user, place]),
+                "prediction": predictions[user, best[user, place]],
+            }
+        )
 
-    A movie is left out for a user who has any row for it in `ratings`, even one without stars.
-    """
-    shelved = _shelved_movies(model, min_ratings)
-    # There is one shelf per combination of the model's few genres at most.
-    bounds = shelved.groupBy("shelf").agg(F.min("slot"), F.max("slot")).collect() or [(1, 1, 1)]
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (best_of(batch.slice(start, step)) for start in range(0, len(batch), step))
+
+    by_shelf = F.array(*[_genre_bias(shelf, model.genres) for shelf in shelves]).alias("by_shelf")
+    user_type, movie_type = dict(users.dtypes)["user_id"], dict(model.movies.dtypes)["movie_id"]
+    schema = f"user_id {user_type}, place int, movie_id {movie_type}, prediction double"
+    return users.select("user_id", "user_bias", by_shelf, "seen").mapInArrow(choose, schema)
+
+
+def _lists_from_shelves(
+    model: BiasModel,
+    users: DataFrame,
+    ratings: DataFrame,
+    shelved: DataFrame,
+    bounds: Sequence[tuple[int, int, int]],
+    k: int,
+) -> DataFrame:
+    """The users' best movies, by joins that reach as far into each shelf as it takes."""
     shelf_of = {"movie_id": shelved.select("movie_id", "shelf")}
     seen = materialize(attach_lookups(ratings.select(*PAIR), shelf_of, "inner").distinct())
     counts = [F.count_if(F.col("shelf") == shelf).alias(f"seen_{shelf}") for shelf, _, _ in bounds]
-    users = model.users.join(seen.groupBy("user_id").agg(*counts), "user_id", "left")
+    users = users.join(seen.groupBy("user_id").agg(*counts), "user_id", "left")
 
     def front_of(shelf: int, first: int, last: int) -> Column:
         needed = first + k - 1 + F.coalesce(f"seen_{shelf}", F.lit(0))
@@ -91,3 +139,46 @@ def recommend(
     order = F.round("prediction", DECIMALS).desc(), "movie_id"
     best = first_per_group(scored, "user_id", order, k)
     return best.select("user_id", "place", "movie_id", "prediction")
+
+
+def recommend(
+    model: BiasModel, ratings: DataFrame, k: int = LIST_LENGTH, min_ratings: int = MIN_RATINGS
+) -> DataFrame:
+    """`user_id`, `place`, `movie_id` and `prediction` of up to `k` movies per user of the model.
+
+    A movie is left out for a user who has any row for it in `ratings`, even one without stars.
+    """
+    shelved = _shelved_movies(model, min_ratings)
+    # There is one shelf per combination of the model's few genres at most.
+    bounds = shelved.groupBy("shelf").agg(F.min("slot"), F.max("slot")).collect()
+    if not bounds or k < 1:
+        return _lists_from_shelves(model, model.users, ratings, shelved, [(1, 1, 1)], k)
+    ends = {shelf: first + k + SPARE_MOVIES - 1 for shelf, first, _ in bounds}
+    end = F.coalesce(*[F.when(F.col("shelf") == shelf, slot) for shelf, slot in ends.items()])
+    fronts = shelved.where(F.col("slot") <= end).toArrow().sort_by("movie_id")
+
+    def spare(shelf: int, first: int, last: int) -> int:
+        """How many of a front a user may have rated before a movie behind it could be listed."""
+        if last <= ends[shelf]:
+            return last - first + 1
+        own = [movie for movie in fronts.to_pylist() if movie["shelf"] == shelf]
+        contested = [movie["slot"] for movie in own if movie["reach"] > ends[shelf]]
+        return min(contested, default=ends[shelf] + 1) - first - k
+
+    spares = {shelf[0]: spare(*shelf) for shelf in bounds}
+    numbered = fronts.append_column("index", pa.array(range(len(fronts)), pa.int32()))
+    in_front = ratings.select(*PAIR).join(
+        F.broadcast(ratings.sparkSession.createDataFrame(numbered)), "movie_id"
+    )
+    exceeded = [F.count_if(F.col("shelf") == shelf) > n for shelf, n in spares.items()]
+    seen = in_front.select("user_id", "shelf", "index").distinct().groupBy("user_id").agg(
+        F.collect_list("index").alias("seen"), F.array_max(F.array(*exceeded)).alias("used_up")
+    )
+    users = model.users.join(materialize(seen), "user_id", "left")
+    used_up = F.col("used_up").eqNullSafe(True) | F.lit(min(spares.values()) < 0)
+    lists = _lists_from_fronts(model, users.where(~used_up), fronts, k)
+    others = materialize(users.where(used_up).drop("seen"))
+    if others.isEmpty():
+        return lists
+    theirs = keep_known_keys(ratings.select(*PAIR), others, ["user_id"])
+    return lists.union(_lists_from_shelves(model, others, materialize(theirs), shelved, bounds, k))

@@ -1,8 +1,10 @@
 """Recommendations. The statement test holds them to scoring all pairs; these are the edge cases."""
 
+from halfstar.models import recommend as recommending
 from halfstar.models.bias import BiasModel
 from halfstar.models.recommend import recommend
-from tests.support import rows_of, table_of
+from halfstar.queries.predictions import RECOMMEND_MOVIES_SQL, recommend_movies
+from tests.support import assert_same_table, final_plan, rows_of, run_sql, sample_data, table_of
 
 DRAMAS = [(movie_id, "Made up (2000)", "Drama") for movie_id in range(1, 7)]
 
@@ -22,3 +24,25 @@ def test_lists_reach_past_all_that_a_user_has_a_row_for(spark):
     ratings = [(1, movie_id, 5 - movie_id / 2, 0) for movie_id in range(1, 7)]
     unrated_rows = [(2, 1, None, 0), (2, 2, 3.0, None), (2, 2, None, None), (2, 4, 3.0, 0)]
     assert lists(spark, ratings + unrated_rows, k=2) == [(2, 1, 3), (2, 2, 5)]
+
+
+def test_candidates_are_never_spelled_out_as_rows_while_the_fronts_suffice(spark):
+    ratings = table_of(spark, "ratings", [(1, 1, 4.0, 0), (2, 2, 3.0, 0)])
+    model = BiasModel.fit(ratings, table_of(spark, "movies", DRAMAS))
+    best = recommend(model, ratings, min_ratings=1)
+    assert "Generate" not in final_plan(best)
+    assert rows_of(best.drop("prediction")) == [(1, 1, 2), (2, 1, 1)]
+
+
+def test_users_who_use_up_a_front_get_exact_lists_too(spark, monkeypatch):
+    monkeypatch.setattr(recommending, "SPARE_MOVIES", 1)
+    monkeypatch.setattr(recommending, "SCORES_PER_STEP", 1_000)
+    data_dir = sample_data("sf0.001")
+    expected = run_sql(data_dir, RECOMMEND_MOVIES_SQL)
+    assert_same_table(recommend_movies(spark, data_dir).toArrow(), expected)
+
+
+def test_a_tie_may_reach_behind_the_front(spark, monkeypatch):
+    monkeypatch.setattr(recommending, "SPARE_MOVIES", 1)
+    ratings = [(1, 1, 4.0, 0), (1, 2, 4 + 1e-11, 0), (1, 3, 4 + 2e-11, 0), (2, 4, 1.0, 0)]
+    assert lists(spark, ratings, k=1) == [(1, 1, 4), (2, 1, 1)]
