@@ -1,49 +1,180 @@
-"""What fits that alternate between users and movies have in common."""
+"""Fits that alternate between users and movies, each side a regression on the other's `profile`.
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+A profile is an array: a bias, followed by any factors. The ratings are dealt once into blocks of
+whole users and stay there. A sweep sends each block the profiles of its movies, fits the block's
+users on the spot, and sends back what each movie's regression needs of them. So a movie with most
+of the ratings costs one row per block, and no sums per user are ever shuffled.
+"""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import combinations_with_replacement, pairwise
 from math import ceil
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import double
 from halfstar.operators.joins import RepeatedLookup
+from halfstar.operators.prepare import rated
 from halfstar.operators.totals import totals_by
 from halfstar.sources.scratch import materialize, release
 from halfstar.sources.tables import PAIR
 
 BYTES_PER_NUMBER = 8
 
-# Users and movies are counted by a sketch with a standard error of 5%. This is five times that.
+# Movies are counted by a sketch with a standard error of 5%. This is five times that.
 COUNT_MARGIN = 1.25
 
+# A task holds one block in memory. The fewer blocks there are, the fewer copies of a profile move.
+MIN_BLOCK_ROWS = 50_000
+MAX_BLOCK_ROWS = 4_000_000
+ROWS_PER_STEP = 250_000
+
 
 class RatedPairs(NamedTuple):
-    """One row per rated pair, with its `n` ratings and their summed `excess` over `mu`.
+    """Rated pairs by `block`. A row stands for `n` ratings and their summed `excess` over `mu`.
 
-    `by[key].join(table)` gives the pairs the columns of a per-user or per-movie table.
+    `routes` tells which blocks have each movie.
     """
 
     mu: float | None
     rows: DataFrame
-    by: dict[str, RepeatedLookup]
+    routes: RepeatedLookup
+    n_blocks: int
+
+    def per_block(
+        self, movies: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """Apply a function to each block's rows, sorted by user, and to its movies' profiles."""
+        routed = self.routes.join(movies.select("movie_id", "profile"))
+        sent = routed.repartitionById(self.n_blocks, "block").groupBy("block")
+        return self.rows.groupBy("block").cogroup(sent).applyInArrow(function, schema)
+
+
+def _in_blocks(ratings: DataFrame, n_blocks: int) -> DataFrame:
+    """The ratings with their `block`. In an overfull one, repeats of a pair are added up."""
+    block = F.pmod(F.xxhash64("user_id"), n_blocks).cast("int").alias("block")
+    rows = ratings.select(block, *PAIR, F.col("rating").cast("double"))
+    singles = rows.selectExpr("block", *PAIR, "1L AS n", "rating AS total")
+    sizes = rows.groupBy("block").count().collect()
+    if overfull := [key for key, size in sizes if size > COUNT_MARGIN * MAX_BLOCK_ROWS]:
+        crowded = F.col("block").isin(overfull)
+        return singles.where(~crowded).union(totals_by(rows.where(crowded), "block", *PAIR))
+    return singles
 
 
 @contextmanager
 def rated_pairs(ratings: DataFrame, numbers_per_key: int) -> Iterator[RatedPairs]:
-    """Lay the ratings out once for many joins to tables with so many numbers per user or movie."""
-    totals = materialize(totals_by(ratings, *PAIR))
-    mu, *key_counts = totals.agg(
-        F.try_divide(F.sum("total"), F.sum("n")), *[F.approx_count_distinct(key) for key in PAIR]
-    ).first()
-    rows = totals.select(*PAIR, "n", (F.col("total") - F.col("n") * double(mu)).alias("excess"))
-    row_bytes = ceil(COUNT_MARGIN * BYTES_PER_NUMBER * (1 + numbers_per_key))
-    with ExitStack() as caches:
-        caches.callback(release, totals)
-        joins = {
-            key: caches.enter_context(RepeatedLookup(rows, key, n_keys * row_bytes))
-            for key, n_keys in zip(PAIR, key_counts)
-        }
-        yield RatedPairs(mu, rows, joins)
+    """Lay the ratings out once for many sweeps with so many numbers in a profile."""
+    ratings, cores = rated(ratings), ratings.sparkSession.sparkContext.defaultParallelism
+    counts = F.count("*"), F.approx_count_distinct("movie_id")
+    mu, n_rows, n_movies = ratings.agg(F.avg("rating"), *counts).first()
+    n_blocks = max(ceil(n_rows / MAX_BLOCK_ROWS), min(n_rows // MIN_BLOCK_ROWS, cores), 1)
+    dealt = _in_blocks(ratings, n_blocks).repartitionById(n_blocks, "block")
+    excess = (F.col("total") - F.col("n") * double(mu)).alias("excess")
+    rows = dealt.sortWithinPartitions("block", "user_id").select("block", *PAIR, "n", excess)
+    movie_bytes = ceil(n_movies * COUNT_MARGIN * BYTES_PER_NUMBER * (1 + numbers_per_key))
+    try:
+        # Spark plans with the partitioning of a cache only once the cache is filled.
+        rows.persist().count()
+        needed = materialize(rows.select("block", "movie_id").distinct())
+        with RepeatedLookup(needed, "movie_id", movie_bytes) as routes:
+            yield RatedPairs(mu, rows, routes, n_blocks)
+        release(needed)
+    finally:
+        rows.unpersist()
+
+
+def ridge_step(
+    pairs: RatedPairs, penalties: list[float], penalties_per_rating: list[float]
+) -> Callable[[DataFrame, str], DataFrame]:
+    """A function from the movies' profiles and a key to a table of that key, `n` and `profile`.
+
+    For "user_id" it fits the users to the movies. For "movie_id" it goes on to refit the movies to
+    those users. The penalties have one entry per number of a profile.
+    """
+    size, fixed, per_rating = len(penalties), np.diag(penalties), np.diag(penalties_per_rating)
+    first, second = np.triu_indices(size)
+    n_sums = len(first) + size
+
+    def terms(n, residual, *factors) -> Iterator:
+        """What a pair adds to the normal equations, as arrays or as columns. The first is `n`."""
+        inputs = [1.0, *factors]
+        yield from (n * a * b for a, b in combinations_with_replacement(inputs, 2))
+        yield from (residual * value for value in inputs)
+
+    def evidence(n: np.ndarray, excess: np.ndarray, others: np.ndarray) -> list[np.ndarray]:
+        return [n, excess - n * others[:, 0], *others[:, 1:].T.copy()]
+
+    def summed(keys: np.ndarray, n_keys: int, values: list[np.ndarray]) -> np.ndarray:
+        return np.array([np.bincount(keys, term, n_keys) for term in terms(*values)]).T
+
+    def solved(sums: np.ndarray) -> np.ndarray:
+        systems = np.empty((len(sums), size, size))
+        systems[:, first, second] = systems[:, second, first] = sums[:, :-size]
+        systems += fixed + sums[:, :1, None] * per_rating
+        return np.linalg.solve(systems, sums[:, -size:, None])[..., 0]
+
+    def as_lists(matrix: np.ndarray) -> pa.Array:
+        ends = np.arange(0, matrix.size + 1, matrix.shape[1])
+        return pa.ListArray.from_arrays(ends, matrix.ravel())
+
+    def refit_block(rows: pa.Table, sent: pa.Table, key: str) -> pa.Table:
+        users, movies = (rows[name].combine_chunks().dictionary_encode("encode") for name in PAIR)
+        user, movie = users.indices.to_numpy(), movies.indices.to_numpy()
+        n, excess = rows["n"].to_numpy(), rows["excess"].to_numpy()
+        given = pc.list_flatten(sent["profile"]).to_numpy().reshape(-1, size)
+        place = pc.index_in(movies.dictionary, sent["movie_id"]).fill_null(-1).to_numpy()
+
+        n_users = len(users.dictionary)
+        profiles, counts = np.zeros((n_users, size)), np.zeros(n_users, np.int64)
+        for low, high in pairwise([*np.unique(user[::ROWS_PER_STEP]), n_users]):
+            at = np.arange(*user.searchsorted(np.array([low, high], user.dtype)))
+            at = at[place[movie[at]] >= 0]
+            values = evidence(n[at], excess[at], given[place[movie[at]]])
+            sums = summed(user[at] - low, high - low, values)
+            counts[low:high], is_fitted = sums[:, 0], sums[:, 0] > 0
+            profiles[low:high][is_fitted] = solved(sums[is_fitted])
+        if key == "user_id":
+            fitted = pa.table({key: users.dictionary, "n": counts, "profile": as_lists(profiles)})
+            return fitted.filter(counts > 0)
+
+        # The evidence of a movie's few pairs is shorter than their sums, so it is sent as it is.
+        is_used = ((counts > 0) & np.asarray(users.dictionary.is_valid()))[user]
+        is_summed = np.bincount(movie[is_used], minlength=len(place)) * (size + 1) > n_sums
+        many, few = (np.flatnonzero(is_used & side[movie]) for side in (is_summed, ~is_summed))
+        sums, number = np.zeros((is_summed.sum(), n_sums), order="F"), is_summed.cumsum() - 1
+        for at in np.split(many, range(ROWS_PER_STEP, len(many), ROWS_PER_STEP)):
+            values = evidence(n[at], excess[at], profiles[user[at]])
+            sums += summed(number[movie[at]], len(sums), values)
+        singles = np.stack(evidence(n[few], excess[few], profiles[user[few]]), axis=1)
+        ids = movies.dictionary.filter(is_summed), movies.dictionary.take(movie[few])
+        parts = [pa.table({key: i, "part": as_lists(m)}) for i, m in zip(ids, (sums, singles))]
+        return pa.Table.from_batches(pa.concat_tables(parts).to_batches(50_000), parts[0].schema)
+
+    @F.arrow_udf("array<double>")
+    def solve(sums: pa.Array) -> pa.Array:
+        return as_lists(solved(sums.flatten().to_numpy().reshape(-1, n_sums)))
+
+    def refit(movies: DataFrame, key: str) -> DataFrame:
+        columns = "n bigint, profile" if key == "user_id" else "part"
+        schema = f"{key} {dict(pairs.rows.dtypes)[key]}, {columns} array<double>"
+        found = pairs.per_block(movies, lambda rows, sent: refit_block(rows, sent, key), schema)
+        if key == "user_id":
+            return found
+        part = F.col("part")
+        sums = [
+            F.sum(F.when(F.size(part) == n_sums, part[index]).otherwise(term))
+            for index, term in enumerate(terms(*[part[index] for index in range(size + 1)]))
+        ]
+        # Summing ahead of the shuffle would widen every short part to all the sums.
+        totals = found.repartition(key).groupBy(key).agg(F.array(*sums).alias("sums"))
+        n = F.col("sums")[0].cast("bigint").alias("n")
+        return totals.select(key, n, solve("sums").alias("profile"))
+
+    return refit

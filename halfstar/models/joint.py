@@ -7,25 +7,15 @@ to what the other leaves unexplained removes the overlap, so the two can simply
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.models.alternating import rated_pairs
+from halfstar.models.alternating import rated_pairs, ridge_step
 from halfstar.sources.scratch import materialize, release
 
 SWEEPS = 10
 
-# The movie biases are written out this often, which bounds both the plan's depth and the work
-# that a lost executor can cost.
-SWEEPS_PER_SAVE = 2
-
 # Smaller biases are floating-point residue and are reported as 0.
 NEGLIGIBLE_BIAS = 1e-9
 
 
-def _refit(pairs: DataFrame, key: str) -> DataFrame:
-    """Per key, the mean of what `mu` and the other side's `bias` leave of its ratings."""
-    left_over = F.sum(F.col("excess") - F.col("n") * F.col("bias"))
-    return pairs.groupBy(key).agg(F.sum("n").alias("n"), (left_over / F.sum("n")).alias("bias"))
-
-
 def fit_joint_biases(ratings: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     """`effect` ("movie" or "user"), `key_id`, `n` and `bias` after the last sweep.
 
@@ -34,18 +24,17 @@ def fit_joint_biases(ratings: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     if sweeps < 1:
         raise ValueError("At least one sweep is needed")
     with rated_pairs(ratings, numbers_per_key=1) as pairs:
-        saved = movies = _refit(pairs.rows.withColumn("bias", F.lit(0.0)), "movie_id")
-        for sweep in range(1, sweeps + 1):
-            if (sweeps - sweep) % SWEEPS_PER_SAVE == 0:
-                movies = materialize(movies)
-                release(saved)
-                saved = movies
-            users = _refit(pairs.by["movie_id"].join(movies.drop("n")), "user_id")
-            if sweep < sweeps:
-                movies = _refit(pairs.by["user_id"].join(users.drop("n")), "movie_id")
-        users = materialize(users)
-
-    bias = F.when(F.abs("bias") > NEGLIGIBLE_BIAS, F.col("bias")).otherwise(0.0)
+        refit = ridge_step(pairs, penalties=[0.0], penalties_per_rating=[0.0])
+        plain = F.sum("n").alias("n"), F.array(F.sum("excess") / F.sum("n")).alias("profile")
+        movies = materialize(pairs.rows.groupBy("movie_id").agg(*plain))
+        for _ in range(sweeps - 1):
+            refitted = materialize(refit(movies, "movie_id"))
+            release(movies)
+            movies = refitted
+        users = materialize(refit(movies, "user_id"))
+
+    fitted = F.col("profile")[0]
+    bias = F.when(F.abs(fitted) > NEGLIGIBLE_BIAS, fitted).otherwise(0.0)
     movies = movies.select(F.lit("movie"), "movie_id", "n", bias)
     users = users.select(F.lit("user"), "user_id", "n", bias)
     return movies.union(users).toDF("effect", "key_id", "n", "bias")

@@ -7,21 +7,17 @@ The fit is alternating least squares (Koren, Bell and Volinsky, "Matrix Factoriz
 for Recommender Systems", 2009).
 
 MLlib's ALS is not used: it takes only 32-bit ids, has no biases, and gathers all ratings of a
-movie in one task. Here the normal equations are ordinary sums, which Spark adds up where the
-ratings lie, and only one small system per user or movie is solved in Python.
+movie in one task. Here the normal equations are ordinary sums, which are added up where the
+ratings lie, and give one small system to solve per user or movie.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import clamp, double
-from halfstar.models.alternating import rated_pairs
+from halfstar.models.alternating import rated_pairs, ridge_step
 from halfstar.operators.joins import attach_lookups
 from halfstar.sources.scratch import materialize, release
 
@@ -56,14 +52,15 @@ class TasteModel:
         """Fit on every row that has a rating. Each sweep ends in a written table."""
         if settings.sweeps < 1:
             raise ValueError("At least one sweep is needed")
-        refit = _ridge_step(settings)
+        fixed = [settings.bias_penalty] + [settings.factor_penalty] * settings.n_factors
+        per_rating = [0.0] + [settings.factor_penalty_per_rating] * settings.n_factors
         with rated_pairs(ratings, numbers_per_key=1 + settings.n_factors) as pairs:
+            refit = ridge_step(pairs, fixed, per_rating)
             movies = _starting_profiles(pairs.rows, settings)
             for sweep in range(1, settings.sweeps + 1):
-                users = refit(pairs.by["movie_id"].join(movies), "user_id")
                 if sweep == settings.sweeps:
-                    users = materialize(users)
-                refitted = materialize(refit(pairs.by["user_id"].join(users), "movie_id"))
+                    users = materialize(refit(movies, "user_id").drop("n"))
+                refitted = materialize(refit(movies, "movie_id").drop("n"))
                 release(movies)
                 movies = refitted
         return cls(pairs.mu, settings.n_factors, users, movies)
@@ -88,33 +85,3 @@ def _starting_profiles(pairs: DataFrame, settings: TasteSettings) -> DataFrame:
         for index in range(settings.n_factors)
     ]
     return pairs.select("movie_id").distinct().withColumn("profile", F.array(F.lit(0.0), *factors))
-
-
-def _ridge_step(settings: TasteSettings) -> Callable[[DataFrame, str], DataFrame]:
-    """A function that regresses each key's ratings on the other side's `profile`."""
-    size = 1 + settings.n_factors
-    fixed = np.diag([settings.bias_penalty] + [settings.factor_penalty] * settings.n_factors)
-    per_rating = np.diag([0.0] + [settings.factor_penalty_per_rating] * settings.n_factors)
-
-    @F.arrow_udf("array<double>")
-    def solve(products: pa.Array, targets: pa.Array) -> pa.Array:
-        first, second = np.triu_indices(size)
-        upper = products.flatten().to_numpy().reshape(-1, len(first))
-        systems = np.empty((len(upper), size, size))
-        systems[:, first, second] = systems[:, second, first] = upper
-        n_ratings = systems[:, :1, :1]
-        sides = targets.flatten().to_numpy().reshape(-1, size, 1)
-        profiles = np.linalg.solve(systems + fixed + n_ratings * per_rating, sides).ravel()
-        return pa.ListArray.from_arrays(np.arange(0, len(profiles) + 1, size), profiles)
-
-    n, other = F.col("n"), F.col("profile")
-    inputs = [F.lit(1.0), *[other[index] for index in range(1, size)]]
-    products = F.array(*[F.sum(n * a * b) for a, b in combinations_with_replacement(inputs, 2)])
-    targets = F.array(*[F.sum((F.col("excess") - n * other[0]) * value) for value in inputs])
-    profile = solve("products", "targets").alias("profile")
-
-    def refit(pairs: DataFrame, key: str) -> DataFrame:
-        sums = pairs.groupBy(key).agg(products.alias("products"), targets.alias("targets"))
-        return sums.select(key, profile)
-
-    return refit
