@@ -26,6 +26,7 @@ FOREST_QUERIES = [
     "forest_leakage_check",
     "forest_predict_requests",
     "forest_predictions",
+    "any_catalogue_run",
 ]
 
 
