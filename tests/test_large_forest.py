@@ -27,6 +27,7 @@ FOREST_QUERIES = [
     "forest_predict_requests",
     "forest_predictions",
     "any_catalogue_run",
+    "forest_run",
 ]
 
 
