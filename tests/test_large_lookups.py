@@ -9,6 +9,7 @@ from tests.support import assert_same_table, run_sql, sample_data, settings
 STATED_QUERIES = [
     "blend_genre_bias",
     "single_effect_predictions",
+    "bias_features",
 ]
 
 
