@@ -15,7 +15,7 @@ from halfstar.models.forest import Forest, assemble_features
 from halfstar.models.tree_export import as_mllib_model
 from halfstar.queries import all_queries
 from halfstar.sources.store import Store
-from tests.support import Stopped, rows_of, sample_data, settings
+from tests.support import Stopped, final_plan, rows_of, sample_data, settings
 from tests.test_forest import SMALL, made_up_features, predictions
 
 FOREST_QUERIES = [
@@ -100,3 +100,14 @@ def test_a_query_grows_its_large_forest_by_levels_at_full_size(spark, monkeypatc
 def test_a_large_final_forest_is_about_as_good_as_the_weighted_model_or_better(spark):
     summary = all_queries()["forest_summary"](spark, sample_data("sf0.001")).first()
     assert summary.n_trees == 50 and summary.mse <= 1.1 * summary.additive_mse
+
+
+@pytest.mark.parametrize("name", ["pilot_forest_error_curve", "pilot_forest_importance"])
+def test_the_passes_of_a_trial_forest_repeat_no_join(spark, monkeypatch, name):
+    def stop(sample, _):
+        assert "Join" not in final_plan(sample)
+        raise Stopped
+
+    monkeypatch.setattr(Forest, "fit", stop)
+    with pytest.raises(Stopped):
+        all_queries()[name](spark, sample_data("sf0.001"))
