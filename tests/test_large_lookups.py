@@ -37,3 +37,9 @@ def with_large_lookups(spark, monkeypatch):
 def test_a_query_still_equals_its_statement(with_large_lookups, name):
     expected = run_sql(sample_data("sf0.001"), defining_sql(all_queries()[name]))
     assert_same_table(with_large_lookups(name), expected)
+
+
+@pytest.mark.parametrize("name", ["fit_bias_weights"])
+def test_a_query_without_a_statement_equals_its_broadcast_form(spark, with_large_lookups, name):
+    expected = all_queries()[name](spark, sample_data("sf0.001")).toArrow()
+    assert_same_table(with_large_lookups(name), expected)
