@@ -5,8 +5,9 @@ import re
 import pytest
 
 from halfstar.models import alternating
+from halfstar.models.joint import fit_joint_biases
 from halfstar.models.taste import TasteModel, TasteSettings
-from tests.support import final_plan, table_of
+from tests.support import final_plan, rows_of, table_of
 
 RATINGS = [
     (user, movie, user * movie % 11 / 2, 0)
@@ -40,3 +41,15 @@ def test_profiles_are_the_same_in_one_block_and_in_many(spark, monkeypatch):
     in_one = profiles()
     use_small_blocks(monkeypatch)
     assert profiles() == pytest.approx(in_one, abs=1e-12)
+
+
+def test_joint_biases_in_blocks_match_no_missing_id_with_another(spark, monkeypatch):
+    monkeypatch.setattr(alternating, "MAX_BLOCK_ROWS", 2)
+    rows = "(1L, 1L, 4D), (1L, NULL, 5D), (NULL, 1L, 2D), (NULL, 2L, 3D), (2L, NULL, 1D)"
+    ratings = spark.sql(f"VALUES {rows} AS t(user_id, movie_id, rating)")
+    assert rows_of(fit_joint_biases(ratings, sweeps=2)) == [
+        ("movie", None, 1, 1.0),
+        ("movie", 1, 1, 0.0),
+        ("user", None, 1, -1.0),
+        ("user", 1, 1, 1.0),
+    ]
