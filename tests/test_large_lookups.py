@@ -11,6 +11,7 @@ STATED_QUERIES = [
     "single_effect_predictions",
     "bias_features",
     "model_leaderboard",
+    "weighted_prediction",
 ]
 
 
