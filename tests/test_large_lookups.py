@@ -12,6 +12,7 @@ STATED_QUERIES = [
     "bias_features",
     "model_leaderboard",
     "weighted_prediction",
+    "cumulative_prediction",
 ]
 
 
