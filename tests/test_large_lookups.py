@@ -13,6 +13,7 @@ STATED_QUERIES = [
     "model_leaderboard",
     "weighted_prediction",
     "cumulative_prediction",
+    "bias_models_run",
 ]
 
 
