@@ -42,7 +42,7 @@ def test_a_query_still_equals_its_statement(with_large_lookups, name):
     assert_same_table(with_large_lookups(name), expected)
 
 
-@pytest.mark.parametrize("name", ["fit_bias_weights"])
+@pytest.mark.parametrize("name", ["fit_bias_weights", "choose_forest_settings"])
 def test_a_query_without_a_statement_equals_its_broadcast_form(spark, with_large_lookups, name):
     expected = all_queries()[name](spark, sample_data("sf0.001")).toArrow()
     assert_same_table(with_large_lookups(name), expected)
