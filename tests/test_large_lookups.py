@@ -14,6 +14,7 @@ STATED_QUERIES = [
     "weighted_prediction",
     "cumulative_prediction",
     "bias_models_run",
+    "forest_training_sample",
 ]
 
 
