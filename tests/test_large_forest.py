@@ -28,6 +28,7 @@ FOREST_QUERIES = [
     "forest_predictions",
     "any_catalogue_run",
     "forest_run",
+    "tuned_forest_run",
 ]
 
 
