@@ -130,7 +130,8 @@ class Blocks:
             lookup(self.user_totals, "user_id", self._user_sums, ""),
         )
         keyed = self.rows.select("*", *map(key_of, PAIR))
-        joined = attach_lookups(keyed, {table.columns[0]: table for table in lookups})
+        by_key = {table.columns[0]: table for table in lookups}
+        joined = attach_lookups(keyed, by_key, skewed="movie_id_and_block")
         return joined.join(F.broadcast(self._overall_means(informs)), "block")
 
     def _overall_means(self, informs: Callable[[int, int], bool]) -> DataFrame:
