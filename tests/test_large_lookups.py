@@ -16,6 +16,7 @@ STATED_QUERIES = [
     "bias_models_run",
     "forest_training_sample",
     "cross_validation_run",
+    "explore_training_split",
 ]
 
 
