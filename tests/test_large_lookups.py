@@ -17,6 +17,7 @@ STATED_QUERIES = [
     "forest_training_sample",
     "cross_validation_run",
     "explore_training_split",
+    "yearly_backtest",
 ]
 
 
