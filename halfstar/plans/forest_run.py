@@ -18,11 +18,12 @@ from halfstar.models.forest import (
     training_sample,
 )
 from halfstar.operators.sampling import hash_buckets, tally_buckets
+from halfstar.operators.sizing import fits_broadcast
 from halfstar.operators.splits import SPLITS, TEST, TRAIN, VALIDATION, SplitSettings
 from halfstar.plans.ingest import store_splits
 from halfstar.session import in_parallel
 from halfstar.sources.files import file_fingerprint
-from halfstar.sources.scratch import materialize, scratch_scope
+from halfstar.sources.scratch import materialize, release_shuffles, scratch_scope
 from halfstar.sources.store import Draft, Store, TableBuilders, Version
 from halfstar.sources.tables import read_table
 
@@ -41,6 +42,8 @@ def fit_models(
 ) -> tuple[BiasModel, Forest]:
     """The bias model of the ratings, and a forest grown on all their features."""
     biases, settings = BiasModel.fit(ratings, movies, genres), settings.for_genres(genres)
+    if not fits_broadcast(ratings):
+        release_shuffles(ratings.sparkSession)
     with scratch_scope(ratings.sparkSession):
         features = bias_features(ratings, biases).select("rating", *settings.features)
         return biases, Forest.fit(materialize(features), settings)
