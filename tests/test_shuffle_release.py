@@ -1,6 +1,7 @@
 """A large forest does not keep the shuffle files of steps whose results are stored."""
 
 import time
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from halfstar.plans import forest_run
 from halfstar.queries import all_queries
 from halfstar.sources.scratch import materialize, release_shuffles
 from tests.support import Stopped, rows_of
+from tests.test_forest import SMALL, made_up_features
 
 FOREST_QUERIES = [
     "forest_prediction_histogram",
@@ -70,3 +72,22 @@ def test_rows_leave_no_shuffle_files_while_trees_grow(spark, odd_dir, monkeypatc
     monkeypatch.setattr(levelwise, "_tally_level", stop)
     with pytest.raises(Stopped):
         all_queries()[name](spark, odd_dir)
+
+
+def test_the_tallies_of_a_grown_forest_are_gone_before_it_is_used(spark, monkeypatch):
+    earlier, release, written = shuffle_files(spark), levelwise.release_shuffles, []
+
+    def noting(session):
+        written.append(shuffle_files(spark).difference(earlier, *written))
+        release(session)
+
+    def stop(*_):
+        _, *tallies = written
+        assert tallies and all(tallies) and all(map(are_removed, tallies))
+        raise Stopped
+
+    monkeypatch.setattr(forests, "MAX_CACHED_DRAWS", 0)
+    monkeypatch.setattr(levelwise, "release_shuffles", noting)
+    monkeypatch.setattr(forests, "as_mllib_model", stop)
+    with pytest.raises(Stopped):
+        forests.Forest.fit(made_up_features(spark, 0, 500), replace(SMALL, max_depth=2))
