@@ -112,3 +112,17 @@ def test_the_passes_of_a_trial_forest_repeat_no_join(spark, monkeypatch, name):
     monkeypatch.setattr(Forest, "fit", stop)
     with pytest.raises(Stopped):
         all_queries()[name](spark, sample_data("sf0.001"))
+
+
+def first_tallies(spark, rating: str):
+    """Made-up rows, and the tallies of one tree's root over their only feature."""
+    rows = spark.range(5_000, numPartitions=1).selectExpr("id % 50 AS a", f"{rating} AS rating")
+    cuts = find_cuts(rows, ["a"], 64)
+    runs = levelwise._runs(with_bins(rows, ["a"], cuts), 0.0)
+    tests, drawn = np.zeros((1, 1), int), np.zeros((1, 1, 1), int)
+    return rows, levelwise._tally_level(runs, tests, drawn, np.ones(1, np.uint64), cuts)
+
+
+def test_tallies_are_shuffled_in_less_than_half_their_size(spark):
+    _, tallies = first_tallies(spark, "id % 11 / 2")
+    assert len(tallies.first().tallies) < 50 * np.dtype(complex).itemsize / 2
