@@ -126,3 +126,9 @@ def first_tallies(spark, rating: str):
 def test_tallies_are_shuffled_in_less_than_half_their_size(spark):
     _, tallies = first_tallies(spark, "id % 11 / 2")
     assert len(tallies.first().tallies) < 50 * np.dtype(complex).itemsize / 2
+
+
+def test_rows_without_many_copies_are_laid_out_without_counters(spark):
+    laid_out = forests.TrainingRows.of(made_up_features(spark, 0, 40_000)).rows
+    assert "turn#" not in final_plan(laid_out)
+    assert laid_out.rdd.getNumPartitions() == 2 and laid_out.count() == 40_000
