@@ -132,3 +132,13 @@ def test_rows_without_many_copies_are_laid_out_without_counters(spark):
     laid_out = forests.TrainingRows.of(made_up_features(spark, 0, 40_000)).rows
     assert "turn#" not in final_plan(laid_out)
     assert laid_out.rdd.getNumPartitions() == 2 and laid_out.count() == 40_000
+
+
+def test_the_final_forest_shuffles_only_bins_and_ratings(spark, monkeypatch):
+    def stop(binned, *_, **__):
+        assert "turn#" not in final_plan(binned)
+        raise Stopped
+
+    monkeypatch.setattr(levelwise, "grow_trees", stop)
+    with pytest.raises(Stopped):
+        all_queries()["forest_predictions"](spark, sample_data("sf0.001"))
