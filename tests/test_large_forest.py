@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
@@ -142,3 +143,16 @@ def test_the_final_forest_shuffles_only_bins_and_ratings(spark, monkeypatch):
     monkeypatch.setattr(levelwise, "grow_trees", stop)
     with pytest.raises(Stopped):
         all_queries()["forest_predictions"](spark, sample_data("sf0.001"))
+
+
+@pytest.mark.parametrize("odd_rating", ["2.5D", "0.3D", "-1D", "1e15"])
+def test_tallies_are_exact_for_half_stars_and_for_other_ratings(spark, monkeypatch, odd_rating):
+    monkeypatch.setattr(levelwise, "BOOTSTRAP_COUNTS", np.ones(2**16, np.uint8))
+    # A bin's 100 rows overflow these counts, unless they are carried over in time.
+    for name, value in dict(BLOCK_RUNS=2, COUNT_BITS=4, MAX_WHOLE_ROWS=600).items():
+        monkeypatch.setattr(levelwise, name, value)
+    rows, tallies = first_tallies(spark, f"if(id = 3000, {odd_rating}, id % 11 / 2)")
+    _, size, packed = tallies.first()
+    found = np.frombuffer(pa.decompress(packed, size, levelwise.TALLY_CODEC), complex)
+    _, counts, totals = zip(*rows_of(rows.groupBy("a").agg(F.count("*"), F.sum("rating"))))
+    assert tuple(found.real) == counts and found.imag == pytest.approx(totals, rel=1e-14)
