@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
@@ -156,3 +157,13 @@ def test_tallies_are_exact_for_half_stars_and_for_other_ratings(spark, monkeypat
     found = np.frombuffer(pa.decompress(packed, size, levelwise.TALLY_CODEC), complex)
     _, counts, totals = zip(*rows_of(rows.groupBy("a").agg(F.count("*"), F.sum("rating"))))
     assert tuple(found.real) == counts and found.imag == pytest.approx(totals, rel=1e-14)
+
+
+def test_a_stored_forest_scores_in_batches_exactly_as_mllib_does(spark, tmp_path):
+    forest = Forest.fit(made_up_features(spark, 0, 500), replace(SMALL, max_depth=3))
+    stored = Forest.load(Store(spark, tmp_path).publish(forest.save))
+    held_out = made_up_features(spark, 500, 800)
+    assert "ArrowEvalPython" in final_plan(stored.predict(held_out))
+    assert rows_of(stored.predict(held_out)) == rows_of(forest.predict(held_out))
+    with pytest.raises(PythonException, match="null or NaN"):
+        stored.predict(held_out.withColumn("signal", F.lit(None))).collect()
