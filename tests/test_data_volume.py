@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.models.bias import BiasModel
 from halfstar.models.features import bias_features
 from halfstar.operators import joins
+from halfstar.queries import all_queries
 from halfstar.sources.tables import Tables
 from tests.made_up_tables import write_tables
 from tests.support import assert_same_table, settings
@@ -13,6 +14,10 @@ from tests.support import assert_same_table, settings
 N_POPULAR = 400
 SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "8k"}
 
+TRAINING_QUERIES = [
+    "model_leaderboard",
+]
+
 
 @pytest.fixture(scope="module")
 def long_tail(tmp_path_factory) -> str:
@@ -50,3 +55,13 @@ def test_features_of_popular_movies_are_joined_in_place(spark, long_tail, popula
         found = bias_features(tables.ratings, model).toArrow()
     assert popular_rows_shuffled == [0]
     assert_same_table(found, bias_features(tables.ratings, model).toArrow())
+
+
+@pytest.mark.parametrize("name", TRAINING_QUERIES)
+def test_neither_fit_nor_features_shuffle_by_a_popular_movie(
+    spark, long_tail, popular_rows_shuffled, name
+):
+    with settings(spark, SMALL_BROADCASTS):
+        found = all_queries()[name](spark, long_tail).toArrow()
+    assert popular_rows_shuffled == [0, 0]
+    assert_same_table(found, all_queries()[name](spark, long_tail).toArrow())
