@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.models.alternating import rated_pairs, ridge_step
+from halfstar.models.parcels import bias_sweep
 from halfstar.sources.scratch import materialize, release
 
 SWEEPS = 10
@@ -27,10 +28,12 @@ def fit_joint_biases(ratings: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
         refit = ridge_step(pairs, penalties=[0.0], penalties_per_rating=[0.0])
         plain = F.sum("n").alias("n"), F.array(F.sum("excess") / F.sum("n")).alias("profile")
         movies = materialize(pairs.rows.groupBy("movie_id").agg(*plain))
-        for _ in range(sweeps - 1):
-            refitted = materialize(refit(movies, "movie_id"))
-            release(movies)
-            movies = refitted
+        with bias_sweep(pairs) as sweep:
+            for number in range(2, sweeps + 1):
+                # Only the last sweep has to report counts, and on ratings that lack a movie.
+                refitted = sweep(movies) if number < sweeps else refit(movies, "movie_id")
+                earlier, movies = movies, materialize(refitted)
+                release(earlier)
         users = materialize(refit(movies, "user_id"))
 
     fitted = F.col("profile")[0]

@@ -6,6 +6,7 @@ import pytest
 
 from halfstar.models import alternating
 from halfstar.models.joint import fit_joint_biases
+from halfstar.models.parcels import bias_sweep
 from halfstar.models.taste import TasteModel, TasteSettings
 from tests.support import final_plan, rows_of, table_of
 
@@ -53,3 +54,20 @@ def test_joint_biases_in_blocks_match_no_missing_id_with_another(spark, monkeypa
         ("user", None, 1, -1.0),
         ("user", 1, 1, 1.0),
     ]
+
+
+def test_a_sweep_by_parcels_equals_one_by_rows_and_moves_no_rating(large_scale_spark, monkeypatch):
+    def biases(table) -> dict[int, float]:
+        return {row.movie_id: row.profile[0] for row in table.dropna().collect()}
+
+    use_small_blocks(monkeypatch)
+    spark = large_scale_spark
+    lacking = spark.sql("VALUES (1L, NULL, 5D, 0L), (NULL, 1L, 2D, 0L), (NULL, 20L, 3D, 0L)")
+    ratings = table_of(spark, "ratings", RATINGS).union(lacking)
+    movies = spark.range(1, 21).selectExpr("id AS movie_id", "array(id / 9) AS profile")
+    with alternating.rated_pairs(ratings, 1) as pairs, bias_sweep(pairs) as sweep:
+        expected = biases(alternating.ridge_step(pairs, [0.0], [0.0])(movies, "movie_id"))
+        assert biases(sweep(movies)) == pytest.approx(expected, abs=1e-12)
+        plan = final_plan(sweep(movies)).split("\n+- == Initial Plan")[0]
+    moved = re.findall(r"Exchange .*\n(?:.*Project .*\n)*\W*(?:\d+\) )?(\w+)", plan)
+    assert moved.count("FlatMapCoGroupsInArrow") == 2 and "TableCacheQueryStage" not in moved
