@@ -16,6 +16,8 @@ SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "8k"}
 
 TRAINING_QUERIES = [
     "model_leaderboard",
+    "fit_bias_weights",
+    "weighted_prediction",
 ]
 
 
