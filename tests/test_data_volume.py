@@ -9,7 +9,7 @@ from halfstar.operators import joins
 from halfstar.queries import all_queries
 from halfstar.sources.tables import Tables
 from tests.made_up_tables import write_tables
-from tests.support import assert_same_table, settings
+from tests.support import assert_same_table, settings, stopping_after
 
 N_POPULAR = 400
 SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "8k"}
@@ -68,3 +68,13 @@ def test_neither_fit_nor_features_shuffle_by_a_popular_movie(
         found = all_queries()[name](spark, long_tail).toArrow()
     assert popular_rows_shuffled == [0, 0]
     assert_same_table(found, all_queries()[name](spark, long_tail).toArrow())
+
+
+def test_a_comparison_on_splits_fits_popular_movies_in_place(
+    spark, long_tail, popular_rows_shuffled
+):
+    with settings(spark, SMALL_BROADCASTS), stopping_after(BiasModel, "save"):
+        all_queries()["bias_models_run"](spark, long_tail)
+    # The split leaves a few of them with a single training rating, like any other movie.
+    (shuffled,) = popular_rows_shuffled
+    assert shuffled < N_POPULAR / 20
