@@ -4,12 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.models.bias import BiasModel
-from halfstar.models.features import bias_features
+from halfstar.models.features import ALL_FEATURES, bias_features
 from halfstar.operators import joins
-from halfstar.queries import all_queries
+from halfstar.queries import all_queries, forests
 from halfstar.sources.tables import Tables
 from tests.made_up_tables import write_tables
-from tests.support import assert_same_table, settings, stopping_after
+from tests.support import Stopped, assert_same_table, settings, stopping_after
 
 N_POPULAR = 400
 SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "8k"}
@@ -78,3 +78,14 @@ def test_a_comparison_on_splits_fits_popular_movies_in_place(
     # The split leaves a few of them with a single training rating, like any other movie.
     (shuffled,) = popular_rows_shuffled
     assert shuffled < N_POPULAR / 20
+
+
+def test_trials_store_only_the_held_out_columns_that_they_read(spark, long_tail, monkeypatch):
+    def stop(_, held_out):
+        stored = spark.read.parquet(*held_out.inputFiles())
+        assert stored.columns == ["rating", "mu", *ALL_FEATURES]
+        raise Stopped
+
+    monkeypatch.setattr(forests, "choose_settings", stop)
+    with pytest.raises(Stopped):
+        forests.choose_forest_settings(spark, long_tail)
