@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from halfstar.models.bias import BiasModel
 from halfstar.models.features import ALL_FEATURES, bias_features
-from halfstar.operators import joins
+from halfstar.operators import joins, sampling
 from halfstar.queries import all_queries, forests
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import Tables
 from tests.made_up_tables import write_tables
 from tests.support import Stopped, assert_same_table, settings, stopping_after
@@ -89,3 +90,23 @@ def test_trials_store_only_the_held_out_columns_that_they_read(spark, long_tail,
     monkeypatch.setattr(forests, "choose_settings", stop)
     with pytest.raises(Stopped):
         forests.choose_forest_settings(spark, long_tail)
+
+
+@pytest.mark.parametrize("n_repeats, n_whole_copies", [(0, 0), (20_000, 1)])
+def test_a_small_sample_copies_all_rows_only_if_it_must(
+    large_scale_spark, long_tail, monkeypatch, n_repeats, n_whole_copies
+):
+    spark, stored = large_scale_spark, []
+    repeats = spark.range(n_repeats).selectExpr("1L", "2L", "4D", "5L")
+    ratings = Tables(spark, long_tail).ratings.union(repeats)
+    expected = sampling.mark_sample(ratings, 0.1, 3).where("picked").drop("picked")
+
+    def noting(rows, *arguments, **options):
+        table = materialize(rows, *arguments, **options)
+        if "user_id" in table.columns:
+            stored.append(table.dropna(subset="user_id").count())
+        return table
+
+    monkeypatch.setattr(sampling, "materialize", noting)
+    assert_same_table(sampling.stratified_sample(ratings, 0.1, 3).toArrow(), expected.toArrow())
+    assert sum(n_rows == 5_400 + n_repeats for n_rows in stored) == n_whole_copies
