@@ -167,3 +167,9 @@ def test_a_stored_forest_scores_in_batches_exactly_as_mllib_does(spark, tmp_path
     assert rows_of(stored.predict(held_out)) == rows_of(forest.predict(held_out))
     with pytest.raises(PythonException, match="null or NaN"):
         stored.predict(held_out.withColumn("signal", F.lit(None))).collect()
+
+
+def test_an_error_curve_builds_no_vector_per_row(spark):
+    forest = Forest.fit(made_up_features(spark, 0, 500), replace(SMALL, max_depth=1))
+    plan = final_plan(forest.error_curve(made_up_features(spark, 500, 800)))
+    assert "MapInArrow" in plan and "UDF(" not in plan
