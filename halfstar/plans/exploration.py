@@ -49,14 +49,18 @@ class Tallies:
     by_user: DataFrame
 
     @classmethod
-    def of(cls, ratings: DataFrame, movies: DataFrame, focus: Focus = Focus()) -> "Tallies":
+    def of(
+        cls, ratings: DataFrame, movies: DataFrame, focus: Focus = Focus(), per_genre: bool = True
+    ) -> "Tallies":
+        """Only `summary_tables` reads the users' totals `per_genre`, which cost a large join."""
         dated = ratings.withColumn("review_year", review_year(F.col("rated_at")))
         by_movie = dated.groupBy("movie_id", "review_year", "rating").agg(
             F.count("*").alias("n"), F.sum("rating").alias("total")
         )
         n_dated = F.count_if(F.isnotnull("rating") & F.isnotnull("review_year")).alias("n_dated")
-        flagged = attach_movies(dated, genre_flags(movies, focus.genres))
-        by_user = flagged.groupBy("user_id").agg(*totals.genre_sums(focus.genres), n_dated)
+        genres = focus.genres if per_genre else ()
+        flagged = attach_movies(dated, genre_flags(movies, genres)) if per_genre else dated
+        by_user = flagged.groupBy("user_id").agg(*totals.genre_sums(genres), n_dated)
         return cls(ratings, movies, focus, *materialize_all(by_movie, by_user))
 
     def count_tables(self) -> TableBuilders:
@@ -128,7 +132,7 @@ def explore_training_split(
         complete = complete_ratings(train, movies)
         counts, tables = in_parallel(
             draft.spark,
-            lambda: Tallies.of(train, movies).count_tables(),
+            lambda: Tallies.of(train, movies, per_genre=False).count_tables(),
             lambda: Tallies.of(complete, movies).summary_tables(),
         )
         draft.write_all({**tables, **counts})

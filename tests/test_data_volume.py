@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.models.bias import BiasModel
 from halfstar.models.features import ALL_FEATURES, bias_features
 from halfstar.operators import joins, sampling
+from halfstar.plans.exploration import Tallies
 from halfstar.queries import all_queries, forests
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import Tables
@@ -110,3 +111,15 @@ def test_a_small_sample_copies_all_rows_only_if_it_must(
     monkeypatch.setattr(sampling, "materialize", noting)
     assert_same_table(sampling.stratified_sample(ratings, 0.1, 3).toArrow(), expected.toArrow())
     assert sum(n_rows == 5_400 + n_repeats for n_rows in stored) == n_whole_copies
+
+
+def test_counts_alone_join_no_rating_to_its_movie(
+    spark, large_scale_spark, odd_dir, popular_rows_shuffled
+):
+    def profile(session, **options):
+        tables = Tables(session, odd_dir)
+        counts = Tallies.of(tables.ratings, tables.movies, **options).count_tables()
+        return counts["dataset_profile"]().toArrow()
+
+    assert_same_table(profile(large_scale_spark, per_genre=False), profile(spark))
+    assert not popular_rows_shuffled
