@@ -118,20 +118,24 @@ class Blocks:
         return self.user_totals.drop("user_id", "block").columns
 
     def _with_totals(self, over: OverBlocks, informs: Callable[[int, int], bool]) -> DataFrame:
-        def key_of(name: str) -> Column:
-            return F.struct(name, "block").alias(f"{name}_and_block")
-
-        def lookup(totals: DataFrame, key: str, sums: Sequence[str], prefix: str) -> DataFrame:
-            columns = [over(name, Window.partitionBy(key)).alias(prefix + name) for name in sums]
-            return totals.select(key_of(key), *columns).where(f"{prefix}n > 0")
-
-        lookups = materialize_all(
-            lookup(self.movie_totals, "movie_id", ("n", "total"), "movie_"),
-            lookup(self.user_totals, "user_id", self._user_sums, ""),
+        by_movie, by_user = ("movie_id", "block"), ("user_id", "is_anonymous", "block")
+        stand_in = F.lit(0).cast(self.rows.schema["user_id"].dataType)
+        # Ratings without a user count as one user's, but a join would match no null.
+        named = {"user_id": F.coalesce("user_id", stand_in), "is_anonymous": F.isnull("user_id")}
+
+        def lookup(totals: DataFrame, key: tuple, sums: Sequence[str], prefix: str) -> DataFrame:
+            blocks = Window.partitionBy(*key[:-1])
+            columns = [over(name, blocks).alias(prefix + name) for name in sums]
+            return totals.select(*key, *columns).where(f"{prefix}n > 0")
+
+        movies, users = materialize_all(
+            lookup(self.movie_totals, by_movie, ("n", "total"), "movie_"),
+            lookup(self.user_totals.withColumns(named), by_user, self._user_sums, ""),
         )
-        keyed = self.rows.select("*", *map(key_of, PAIR))
-        by_key = {table.columns[0]: table for table in lookups}
-        joined = attach_lookups(keyed, by_key, skewed="movie_id_and_block")
+        lookups = {by_movie: movies, by_user: users}
+        joined = attach_lookups(self.rows.withColumns(named), lookups, skewed=by_movie)
+        user = F.when(~F.col("is_anonymous"), F.col("user_id"))
+        joined = joined.withColumn("user_id", user).drop("is_anonymous")
         return joined.join(F.broadcast(self._overall_means(informs)), "block")
 
     def _overall_means(self, informs: Callable[[int, int], bool]) -> DataFrame:

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from halfstar.models.bias import BiasModel
 from halfstar.models.features import ALL_FEATURES, bias_features
+from halfstar.models.validation import Blocks
 from halfstar.operators import joins, sampling
 from halfstar.plans.exploration import Tallies
 from halfstar.queries import all_queries, forests
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import Tables
 from tests.made_up_tables import write_tables
-from tests.support import Stopped, assert_same_table, settings, stopping_after
+from tests.support import Stopped, assert_same_table, final_plan, settings, stopping_after
 
 N_POPULAR = 400
 SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "8k"}
@@ -123,3 +124,13 @@ def test_counts_alone_join_no_rating_to_its_movie(
 
     assert_same_table(profile(large_scale_spark, per_genre=False), profile(spark))
     assert not popular_rows_shuffled
+
+
+def test_a_backtest_joins_by_plain_columns_and_keeps_missing_users_apart(large_scale_spark):
+    spark = large_scale_spark
+    rows = "(NULL, 1L, 4D, 1), (0L, 1L, 1D, 1), (NULL, 1L, 2D, 2), (0L, 1L, 3D, 2)"
+    ratings = spark.sql(f"VALUES {rows} AS t(user_id, movie_id, rating, rated_at)")
+    movies = spark.sql("VALUES (1L, 'Film (1999)', 'Drama') AS t(movie_id, title, genres)")
+    seen = Blocks.of(ratings, movies, F.col("rated_at"), ["Drama"]).seen_from_before()
+    assert "struct(" not in final_plan(seen)
+    assert dict(seen.where("block = 2").select("user_id", "total").collect()) == {None: 4, 0: 1}
