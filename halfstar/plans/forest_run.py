@@ -23,7 +23,7 @@ from halfstar.operators.splits import SPLITS, TEST, TRAIN, VALIDATION, SplitSett
 from halfstar.plans.ingest import store_splits
 from halfstar.session import in_parallel
 from halfstar.sources.files import file_fingerprint
-from halfstar.sources.scratch import materialize, release_shuffles, scratch_scope
+from halfstar.sources.scratch import materialize, release, release_shuffles, scratch_scope
 from halfstar.sources.store import Draft, Store, TableBuilders, Version
 from halfstar.sources.tables import read_table
 
@@ -46,7 +46,8 @@ def fit_models(
         release_shuffles(ratings.sparkSession)
     with scratch_scope(ratings.sparkSession):
         features = bias_features(ratings, biases).select("rating", *settings.features)
-        return biases, Forest.fit(materialize(features), settings)
+        stored = materialize(features)
+        return biases, Forest.fit(stored, settings, when_binned=partial(release, stored))
 
 
 def save_models(draft: Draft, biases: BiasModel, forest: Forest) -> None:

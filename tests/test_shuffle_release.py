@@ -3,6 +3,7 @@
 import time
 from dataclasses import replace
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -91,3 +92,25 @@ def test_the_tallies_of_a_grown_forest_are_gone_before_it_is_used(spark, monkeyp
     monkeypatch.setattr(forests, "as_mllib_model", stop)
     with pytest.raises(Stopped):
         forests.Forest.fit(made_up_features(spark, 0, 500), replace(SMALL, max_depth=2))
+
+
+def test_stored_features_are_gone_before_their_bins_are_shuffled(spark, odd_dir, monkeypatch):
+    files, counts = [], []
+
+    def noting(rows):
+        stored = materialize(rows)
+        files.extend(Path(urlparse(name).path) for name in stored.inputFiles())
+        counts.append(stored.count())
+        assert files and all(map(Path.exists, files))
+        return stored
+
+    def stop(binned, *_, **__):
+        assert not any(map(Path.exists, files))
+        assert [binned.count()] == counts
+        raise Stopped
+
+    monkeypatch.setattr(forests, "MAX_CACHED_DRAWS", 0)
+    monkeypatch.setattr(forest_run, "materialize", noting)
+    monkeypatch.setattr(levelwise, "grow_trees", stop)
+    with pytest.raises(Stopped):
+        all_queries()["forest_predictions"](spark, odd_dir)
