@@ -8,11 +8,11 @@ from halfstar.models.features import ALL_FEATURES, bias_features
 from halfstar.models.validation import Blocks
 from halfstar.operators import joins, sampling
 from halfstar.plans.exploration import Tallies
-from halfstar.queries import all_queries, forests
+from halfstar.queries import all_queries, defining_sql, forests
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import Tables
 from tests.made_up_tables import write_tables
-from tests.support import Stopped, assert_same_table, final_plan, settings, stopping_after
+from tests.support import Stopped, assert_same_table, final_plan, run_sql, settings, stopping_after
 
 N_POPULAR = 400
 SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "8k"}
@@ -134,3 +134,51 @@ def test_a_backtest_joins_by_plain_columns_and_keeps_missing_users_apart(large_s
     seen = Blocks.of(ratings, movies, F.col("rated_at"), ["Drama"]).seen_from_before()
     assert "struct(" not in final_plan(seen)
     assert dict(seen.where("block = 2").select("user_id", "total").collect()) == {None: 4, 0: 1}
+
+
+@pytest.fixture(scope="module")
+def two_tails(tmp_path_factory) -> str:
+    """Made-up tables in which the active users and the popular movies have negative ids.
+
+    Movies with even ids above 0 have no main genre, and users with such ids rate only one drama.
+    """
+    odd = [pow(7, number, 2**61 - 1) | 1 for number in range(1, 1_501)]
+    ids, even = [*range(-40, 0)] * 50 + odd, [key + 1 for key in odd]
+    genres = dict.fromkeys(ids, "Drama|Comedy|Action|Thriller") | dict.fromkeys(even, "Western")
+    movies = [(key, f"Film {key} (1999)", text) for key, text in {**genres, 0: "Drama"}.items()]
+    pairs = [(user, ids[number * 1_009 % len(ids)]) for number, user in enumerate(ids)]
+    pairs += [*zip(odd, even), *((user, 0) for user in even)]
+    ratings = [(*pair, number % 11 / 2, number) for number, pair in enumerate(pairs)]
+    return write_tables(tmp_path_factory.mktemp("tails"), {"movies": movies, "ratings": ratings})
+
+
+@pytest.fixture
+def shuffled_for_features(spark, two_tails, monkeypatch):
+    """Holds a query to its statement, and lists the key and rows of its features' shuffles."""
+    shuffles = []
+
+    class NotingKeys(joins.HotKeys):
+        def __init__(self, rows, key):
+            super().__init__(rows, key)
+            self.key = key
+
+        def spread(self, rows):
+            if "rated_at" in rows.columns:
+                shuffles.append((self.key, rows))
+            return super().spread(rows)
+
+    def run(name: str):
+        query = all_queries()[name]
+        with settings(spark, SMALL_BROADCASTS):
+            found = query(spark, two_tails).toArrow()
+        assert_same_table(found, run_sql(two_tails, defining_sql(query)))
+        assert {key for key, _ in shuffles} == {"user_id", "movie_id"}
+        return shuffles
+
+    monkeypatch.setattr(joins, "HotKeys", NotingKeys)
+    return run
+
+
+def test_no_rating_is_shuffled_by_an_active_user_or_a_popular_movie(shuffled_for_features):
+    for key, rows in shuffled_for_features("weighted_prediction"):
+        assert rows.agg(F.min(key)).first()[0] > 0
