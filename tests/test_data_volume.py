@@ -182,3 +182,17 @@ def shuffled_for_features(spark, two_tails, monkeypatch):
 def test_no_rating_is_shuffled_by_an_active_user_or_a_popular_movie(shuffled_for_features):
     for key, rows in shuffled_for_features("weighted_prediction"):
         assert rows.agg(F.min(key)).first()[0] > 0
+
+
+def test_hardly_any_rating_without_features_is_shuffled(shuffled_for_features):
+    has_even_id = "user_id > 0 AND user_id % 2 = 0 OR movie_id > 0 AND movie_id % 2 = 0"
+    shuffles = shuffled_for_features("cumulative_prediction")
+    assert sum(rows.where(has_even_id).count() for _, rows in shuffles) < 3_000 / 10
+
+
+def test_no_row_is_filtered_out_for_having_a_narrower_key_type(spark):
+    ids = spark.range(20_000).select(F.hash("id").alias("key_id"))
+    rows = materialize(ids)
+    lookups = {"key_id": materialize(ids.distinct().selectExpr("bigint(key_id) key_id", "1L n"))}
+    with settings(spark, SMALL_BROADCASTS):
+        assert joins.attach_lookups(rows, lookups, "inner", totals=lookups).count() == 20_000
