@@ -1,7 +1,5 @@
 """Storing the bias model, refreshing it with new loads, and comparing the additive models."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +44,14 @@ def refresh_bias_model(
     return Store(load.sparkSession, model_dir).update(add_load, load_name(load, load_id))
 
 
+def _write_predictions(draft: Draft, model: BiasModel) -> None:
+    """Score the stored splits together, so that the bias tables are sent to the rows only once."""
+    names = [f"{split}_predictions" for split in SPLITS]
+    numbered = [draft.read(split).withColumn("split", F.lit(n)) for n, split in enumerate(SPLITS)]
+    scored = bias_features(append_rows(*numbered), model).withColumns(all_predictions())
+    draft.route(scored.withColumn("split", F.lit(names)[F.col("split")]), "split", names)
+
+
 def compare_on_splits(
     ratings: DataFrame, movies: DataFrame, out_dir: str, settings: SplitSettings = SplitSettings()
 ) -> Version:
@@ -59,14 +65,11 @@ def compare_on_splits(
         model = BiasModel.fit(draft.read(TRAIN), movies)
         model.save(draft)
 
-        def scored(split: str) -> DataFrame:
-            return bias_features(draft.read(split), model).withColumns(all_predictions())
-
         def errors(split: str) -> DataFrame:
             board = leaderboard(draft.read(f"{split}_predictions"))
             return board.select(F.lit(split).alias("split"), "method", "n_rows", "rmse")
 
-        draft.write_all({f"{split}_predictions": partial(scored, split) for split in SPLITS})
+        _write_predictions(draft, model)
         draft.write(ERRORS, append_rows(*map(errors, SPLITS)))
 
     return Store(ratings.sparkSession, out_dir).publish(write)

@@ -10,6 +10,7 @@ from halfstar.operators import joins, sampling
 from halfstar.plans.exploration import Tallies
 from halfstar.queries import all_queries, defining_sql, forests
 from halfstar.sources.scratch import materialize
+from halfstar.sources.store import Store
 from halfstar.sources.tables import Tables
 from tests.made_up_tables import write_tables
 from tests.support import Stopped, assert_same_table, final_plan, run_sql, settings, stopping_after
@@ -196,3 +197,21 @@ def test_no_row_is_filtered_out_for_having_a_narrower_key_type(spark):
     lookups = {"key_id": materialize(ids.distinct().selectExpr("bigint(key_id) key_id", "1L n"))}
     with settings(spark, SMALL_BROADCASTS):
         assert joins.attach_lookups(rows, lookups, "inner", totals=lookups).count() == 20_000
+
+
+def test_all_splits_share_one_lookup_of_user_biases(spark, two_tails, tmp_path, monkeypatch):
+    find, keys, query = joins._common_keys, [], all_queries()["bias_models_run"]
+
+    def noting(rows, key, *others):
+        keys.append(key)
+        return find(rows, key, *others)
+
+    monkeypatch.setattr(joins, "_common_keys", noting)
+    errors = query(spark, two_tails, tmp_path)
+    assert keys.count("user_id") == 1
+    assert_same_table(errors.toArrow(), run_sql(two_tails, defining_sql(query)))
+    stored = Store(spark, tmp_path).latest()
+    for split in ("train", "test", "validation"):
+        expected = bias_features(stored.read(split), BiasModel.load(stored)).toArrow()
+        found = stored.read(f"{split}_predictions").toArrow().select(expected.column_names)
+        assert_same_table(found, expected)
